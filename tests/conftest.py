@@ -1,17 +1,18 @@
 """Fixtures shared by all tests."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
+from tests import samples
 from trendstream.session import build_session, session_settings
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    session = build_session("trendstream-tests", "local[*]", settings)
+    session = build_session("trendstream-tests", "local[*]", {"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -22,8 +23,25 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory):
+    return samples.write_data_folder(tmp_path_factory.mktemp("odd"), samples.odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory):
+    return samples.write_data_folder(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Treat every table as too large to broadcast, as on a cluster with real data."""
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def database_url(spark, tmp_path):
+    """A new in-memory database inside the test process, from the Derby library that Spark ships."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"

@@ -20,6 +20,7 @@ _PACKAGES = (
     "trendstream.plans.audience",
     "trendstream.plans.sketches",
     "trendstream.plans.graphs",
+    "trendstream.plans.learning",
 )
 
 

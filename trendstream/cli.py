@@ -1,0 +1,268 @@
+"""The command line: run a streaming job, read what it published, or run a batch job."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trendstream import catalog
+from trendstream.plans.dashboard import reports
+from trendstream.plans.ingest import daily_tables
+from trendstream.session import build_session
+from trendstream.sinks.database import DatabaseTable, checked_table_name
+from trendstream.sinks.folder import FolderTable
+from trendstream.sinks.table import Table
+from trendstream.sources import streams
+from trendstream.sources.log_files import read_rolled_logs
+from trendstream.sources.tables import SCHEMAS
+from trendstream.streaming import (
+    alerts,
+    dashboard,
+    delivery,
+    heavy_topics,
+    hours,
+    topics,
+    visits,
+    windows,
+)
+from trendstream.streaming.runner import Job, StreamSettings
+
+
+@dataclass(frozen=True)
+class _Stream:
+    """A streaming job as a command."""
+
+    start: Callable[..., Job]
+    # The schema of a table that may be in a database, or a function that opens a folder.
+    output: str | Callable[[SparkSession, str], object]
+    reads: str = "log_records"
+    ranks: bool = False
+    uses_topic_set: bool = False
+
+    @property
+    def takes_database(self) -> bool:
+        return isinstance(self.output, str)
+
+
+_STREAMS = {
+    "top-topics": _Stream(
+        topics.start_top_topics, topics.TOTALS_SCHEMA, ranks=True, uses_topic_set=True
+    ),
+    "topic-set": _Stream(topics.start_topic_set, topics.TOPIC_SET_SCHEMA),
+    "hour-views": _Stream(hours.start_hour_views, hours.HOURS_SCHEMA),
+    "hour-history": _Stream(hours.start_hour_history, hours.HISTORY_SCHEMA),
+    "dashboard": _Stream(dashboard.start_dashboard, dashboard.Dashboard, ranks=True),
+    "topic-totals": _Stream(topics.start_topic_totals, topics.totals_table),
+    "topic-count": _Stream(topics.start_topic_count, topics.topic_count_table),
+    "land-lines": _Stream(delivery.start_landing, delivery.LandedLines),
+    "exactly-once-totals": _Stream(delivery.start_exactly_once_totals, topics.totals_table),
+    "heavy-topics": _Stream(heavy_topics.start_heavy_topics, heavy_topics.heavy_topics_table),
+    "sliding-top-topics": _Stream(
+        windows.start_sliding_top_topics, windows.sliding_rankings_table, ranks=True
+    ),
+    "feed-health": _Stream(windows.start_feed_health, windows.feed_health_table),
+    "new-topic-alerts": _Stream(
+        alerts.start_new_topic_alerts, alerts.new_topics_table, uses_topic_set=True
+    ),
+    "burst-alerts": _Stream(alerts.start_burst_alerts, alerts.bursts_table),
+    "milestones": _Stream(alerts.start_milestones, alerts.milestones_table),
+    "hourly-audience": _Stream(
+        windows.start_hourly_audience, windows.audience_table, reads="search_views"
+    ),
+    "user-sessions": _Stream(
+        visits.start_user_sessions, visits.sessions_table, reads="search_views"
+    ),
+    "follow-up-clicks": _Stream(
+        visits.start_follow_up_clicks, visits.follow_ups_table, reads="search_views"
+    ),
+}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Bad arguments end the program before Spark is started."""
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if args.jdbc_url:
+        try:
+            checked_table_name(args.table)
+        except ValueError as error:
+            parser.error(str(error))
+    args.run(build_session(f"trendstream {args.command}"), args)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
+    parser = argparse.ArgumentParser(prog="trendstream", description=__doc__)
+    parser.set_defaults(jdbc_url=None, kafka=None, feeds=None)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable, described_by: Callable) -> argparse.ArgumentParser:
+        text = inspect.getdoc(described_by)
+        subparser = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        subparser.set_defaults(run=run)
+        return subparser
+
+    for name, stream in _STREAMS.items():
+        _add_stream_arguments(command(name, _run_stream, stream.start), stream)
+
+    show = command("show", _show, _show)
+    show.add_argument("job", choices=_STREAMS, metavar="JOB", help="the streaming command")
+    show.add_argument("--rows", type=_positive, default=20, help="rows to print (default: 20)")
+    _add_table_arguments(show, database=True)
+
+    report = command("report", _report, _report)
+    report.add_argument("report", choices=["total-topics", "top-topics", "hour-views"])
+    report.add_argument("--date", type=date.fromisoformat, help="the date shown (default: today)")
+    _add_table_arguments(report, database=True)
+
+    backfill = command("backfill", _backfill, _backfill)
+    backfill.add_argument("--logs", required=True, type=_text, help="folder of text log files")
+    _add_table_arguments(backfill, database=False)
+
+    query = command("query", _query, _query)
+    query.add_argument("name", choices=sorted(catalog.queries()), metavar="NAME", help="%(choices)s")
+    query.add_argument("--data", required=True, type=_text, help="the data folder")
+    query.add_argument("--output", help="a new folder for the result (default: print 20 rows)")
+    return parser
+
+
+def _add_stream_arguments(parser: argparse.ArgumentParser, stream: _Stream) -> None:
+    trigger = parser.add_mutually_exclusive_group(required=True)
+    trigger.add_argument("--interval", type=_positive, help="seconds between batches")
+    trigger.add_argument("--once", action="store_true", help="take what has arrived, then stop")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", type=_text, help=f"Parquet file or folder of {stream.reads}")
+    if stream.reads == "log_records":
+        source.add_argument("--kafka", type=_text, metavar="SERVERS", help="Kafka brokers")
+        parser.add_argument(
+            "--feeds", required=True, type=streams.parse_feeds, help="such as web,app"
+        )
+    parser.add_argument(
+        "--source-option",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="KEY=VALUE",
+        help="an option of Spark's source, such as maxOffsetsPerTrigger; may be repeated",
+    )
+    parser.add_argument("--checkpoint", required=True, type=_text, help="folder for the job's state")
+    if stream.ranks:
+        parser.add_argument(
+            "--top", type=_positive, default=topics.DEFAULT_PLACES, help="places in the ranking"
+        )
+    if stream.uses_topic_set:
+        parser.add_argument(
+            "--topic-set", type=_text, help="the table of all topics (default: <table>_topics)"
+        )
+    _add_table_arguments(parser, database=stream.takes_database)
+
+
+def _add_table_arguments(parser: argparse.ArgumentParser, *, database: bool) -> None:
+    parser.add_argument("--table", required=True, type=_text, help="the result's folder")
+    if database:
+        parser.add_argument("--jdbc-url", help="makes --table the name of a table in this database")
+        parser.add_argument(
+            "--jdbc-properties",
+            type=_settings_file,
+            metavar="FILE",
+            help="a file of KEY=VALUE lines, such as user and password",
+        )
+
+
+def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    stream = _STREAMS[args.command]
+    extras = {}
+    if stream.ranks:
+        extras["places"] = args.top
+    if stream.uses_topic_set:
+        name = args.topic_set or f"{args.table.rstrip('/')}_topics"
+        extras["topic_set"] = _table(spark, args, name, topics.TOPIC_SET_SCHEMA)
+    settings = StreamSettings(args.checkpoint, args.interval)
+    stream.start(_input(spark, args, stream), settings, _output(spark, args, stream), **extras).wait()
+
+
+def _show(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print rows of the table that a streaming job keeps."""
+    _output(spark, args, _STREAMS[args.job]).read().show(args.rows, truncate=False)
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print one of the dashboard's JSON reports from a stored table."""
+    if args.report == "total-topics":
+        topic_set = _table(spark, args, args.table, topics.TOPIC_SET_SCHEMA)
+        report = reports.total_topics_report(topic_set.read())
+    elif args.report == "top-topics":
+        ranking = _table(spark, args, args.table, topics.TOTALS_SCHEMA)
+        report = reports.top_topics_report(ranking.read(), args.date)
+    else:
+        hourly = _table(spark, args, args.table, hours.HOURS_SCHEMA)
+        report = reports.hour_views_report(hourly.read())
+    print(report.first().report)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild views per day and hour from rolled text log files."""
+    table = daily_tables.daily_hours_table(spark, args.table)
+    daily_tables.backfill_hours(read_rolled_logs(spark, args.logs), table)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a data folder."""
+    result = catalog.queries()[args.name](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+def _input(spark: SparkSession, args: argparse.Namespace, stream: _Stream) -> DataFrame:
+    options = dict(args.source_option)
+    if args.kafka:
+        return streams.stream_kafka(spark, args.kafka, args.feeds, options)
+    rows = streams.stream_files(spark, args.input, SCHEMAS[stream.reads], options)
+    return streams.subscribe(rows, args.feeds) if args.feeds else rows
+
+
+def _output(spark: SparkSession, args: argparse.Namespace, stream: _Stream):
+    if stream.takes_database:
+        return _table(spark, args, args.table, stream.output)
+    return stream.output(spark, args.table)
+
+
+def _table(spark: SparkSession, args: argparse.Namespace, name: str, schema: str) -> Table:
+    if args.jdbc_url:
+        return DatabaseTable(spark, args.jdbc_url, name, schema, args.jdbc_properties)
+    return FolderTable(spark, name, schema)
+
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a positive whole number")
+    return int(text)
+
+
+def _text(text: str) -> str:
+    if not text.strip():
+        raise argparse.ArgumentTypeError("must not be empty")
+    return text
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals or not key.strip():
+        raise argparse.ArgumentTypeError("settings must have the form KEY=VALUE")
+    return key.strip(), value.strip()
+
+
+def _settings_file(path: str) -> dict[str, str]:
+    try:
+        lines = [line.strip() for line in Path(path).read_text(encoding="utf-8").splitlines()]
+    except OSError as error:
+        raise argparse.ArgumentTypeError(f"cannot read {path}: {error.strerror}") from error
+    return dict(_setting(line) for line in lines if line and not line.startswith("#"))

@@ -52,3 +52,13 @@ def completion(topic: Column) -> Column:
 def host(url: Column) -> Column:
     """A URL's host in lower case, without scheme or port; empty if there is none."""
     return F.regexp_extract(lower(F.trim(url)), r"\A(?:https?://)?([^/?#:]*)", 1)
+
+
+def pieces(topic: Column) -> Column:
+    """A topic's runs of Han characters and its other words, in lower case and in order."""
+    return F.regexp_extract_all(lower(topic), F.lit(r"\p{IsHan}+|[\p{L}\p{M}\p{N}&&[^\p{IsHan}]]+"), 0)
+
+
+def is_han(piece: Column) -> Column:
+    """Whether one of the `pieces` is Han text, which does not mark where its words end."""
+    return piece.rlike(r"\A\p{IsHan}")

@@ -14,14 +14,13 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import cached_property
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from trendstream.sinks.table import Load
+from trendstream.sinks.table import Load, no_rows, typed
 
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*(\.[A-Za-z]\w*)?", re.ASCII)
 _LOADS_SCHEMA = "source string, number bigint"
@@ -56,10 +55,14 @@ class DatabaseTable:
         self._schema = StructType.fromDDL(schema)
         self._properties = dict(properties or {})
         self._text_length = text_length
+        self._loads_table = f"{name}_loads"
+        self._write(no_rows(spark, self._schema), self.name, "ignore")
+        self._write(no_rows(spark, StructType.fromDDL(_LOADS_SCHEMA)), self._loads_table, "ignore")
 
     def read(self) -> DataFrame:
         """The table's rows. Filters on them are pushed to the database."""
-        return self._typed(self._spark.read.jdbc(self._url, self.name, properties=self._properties))
+        rows = self._spark.read.jdbc(self._url, self.name, properties=self._properties)
+        return typed(rows, self._schema)
 
     def has(self, load: Load | None) -> bool:
         """Whether `load` is already in the table."""
@@ -84,7 +87,7 @@ class DatabaseTable:
 
         def statements(stage: str) -> list[str]:
             match = f"FROM {stage} s WHERE {same_key}"
-            new_values = ", ".join(f"{name} = (SELECT MAX(s.{name}) {match})" for name in values)
+            new_values = ", ".join(f"{name} = (SELECT s.{name} {match})" for name in values)
             absent = f"NOT EXISTS (SELECT 1 FROM {self.name} WHERE {same_key})"
             return [
                 f"UPDATE {self.name} SET {new_values} WHERE EXISTS (SELECT 1 {match})",
@@ -96,42 +99,42 @@ class DatabaseTable:
     def _apply(
         self, rows: DataFrame, load: Load | None, statements: Callable[[str], list[str]]
     ) -> None:
-        loads_table = self._loads_table
         if self.has(load):
             return
         with self._staged(rows) as stage, self._transaction() as connection:
             for statement in statements(stage):
                 _execute(connection, statement)
             if load:
-                (source,) = self._quoted(["source"])
-                _execute(connection, f"DELETE FROM {loads_table} WHERE {source} = ?", load.source)
-                _execute(connection, f"INSERT INTO {loads_table} VALUES (?, ?)", *load)
+                self._note(connection, load)
+
+    def _note(self, connection: JavaObject, load: Load) -> None:
+        (source,) = self._quoted(["source"])
+        _execute(connection, f"DELETE FROM {self._loads_table} WHERE {source} = ?", load.source)
+        _execute(connection, f"INSERT INTO {self._loads_table} VALUES (?, ?)", *load)
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """Write `rows` to a new staging table, which is dropped after the block.
+        """Write `rows` to a staging table for the length of the block; yield a subquery for them.
 
         A retried task writes its rows twice. Numbering the rows that are meant to repeat lets
         `SELECT DISTINCT` remove only the unwanted copies.
         """
-        stage = f"{self.name}_stage_{uuid.uuid4().hex[:12]}"
+        token = uuid.uuid4().hex[:16]
+        table = f"{self.name}_stage_{token}"
         copies = Window.partitionBy(self._schema.names).orderBy(self._schema.names[0])
-        numbered = self._typed(rows).withColumn("copy_number", F.row_number().over(copies))
-        self._write(numbered.limit(0), stage, "error")
+        numbered = typed(rows, self._schema).withColumn("copy_number", F.row_number().over(copies))
+        # Null text travels as the token, because Spark cannot write it to a VARCHAR on Derby.
+        columns = [
+            f"NULLIF({name}, '{token}') AS {name}" if kind == "string" else name
+            for name, (_, kind) in zip(self._quoted(numbered.columns), numbered.dtypes)
+        ]
+        self._write(numbered.limit(0), table, "error")
         try:
-            self._write(numbered, stage, "append")
-            yield stage
+            self._write(numbered.fillna(token), table, "append")
+            yield f"(SELECT DISTINCT {', '.join(columns)} FROM {table})"
         finally:
             with self._transaction() as connection:
-                _execute(connection, f"DROP TABLE {stage}")
-
-    @cached_property
-    def _loads_table(self) -> str:
-        """Name of the table of applied loads. The first use creates both tables if missing."""
-        name = f"{self.name}_loads"
-        self._write(self._spark.createDataFrame([], self._schema), self.name, "ignore")
-        self._write(self._spark.createDataFrame([], _LOADS_SCHEMA), name, "ignore")
-        return name
+                _execute(connection, f"DROP TABLE {table}")
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.mode(mode)
@@ -144,13 +147,7 @@ class DatabaseTable:
 
     def _insert(self, stage: str) -> str:
         columns = ", ".join(self._quoted(self._schema.names))
-        return (
-            f"INSERT INTO {self.name} ({columns}) "
-            f"SELECT {columns} FROM (SELECT DISTINCT * FROM {stage}) s"
-        )
-
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.select([F.col(column.name).cast(column.dataType) for column in self._schema])
+        return f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {stage} s"
 
     def _quoted(self, names: Sequence[str]) -> list[str]:
         dialect = self._spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url)

@@ -18,14 +18,14 @@ from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from trendstream.files import SharedPath
 from trendstream.operators.changes import upserted
 from trendstream.operators.ranking import top_per_group
-from trendstream.sinks.table import Load
+from trendstream.sinks.table import Load, no_rows, typed
 
 # A reader can finish reading a version until the writer has published this many newer ones.
 KEPT_VERSIONS = 100
@@ -84,16 +84,15 @@ class _VersionedFolder:
     def _scan(self, segments: Sequence[str]) -> DataFrame:
         schema = StructType([*self._schema, StructField("segment", StringType())])
         if not segments:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self._spark.range(0).select(nulls).limit(0)
+            return no_rows(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", str(self._data))
         return reader.parquet(*(f"{self._data}/{segment}" for segment in segments))
 
     def _write(self, rows: DataFrame, base: _Version, *partition_by: str) -> str:
         """Write an unpublished segment. Segment names sort in the order of their versions."""
         segment = f"segment={base.number + 1:010d}-{uuid.uuid4().hex}"
-        typed = rows.select([F.col(column.name).cast(column.dataType) for column in self._schema])
-        typed.write.partitionBy(*partition_by).parquet(f"{self._data}/{segment}")
+        writer = typed(rows, self._schema).write.partitionBy(*partition_by)
+        writer.parquet(f"{self._data}/{segment}")
         self._own_segments.add(segment)
         return segment
 
@@ -107,7 +106,7 @@ class _VersionedFolder:
             kept = {name: level for name, level in kept.items() if level != tier}
             tier += 1
         if absorbed := [name for name in base.segments if name not in kept]:
-            rows = self._combine(self._scan(absorbed), rows)
+            rows = self._combine(self._scan(absorbed), rows).hint("rebalance")
         self._publish(base, kept | {self._write(rows, base): tier}, load)
 
     def _combine(self, older: DataFrame, newer: DataFrame) -> DataFrame:
@@ -159,15 +158,13 @@ class KeyedTable(_VersionedFolder):
         super().__init__(spark, path, f"{schema}, removed boolean")
         self.key = list(key)
 
-    def read(self, among: DataFrame | None = None, where: Column | None = None) -> DataFrame:
-        """The current rows, or those that match a row of `among` and the condition `where`.
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that match a row of `among`, which has key columns only.
 
-        Both may use key columns only. They narrow the scan before anything is shuffled.
+        While `among` is small, Spark broadcasts it and the rest of the table is never shuffled.
         """
         segments = list(self._current().segments)
         rows = self._scan(segments)
-        if where is not None:
-            rows = rows.where(where)
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
         if len(segments) > 1:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class Load(NamedTuple):
@@ -35,3 +37,14 @@ class Table(Protocol):
 
     def upsert(self, rows: DataFrame, key: Sequence[str], load: Load | None = None) -> None:
         """Give stored rows the values of the row in `rows` with their key; insert the rest."""
+
+
+def typed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of `schema`, taken from `rows` by name. Other columns are left out."""
+    return rows.select([F.col(column.name).cast(column.dataType) for column in schema])
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(0).select(nulls).limit(0)

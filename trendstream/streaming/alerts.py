@@ -33,12 +33,14 @@ def new_topics_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_new_topic_alerts(
-    records: DataFrame, settings: StreamSettings, alerts: KeyedTable, known_topics: DataFrame
+    records: DataFrame, settings: StreamSettings, alerts: KeyedTable, topic_set: Table
 ) -> Job:
-    """Keep one alert per topic that `known_topics` lacks, with its first arrival and that feed.
+    """Keep one alert per topic that `topic_set` lacks, with its first arrival and that feed.
 
-    If an earlier row of the topic is read later, the alert is corrected in place.
+    If an earlier row of the topic is read later, the alert is corrected in place. `topic_set` must
+    not be one that another job extends from the same stream, or that job could hide a new topic.
     """
+    sighting = F.struct("first_arrived_at", "feed")
 
     def first_sightings(views: DataFrame) -> DataFrame:
         per_feed = views.groupBy("topic", "feed").agg(F.min("arrived_at").alias("first_arrived_at"))
@@ -47,13 +49,12 @@ def start_new_topic_alerts(
     def publish(sightings: DataFrame, load: Load) -> None:
         raised = alerts.read(among=sightings.select("topic"))
         news = (
-            absent_from(sightings, known_topics, ["topic"])
+            absent_from(sightings, topic_set.read(), ["topic"])
             .join(raised.select("topic", sighting.alias("raised")), "topic", "left")
             .where(F.col("raised").isNull() | (F.col("sighting") < F.col("raised")))
         )
         alerts.merge(news.select("topic", "sighting.*"), load)
 
-    sighting = F.struct("first_arrived_at", "feed")
     views = topic_views(records).select("topic", "feed", "arrived_at")
     return start_batches(views, publish, settings, "new-topic-alerts", reduce=first_sightings)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,16 +21,23 @@ _SEEN_SCHEMA = "feed string, msg_partition bigint, block bigint, seen bigint"
 _BLOCK = [*PARTITION, "block"]
 
 
-def start_landing(records: DataFrame, settings: StreamSettings, folder: str) -> Job:
-    """Append each record's position and decoded line to `folder`, exactly once per delivery."""
-    lines = with_line(records).select(*POSITION, "line")
-    writer = lines.writeStream.format("parquet").option("path", folder)
-    return start_query(records.sparkSession, writer, settings, "landing")
+@dataclass(frozen=True)
+class LandedLines:
+    """A Parquet folder of decoded lines, written by Spark's own file sink."""
+
+    spark: SparkSession
+    path: str
 
+    def read(self) -> DataFrame:
+        """The lines of all committed batches."""
+        return self.spark.read.schema(_LINES_SCHEMA).parquet(self.path)
 
-def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines that `start_landing` has committed to `folder`."""
-    return spark.read.schema(_LINES_SCHEMA).parquet(folder)
+
+def start_landing(records: DataFrame, settings: StreamSettings, landed: LandedLines) -> Job:
+    """Append each delivered record's position and decoded line, exactly once."""
+    lines = with_line(records).select(*POSITION, "line")
+    writer = lines.writeStream.format("parquet").option("path", landed.path)
+    return start_query(records.sparkSession, writer, settings, "landing")
 
 
 def start_exactly_once_totals(

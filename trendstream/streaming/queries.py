@@ -110,8 +110,9 @@ def subscribe_and_decode(spark: SparkSession, data_dir: str, feeds: str = "web,a
     """The records of the listed feeds, landed as text lines."""
     run = _Run(spark, data_dir)
     records = subscribe(run.records(), parse_feeds(feeds))
-    delivery.start_landing(records, run.settings, run.path("lines")).wait()
-    return delivery.read_landed(spark, run.path("lines"))
+    landed = delivery.LandedLines(spark, run.path("lines"))
+    delivery.start_landing(records, run.settings, landed).wait()
+    return landed.read()
 
 
 def resume_from_commits(
@@ -166,8 +167,8 @@ def stream_new_topic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each topic that the stored topic set lacks."""
     run = _Run(spark, data_dir)
     table = alerts.new_topics_table(spark, run.path("alerts"))
-    known = read_table(spark, data_dir, "known_topics")
-    alerts.start_new_topic_alerts(run.records(), run.settings, table, known).wait()
+    topic_set = run.copy("topic_set", read_table(spark, data_dir, "known_topics"))
+    alerts.start_new_topic_alerts(run.records(), run.settings, table, topic_set).wait()
     return table.read()
 
 
