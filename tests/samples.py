@@ -173,7 +173,8 @@ def _odd_value(rng):
 
 def _odd_records(rng):
     records = []
-    for feed, partition, offset in [("web", 0, 2**33), ("web", 1, 0), ("app", 0, 60), ("Web", 0, -3)]:
+    starts = [("web", 0, 2**33), ("web", 1, 0), ("app", 0, 60), ("Web", 0, -3)]
+    for feed, partition, offset in starts:
         for _ in range(220):
             records.append(record(offset, _odd_value(rng), _seconds(rng, 2), feed, partition))
             offset += rng.choice([1] * 20 + [2, 65, 200])

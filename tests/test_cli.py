@@ -5,8 +5,12 @@ from datetime import date
 
 import pytest
 
-from tests.samples import line, record, write_data_folder
+from tests.compare import assert_rows
+from tests.samples import at, line, record, write_data_folder
 from trendstream import cli
+from trendstream.plans.ingest.archive import archive_table
+from trendstream.plans.ingest.daily_tables import daily_hours_table
+from trendstream.streaming import alerts, delivery, topics
 
 GOOD_ARGUMENTS = {
     "--interval": "4",
@@ -22,7 +26,13 @@ GOOD_ARGUMENTS = {
 def data_dir(tmp_path):
     records = [record(n, line(topic)) for n, topic in enumerate(['a"\\', "天", "天", "z"])]
     records.append(record(0, line("elsewhere"), feed="partner"))
-    return write_data_folder(tmp_path / "data", {"log_records": records})
+    tables = {
+        "log_records": records,
+        "known_topics": [("z",)],
+        "stored_hour_views": [("07", 99), (None, 1)],
+        "offset_commits": [("old", "web", 0, 2, at(0))],
+    }
+    return write_data_folder(tmp_path / "data", tables)
 
 
 @pytest.fixture(params=["folder", "database"])
@@ -90,13 +100,49 @@ def test_topic_job_and_its_reports(spark, data_dir, table, capsys):
 
 
 def test_hour_jobs_and_their_report(spark, data_dir, table, capsys):
+    import_stored = ["import", "stored_hour_views", "--data", str(data_dir), *table("hourly")]
+    cli.main(import_stored)
+    with pytest.raises(SystemExit, match="not empty"):
+        cli.main(import_stored)
     run_job("hour-views", data_dir, *table("hourly"))
-    assert report(capsys, "hour-views", *table("hourly")) == {"hourList": ["07"], "topicNumList": [4]}
+    hourly = report(capsys, "hour-views", *table("hourly"))
+    assert hourly == {"hourList": ["07", None], "topicNumList": [4, 1]}
     run_job("hour-history", data_dir, *table("history"))
     cli.main(["show", "hour-history", *table("history")])
     assert "|0|07|4|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_query_writes_its_result(spark, data_dir, tmp_path):
-    cli.main(["query", "distinct_topic_count", "--data", str(data_dir), "--output", f"{tmp_path}/out"])
-    assert spark.read.parquet(f"{tmp_path}/out").collect() == [(4,)]
+    output = str(tmp_path / "output")
+    cli.main(["query", "distinct_topic_count", "--data", str(data_dir), "--output", output])
+    assert spark.read.parquet(output).collect() == [(4,)]
+
+
+def test_take_over_counts_from_the_groups_last_commit(spark, data_dir, tmp_path):
+    earlier = ["--commits", f"{data_dir}/offset_commits.parquet", "--consumer-group", "old"]
+    retained = ["--retained", f"{data_dir}/log_records.parquet"]
+    run_job("take-over", data_dir, *earlier, *retained, "--table", f"{tmp_path}/totals")
+    assert_rows(topics.totals_table(spark, f"{tmp_path}/totals").read(), [("天", 1), ("z", 1)])
+    positions = delivery.positions_table(spark, f"{tmp_path}/totals_positions")
+    assert_rows(positions.read(), [("web", 0, 4)])
+
+
+def test_new_topic_alerts_leave_out_known_topics(spark, data_dir, tmp_path):
+    known = ["--known-topics", f"{data_dir}/known_topics.parquet"]
+    run_job("new-topic-alerts", data_dir, *known, "--table", f"{tmp_path}/alerts")
+    raised = alerts.new_topics_table(spark, f"{tmp_path}/alerts").read()
+    assert_rows(raised.select("topic"), [('a"\\',), ("天",)])
+
+
+def test_archive_can_be_run_again(spark, data_dir, tmp_path):
+    for _ in range(2):
+        cli.main(["archive", "--data", str(data_dir), "--table", f"{tmp_path}/archive"])
+    assert archive_table(spark, f"{tmp_path}/archive").read().count() == 5
+
+
+def test_backfill_fills_the_daily_table(spark, tmp_path):
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "search.log.2024-06-03").write_text(line())
+    cli.main(["backfill", "--logs", f"{tmp_path}/logs", "--table", f"{tmp_path}/daily"])
+    daily = daily_hours_table(spark, f"{tmp_path}/daily")
+    assert_rows(daily.read(), [(date(2024, 6, 3), "07", 1)])

@@ -79,7 +79,8 @@ def test_spread_categories(spark, folder):
         return {key: min(count, key=lambda c: (-count[c], c)) for key, count in votes.items()}
 
     rows = views_with(folder, "topic", "url")
-    labels = sorted(read_rows(folder, "topic_labels"), key=lambda r: (r["labelled_at"], r["label_id"]))
+    labels = read_rows(folder, "topic_labels")
+    labels.sort(key=lambda label: (label["labelled_at"], label["label_id"]))
     latest = {label["topic"]: label["category"] for label in labels}
     added = {topic: category for topic, category in latest.items() if category}
     categories, steps, step = {}, {}, 0

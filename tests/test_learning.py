@@ -2,7 +2,6 @@
 
 import random
 from datetime import date
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -30,20 +29,24 @@ def folder(data_root):
     return str(data_root / "sf0.01")
 
 
-@cache
+def all_views(folder):
+    return pd.read_parquet(f"{folder}/search_views.parquet")
+
+
 def complete_views(folder):
-    views = pd.read_parquet(f"{folder}/search_views.parquet")
-    return views.dropna(subset=["viewed_at", "topic"])
+    return all_views(folder).dropna(subset=["viewed_at", "topic"])
 
 
 def test_hour_forecast_beats_last_week(spark, folder):
     hours = queries.forecast_hour_views(spark, folder).toPandas().set_index("hour_start")
-    actual = pd.read_parquet(f"{folder}/search_views.parquet").viewed_at.dt.floor("h").value_counts()
+    actual = all_views(folder).viewed_at.dt.floor("h").value_counts()
     assert sorted(hours.index) == list(pd.date_range(queries.CUTOFF, periods=168, freq="h"))
     assert list(hours.views) == [actual.get(hour, 0) for hour in hours.index]
-    assert list(hours.week_ago_views) == [actual.get(h - pd.Timedelta(days=7), 0) for h in hours.index]
+    week_ago = hours.index - pd.Timedelta(days=7)
+    assert list(hours.week_ago_views) == [actual.get(hour, 0) for hour in week_ago]
     assert (hours.forecast >= 0).all()
-    assert (hours.forecast - hours.views).abs().mean() < (hours.week_ago_views - hours.views).abs().mean()
+    errors = hours.sub(hours.views, axis="index").abs().mean()
+    assert errors.forecast < errors.week_ago_views
 
 
 def test_topic_forecast_beats_yesterday(spark, folder):
@@ -62,12 +65,13 @@ def test_topic_forecast_beats_yesterday(spark, folder):
 
 def test_return_model_ranks_users_and_is_calibrated(spark, folder):
     users = queries.predict_user_return(spark, folder).toPandas().set_index("user_id")
-    views = pd.read_parquet(f"{folder}/search_views.parquet")
+    views = all_views(folder)
     day = (views.viewed_at - pd.Timestamp(queries.CUTOFF)).dt.days
-    assert users.recent_views.to_dict() == views[day.between(-14, -1)].user_id.value_counts().to_dict()
+    recent = views[day.between(-14, -1)]
+    assert users.recent_views.to_dict() == recent.user_id.value_counts().to_dict()
     assert list(users.returned) == list(users.index.isin(views[day.between(0, 6)].user_id))
 
-    came, stayed = (users.probability[users.returned == outcome].values for outcome in (True, False))
+    came, stayed = (users.probability[part].values for part in (users.returned, ~users.returned))
     assert (np.sign(came[:, None] - stayed).mean() + 1) / 2 > 0.75
     assert users.probability.mean() == pytest.approx(users.returned.mean(), abs=0.05)
 
@@ -82,7 +86,8 @@ def test_return_model_ranks_users_and_is_calibrated(spark, folder):
 )
 def test_predictions_ignore_what_happens_after_the_cutoff(spark, odd_folder, job, columns):
     views = read_views(spark, str(odd_folder))
-    blind = job(views.where(F.to_date("viewed_at") < ODD_CUTOFF), ODD_CUTOFF).select(columns).collect()
+    past = views.where(F.to_date("viewed_at") < ODD_CUTOFF)
+    blind = job(past, ODD_CUTOFF).select(columns).collect()
     assert blind and all(row[1] >= 0 for row in blind)
     assert_rows(job(views, ODD_CUTOFF).select(columns), blind)
 
@@ -126,7 +131,8 @@ def test_hour_clusters_are_tight(spark, folder):
     counts = views.topic.value_counts()
     assert topics.views.to_dict() == counts[counts >= 30].to_dict()
 
-    profiles = pd.crosstab(views.topic, views.viewed_at.dt.hour, normalize="index").loc[topics.index]
+    shares = pd.crosstab(views.topic, views.viewed_at.dt.hour, normalize="index")
+    profiles = shares.loc[topics.index]
     centres = profiles.groupby(topics.cluster).mean()
     distances = ((profiles.values[:, None] - centres.values) ** 2).sum(axis=2)
     assert list(centres.index) == list(range(8))
@@ -144,7 +150,8 @@ def test_recommendations_beat_popularity(spark, folder):
     lists = queries.recommend_topics(spark, folder).toPandas().groupby("user_id").topic.agg(set)
     views = complete_views(folder).dropna(subset="user_id")
     is_training = views.viewed_at < pd.Timestamp(queries.CUTOFF)
-    seen, later = (views[part].groupby("user_id").topic.agg(set) for part in (is_training, ~is_training))
+    seen = views[is_training].groupby("user_id").topic.agg(set)
+    later = views[~is_training].groupby("user_id").topic.agg(set)
     assert list(lists.index) == list(seen.index)
     assert all(len(lists[user] - seen[user]) == 10 for user in seen.index)
 
@@ -153,7 +160,8 @@ def test_recommendations_beat_popularity(spark, folder):
     tested = seen.index.intersection(later.index)
     hits = sum(bool(lists[user] & later[user]) for user in tested)
     popular_hits = sum(
-        not later[user].isdisjoint([t for t in popular if t not in seen[user]][:10]) for user in tested
+        not later[user].isdisjoint([t for t in popular if t not in seen[user]][:10])
+        for user in tested
     )
     assert hits > 1.1 * popular_hits
 
@@ -164,7 +172,8 @@ def test_recommendations_reach_down_the_ranking_until_topics_run_out(spark, monk
     clicks = [(user, f"t{topic}") for user, topics in seen.items() for topic in topics]
     rows = [view(n, 0, user, topic) for n, (user, topic) in enumerate(clicks)]
     rows += [rows[0], view(-1, None), view(-2, user=None), view(-3, 30 * 86400, "most", "future")]
-    found = recommendations.recommend_topics(frame(spark, "search_views", rows), ODD_CUTOFF).collect()
+    views = frame(spark, "search_views", rows)
+    found = recommendations.recommend_topics(views, ODD_CUTOFF).collect()
 
     def topics_of(user):
         listed = sorted((row.place, row.topic) for row in found if row.user_id == user)

@@ -41,7 +41,8 @@ def test_look_ahead(spark, events):
     expected = []
     for key, start in weights:
         near = [(t, n) for (k, t), n in weights.items() if k == key and 0 <= t - start <= 600 and n]
-        expected.append((key, at(start), sum(n for _, n in near), at(min(near)[0]) if near else None))
+        earliest = at(min(near)[0]) if near else None
+        expected.append((key, at(start), sum(n for _, n in near), earliest))
     rows = [(key, at(seconds), weight) for (key, seconds), weight in weights.items()]
     frame = spark.createDataFrame(rows, "key string, time timestamp_ntz, events long")
     assert_rows(timelines.look_ahead(frame, ["key"], "time", 600).drop("events"), expected)

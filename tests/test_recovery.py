@@ -82,7 +82,10 @@ class Ordeal:
 
 @pytest.fixture
 def ordeal(spark, tmp_path, odd_folder, monkeypatch):
-    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.session.timeZone": "America/New_York"}
+    settings = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.session.timeZone": "America/New_York",
+    }
     with session_settings(spark, settings):
         yield Ordeal(spark, tmp_path, odd_folder, monkeypatch)
 
@@ -147,7 +150,7 @@ def test_hour_history(ordeal):
 
 def test_new_topic_alerts(ordeal):
     table = alerts.new_topics_table(ordeal.spark, ordeal.path("alerts"))
-    ordeal.run(alerts.start_new_topic_alerts, table, ordeal.copy("known_topics"))
+    ordeal.run(alerts.start_new_topic_alerts, table, ordeal.copy("known_topics").read())
     ordeal.check(table.read(), "stream_new_topic_alerts")
 
 
@@ -164,7 +167,7 @@ def test_takeover_from_commits(ordeal):
     start = delivery.takeover_positions(commits, records, "top_topics")
     totals = topics.totals_table(spark, ordeal.path("totals"))
     positions = delivery.positions_table(spark, ordeal.path("positions"))
-    ordeal.run(delivery.start_totals_from, start, totals, positions)
+    ordeal.run(delivery.start_totals_from, totals, positions, start)
     ordeal.check(totals.read(), "resume_from_commits")
     ends = records.groupBy("feed", "msg_partition").agg(F.max("msg_offset") + 1)
     assert set(ends.collect()) <= set(positions.read().collect())

@@ -46,7 +46,8 @@ def test_upsert_updates_every_stored_repeat_and_inserts_once(open_table, rows):
     table = open_table()
     table.replace(rows(("07", 1), ("07", 1), ("08", None), ("09", 4), (None, 5)))
     table.upsert(rows(("07", 10), ("08", 11), ("it's", 12)), ["hour"])
-    assert_rows(table.read(), [("07", 10), ("07", 10), ("08", 11), ("09", 4), (None, 5), ("it's", 12)])
+    changed = [("07", 10), ("07", 10), ("08", 11), ("it's", 12)]
+    assert_rows(table.read(), [*changed, ("09", 4), (None, 5)])
 
 
 def test_a_failed_write_changes_nothing(open_table, rows):
@@ -65,8 +66,8 @@ def test_a_database_error_rolls_back_and_keeps_the_table_definition(spark, datab
     with pytest.raises(Py4JJavaError, match="truncation"):
         table.upsert(rows(("07", 2), ("too long", 3)), ["hour"])
     assert_rows(table.read(), [("07", 1)])
-    names = spark.read.jdbc(database_url, "SYS.SYSTABLES").where("TABLETYPE = 'T'").select("TABLENAME")
-    assert_rows(names, [("HOURS",), ("HOURS_LOADS",)])
+    tables = spark.read.jdbc(database_url, "SYS.SYSTABLES").where("TABLETYPE = 'T'")
+    assert_rows(tables.select("TABLENAME"), [("HOURS",), ("HOURS_LOADS",)])
 
 
 def test_table_names_cannot_carry_sql(spark, database_url):

@@ -35,6 +35,10 @@ def having(views, *columns):
     return [v for v in views if all(v[column] is not None for column in columns)]
 
 
+def topic_counts(views):
+    return Counter(v["topic"] for v in having(views, "topic"))
+
+
 def audiences(views):
     users = defaultdict(set)
     for v in having(views, "topic", "user_id"):
@@ -57,7 +61,7 @@ def test_distinct_topics(spark, folder, views):
 def test_topic_reach(spark, folder, views):
     users = audiences(views)
     rows = queries.approx_topic_reach(spark, folder).collect()
-    assert {row.topic: row.views for row in rows} == Counter(v["topic"] for v in having(views, "topic"))
+    assert {row.topic: row.views for row in rows} == topic_counts(views)
     for row in rows:
         assert row.users <= row.views
         assert abs(row.users - len(users[row.topic])) <= 0.03 * len(users[row.topic])
@@ -65,7 +69,7 @@ def test_topic_reach(spark, folder, views):
 
 def test_audience_overlap(spark, folder, views):
     users = audiences(views)
-    counts = Counter(v["topic"] for v in having(views, "topic", "user_id"))
+    counts = topic_counts(having(views, "user_id"))
     leaders = sorted(sorted(counts, key=lambda topic: (-counts[topic], topic))[:20])
     rows = queries.approx_audience_overlap(spark, folder).collect()
     assert sorted(row[:2] for row in rows) == list(combinations(leaders, 2))
@@ -76,9 +80,10 @@ def test_audience_overlap(spark, folder, views):
 
 
 def test_topic_counts(spark, folder, views):
-    exact = Counter(v["topic"] for v in having(views, "topic"))
+    exact = topic_counts(views)
+    known = [row["topic"] for row in read_rows(folder, "known_topics")]
     rows = queries.approx_topic_counts(spark, folder).collect()
-    assert sorted(row.topic for row in rows) == sorted(r["topic"] for r in read_rows(folder, "known_topics"))
+    assert sorted(row.topic for row in rows) == sorted(known)
     assert all(exact[topic] <= times <= exact.total() for topic, times in rows)
     close = [times - exact[topic] <= math.ceil(exact.total() / 10_000) for topic, times in rows]
     assert sum(close) >= 0.99 * len(rows)

@@ -121,11 +121,11 @@ def test_positions_are_not_advanced_if_the_totals_cannot_be_stored(spark, feed,
     start = spark.sql("SELECT 'web' AS feed, 0 AS msg_partition, 1 AS next_offset")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
         patch.setattr(totals, "merge", fail)
-        feed.run(views_of("abb"), delivery.start_totals_from, start, totals, positions)
+        feed.run(views_of("abb"), delivery.start_totals_from, totals, positions, start)
     assert_rows(positions.read(), [])
 
     newer_partition = [record(0, line("c"), partition=1)]
-    feed.run(newer_partition, delivery.start_totals_from, start, totals, positions)
+    feed.run(newer_partition, delivery.start_totals_from, totals, positions, start)
     assert_rows(totals.read(), [("b", 2), ("c", 1)])
     assert_rows(positions.read(), [("web", 0, 3), ("web", 1, 1)])
 

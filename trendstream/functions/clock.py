@@ -36,6 +36,11 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.call_function("div", _column(end) - _column(start), F.expr("INTERVAL 1 MICROSECOND"))
 
 
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from `start` to `end`, with fractions."""
+    return micros_between(start, end) / MICROS_PER_SECOND
+
+
 def micros(time: Column | str) -> Column:
     """`time` as a number of microseconds, for use in range frames."""
     return micros_between(moment(_ORIGIN), time)

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # The space and every control character below it.
 _BLANKS = "".join(map(chr, range(0x21)))
 
+# A run of Han characters, or a run of other letters, accents and digits.
+_PIECE = r"\p{IsHan}+|[\p{L}\p{M}\p{N}&&[^\p{IsHan}]]+"
+
 
 def trim_blanks(text: Column, *, leading_only: bool = False) -> Column:
     """Strip spaces and control characters (all up to U+0020)."""
@@ -56,7 +59,7 @@ def host(url: Column) -> Column:
 
 def pieces(topic: Column) -> Column:
     """A topic's runs of Han characters and its other words, in lower case and in order."""
-    return F.regexp_extract_all(lower(topic), F.lit(r"\p{IsHan}+|[\p{L}\p{M}\p{N}&&[^\p{IsHan}]]+"), 0)
+    return F.regexp_extract_all(lower(topic), F.lit(_PIECE), 0)
 
 
 def is_han(piece: Column) -> Column:

@@ -49,7 +49,8 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     ends = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in ("a", "b"))
-    choices = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("first"))
+    first = F.least(*ends).alias("first")
+    choices = edges.select(F.explode(F.array("a", "b")).alias("node"), first)
     return choices.groupBy("node").agg(F.min("first")["node"].alias("component"))
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendstream.functions import clock
+from trendstream.operators.reuse import materialize
+from trendstream.session import SHUFFLE_PARTITIONS
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -35,7 +37,7 @@ def lookup(
     on = list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(facts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(partitions)))
     copies = salted.select(*on, "_salt").distinct().join(dimension, on)
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
@@ -56,7 +58,7 @@ def as_of(
     fact is compared only with the changes of its own hour, however long the key's history is.
     """
     hourly = facts.withColumn("_hour", clock.slot(time, clock.HOUR))
-    spans = _hourly_spans(hourly.select(key, "_hour").distinct(), changes, key, value)
+    spans = materialize(_hourly_spans(hourly.select(key, "_hour"), changes, key, value), "spans")
     matched = lookup(hourly, spans, [key, "_hour"], spread_by=spread_by, how="left")
     within = (F.col("valid_from") <= F.col(time)) & (F.col(time) < F.col("_until"))
     return matched.where(F.col("valid_from").isNull() | within).select(*facts.columns, value)

@@ -71,16 +71,17 @@ def with_previous(rows: DataFrame, keys: Sequence[str], time: str, tiebreak: str
     return linked.where(~opens_slot).select(columns).unionByName(openers.select(columns))
 
 
-def look_ahead(moments: DataFrame, keys: Sequence[str], time: str, seconds: int) -> DataFrame:
-    """Sum the key's `events` from each moment to `seconds` later, both ends included.
+def look_ahead(rows: DataFrame, keys: Sequence[str], time: str, seconds: int) -> DataFrame:
+    """Sum the key's `events` from each row's `time` to `seconds` later, both ends included.
 
-    `moments` has one row per key and `time`. The result adds `ahead`, that sum, and `next_at`, the
-    earliest time in the range that has events. With slots as long as the range, a range is the
-    rest of its own slot plus the start of the next one, so two running sums give the answer
-    without pairing any rows.
+    Adds `ahead`, that sum, and `next_at`, the earliest time in the range that has events. With
+    slots as long as the range, a range is the rest of its own slot plus the start of the next one.
+    So events also appear in the slot before theirs, and two running sums give the answer without
+    pairing any rows.
     """
-    own = F.col("_own")
-    copies = moments.withColumn("_own", F.explode(F.array(F.lit(True), F.lit(False)))).withColumns(
+    own, events = F.col("_own"), F.col("events")
+    roles = F.when(events > 0, F.lit([True, False])).otherwise(F.lit([True]))
+    copies = rows.withColumn("_own", F.explode(roles)).withColumns(
         {
             "_slot": clock.slot(time, seconds) - (~own).cast("int"),
             "_offset": clock.micros(time) % (seconds * clock.MICROS_PER_SECOND),
@@ -88,18 +89,17 @@ def look_ahead(moments: DataFrame, keys: Sequence[str], time: str, seconds: int)
     )
     in_slot = Window.partitionBy(*keys, "_slot")
     parts = [(own, in_slot.orderBy(F.desc("_offset"))), (~own, in_slot.orderBy("_offset"))]
-    events = F.col("events")
     sums = [F.sum(F.when(side, events).otherwise(0)).over(frame) for side, frame in parts]
     firsts = [F.min(F.when(side & (events > 0), F.col(time))).over(frame) for side, frame in parts]
     return (
         copies.withColumns({"ahead": sums[0] + sums[1], "next_at": F.coalesce(*firsts)})
         .where(own)
-        .select(*moments.columns, "ahead", "next_at")
+        .select(*rows.columns, "ahead", "next_at")
     )
 
 
 def with_views_before(hourly: DataFrame, key: str) -> DataFrame:
-    """To `views` per `key` and `hour` slot, add `views_before`: the key's views in earlier hours."""
+    """To `views` per `key` and `hour` slot, add `views_before`: those of earlier hours."""
     so_far = F.sum("views").over(Window.partitionBy(key).orderBy("hour"))
     return hourly.withColumn("views_before", so_far - F.col("views"))
 

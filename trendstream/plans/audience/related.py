@@ -89,13 +89,16 @@ def _add_links_of_one(pairs: DataFrame, own: DataFrame, seconds: int) -> DataFra
         .agg(F.collect_list(F.struct("started_at", reach)).alias("spans")),
         "diary",
     )
-    probes = lookup(pairs, diary.toDF("rare", "day", "rare_spans"), ["rare"], spread_by=["common"])
-    both = lookup(probes, diary.toDF("common", "day", "spans"), ["common", "day"], spread_by=["rare"])
+    rare_days = diary.toDF("rare", "day", "rare_spans")
+    common_days = diary.toDF("common", "day", "common_spans")
+    probes = lookup(pairs, rare_days, ["rare"], spread_by=["common"])
+    both = lookup(probes, common_days, ["common", "day"], spread_by=["rare"])
 
     def overlaps_any(span: Column) -> Column:
-        return F.exists(
-            "spans", lambda other: (other.started_at <= span.reach) & (span.started_at <= other.reach)
-        )
+        def overlaps(other: Column) -> Column:
+            return (other.started_at <= span.reach) & (span.started_at <= other.reach)
+
+        return F.exists("common_spans", overlaps)
 
     linked = both.where(F.exists("rare_spans", overlaps_any)).select(_PAIR).distinct()
     counted = pairs.unionByName(linked.withColumn("shared_users", F.lit(1)))

@@ -36,7 +36,7 @@ def find_robots(views: DataFrame, burst_views: int = 20, seconds: int = clock.MI
 
 
 def top_topics_without(views: DataFrame, robots: DataFrame, places: int = 20) -> DataFrame:
-    """The ranking by the views of people, anonymous ones included, with each topic's robot views."""
+    """The ranking by people's views, anonymous ones included, with each topic's robot views."""
     flagged = lookup(
         having(views, "topic"),
         robots.withColumn("is_robot", F.lit(True)),

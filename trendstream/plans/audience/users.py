@@ -47,7 +47,7 @@ def session_daily_stats(views: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
             "user_id",
             "views",
             F.to_date("started_at").alias("start_date"),
-            (clock.micros_between("started_at", "ended_at") / clock.MICROS_PER_SECOND).alias("length"),
+            clock.seconds_between("started_at", "ended_at").alias("length"),
         ),
         "sessions",
     )
@@ -90,8 +90,8 @@ def user_retention(views: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("users"))
     )
     # Everyone in a cohort is there on its first day, so no day has more.
-    cohort_users = F.max("users").over(Window.partitionBy("cohort_date"))
-    return returns.withColumns({"cohort_users": cohort_users, "share": F.col("users") / cohort_users})
+    cohort = F.max("users").over(Window.partitionBy("cohort_date"))
+    return returns.withColumns({"cohort_users": cohort, "share": F.col("users") / cohort})
 
 
 def rolling_active_users(views: DataFrame) -> DataFrame:

@@ -53,8 +53,10 @@ def _with_resent(sendings: DataFrame, seconds: int) -> DataFrame:
     Each row also appears in the next time slot, so that even a very common value is compared
     within short slots, in parallel.
     """
-    copies = sendings.withColumn("step", F.explode(F.lit([0, 1]))).withColumns(
-        {"slot": clock.slot("arrived_at", seconds) + F.col("step"), "at": clock.micros("arrived_at")}
+    copies = (
+        sendings.withColumn("at", clock.micros("arrived_at"))
+        .withColumn("step", F.explode(F.lit([0, 1])))
+        .withColumn("slot", clock.slot("arrived_at", seconds) + F.col("step"))
     )
     same_value = Window.partitionBy("feed", "digest", "slot").orderBy("at")
     previous = F.max("at").over(same_value.rangeBetween(Window.unboundedPreceding, -1))
@@ -85,43 +87,36 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     """For every consumer group and partition: its position, the end, and what lies between."""
     positions = materialize(offsets.latest_commits(commits), "positions")
     # A deployment has one consumer group per job, so their names fit in one array.
-    groups = positions.agg(F.collect_set("consumer_group")).scalar()
-    partitions = _extent(records, *PARTITION).select(
-        *PARTITION,
-        "end_offset",
-        F.col("unread").alias("all_records"),
-        F.col("oldest_unread_at").alias("oldest_at"),
-        F.explode(groups).alias("consumer_group"),
-    )
+    each_group = F.explode(positions.agg(F.collect_set("consumer_group")).scalar())
+    partitions = _extent(records, "whole", *PARTITION).withColumn("consumer_group", each_group)
     pending = lookup(records, positions, PARTITION, spread_by=[offsets.block()]).where(
         F.col("msg_offset") >= F.col("next_offset")
     )
     key = ["consumer_group", *PARTITION]
-    uncommitted = F.col("next_offset").isNull()
+    unread = F.when(F.col("next_offset").isNull(), F.col("whole")).otherwise(F.col("pending"))
     return (
         partitions.join(positions, key, "left")
-        .join(_extent(pending, *key).drop("end_offset"), key, "left")
+        .join(_extent(pending, "pending", *key), key, "left")
         .select(
             *key,
             "next_offset",
-            "end_offset",
-            F.coalesce(F.when(uncommitted, F.col("all_records")), "unread", F.lit(0)).alias("unread"),
-            F.when(uncommitted, F.col("oldest_at"))
-            .otherwise(F.col("oldest_unread_at"))
-            .alias("oldest_unread_at"),
+            "whole.end_offset",
+            F.coalesce(unread["records"], F.lit(0)).alias("unread"),
+            unread["first_arrival"].alias("oldest_unread_at"),
         )
     )
 
 
-def _extent(records: DataFrame, *by: str) -> DataFrame:
-    """The number of distinct offsets, the first arrival and the end of each group of records."""
+def _extent(records: DataFrame, name: str, *by: str) -> DataFrame:
+    """Each group's number of distinct offsets, first arrival and end, as the struct `name`."""
     blocks = records.groupBy(*by, offsets.block()).agg(
         F.bit_or(offsets.bit()).alias("mask"),
         F.min("arrived_at").alias("first_arrival"),
         F.max("msg_offset").alias("last_offset"),
     )
-    return blocks.groupBy(*by).agg(
-        F.sum(F.bit_count("mask")).alias("unread"),
-        F.min("first_arrival").alias("oldest_unread_at"),
+    extent = F.struct(
+        F.sum(F.bit_count("mask")).alias("records"),
+        F.min("first_arrival").alias("first_arrival"),
         (F.max("last_offset") + 1).alias("end_offset"),
     )
+    return blocks.groupBy(*by).agg(extent.alias(name))

@@ -49,11 +49,20 @@ def replay_top_topics(records: DataFrame, seconds: int = clock.HOUR, places: int
     """The all-time ranking as it stood after each batch.
 
     Totals only grow. So a topic can be ranked while idle only if it was among the leading topics
-    of the batch that last changed it, and only those few totals are carried forward.
+    of the batch that last changed it, and only until all leaders of some batch have passed it.
+    Just those few totals are carried forward.
     """
     batches, changes = _total_changes(records, log_lines.field(F.col("fields"), "topic"), seconds)
     order = [F.desc("times"), "key"]
-    contenders = _while_valid(top_per_group(changes, ["changed_in"], order, places), batches)
+    # This window holds at most `places` rows per batch.
+    greater = Window.orderBy(F.desc("times")).rangeBetween(Window.unboundedPreceding, -1)
+    passed_in = F.min(F.when(F.col("place") == places, F.col("changed_in"))).over(greater)
+    leaders = (
+        top_per_group(changes, ["changed_in"], order, places)
+        .withColumn("valid_until", F.least("valid_until", passed_in - 1))
+        .where(F.col("valid_until") >= F.col("changed_in"))
+    )
+    contenders = _while_valid(leaders, batches)
     return top_per_group(contenders, ["batch_start"], order, places).select(
         "batch_start", "place", F.col("key").alias("topic"), "times"
     )

@@ -34,7 +34,8 @@ def spread_categories(views: DataFrame, labels: DataFrame) -> DataFrame:
         found.append(materialize(_vote(reached, "topic"), "categories"))
 
     numbered = (rows.withColumn("found_in_round", F.lit(step)) for step, rows in enumerate(found))
-    return clicks.select("topic").distinct().join(reduce(DataFrame.union, numbered), "topic", "left")
+    topics = clicks.select("topic").distinct()
+    return topics.join(reduce(DataFrame.union, numbered), "topic", "left")
 
 
 def _vote(clicks: DataFrame, voter: str) -> DataFrame:

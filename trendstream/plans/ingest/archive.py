@@ -49,23 +49,28 @@ def archive_records(records: DataFrame, archive: DatedTable, rejects: DatedTable
     Each day is published on its own, so a failed run keeps its finished days, and running again
     adds only what is missing. The input is read once, however many days it spans.
     """
-    spark = records.sparkSession
-    folder = work_folder(spark, "arrivals")
-    parsed = _parse(records).distinct()
-    parsed.hint("rebalance", "arrival_date").write.partitionBy("arrival_date").parquet(folder)
-    arrivals = spark.read.schema(parsed.schema).parquet(folder)
-    days = [date.fromisoformat(name.partition("=")[2]) for name in SharedPath(spark, folder).names()]
-
+    arrivals, days = _split_by_arrival(_parse(records))
+    rejected = arrivals.where(F.col("viewed_at").isNull()).distinct()
     held = rejects.read().where(F.col("arrival_date").isin(days))
-    rejects.append(absent_from(arrivals.where(F.col("viewed_at").isNull()), held, POSITION))
+    rejects.append(absent_from(rejected, held, POSITION))
     for day in days:
-        views = having(arrivals, "viewed_at").where(F.col("arrival_date") == day)
+        views = having(arrivals, "viewed_at").where(F.col("arrival_date") == day).distinct()
         # A view is at most a day away from its arrival, so only three dates can hold it already.
         near = F.col("view_date").between(day - timedelta(days=1), day + timedelta(days=1))
-        missing = absent_from(views, archive.read().where(near), POSITION)
+        missing = views.join(archive.read().where(near), list(POSITION), "left_anti")
         archive.append(missing.withColumn("view_date", F.to_date("viewed_at")))
 
 
+def _split_by_arrival(parsed: DataFrame) -> tuple[DataFrame, list[date]]:
+    """Write the rows by arrival date, so that each day can be read alone; also list the days."""
+    spark = parsed.sparkSession
+    folder = work_folder(spark, "arrivals")
+    parsed.write.partitionBy("arrival_date").parquet(folder)
+    names = SharedPath(spark, folder).names()
+    days = [date.fromisoformat(name.removeprefix("arrival_date=")) for name in names]
+    return spark.read.schema(parsed.schema).parquet(folder), days
+
+
 def _parse(records: DataFrame) -> DataFrame:
     """Loadable records with their view; the others with a null `viewed_at` and their bytes."""
     fields = F.col("fields")

@@ -60,7 +60,7 @@ def forecast_hour_views(views: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _hours_around(views: DataFrame, start: Column) -> DataFrame:
-    """A gapless hourly series that ends a week after the hour `start` and covers the week before."""
+    """A gapless hourly series from at least a week before the hour `start` to a week after."""
     first, last = start - HOURS_PER_WEEK, start + HOURS_PER_WEEK - 1
     ends = views.sparkSession.range(1).select(
         F.explode(F.array(first, last)).alias("hour"), F.lit(0).alias("views")

@@ -21,7 +21,9 @@ OVERALL_WEIGHT = 0.02
 RANKS_PER_BLOCK = 1024
 
 
-def recommend_topics(views: DataFrame, cutoff: date, places: int = 10, groups: int = 16) -> DataFrame:
+def recommend_topics(
+    views: DataFrame, cutoff: date, places: int = 10, groups: int = 16
+) -> DataFrame:
     """Each user's best topics among those that they had not viewed before `cutoff`.
 
     Topics are ranked once per taste group, and a user gets the first unseen ones in their group's
@@ -84,11 +86,12 @@ def _first_unseen_ranks(users: DataFrame, seen: DataFrame, places: int) -> DataF
         .groupBy("user_id", F.floor(F.col("rank") / RANKS_PER_BLOCK).alias("block"))
         .agg(F.collect_list("rank").alias("taken"))
     )
+    blocks = F.sequence(F.lit(0), F.floor(last_rank / RANKS_PER_BLOCK))
     first = F.col("block") * RANKS_PER_BLOCK
     ranks = F.sequence(first, F.least(first + RANKS_PER_BLOCK - 1, last_rank))
     free = F.coalesce(F.array_except(ranks, "taken"), ranks)
     candidates = (
-        users.withColumn("block", F.explode(F.sequence(F.lit(0), F.floor(last_rank / RANKS_PER_BLOCK))))
+        users.withColumn("block", F.explode(blocks))
         .join(taken, ["user_id", "block"], "left")
         .select("user_id", "taste", F.explode(F.slice(free, 1, places)).alias("rank"))
     )

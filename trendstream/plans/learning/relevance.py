@@ -33,9 +33,11 @@ def learn_result_relevance(views: DataFrame, iterations: int = 8) -> DataFrame:
     `expected_clicks` is what an average page would have had in the same places.
     """
     pages, searches = _pages(views)
+    # Most pages have a click or two, so many look alike to the model and are fitted as one.
+    patterns = materialize(pages.groupBy("clicks", "placements").count(), "click-patterns")
     looks: dict[int, float] = {}
     for _ in range(iterations):
-        looks = _fit_looks(pages, searches, _attractiveness(looks) if looks else F.lit(1.0))
+        looks = _fit_looks(patterns, searches, _attractiveness(looks) if looks else F.lit(1.0))
     return pages.select(
         "topic",
         "url",
@@ -61,7 +63,8 @@ def _pages(views: DataFrame) -> tuple[DataFrame, int]:
         ),
         "page-ranks",
     )
-    topics = cells.groupBy("topic").agg(F.greatest(F.sum("first_clicks"), F.lit(1)).alias("searches"))
+    searches = F.greatest(F.sum("first_clicks"), F.lit(1)).alias("searches")
+    topics = cells.groupBy("topic").agg(searches)
     ranks = cells.groupBy("topic", "rank").agg(F.sum("clicks").alias("rank_clicks"))
     placed = lookup(cells, topics, ["topic"], spread_by=["url"])
     placed = lookup(placed, ranks, ["topic", "rank"], spread_by=["url"])
@@ -69,26 +72,28 @@ def _pages(views: DataFrame) -> tuple[DataFrame, int]:
     pages = placed.groupBy("topic", "url").agg(
         F.sum("clicks").alias("clicks"),
         (F.sum("rank_sum") / F.sum("clicks")).alias("mean_rank"),
-        F.collect_list(F.struct("rank", "clicks", shown)).alias("placements"),
+        F.sort_array(F.collect_list(F.struct("rank", "clicks", shown))).alias("placements"),
     )
     return materialize(pages, "pages"), topics.agg(F.sum("searches")).first()[0] or 0
 
 
-def _fit_looks(pages: DataFrame, searches: int, attractiveness: Column) -> dict[int, float]:
+def _fit_looks(patterns: DataFrame, searches: int, attractiveness: Column) -> dict[int, float]:
     """Each rank's clicks per showing of an average page. Pages never clicked count as average."""
-    surplus = F.sum(F.col("shown") * (F.col("attractiveness") - 1))
+    surplus = F.sum(F.col("count") * F.col("shown") * (F.col("attractiveness") - 1))
     per_rank = (
-        pages.withColumn("attractiveness", attractiveness)
-        .select("attractiveness", F.inline("placements"))
+        patterns.withColumn("attractiveness", attractiveness)
+        .select("count", "attractiveness", F.inline("placements"))
         .groupBy("rank")
-        .agg(F.sum("clicks") / (searches + surplus))
+        .agg(F.sum(F.col("count") * F.col("clicks")) / (searches + surplus))
     )
     return dict(per_rank.collect())
 
 
 def _expected_clicks(looks: Mapping[int, float]) -> Column:
     by_rank = F.lit([looks.get(rank, 0.0) for rank in range(DEEPEST_RANK + 1)])
-    return F.aggregate("placements", F.lit(0.0), lambda total, at: total + at.shown * by_rank[at.rank])
+    return F.aggregate(
+        "placements", F.lit(0.0), lambda total, place: total + place.shown * by_rank[place.rank]
+    )
 
 
 def _attractiveness(looks: Mapping[int, float]) -> Column:

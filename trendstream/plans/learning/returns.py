@@ -34,7 +34,8 @@ def predict_user_return(views: DataFrame, cutoff: date) -> DataFrame:
         "user-days",
     )
     users = _users_at(user_days, cutoff)
-    training = _users_at(user_days, earlier_cutoff).withColumn("label", F.col("returned").cast("int"))
+    label = F.col("returned").cast("int")
+    training = _users_at(user_days, earlier_cutoff).withColumn("label", label)
     with cached(training) as examples:
         if examples:
             model = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(training)

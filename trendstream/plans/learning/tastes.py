@@ -30,10 +30,10 @@ def taste_groups(history: DataFrame, groups: int, passes: int = 3) -> DataFrame:
     noise = {axis: F.xxhash64("topic", F.lit(axis)) / 2.0**63 for axis in _AXES}
     users = _means(history.withColumns(noise), "user_id")
     for _ in range(passes):
-        topics = _means(lookup(history, users, ["user_id"], spread_by=["topic"]), "topic")
-        users = _means(lookup(history, _centred(topics), ["topic"], spread_by=["user_id"]), "user_id")
+        topics = _centred(_means(lookup(history, users, ["user_id"], spread_by=["topic"]), "topic"))
+        users = _means(lookup(history, topics, ["topic"], spread_by=["user_id"]), "user_id")
     clustered = with_clusters(users, "user_id", _direction(), groups, max_iterations=12)
-    return clustered.select("user_id", F.col("cluster").alias("taste"), F.col("links").alias("seen"))
+    return clustered.select("user_id", "cluster", "links").toDF("user_id", "taste", "seen")
 
 
 def _means(links: DataFrame, node: str) -> DataFrame:
@@ -43,8 +43,9 @@ def _means(links: DataFrame, node: str) -> DataFrame:
 
 def _centred(nodes: DataFrame) -> DataFrame:
     """Remove what all nodes share: it stands for popularity, not for taste."""
-    centre = nodes.agg(*(F.sum(F.col(axis) * F.col("links")) / F.sum("links") for axis in _AXES))
-    return nodes.withColumns({axis: F.col(axis) - mean for axis, mean in zip(_AXES, centre.first())})
+    means = (F.sum(F.col(axis) * F.col("links")) / F.sum("links") for axis in _AXES)
+    centre = nodes.agg(*means).first()
+    return nodes.withColumns({axis: F.col(axis) - mean for axis, mean in zip(_AXES, centre)})
 
 
 def _direction() -> Column:

@@ -20,7 +20,7 @@ _MIN_CHUNK = 32
 
 
 def topic_typo_corrections(views: DataFrame, factor: int = 10) -> DataFrame:
-    """Map each topic to the most viewed one that is one edit away and has `factor` times its views."""
+    """Map each topic to the most viewed one that is an edit away with `factor` times its views."""
     if factor < 2:
         raise ValueError("a correction must have at least twice the views of the mistyped topic")
     numbered = views_per_topic(views).withColumn("id", F.monotonically_increasing_id())
@@ -40,7 +40,7 @@ def topic_typo_corrections(views: DataFrame, factor: int = 10) -> DataFrame:
         .where(F.col("correction_views") >= factor * F.col("views"))
         .select("id", "correction_id", "correction_views")
     )
-    corrections = topics.select(F.col("id").alias("correction_id"), F.col("topic").alias("correction"))
+    corrections = topics.select("id", "topic").toDF("correction_id", "correction")
     return (
         lookup(candidates, corrections, ["correction_id"], spread_by=["id"])
         .join(topics, "id")

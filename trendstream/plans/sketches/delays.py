@@ -14,7 +14,7 @@ QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 def arrival_delay(views: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Each date's delay quantiles in seconds, whose ranks are off by at most 1 / `accuracy`."""
-    delay = clock.micros_between("viewed_at", "arrived_at") / clock.MICROS_PER_SECOND
+    delay = clock.seconds_between("viewed_at", "arrived_at")
     daily = (
         having(views, "viewed_at")
         .select(view_date(), delay.alias("delay"))

@@ -66,11 +66,11 @@ class DatabaseTable:
 
     def has(self, load: Load | None) -> bool:
         """Whether `load` is already in the table."""
-        if load is None:
-            return False
-        loads = self._spark.read.jdbc(self._url, self._loads_table, properties=self._properties)
-        taken = (F.col("source") == load.source) & (F.col("number") >= load.number)
-        return not loads.where(taken).isEmpty()
+        return load is not None and self._loads().get(load.source, -1) >= load.number
+
+    def sources(self) -> set[str]:
+        """The sources that the table has taken loads from."""
+        return set(self._loads())
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         """Make `rows` the whole table."""
@@ -107,6 +107,11 @@ class DatabaseTable:
             if load:
                 self._note(connection, load)
 
+    def _loads(self) -> dict[str, int]:
+        """The highest load number taken from each source."""
+        loads = self._spark.read.jdbc(self._url, self._loads_table, properties=self._properties)
+        return dict(loads.collect())
+
     def _note(self, connection: JavaObject, load: Load) -> None:
         (source,) = self._quoted(["source"])
         _execute(connection, f"DELETE FROM {self._loads_table} WHERE {source} = ?", load.source)

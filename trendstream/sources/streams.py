@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendstream.files import SharedPath
-from trendstream.sources.tables import SCHEMAS, table_path
 
 
 def parse_feeds(text: str) -> list[str]:
@@ -34,11 +33,6 @@ def stream_files(
     return spark.readStream.schema(schema).options(**(options or {})).parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream one table of a data folder."""
-    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name])
-
-
 def subscribe(records: DataFrame, feeds: Sequence[str]) -> DataFrame:
     """Keep the records of the listed feeds; names must match exactly."""
     return records.where(F.col("feed").isin(list(feeds)))

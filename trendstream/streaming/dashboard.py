@@ -100,6 +100,4 @@ def _panel(name: str, report: DataFrame) -> DataFrame:
 
 
 def _entries(labels: Column, amounts: Column) -> Column:
-    return F.zip_with(
-        labels, amounts, lambda label, amount: F.struct(label.alias("label"), amount.alias("amount"))
-    )
+    return F.arrays_zip(labels, amounts).cast("array<struct<label: string, amount: bigint>>")

@@ -83,9 +83,9 @@ def takeover_positions(commits: DataFrame, retained: DataFrame, consumer_group:
 def start_totals_from(
     records: DataFrame,
     settings: StreamSettings,
-    start: DataFrame,
     totals: KeyedTable,
     positions: FolderTable,
+    start: DataFrame,
 ) -> Job:
     """Count topics from the positions `start` on, and keep `positions` at what has been counted.
 

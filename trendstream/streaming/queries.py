@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendstream.session import work_folder
+from trendstream.files import SharedPath
+from trendstream.session import SHUFFLE_PARTITIONS, work_folder
 from trendstream.sinks.folder import FolderTable
-from trendstream.sources.streams import parse_feeds, stream_table, subscribe
-from trendstream.sources.tables import read_hour_table, read_table
+from trendstream.sources.streams import parse_feeds, stream_files, subscribe
+from trendstream.sources.tables import SCHEMAS, read_hour_table, read_table, table_path
 from trendstream.streaming import (
     alerts,
     dashboard,
@@ -24,21 +25,21 @@ from trendstream.streaming import (
 )
 from trendstream.streaming.runner import StreamSettings
 
+_MIN_PARTITION_BYTES = 2**20
+
 
 class _Run:
-    """The input streams, checkpoint and output paths of one run."""
+    """The input stream, checkpoint and output paths of one run."""
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, source: str = "log_records") -> None:
         self._spark = spark
-        self._data_dir = data_dir
         self._folder = work_folder(spark, "stream")
-        self.settings = StreamSettings(self.path("checkpoint"))
-
-    def records(self) -> DataFrame:
-        return stream_table(self._spark, self._data_dir, "log_records")
-
-    def views(self) -> DataFrame:
-        return stream_table(self._spark, self._data_dir, "search_views")
+        path = table_path(data_dir, source)
+        self.stream = stream_files(spark, path, SCHEMAS[source])
+        # Spark does not merge small partitions of state, but here the input's size is known.
+        useful = SharedPath(spark, path).size() // _MIN_PARTITION_BYTES + 1
+        partitions = min(useful, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+        self.settings = StreamSettings(self.path("checkpoint"), state_partitions=partitions)
 
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}"
@@ -54,7 +55,7 @@ def top_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _Run(spark, data_dir)
     ranking = run.copy("ranking", read_table(spark, data_dir, "stored_top_topics"))
     topic_set = run.copy("topic_set", read_table(spark, data_dir, "known_topics"))
-    topics.start_top_topics(run.records(), run.settings, ranking, topic_set).wait()
+    topics.start_top_topics(run.stream, run.settings, ranking, topic_set).wait()
     return ranking.read()
 
 
@@ -62,7 +63,7 @@ def topic_set_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored set of topics, extended by those in the stream."""
     run = _Run(spark, data_dir)
     topic_set = run.copy("topic_set", read_table(spark, data_dir, "known_topics"))
-    topics.start_topic_set(run.records(), run.settings, topic_set).wait()
+    topics.start_topic_set(run.stream, run.settings, topic_set).wait()
     return topic_set.read()
 
 
@@ -70,7 +71,7 @@ def running_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic's running total."""
     run = _Run(spark, data_dir)
     totals = topics.totals_table(spark, run.path("totals"))
-    topics.start_topic_totals(run.records(), run.settings, totals).wait()
+    topics.start_topic_totals(run.stream, run.settings, totals).wait()
     return totals.read()
 
 
@@ -78,7 +79,7 @@ def live_distinct_topic_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of distinct topics in the stream."""
     run = _Run(spark, data_dir)
     counter = topics.topic_count_table(spark, run.path("counter"))
-    topics.start_topic_count(run.records(), run.settings, counter).wait()
+    topics.start_topic_count(run.stream, run.settings, counter).wait()
     return topics.topic_count(counter.read())
 
 
@@ -86,7 +87,7 @@ def hour_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last snapshot in the history of running views per uncleaned hour."""
     run = _Run(spark, data_dir)
     history = FolderTable(spark, run.path("history"), hours.HISTORY_SCHEMA)
-    hours.start_hour_history(run.records(), run.settings, history).wait()
+    hours.start_hour_history(run.stream, run.settings, history).wait()
     return hours.latest_snapshot(history.read())
 
 
@@ -94,7 +95,7 @@ def hour_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly table after the stream's views per cleaned hour were upserted."""
     run = _Run(spark, data_dir)
     table = run.copy("hours", read_hour_table(spark, data_dir, "stored_hour_views"))
-    hours.start_hour_views(run.records(), run.settings, table).wait()
+    hours.start_hour_views(run.stream, run.settings, table).wait()
     return table.read()
 
 
@@ -102,14 +103,14 @@ def live_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's three reports, all from the same batch, as rows."""
     run = _Run(spark, data_dir)
     tables = dashboard.Dashboard(spark, run.path("dashboard"))
-    dashboard.start_dashboard(run.records(), run.settings, tables).wait()
+    dashboard.start_dashboard(run.stream, run.settings, tables).wait()
     return tables.read()
 
 
 def subscribe_and_decode(spark: SparkSession, data_dir: str, feeds: str = "web,app") -> DataFrame:
     """The records of the listed feeds, landed as text lines."""
     run = _Run(spark, data_dir)
-    records = subscribe(run.records(), parse_feeds(feeds))
+    records = subscribe(run.stream, parse_feeds(feeds))
     landed = delivery.LandedLines(spark, run.path("lines"))
     delivery.start_landing(records, run.settings, landed).wait()
     return landed.read()
@@ -127,7 +128,7 @@ def resume_from_commits(
     )
     totals = topics.totals_table(spark, run.path("totals"))
     positions = delivery.positions_table(spark, run.path("positions"))
-    delivery.start_totals_from(run.records(), run.settings, start, totals, positions).wait()
+    delivery.start_totals_from(run.stream, run.settings, totals, positions, start).wait()
     return totals.read()
 
 
@@ -135,7 +136,7 @@ def stream_exactly_once_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic totals in which a redelivered record counts once."""
     run = _Run(spark, data_dir)
     totals = topics.totals_table(spark, run.path("totals"))
-    delivery.start_exactly_once_totals(run.records(), run.settings, totals).wait()
+    delivery.start_exactly_once_totals(run.stream, run.settings, totals).wait()
     return totals.read()
 
 
@@ -143,15 +144,15 @@ def stream_sliding_top_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 20 topics of each hour-long window, one window per quarter hour."""
     run = _Run(spark, data_dir)
     rankings = windows.sliding_rankings_table(spark, run.path("rankings"))
-    windows.start_sliding_top_topics(run.records(), run.settings, rankings).wait()
+    windows.start_sliding_top_topics(run.stream, run.settings, rankings).wait()
     return rankings.read()
 
 
 def stream_hourly_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, users and topics per hour of click time, late views included."""
-    run = _Run(spark, data_dir)
+    run = _Run(spark, data_dir, "search_views")
     audience = windows.audience_table(spark, run.path("audience"))
-    windows.start_hourly_audience(run.views(), run.settings, audience).wait()
+    windows.start_hourly_audience(run.stream, run.settings, audience).wait()
     return audience.read()
 
 
@@ -159,7 +160,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's status per hour: silent, degraded or ok."""
     run = _Run(spark, data_dir)
     health = windows.feed_health_table(spark, run.path("health"))
-    windows.start_feed_health(run.records(), run.settings, health).wait()
+    windows.start_feed_health(run.stream, run.settings, health).wait()
     return health.read()
 
 
@@ -167,8 +168,8 @@ def stream_new_topic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each topic that the stored topic set lacks."""
     run = _Run(spark, data_dir)
     table = alerts.new_topics_table(spark, run.path("alerts"))
-    topic_set = run.copy("topic_set", read_table(spark, data_dir, "known_topics"))
-    alerts.start_new_topic_alerts(run.records(), run.settings, table, topic_set).wait()
+    known = read_table(spark, data_dir, "known_topics")
+    alerts.start_new_topic_alerts(run.stream, run.settings, table, known).wait()
     return table.read()
 
 
@@ -176,7 +177,7 @@ def stream_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-minute windows in which a topic ran at three times its last hour's pace."""
     run = _Run(spark, data_dir)
     table = alerts.bursts_table(spark, run.path("alerts"))
-    alerts.start_burst_alerts(run.records(), run.settings, table).wait()
+    alerts.start_burst_alerts(run.stream, run.settings, table).wait()
     return table.read()
 
 
@@ -187,7 +188,7 @@ def stream_topic_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = _Run(spark, data_dir)
     milestones = alerts.milestones_table(spark, run.path("milestones"))
-    alerts.start_milestones(run.records(), run.settings, milestones).wait()
+    alerts.start_milestones(run.stream, run.settings, milestones).wait()
     return milestones.read()
 
 
@@ -195,21 +196,21 @@ def approx_heavy_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics with at least 0.5% of all views, from a summary of fixed size."""
     run = _Run(spark, data_dir)
     heavy = heavy_topics.heavy_topics_table(spark, run.path("heavy"))
-    heavy_topics.start_heavy_topics(run.records(), run.settings, heavy).wait()
+    heavy_topics.start_heavy_topics(run.stream, run.settings, heavy).wait()
     return heavy.read()
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's sessions, with their views and distinct topics."""
-    run = _Run(spark, data_dir)
+    run = _Run(spark, data_dir, "search_views")
     sessions = visits.sessions_table(spark, run.path("sessions"))
-    visits.start_user_sessions(run.views(), run.settings, sessions).wait()
+    visits.start_user_sessions(run.stream, run.settings, sessions).wait()
     return sessions.read()
 
 
 def stream_follow_up_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each first click with the further clicks that followed it within ten minutes."""
-    run = _Run(spark, data_dir)
+    run = _Run(spark, data_dir, "search_views")
     matches = visits.follow_ups_table(spark, run.path("matches"))
-    visits.start_follow_up_clicks(run.views(), run.settings, matches).wait()
+    visits.start_follow_up_clicks(run.stream, run.settings, matches).wait()
     return matches.read()

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import sys
+import threading
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from trendstream.files import SharedPath
 from trendstream.operators.parsing import with_line
 from trendstream.operators.reuse import cached
-from trendstream.session import session_settings
+from trendstream.session import SHUFFLE_PARTITIONS, session_settings
 from trendstream.sinks.table import Load
 
 # Running totals never expire, so by default state is kept on disk, not on the executors' heap.
@@ -30,6 +31,9 @@ STATE_DEFAULTS = {
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _POLL_SECONDS = 1
 
+# A query copies the session's settings as it starts, so only one may start at a time.
+_starting = threading.Lock()
+
 Publisher = Callable[[DataFrame, Load], None]
 
 
@@ -39,12 +43,14 @@ class StreamSettings:
 
     `checkpoint` is a shared folder for the job's read position and state. The job starts a batch
     every `interval_seconds`; without an interval it takes what has arrived so far and stops.
-    Jobs that show their input print `preview_lines` lines of each batch.
+    Jobs that show their input print `preview_lines` lines of each batch. The first run fixes the
+    number of `state_partitions`, which defaults to `spark.sql.shuffle.partitions`.
     """
 
     checkpoint: str
     interval_seconds: int | None = None
     preview_lines: int = 10
+    state_partitions: int | None = None
 
     def __post_init__(self) -> None:
         if not self.checkpoint:
@@ -53,6 +59,15 @@ class StreamSettings:
             raise ValueError("the batch interval must be at least 1 second")
         if self.preview_lines < 0:
             raise ValueError("the number of preview lines cannot be negative")
+        if self.state_partitions is not None and self.state_partitions < 1:
+            raise ValueError("state needs at least one partition")
+
+    def for_few_keys(self) -> StreamSettings:
+        """These settings for state whose size does not depend on the traffic, such as hours.
+
+        Every state partition writes files on every batch, even if it holds nothing.
+        """
+        return replace(self, state_partitions=min(self.state_partitions or 2, 2))
 
     def folder(self, name: str) -> str:
         """A folder inside the checkpoint, for one query or for a table that holds state."""
@@ -100,9 +115,12 @@ def start_query(
     else:
         writer = writer.trigger(processingTime=f"{settings.interval_seconds} seconds")
     writer = writer.queryName(f"{name}-{uuid.uuid4().hex[:8]}")
-    unset = {key: value for key, value in STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
-    with session_settings(spark, unset):
-        return Job((writer.option("checkpointLocation", settings.folder(name)).start(),))
+    with _starting:
+        chosen = {key: spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
+        if settings.state_partitions:
+            chosen[SHUFFLE_PARTITIONS] = str(settings.state_partitions)
+        with session_settings(spark, chosen):
+            return Job((writer.option("checkpointLocation", settings.folder(name)).start(),))
 
 
 def start_batches(
@@ -120,9 +138,9 @@ def start_batches(
     a failure Spark delivers the last batch again, under the same `Load`.
     """
     spark = stream.sparkSession
-    # Spark turns adaptive execution off in a stateful stream. The batch queries in `publish` hold
-    # no state, and need it to choose join strategies and to size their output files.
-    adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
+    # A stateful stream runs with a fixed number of partitions and without adaptive execution. The
+    # batch queries in `publish` hold no state, so they get the session's own settings back.
+    batch_settings = {key: spark.conf.get(key) for key in (_ADAPTIVE, SHUFFLE_PARTITIONS)}
 
     @cache
     def source() -> str:
@@ -131,7 +149,7 @@ def start_batches(
         return json.loads(metadata.read_text())["id"]
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        with session_settings(batch.sparkSession, adaptive):
+        with session_settings(batch.sparkSession, batch_settings):
             rows = reduce(batch) if reduce else batch
             with cached(rows) as count:
                 if count:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendstream.operators.reuse import cached
-from trendstream.sinks.folder import FolderTable, KeyedTable
-from trendstream.sinks.table import Load
+from trendstream.sinks.folder import KeyedTable
+from trendstream.sinks.table import Load, Table
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:
@@ -23,13 +23,13 @@ def is_new() -> Column:
     return (F.min("batch_time") == F.max("batch_time")).alias("is_new")
 
 
-def require_own(table: FolderTable | KeyedTable, load: Load) -> None:
+def require_own(table: Table | KeyedTable, load: Load) -> None:
     """Refuse to build on a table that was filled under another checkpoint.
 
     A new checkpoint reads the stream from the start, so its counts would be added a second time.
     """
     if table.sources() - {load.source}:
-        raise RuntimeError(f"{table.path} belongs to another checkpoint; use that or a new table")
+        raise RuntimeError("the table belongs to another checkpoint; use that one, or a new table")
 
 
 def add_times(totals: KeyedTable, increments: DataFrame, load: Load) -> None:

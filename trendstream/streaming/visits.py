@@ -89,7 +89,7 @@ def _session_changes(spans: DataFrame, slot_topics: DataFrame) -> DataFrame:
     covered = F.sequence(clock.slot("started_at", SESSION_GAP), clock.slot("ended_at", SESSION_GAP))
     slots = merged.select(*session, F.explode(covered).alias("slot"))
     topics = (
-        lookup(slot_topics, slots, ["user_id", "slot"], spread_by=["topic"])
+        lookup(_within(slot_topics, slots), slots, ["user_id", "slot"], spread_by=["topic"])
         .groupBy(session)
         .agg(F.count_distinct("topic").alias("topics"))
     )
@@ -125,9 +125,8 @@ def start_follow_up_clicks(views: DataFrame, settings: StreamSettings, matches:
     )
 
     def publish(arrived: DataFrame, load: Load) -> None:
-        nearby = _with_stored_neighbours(arrived, history.read())
-        with cached(nearby):
-            matches.merge(_match_follow_ups(nearby), load)
+        require_own(matches, load)
+        matches.merge(_match_follow_ups(_with_stored_neighbours(arrived, history.read())), load)
         history.append(arrived, load)
 
     return start_batches(
@@ -146,15 +145,21 @@ def _with_stored_neighbours(arrived: DataFrame, stored: DataFrame) -> DataFrame:
         .groupBy(*_SEARCH, (F.col("slot") + F.col("step")).alias("slot"))
         .agg((F.min("step") <= 0).alias("affected"))
     )
-    neighbours = lookup(stored, slots, [*_SEARCH, "slot"], spread_by=["view_id"])
-    return arrived.withColumn("affected", F.lit(True)).unionByName(neighbours).distinct()
+    near = lookup(_within(stored, slots), slots, [*_SEARCH, "slot"], spread_by=["view_id"])
+    others = near.distinct().join(arrived, "view_id", "left_anti")
+    return arrived.withColumn("affected", F.lit(True)).unionByName(others)
 
 
 def _match_follow_ups(clicks: DataFrame) -> DataFrame:
-    moment = [*_SEARCH, "viewed_at"]
-    moments = clicks.groupBy(moment).agg(F.count_if(~F.col("is_first")).alias("events"))
-    ahead = look_ahead(moments, _SEARCH, "viewed_at", FOLLOW_UP_SECONDS)
-    firsts = clicks.where(F.col("is_first") & F.col("affected"))
-    return lookup(firsts, ahead, moment, spread_by=["view_id"]).select(
-        "view_id", F.col("ahead").alias("follow_ups"), F.col("next_at").alias("next_click_at")
+    weighted = clicks.withColumn("events", (~F.col("is_first")).cast("int"))
+    return (
+        look_ahead(weighted, _SEARCH, "viewed_at", FOLLOW_UP_SECONDS)
+        .where(F.col("is_first") & F.col("affected"))
+        .withColumnsRenamed({"ahead": "follow_ups", "next_at": "next_click_at"})
     )
+
+
+def _within(history: DataFrame, slots: DataFrame) -> DataFrame:
+    """The history from the first to the last of `slots`. The scan skips older files by this."""
+    first, last = (slots.agg(bound("slot")).scalar() for bound in (F.min, F.max))
+    return history.where(F.col("slot").between(first, last))

@@ -92,7 +92,9 @@ def start_hourly_audience(views: DataFrame, settings: StreamSettings, audience:
 
 def feed_health_table(spark: SparkSession, path: str) -> FolderTable:
     """The table of each feed's status per clock hour."""
-    schema = "feed string, hour_start timestamp_ntz, records bigint, malformed bigint, status string"
+    schema = (
+        "feed string, hour_start timestamp_ntz, records bigint, malformed bigint, status string"
+    )
     return FolderTable(spark, path, schema)
 
 
@@ -110,7 +112,7 @@ def start_feed_health(records: DataFrame, settings: StreamSettings, health: Tabl
     def publish(counts: DataFrame, load: Load) -> None:
         health.replace(_statuses(counts), load)
 
-    return start_batches(hourly, publish, settings, "feed-health", mode="complete")
+    return start_batches(hourly, publish, settings.for_few_keys(), "feed-health", mode="complete")
 
 
 def _statuses(counts: DataFrame) -> DataFrame:
