@@ -47,6 +47,10 @@ def assert_matches_sql(frame, statement, data_dir):
     _assert_same(in_order(actual), in_order(expected))
 
 
+def physical_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _with_parsed_report(rows):
     return [(*row[:-1], json.loads(row[-1])) for row in rows]
 

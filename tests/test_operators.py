@@ -76,6 +76,12 @@ def test_salted_lookup_spreads_a_hot_key(spark, no_broadcast):
     assert max(sizes.values()) < 2000
 
 
+def test_copies_of_one_row_are_counted_before_a_salted_lookup(spark, no_broadcast):
+    facts = spark.range(3000).select((F.col("id") % 2).alias("key"))
+    dimension = spark.range(1).toDF("key")
+    assert_rows(joins.lookup_counted(facts, dimension, ["key"]), [(0, 1500)])
+
+
 def test_exported_files_are_in_order_by_name(spark, tmp_path):
     rows = spark.range(3000).select((F.hash("id") % 20).alias("times"), "id")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.compare import physical_plan
 from trendstream import catalog
 from trendstream.operators.joins import fits_broadcast
 
@@ -9,12 +10,8 @@ QUERIES = catalog.queries()
 
 
 @pytest.fixture
-def plan(spark, data_root, capsys):
-    def explain(name):
-        QUERIES[name](spark, str(data_root / "sf0.001")).explain()
-        return capsys.readouterr().out
-
-    return explain
+def plan(spark, data_root):
+    return lambda name: physical_plan(QUERIES[name](spark, str(data_root / "sf0.001")))
 
 
 @pytest.mark.parametrize(

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendstream.operators.reuse import cached
+from trendstream.operators.reuse import in_key_order
 
 
 def with_clusters(
@@ -15,16 +15,14 @@ def with_clusters(
 ) -> DataFrame:
     """Add `cluster`, a number below `clusters`, by k-means on the array `point`.
 
-    `rows` is read twice, so it should be cheap to compute. Fitting in order of the unique `key`
-    makes the randomly chosen starting centres the same on every run.
+    `rows` should be a written table. Fitting in order of its unique `key` makes the randomly
+    chosen starting centres the same on every run.
     """
+    if rows.isEmpty():
+        return rows.withColumn("cluster", F.lit(0))
     points = rows.withColumn("features", array_to_vector(point))
-    training = points.select(key, "features").repartition(key).sortWithinPartitions(key)
-    with cached(training) as count:
-        if not count:
-            return rows.withColumn("cluster", F.lit(0))
-        # The block solver fails when there are fewer distinct points than clusters.
-        k_means = KMeans(
-            k=clusters, maxIter=max_iterations, predictionCol="cluster", solver="row", seed=0
-        )
-        return k_means.fit(training).transform(points).drop("features")
+    # The block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(
+        k=clusters, maxIter=max_iterations, predictionCol="cluster", solver="row", seed=0
+    )
+    return k_means.fit(in_key_order(points, key)).transform(points).drop("features")

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendstream.operators.joins import lookup
-from trendstream.operators.reuse import cached, materialize
+from trendstream.operators.reuse import cached, in_key_order, materialize
 
 # A node with more outgoing edges than this has them split over several tasks.
 EDGES_PER_SHARD = 100_000
 
+# Keeping a random order lets merged nodes keep growing; changing it gets past an unlucky one.
+_PASSES_PER_ORDER = 4
+
 _STEPS_PER_WRITE = 7
 _HUB = -1
 
@@ -18,14 +21,14 @@ _HUB = -1
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of the undirected edges (`a`, `b`) a `component`: one of its nodes.
 
-    Each pass merges every node into the neighbour that comes first in a random order (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020). The graph shrinks by a
-    constant factor each time, so even a long chain needs only logarithmically many passes.
+    Each pass merges every node into a nearby one that comes early in a random order (Łącki,
+    Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018). The
+    graph shrinks by a constant factor, so even a long chain needs only logarithmically many passes.
     """
     merges = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        merges.append(materialize(_merge_targets(edges, seed=len(merges)), "merges"))
+        merges.append(_merge_targets(edges, seed=len(merges) // _PASSES_PER_ORDER))
         for end, other_end in (("a", "b"), ("b", "a")):
             targets = merges[-1].withColumnRenamed("node", end)
             edges = lookup(edges, targets, [end], spread_by=[other_end])
@@ -48,10 +51,13 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """The `component` that each node reaches by stepping twice to its first neighbour or itself."""
     ends = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in ("a", "b"))
     first = F.least(*ends).alias("first")
     choices = edges.select(F.explode(F.array("a", "b")).alias("node"), first)
-    return choices.groupBy("node").agg(F.min("first")["node"].alias("component"))
+    steps = materialize(choices.groupBy("node").agg(F.min("first")["node"].alias("next")), "steps")
+    twice = lookup(steps, steps.toDF("next", "component"), ["next"], spread_by=["node"])
+    return materialize(twice.select("node", "component"), "merges")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -65,7 +71,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     numbered = materialize(_number_nodes(nodes, edges, damping), "nodes")
     links = materialize(_links(numbered, edges, damping), "links")
     # Cached in join order, the links are not shuffled again by each iteration.
-    links = links.repartition("source", "shard").sortWithinPartitions("source", "shard")
+    links = in_key_order(links, "source", "shard")
     with cached(links):
         scores = _sum_by_target(links.where(F.col("source") == _HUB).withColumn("score", F.lit(1)))
         for step in range(1, iterations + 1):

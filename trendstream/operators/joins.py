@@ -43,25 +43,32 @@ def lookup(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def as_of(
-    facts: DataFrame,
-    changes: DataFrame,
-    key: str,
-    time: str,
-    value: str,
-    *,
-    spread_by: Sequence[Column | str],
+def lookup_counted(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Add to each fact the `value` that its `key` had at the fact's `time`, or null.
+    """`lookup` for facts that may repeat whole. Each resulting row stands for `copies` of them.
+
+    No hash can spread identical rows, so they are counted before any shuffle.
+    """
+    if fits_broadcast(dimension):
+        counted = facts.withColumn("copies", F.lit(1))
+    else:
+        counted = facts.groupBy(facts.columns).agg(F.count("*").alias("copies"))
+    return lookup(counted, dimension, on, spread_by=facts.columns, how=how)
+
+
+def as_of(facts: DataFrame, changes: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    """Add the `value` that each fact's `key` had at its `time`, or null, and the fact's `copies`.
 
     `changes` has the columns `key`, `valid_from` and `value`, with one row per key and moment. A
     fact is compared only with the changes of its own hour, however long the key's history is.
     """
     hourly = facts.withColumn("_hour", clock.slot(time, clock.HOUR))
     spans = materialize(_hourly_spans(hourly.select(key, "_hour"), changes, key, value), "spans")
-    matched = lookup(hourly, spans, [key, "_hour"], spread_by=spread_by, how="left")
+    matched = lookup_counted(hourly, spans, [key, "_hour"], "left")
     within = (F.col("valid_from") <= F.col(time)) & (F.col(time) < F.col("_until"))
-    return matched.where(F.col("valid_from").isNull() | within).select(*facts.columns, value)
+    no_history = F.col("valid_from").isNull()
+    return matched.where(no_history | within).select(*facts.columns, value, "copies")
 
 
 def _hourly_spans(hours: DataFrame, changes: DataFrame, key: str, value: str) -> DataFrame:

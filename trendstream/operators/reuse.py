@@ -7,7 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from trendstream.session import shared_folder, work_folder
+from trendstream.session import SHUFFLE_PARTITIONS, shared_folder, work_folder
+
+MIN_PARTITION_ROWS = 20_000
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -32,14 +34,31 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[int]:
-    """Cache `rows` for the length of the block, and yield their number.
+def cached(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Cache `rows` for the block; yield them in `useful_partitions`, and their number.
 
     The cache is filled at once, so that Spark knows its true size when it plans joins with it.
     Partitions that are lost with an executor are computed again.
     """
     rows.persist()
     try:
-        yield rows.count()
+        count = rows.count()
+        yield rows.coalesce(useful_partitions(count)), count
     finally:
         rows.unpersist()
+
+
+def useful_partitions(count: int) -> int:
+    """The most partitions worth having for `count` rows.
+
+    Spark does not merge the small partitions of a cache. On a large cluster a small batch would
+    otherwise be processed in thousands of tasks, and written as thousands of files.
+    """
+    return count // MIN_PARTITION_ROWS + 1
+
+
+def in_key_order(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition and sort the written table `rows` by `keys`, in no more partitions than useful."""
+    limit = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    partitions = min(useful_partitions(rows.count()), limit)
+    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendstream.functions import clock
-from trendstream.operators.joins import lookup
+from trendstream.operators.joins import lookup_counted
 
 # A longer pause between two views ends a visit.
 SESSION_GAP = 30 * clock.MINUTE
@@ -112,9 +112,9 @@ def time_of_nth(rows: DataFrame, targets: DataFrame, key: str, time: str) -> Dat
     """
     hourly = rows.select(key, time, clock.slot(time, clock.HOUR).alias("hour"))
     moments = (
-        lookup(hourly, targets, [key, "hour"], spread_by=[time])
+        lookup_counted(hourly, targets, [key, "hour"])
         .groupBy(*targets.columns, time)
-        .agg(F.count("*").alias("_rows"))
+        .agg(F.sum("copies").alias("_rows"))
     )
     so_far = F.sum("_rows").over(Window.partitionBy(key, "hour", "nth").orderBy(time))
     passes = F.col("nth").between(F.col("_so_far") - F.col("_rows") + 1, F.col("_so_far"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendstream.functions import clock
 from trendstream.operators.counts import count_views
-from trendstream.operators.joins import lookup
+from trendstream.operators.joins import lookup_counted
 from trendstream.operators.parsing import having
 from trendstream.operators.ranking import ranked_topics
 from trendstream.operators.reuse import materialize
@@ -27,7 +27,7 @@ def find_robots(views: DataFrame, burst_views: int = 20, seconds: int = clock.MI
     around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
     suspects = materialize(busy.select("user_id", around).distinct(), "suspects")
     moments = (
-        lookup(timed, suspects, ["user_id", "slot"], spread_by=["view_id"])
+        lookup_counted(timed, suspects, ["user_id", "slot"])
         .groupBy("user_id", "viewed_at")
         .agg(F.count_distinct("view_id").alias("events"))
     )
@@ -37,16 +37,13 @@ def find_robots(views: DataFrame, burst_views: int = 20, seconds: int = clock.MI
 
 def top_topics_without(views: DataFrame, robots: DataFrame, places: int = 20) -> DataFrame:
     """The ranking by people's views, anonymous ones included, with each topic's robot views."""
-    flagged = lookup(
-        having(views, "topic"),
-        robots.withColumn("is_robot", F.lit(True)),
-        ["user_id"],
-        spread_by=["view_id"],
-        how="left",
-    )
-    counts = flagged.groupBy("topic").agg(
-        F.count_if(F.col("is_robot").isNull()).alias("times"),
-        F.count("is_robot").alias("robot_views"),
+    clicks = having(views, "topic").select("user_id", "topic")
+    flags = robots.withColumn("is_robot", F.lit(True))
+    robot_views = F.sum(F.when(F.col("is_robot"), F.col("copies")).otherwise(0))
+    counts = (
+        lookup_counted(clicks, flags, ["user_id"], "left")
+        .groupBy("topic")
+        .agg((F.sum("copies") - robot_views).alias("times"), robot_views.alias("robot_views"))
     )
     ranked = ranked_topics(counts.where(F.col("times") > 0), places)
     return ranked.select("place", "topic", "times", "robot_views")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendstream.functions import clock
 from trendstream.operators import offsets
-from trendstream.operators.joins import lookup
+from trendstream.operators.joins import lookup_counted
 from trendstream.operators.offsets import PARTITION
 from trendstream.operators.reuse import materialize
 
@@ -89,7 +89,8 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     # A deployment has one consumer group per job, so their names fit in one array.
     each_group = F.explode(positions.agg(F.collect_set("consumer_group")).scalar())
     partitions = _extent(records, "whole", *PARTITION).withColumn("consumer_group", each_group)
-    pending = lookup(records, positions, PARTITION, spread_by=[offsets.block()]).where(
+    arrivals = records.select(*PARTITION, "msg_offset", "arrived_at")
+    pending = lookup_counted(arrivals, positions, PARTITION).where(
         F.col("msg_offset") >= F.col("next_offset")
     )
     key = ["consumer_group", *PARTITION]

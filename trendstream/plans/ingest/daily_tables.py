@@ -42,11 +42,10 @@ def restate_late_days(views: DataFrame, daily_topics: DatedTable) -> None:
     A final count is always the published count plus the late ones, so doing this again changes
     nothing. Only the dates that have late views are read and rewritten.
     """
-    late = _daily_counts(views, _is_late()).withColumn("published_views", F.lit(0))
-    with cached(late):
+    with cached(_daily_counts(views, _is_late())) as (late, _):
         dates = [row.view_date for row in late.select("view_date").distinct().collect()]
         published = daily_topics.read().where(F.col("view_date").isin(dates))
-        both = late.unionByName(published.drop("final_views").withColumn("views", F.lit(0)))
+        both = late.unionByName(published, allowMissingColumns=True).fillna(0)
         daily_topics.replace_dates(
             both.groupBy("view_date", "topic").agg(
                 F.sum("published_views").alias("published_views"),

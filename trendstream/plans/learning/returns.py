@@ -35,8 +35,8 @@ def predict_user_return(views: DataFrame, cutoff: date) -> DataFrame:
     )
     users = _users_at(user_days, cutoff)
     label = F.col("returned").cast("int")
-    training = _users_at(user_days, earlier_cutoff).withColumn("label", label)
-    with cached(training) as examples:
+    earlier_users = _users_at(user_days, earlier_cutoff).withColumn("label", label)
+    with cached(earlier_users.select("features", "label")) as (training, examples):
         if examples:
             model = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(training)
             users, probability = model.transform(users), vector_to_array("probability")[1]

@@ -31,8 +31,8 @@ def classify_topics(views: DataFrame, labels: DataFrame, cutoff: date) -> DataFr
     decisions = latest_labels(labels).select("topic", "category", held_out.alias("held_out"))
     topics = viewed.join(decisions, "topic", "full").fillna({"held_out": False})
 
-    training = having(decisions, "category").where(~F.col("held_out")).withColumn("words", _words())
-    with cached(training) as examples:
+    labelled = having(decisions, "category").where(~F.col("held_out")).withColumn("words", _words())
+    with cached(labelled) as (training, examples):
         if examples:
             predicted = _fit_and_predict(training, topics.withColumn("words", _words()))
         else:

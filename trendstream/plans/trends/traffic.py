@@ -99,9 +99,7 @@ def _cells_with(timed: DataFrame, member: str) -> DataFrame:
 def category_daily_views(views: DataFrame, labels: DataFrame) -> DataFrame:
     """Daily views and users per category, by the label that each topic had when it was viewed."""
     timed = having(views, "viewed_at").select("viewed_at", "user_id", "topic")
-    labelled = as_of(
-        timed, label_changes(labels), "topic", "viewed_at", "category", spread_by=timed.columns
-    )
+    labelled = as_of(timed, label_changes(labels), "topic", "viewed_at", "category")
     return labelled.groupBy(view_date(), "category").agg(
-        F.count("*").alias("views"), F.count_distinct("user_id").alias("users")
+        F.sum("copies").alias("views"), F.count_distinct("user_id").alias("users")
     )

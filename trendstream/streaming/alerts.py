@@ -124,10 +124,10 @@ def start_milestones(records: DataFrame, settings: StreamSettings, milestones: T
     totals = totals_table(records.sparkSession, settings.folder("totals"))
 
     def publish(views: DataFrame, load: Load) -> None:
-        hourly = count_views(views, "topic", clock.slot("arrived_at", clock.HOUR).alias("hour"))
-        with cached(hourly):
-            passed = _milestones_passed(hourly, totals.read(among=hourly.select("topic")))
-            with cached(passed):
+        hour = clock.slot("arrived_at", clock.HOUR).alias("hour")
+        with cached(count_views(views, "topic", hour)) as (hourly, _):
+            earlier = totals.read(among=hourly.select("topic"))
+            with cached(_milestones_passed(hourly, earlier)) as (passed, _):
                 milestones.append(time_of_nth(views, passed, "topic", "arrived_at"), load)
             # The totals come last: a replay must start from those before this batch.
             add_times(totals, hourly.groupBy("topic").agg(F.sum("views").alias("times")), load)

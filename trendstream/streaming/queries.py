@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendstream.files import SharedPath
-from trendstream.session import SHUFFLE_PARTITIONS, work_folder
+from trendstream.session import work_folder
 from trendstream.sinks.folder import FolderTable
 from trendstream.sources.streams import parse_feeds, stream_files, subscribe
 from trendstream.sources.tables import SCHEMAS, read_hour_table, read_table, table_path
@@ -25,8 +24,6 @@ from trendstream.streaming import (
 )
 from trendstream.streaming.runner import StreamSettings
 
-_MIN_PARTITION_BYTES = 2**20
-
 
 class _Run:
     """The input stream, checkpoint and output paths of one run."""
@@ -36,10 +33,7 @@ class _Run:
         self._folder = work_folder(spark, "stream")
         path = table_path(data_dir, source)
         self.stream = stream_files(spark, path, SCHEMAS[source])
-        # Spark does not merge small partitions of state, but here the input's size is known.
-        useful = SharedPath(spark, path).size() // _MIN_PARTITION_BYTES + 1
-        partitions = min(useful, int(spark.conf.get(SHUFFLE_PARTITIONS)))
-        self.settings = StreamSettings(self.path("checkpoint"), state_partitions=partitions)
+        self.settings = StreamSettings.for_one_run(spark, self.path("checkpoint"), path)
 
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}"

@@ -29,6 +29,7 @@ STATE_DEFAULTS = {
 }
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_MIN_PARTITION_BYTES = 2**20
 _POLL_SECONDS = 1
 
 # A query copies the session's settings as it starts, so only one may start at a time.
@@ -62,6 +63,16 @@ class StreamSettings:
         if self.state_partitions is not None and self.state_partitions < 1:
             raise ValueError("state needs at least one partition")
 
+    @classmethod
+    def for_one_run(cls, spark: SparkSession, checkpoint: str, input_path: str) -> StreamSettings:
+        """Settings for a job that takes what lies at `input_path` and is never fed more.
+
+        Spark does not merge small partitions of state, but here the input's size is known.
+        """
+        useful = SharedPath(spark, input_path).size() // _MIN_PARTITION_BYTES + 1
+        partitions = min(useful, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+        return cls(checkpoint, state_partitions=partitions)
+
     def for_few_keys(self) -> StreamSettings:
         """These settings for state whose size does not depend on the traffic, such as hours.
 
@@ -150,8 +161,7 @@ def start_batches(
 
     def on_batch(batch: DataFrame, number: int) -> None:
         with session_settings(batch.sparkSession, batch_settings):
-            rows = reduce(batch) if reduce else batch
-            with cached(rows) as count:
+            with cached(reduce(batch) if reduce else batch) as (rows, count):
                 if count:
                     publish(rows, Load(source(), number))
 
@@ -163,6 +173,7 @@ def start_preview(records: DataFrame, settings: StreamSettings) -> Job:
     """Print the first lines of each batch to standard error, with control characters escaped.
 
     Spark's console sink would first collect the whole batch; this reads only the lines it shows.
+    It is a query of its own on the same trigger, because an aggregated stream has no lines left.
     """
     if not settings.preview_lines:
         return Job()

@@ -35,7 +35,6 @@ def require_own(table: Table | KeyedTable, load: Load) -> None:
 def add_times(totals: KeyedTable, increments: DataFrame, load: Load) -> None:
     """Add `increments`, one row of `times` per key, to the stored `totals`, once per `load`."""
     require_own(totals, load)
-    with cached(increments):
-        stored = totals.read(among=increments.select(totals.key))
-        both = increments.unionByName(stored)
+    with cached(increments) as (added, _):
+        both = added.unionByName(totals.read(among=added.select(totals.key)))
         totals.merge(both.groupBy(totals.key).agg(F.sum("times").alias("times")), load)

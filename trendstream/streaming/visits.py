@@ -53,8 +53,8 @@ def start_user_sessions(views: DataFrame, settings: StreamSettings, sessions: Ke
         if sessions.has(load):
             return
         slot_topics.append(having(activity, "topic"), load)
-        spans = _touched_spans(activity, sessions.read(among=activity.select("user_id").distinct()))
-        with cached(spans):
+        stored = sessions.read(among=activity.select("user_id").distinct())
+        with cached(_touched_spans(activity, stored)) as (spans, _):
             sessions.merge(_session_changes(spans, slot_topics.read()), load)
 
     return start_batches(
@@ -86,10 +86,11 @@ def _session_changes(spans: DataFrame, slot_topics: DataFrame) -> DataFrame:
     merged = spans.groupBy("user_id", F.col("session_start").alias("started_at")).agg(
         F.max("ended_at").alias("ended_at"), F.sum("views").alias("views")
     )
-    covered = F.sequence(clock.slot("started_at", SESSION_GAP), clock.slot("ended_at", SESSION_GAP))
-    slots = merged.select(*session, F.explode(covered).alias("slot"))
+    first, last = (clock.slot(time, SESSION_GAP) for time in ("started_at", "ended_at"))
+    slots = merged.select(*session, F.explode(F.sequence(first, last)).alias("slot"))
+    recent = _within(slot_topics, spans, first, last)
     topics = (
-        lookup(_within(slot_topics, slots), slots, ["user_id", "slot"], spread_by=["topic"])
+        lookup(recent, slots, ["user_id", "slot"], spread_by=["topic"])
         .groupBy(session)
         .agg(F.count_distinct("topic").alias("topics"))
     )
@@ -145,7 +146,8 @@ def _with_stored_neighbours(arrived: DataFrame, stored: DataFrame) -> DataFrame:
         .groupBy(*_SEARCH, (F.col("slot") + F.col("step")).alias("slot"))
         .agg((F.min("step") <= 0).alias("affected"))
     )
-    near = lookup(_within(stored, slots), slots, [*_SEARCH, "slot"], spread_by=["view_id"])
+    recent = _within(stored, arrived, F.col("slot") - 1, F.col("slot") + 1)
+    near = lookup(recent, slots, [*_SEARCH, "slot"], spread_by=["view_id"])
     others = near.distinct().join(arrived, "view_id", "left_anti")
     return arrived.withColumn("affected", F.lit(True)).unionByName(others)
 
@@ -159,7 +161,10 @@ def _match_follow_ups(clicks: DataFrame) -> DataFrame:
     )
 
 
-def _within(history: DataFrame, slots: DataFrame) -> DataFrame:
-    """The history from the first to the last of `slots`. The scan skips older files by this."""
-    first, last = (slots.agg(bound("slot")).scalar() for bound in (F.min, F.max))
-    return history.where(F.col("slot").between(first, last))
+def _within(history: DataFrame, rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The history from the least `first` to the greatest `last` slot of `rows`.
+
+    The condition reaches the scan, which so skips the files that are too old to matter.
+    """
+    bounds = rows.agg(F.min(first)).scalar(), rows.agg(F.max(last)).scalar()
+    return history.where(F.col("slot").between(*bounds))
