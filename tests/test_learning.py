@@ -1,4 +1,4 @@
-"""The learned jobs, judged on held-out data and on data with a planted answer."""
+"""The learned jobs, scored on held-out data and on data with a planted answer."""
 
 import random
 from datetime import date

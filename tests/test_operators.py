@@ -61,7 +61,7 @@ def test_a_pause_of_exactly_the_gap_continues_a_session(spark):
 def test_salted_lookup_equals_a_join(spark, no_broadcast, how):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 7 > 0, F.col("id") % 50)
     facts = spark.range(300).select(key.alias("key"), "id")
-    dimension = spark.range(60).select((F.col("id") % 40).alias("key"), F.col("id").alias("value"))
+    dimension = spark.range(60).selectExpr("CAST(id % 40 AS INT) AS key", "id AS value")
     salted = joins.lookup(facts, dimension, ["key"], spread_by=["id"], how=how)
     assert_rows(salted, facts.join(dimension, "key", how).collect())
 

@@ -106,7 +106,6 @@ RECORD_JOBS = {
 }
 VIEW_JOBS = {
     "stream_hourly_audience": (windows.start_hourly_audience, windows.audience_table),
-    "stream_user_sessions": (visits.start_user_sessions, visits.sessions_table),
     "stream_follow_up_clicks": (visits.start_follow_up_clicks, visits.follow_ups_table),
 }
 
@@ -148,6 +147,13 @@ def test_hour_history(ordeal):
     ordeal.check(latest.withColumn("batch_id", F.col("batch_id") - 2), "hour_history_job")
 
 
+@pytest.mark.parametrize("order", [None, lambda view: view[2]], ids=["shuffled", "by_arrival"])
+def test_user_sessions(ordeal, order):
+    sessions = visits.sessions_table(ordeal.spark, ordeal.path("sessions"))
+    ordeal.run(visits.start_user_sessions, sessions, source="search_views", order=order)
+    ordeal.check(sessions.read().drop("end_date"), "stream_user_sessions")
+
+
 def test_new_topic_alerts(ordeal):
     table = alerts.new_topics_table(ordeal.spark, ordeal.path("alerts"))
     ordeal.run(alerts.start_new_topic_alerts, table, ordeal.copy("known_topics").read())

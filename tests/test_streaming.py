@@ -158,7 +158,22 @@ def test_a_late_view_joins_two_sessions(spark, view_feed, no_broadcast):
     view_feed.run([view(1, 0), view(2, 3600)], visits.start_user_sessions, sessions)
     assert sessions.read().count() == 2
     view_feed.run([view(3, 1800, topic="[b]")], visits.start_user_sessions, sessions)
-    assert_rows(sessions.read(), [("u", at(0), at(3600), 3, 2)])
+    assert_rows(sessions.read(), [("u", at(0), at(3600), 3, 2, at(3600).date())])
+
+
+def test_a_session_is_found_again_after_midnight(spark, view_feed):
+    sessions = visits.sessions_table(spark, view_feed.path("sessions"))
+    for number, seconds in enumerate([-1800, 1700, 0, 3500]):
+        view_feed.run([view(number, seconds)], visits.start_user_sessions, sessions)
+    assert_rows(sessions.read().drop("end_date"), [("u", at(-1800), at(3500), 4, 1)])
+
+
+def test_a_record_redelivered_days_later_counts_once(spark, feed):
+    totals = topics.totals_table(spark, feed.path("totals"))
+    first, later = record(63, line("a")), record(0, line("a"), seconds=5 * 86400)
+    for rows in ([first], [later], [first], [later, record(64, line("a"), seconds=9 * 86400)]):
+        feed.run(rows, delivery.start_exactly_once_totals, totals)
+    assert_rows(totals.read(), [("a", 3)])
 
 
 def test_follow_ups_match_whichever_side_arrives_first(spark, view_feed, no_broadcast):

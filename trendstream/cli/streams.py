@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import signal
+import threading
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -197,7 +199,21 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         if args.feeds:
             rows = streams.subscribe(rows, args.feeds)
     settings = StreamSettings(args.checkpoint, args.interval)
-    stream.start(rows, settings, _output(spark, args, stream), **parameters).wait()
+    _wait_or_stop(stream.start(rows, settings, _output(spark, args, stream), **parameters))
+
+
+def _wait_or_stop(job: Job) -> None:
+    """Wait for the job, and stop it in good order on Ctrl-C or a request to terminate."""
+    stop_requested = threading.Event()
+    handlers = {
+        number: signal.signal(number, lambda *_: stop_requested.set())
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        job.wait(stop_requested)
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
 
 
 def _job_parameters(spark: SparkSession, args: Namespace) -> dict[str, Any]:

@@ -17,7 +17,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS_PER_SECOND = 1_000_000
 
-# A midnight before any logged time, so that whole-number division always rounds down.
+# A midnight before any logged time, so that whole-number division gives the floor.
 _ORIGIN = datetime(1, 1, 1)
 
 

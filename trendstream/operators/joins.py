@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trendstream.functions import clock
 from trendstream.operators.reuse import materialize
-from trendstream.session import SHUFFLE_PARTITIONS
+from trendstream.operators.skew import SALT, Salting
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -29,18 +29,15 @@ def lookup(
 ) -> DataFrame:
     """Join `facts`, in which a key may be hot, to a `dimension` with few rows per key.
 
-    A dimension that passes `fits_broadcast` is broadcast. Otherwise the facts of each key are
-    dealt over the shuffle partitions by a hash of `spread_by`, and a dimension row is copied only
-    to where its facts went. So rare keys are not multiplied, and hot keys need not be known in
-    advance. `how` may be `inner`, `left`, `left_semi` or `left_anti`.
+    A dimension that passes `fits_broadcast` is broadcast. Otherwise one pass over the facts' keys
+    finds the hot ones. Their facts are split into pieces by a hash of `spread_by`, and their
+    dimension rows are copied to each piece. `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
-    on = list(on)
     if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), on, how)
-    partitions = int(facts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(partitions)))
-    copies = salted.select(*on, "_salt").distinct().join(dimension, on)
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+        return facts.join(F.broadcast(dimension), list(on), how)
+    salting = Salting(facts, on)
+    salted = salting.spread(facts, spread_by)
+    return salted.join(salting.copy(dimension), [*on, SALT], how).drop(SALT)
 
 
 def lookup_counted(
@@ -51,10 +48,11 @@ def lookup_counted(
     No hash can spread identical rows, so they are counted before any shuffle.
     """
     if fits_broadcast(dimension):
-        counted = facts.withColumn("copies", F.lit(1))
-    else:
-        counted = facts.groupBy(facts.columns).agg(F.count("*").alias("copies"))
-    return lookup(counted, dimension, on, spread_by=facts.columns, how=how)
+        return facts.withColumn("copies", F.lit(1)).join(F.broadcast(dimension), list(on), how)
+    salting = Salting(facts, on)
+    counted = facts.groupBy(facts.columns).agg(F.count("*").alias("copies"))
+    salted = salting.spread(counted, facts.columns)
+    return salted.join(salting.copy(dimension), [*on, SALT], how).drop(SALT)
 
 
 def as_of(facts: DataFrame, changes: DataFrame, key: str, time: str, value: str) -> DataFrame:

@@ -33,7 +33,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(records: DataFrame) -> DataFrame:
+def with_verdicts(records: DataFrame) -> DataFrame:
     """Add each line's cleaned `hour`, its `verdict`, and whether the hour job would accept it."""
     fields, hour = F.col("fields"), F.col("hour")
     verdict = (
@@ -59,12 +59,12 @@ def validate_lines(
     Returns the records per feed and verdict, counted from the two tables. With `strict`, a null
     value or a clock time without a colon fails the job before anything is published.
     """
-    judged = judge_lines(records)
-    rejected = judged.where(~F.col("accepted"))
+    checked = with_verdicts(records)
+    rejected = checked.where(~F.col("accepted"))
     if strict:
         rejected = rejected.withColumn("verdict", _unless_fatal(F.col("verdict")))
     quarantine.replace(rejected)
-    accepted.replace(judged.where("accepted"))
+    accepted.replace(checked.where("accepted"))
     written = accepted.read().unionByName(quarantine.read(), allowMissingColumns=True)
     is_accepted = F.col("verdict").isin(*ACCEPTED_VERDICTS).alias("accepted")
     return written.groupBy("feed", "verdict", is_accepted).agg(F.count("*").alias("records"))

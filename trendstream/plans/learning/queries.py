@@ -16,7 +16,7 @@ from trendstream.plans.learning import (
 )
 from trendstream.sources.tables import read_table, read_views
 
-# Models learn from before this date, which leaves the archive's last week for judging them.
+# Models learn from before this date, which leaves the archive's last week for testing them.
 CUTOFF = date(2024, 5, 27)
 
 

@@ -21,7 +21,7 @@ def predict_user_return(views: DataFrame, cutoff: date) -> DataFrame:
     """For each user of the 14 days before `cutoff`, the chance of a view in the next 7 days.
 
     A logistic model is fitted to the same question asked a week earlier, whose answer was known at
-    the cutoff. `returned` is what really happened, for judging the model.
+    the cutoff. `returned` is what really happened, for testing the model.
     """
     earlier_cutoff = cutoff - timedelta(days=OUTCOME_DAYS)
     days_after_cutoff = F.datediff(F.to_date("viewed_at"), F.lit(cutoff))

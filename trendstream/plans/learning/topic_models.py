@@ -24,7 +24,7 @@ VOCABULARY_SIZE = 2**18
 def classify_topics(views: DataFrame, labels: DataFrame, cutoff: date) -> DataFrame:
     """Predict a category for every viewed or labelled topic, by naive Bayes on its words.
 
-    Topics last labelled on or after `cutoff` are `held_out` of training, for judging the model.
+    Topics last labelled on or after `cutoff` are `held_out` of training, for testing the model.
     """
     viewed = having(views, "topic").select("topic").distinct()
     held_out = F.col("category").isNotNull() & (F.to_date("labelled_at") >= cutoff)

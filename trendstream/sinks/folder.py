@@ -18,7 +18,7 @@ from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -158,13 +158,16 @@ class KeyedTable(_VersionedFolder):
         super().__init__(spark, path, f"{schema}, removed boolean")
         self.key = list(key)
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
+    def read(self, among: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The current rows, or those that match a row of `among`, which has key columns only.
 
         While `among` is small, Spark broadcasts it and the rest of the table is never shuffled.
+        `where` reaches the scan, so it must be a condition that stays true for a key once it is.
         """
         segments = list(self._current().segments)
         rows = self._scan(segments)
+        if where is not None:
+            rows = rows.where(where)
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
         if len(segments) > 1:

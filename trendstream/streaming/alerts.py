@@ -82,7 +82,7 @@ def _windows_with_prior_views(records: DataFrame) -> DataFrame:
     """Each topic's `views` per window and its `prior_views` in the hour before the window.
 
     One state row per topic and hour counts the windows of that hour and of the one before. It has
-    all that is needed to judge the hour's windows, so a batch never looks up other state.
+    all that is needed to decide on the hour's windows, so a batch never looks up other state.
     """
     per_hour = _WINDOWS_PER_HOUR
     own_hour = clock.slot("arrived_at", clock.HOUR)

@@ -7,17 +7,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendstream.functions import log_lines
+from trendstream.functions import clock, log_lines
 from trendstream.operators import offsets
+from trendstream.operators.joins import lookup
 from trendstream.operators.offsets import PARTITION
 from trendstream.operators.parsing import POSITION, having, topic_views, with_fields, with_line
 from trendstream.sinks.folder import FolderTable, KeyedTable
 from trendstream.sinks.table import Load
 from trendstream.streaming.runner import Job, StreamSettings, start_batches, start_query
-from trendstream.streaming.state import add_times
+from trendstream.streaming.state import add_times, since
 
 _LINES_SCHEMA = "feed string, msg_partition bigint, msg_offset bigint, line string"
-_SEEN_SCHEMA = "feed string, msg_partition bigint, block bigint, seen bigint"
+_LEDGER_SCHEMA = "feed string, msg_partition bigint, block bigint, mask bigint, hour bigint"
 _BLOCK = [*PARTITION, "block"]
 
 
@@ -47,23 +48,34 @@ def start_exactly_once_totals(
 
     The job remembers one bit per record, where `dropDuplicates` would keep a state row.
     """
-    ledger = KeyedTable(records.sparkSession, settings.folder("seen"), _SEEN_SCHEMA, _BLOCK)
-
-    def masks(views: DataFrame) -> DataFrame:
-        by_block = views.groupBy(*PARTITION, offsets.block(), "topic")
-        return by_block.agg(F.bit_or(offsets.bit()).alias("mask"))
+    ledger = FolderTable(records.sparkSession, settings.folder("ledger"), _LEDGER_SCHEMA)
+    combined = [F.bit_or("mask").alias("mask"), F.max("hour").alias("hour")]
 
     def publish(delivered: DataFrame, load: Load) -> None:
-        earlier = ledger.read(among=delivered.select(_BLOCK))
-        compared = delivered.join(earlier, _BLOCK, "left").fillna({"seen": 0})
-        unseen = F.bit_count(F.col("mask").bitwiseAND(F.bitwise_not("seen")))
-        seen = F.bit_or(F.col("mask").bitwiseOR(F.col("seen"))).alias("seen")
+        # A redelivered record keeps its time of arrival, so older entries cannot hold it.
+        recent = ledger.read().where(since("hour", delivered, "hour"))
+        entries = recent.join(delivered, _BLOCK, "left_semi")
+        seen = entries.groupBy(_BLOCK).agg(F.bit_or("mask").alias("seen"))
+        unseen = F.col("mask").bitwiseAND(F.bitwise_not(F.coalesce("seen", F.lit(0))))
+        fresh = delivered.join(seen, _BLOCK, "left").where(unseen != 0).groupBy("topic")
+        add_times(totals, fresh.agg(F.sum(F.bit_count(unseen)).alias("times")), load)
         # The ledger comes last: a replay must compare with what was seen before this batch.
-        add_times(totals, compared.groupBy("topic").agg(F.sum(unseen).alias("times")), load)
-        ledger.merge(compared.groupBy(_BLOCK).agg(seen), load)
-
-    views = topic_views(records).select(*POSITION, "topic")
-    return start_batches(views, publish, settings, "exactly-once-totals", reduce=masks)
+        ledger.append(delivered.groupBy(_BLOCK).agg(*combined), load)
+
+    views = topic_views(records).select(
+        *PARTITION,
+        offsets.block(),
+        offsets.bit().alias("mask"),
+        clock.slot("arrived_at", clock.HOUR).alias("hour"),
+        "topic",
+    )
+    return start_batches(
+        views,
+        publish,
+        settings,
+        "exactly-once-totals",
+        reduce=lambda batch: batch.groupBy(*_BLOCK, "topic").agg(*combined),
+    )
 
 
 def positions_table(spark: SparkSession, path: str) -> FolderTable:
@@ -96,7 +108,7 @@ def start_totals_from(
     origin.replace(start, Load("takeover"))
     unread = F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
     progress = (
-        with_fields(records.join(origin.read(), list(PARTITION), "left"))
+        with_fields(lookup(records, origin.read(), PARTITION, spread_by=["msg_offset"], how="left"))
         .withColumn("topic", F.when(unread, log_lines.field(F.col("fields"), "topic")))
         .groupingSets([["topic"], PARTITION], "topic", *PARTITION)
         .agg(F.count("*").alias("times"), (F.max("msg_offset") + 1).alias("next_offset"))

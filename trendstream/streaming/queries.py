@@ -199,7 +199,7 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _Run(spark, data_dir, "search_views")
     sessions = visits.sessions_table(spark, run.path("sessions"))
     visits.start_user_sessions(run.stream, run.settings, sessions).wait()
-    return sessions.read()
+    return sessions.read().drop("end_date")
 
 
 def stream_follow_up_clicks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,11 +102,11 @@ class Job:
     def __add__(self, other: Job) -> Job:
         return Job(self.queries + other.queries)
 
-    def wait(self) -> None:
-        """Block until all queries have ended. If one fails, stop the others and raise."""
+    def wait(self, stop_requested: threading.Event | None = None) -> None:
+        """Block until all queries end or a stop is requested. If one fails, stop all and raise."""
         running = list(self.queries)
         try:
-            while running:
+            while running and not (stop_requested and stop_requested.is_set()):
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
             self.stop()

@@ -23,6 +23,16 @@ def is_new() -> Column:
     return (F.min("batch_time") == F.max("batch_time")).alias("is_new")
 
 
+def since(column: str, batch: DataFrame, start: Column | str) -> Column:
+    """A condition on a job's history: `column` is not before the least `start` in `batch`.
+
+    It reaches the scan, which skips the files that are too old to matter. So the cost of a batch
+    depends on how late its rows are, not on how long the job has run. `column` must be a number or
+    a date, because Spark does not pass conditions on wall-clock timestamps to Parquet.
+    """
+    return F.col(column) >= batch.agg(F.min(start)).scalar()
+
+
 def require_own(table: Table | KeyedTable, load: Load) -> None:
     """Refuse to build on a table that was filled under another checkpoint.
 

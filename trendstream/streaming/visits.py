@@ -23,7 +23,7 @@ from trendstream.operators.timelines import (
 from trendstream.sinks.folder import FolderTable, KeyedTable
 from trendstream.sinks.table import Load
 from trendstream.streaming.runner import Job, StreamSettings, start_batches
-from trendstream.streaming.state import require_own
+from trendstream.streaming.state import require_own, since
 
 FOLLOW_UP_SECONDS = 10 * clock.MINUTE
 
@@ -39,7 +39,7 @@ def sessions_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of all users' sessions."""
     schema = (
         "user_id string, started_at timestamp_ntz, ended_at timestamp_ntz, views bigint, "
-        "topics bigint"
+        "topics bigint, end_date date"
     )
     return KeyedTable(spark, path, schema, ["user_id", "started_at"])
 
@@ -53,9 +53,13 @@ def start_user_sessions(views: DataFrame, settings: StreamSettings, sessions: Ke
         if sessions.has(load):
             return
         slot_topics.append(having(activity, "topic"), load)
-        stored = sessions.read(among=activity.select("user_id").distinct())
+        reach = F.to_date(F.col("started_at") - clock.duration(SESSION_GAP))
+        stored = sessions.read(
+            among=activity.select("user_id").distinct(), where=since("end_date", activity, reach)
+        )
         with cached(_touched_spans(activity, stored)) as (spans, _):
-            sessions.merge(_session_changes(spans, slot_topics.read()), load)
+            changes = _session_changes(spans, slot_topics.read())
+            sessions.merge(changes.withColumn("end_date", F.to_date("ended_at")), load)
 
     return start_batches(
         having(views, "user_id", "viewed_at").select("user_id", "viewed_at", "topic"),
@@ -74,7 +78,8 @@ def _touched_spans(activity: DataFrame, stored: DataFrame) -> DataFrame:
         F.sum("views").alias("views"),
         F.lit(True).alias("is_new"),
     )
-    spans = new.drop("slot").unionByName(stored.drop("topics").withColumn("is_new", F.lit(False)))
+    old = stored.drop("topics", "end_date").withColumn("is_new", F.lit(False))
+    spans = new.drop("slot").unionByName(old)
     touched = F.bool_or("is_new").over(Window.partitionBy("user_id", "session_start"))
     joined = with_session_start(spans, ["user_id"], SESSION_GAP)
     return joined.withColumn("touched", touched).where("touched")
@@ -88,7 +93,7 @@ def _session_changes(spans: DataFrame, slot_topics: DataFrame) -> DataFrame:
     )
     first, last = (clock.slot(time, SESSION_GAP) for time in ("started_at", "ended_at"))
     slots = merged.select(*session, F.explode(F.sequence(first, last)).alias("slot"))
-    recent = _within(slot_topics, spans, first, last)
+    recent = slot_topics.where(since("slot", spans, first))
     topics = (
         lookup(recent, slots, ["user_id", "slot"], spread_by=["topic"])
         .groupBy(session)
@@ -97,7 +102,8 @@ def _session_changes(spans: DataFrame, slot_topics: DataFrame) -> DataFrame:
     current = merged.join(topics, session, "left").fillna({"topics": 0})
     absorbed = spans.where(~F.col("is_new") & (F.col("started_at") != F.col("session_start")))
     return current.withColumn("removed", F.lit(False)).unionByName(
-        absorbed.select(*session, F.lit(True).alias("removed")), allowMissingColumns=True
+        absorbed.select(*session, "ended_at", F.lit(True).alias("removed")),
+        allowMissingColumns=True,
     )
 
 
@@ -146,7 +152,7 @@ def _with_stored_neighbours(arrived: DataFrame, stored: DataFrame) -> DataFrame:
         .groupBy(*_SEARCH, (F.col("slot") + F.col("step")).alias("slot"))
         .agg((F.min("step") <= 0).alias("affected"))
     )
-    recent = _within(stored, arrived, F.col("slot") - 1, F.col("slot") + 1)
+    recent = stored.where(since("slot", arrived, F.col("slot") - 1))
     near = lookup(recent, slots, [*_SEARCH, "slot"], spread_by=["view_id"])
     others = near.distinct().join(arrived, "view_id", "left_anti")
     return arrived.withColumn("affected", F.lit(True)).unionByName(others)
@@ -159,12 +165,3 @@ def _match_follow_ups(clicks: DataFrame) -> DataFrame:
         .where(F.col("is_first") & F.col("affected"))
         .withColumnsRenamed({"ahead": "follow_ups", "next_at": "next_click_at"})
     )
-
-
-def _within(history: DataFrame, rows: DataFrame, first: Column, last: Column) -> DataFrame:
-    """The history from the least `first` to the greatest `last` slot of `rows`.
-
-    The condition reaches the scan, which so skips the files that are too old to matter.
-    """
-    bounds = rows.agg(F.min(first)).scalar(), rows.agg(F.max(last)).scalar()
-    return history.where(F.col("slot").between(*bounds))

@@ -116,7 +116,7 @@ def start_feed_health(records: DataFrame, settings: StreamSettings, health: Tabl
 
 
 def _statuses(counts: DataFrame) -> DataFrame:
-    """Judge every feed in every hour of the stream's life, including hours without a record."""
+    """Rate every feed in every hour of the stream's life, including hours without a record."""
     first, last = counts.agg(F.min("hour"), F.max("hour")).first()
     hours = F.explode(F.sequence(F.lit(first), F.lit(last)))
     expected = counts.select("feed").distinct().withColumn("hour", hours)
