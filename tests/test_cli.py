@@ -112,6 +112,13 @@ def test_hour_jobs_and_their_report(spark, data_dir, table, capsys):
     assert "|0|07|4|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_dashboard_reports_are_printed_together(spark, data_dir, tmp_path, capsys):
+    run_job("dashboard", data_dir, "--top", "1", "--table", f"{tmp_path}/board")
+    cli.main(["report", "dashboard", "--table", f"{tmp_path}/board"])
+    hourly, top, total = map(json.loads, capsys.readouterr().out.splitlines())
+    assert (hourly["topicNumList"], top["topics"], total) == ([4], ["天"], {"totalTopics": 3})
+
+
 def test_query_writes_its_result(spark, data_dir, tmp_path):
     output = str(tmp_path / "output")
     cli.main(["query", "distinct_topic_count", "--data", str(data_dir), "--output", output])

@@ -142,8 +142,9 @@ def test_hour_clusters_are_tight(spark, folder):
 
 
 def test_fewer_topics_than_clusters(spark):
-    views = frame(spark, "search_views", [view(n, topic=f"t{n % 2}") for n in range(60)])
-    assert_rows(topic_models.cluster_topics_by_hour(views), [("t0", 30, 0), ("t1", 30, 0)])
+    rows = [view(1, topic=""), view(2), view(3, topic=None), view(4, None, topic="untimed")] * 30
+    views = frame(spark, "search_views", rows + [view(5, topic="rare")] * 29)
+    assert_rows(topic_models.cluster_topics_by_hour(views), [("", 30, 0), ("[a]", 30, 0)])
 
 
 def test_recommendations_beat_popularity(spark, folder):

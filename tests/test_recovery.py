@@ -1,5 +1,6 @@
 """Streaming jobs give the same result however their input is cut and wherever they crash."""
 
+from contextlib import contextmanager
 from itertools import count
 
 import pytest
@@ -10,18 +11,44 @@ from tests import samples
 from tests.compare import assert_matches_sql
 from trendstream import catalog
 from trendstream.files import SharedPath
+from trendstream.operators.reuse import cached
 from trendstream.session import session_settings
 from trendstream.sinks.folder import FolderTable
 from trendstream.sources.streams import stream_files, subscribe
 from trendstream.sources.tables import SCHEMAS, read_hour_table, read_table
-from trendstream.streaming import alerts, dashboard, delivery, hours, topics, visits, windows
+from trendstream.streaming import (
+    alerts,
+    dashboard,
+    delivery,
+    hours,
+    runner,
+    topics,
+    visits,
+    windows,
+)
 from trendstream.streaming.runner import StreamSettings
 
 DEFINITIONS = catalog.definitions()
 
 
+@contextmanager
+def cached_and_lost(rows):
+    """Cache a batch, then drop all cached blocks and shuffle output, as a lost executor would."""
+    context = rows.sparkSession._jsc
+    with cached(rows) as batch:
+        environment = context.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for number in context.getPersistentRDDs().keySet().toArray():
+            environment.blockManager().master().removeRdd(number, True)
+        yield batch
+
+
 class Ordeal:
-    """Feeds a job the odd rows in three batches, and crashes it after each write of the second."""
+    """Feeds a job the odd rows in three batches.
+
+    The job crashes after each write of the second batch. In the third, it loses what its executors
+    hold before it has written anything.
+    """
 
     def __init__(self, spark, folder, data_dir, monkeypatch):
         self.spark = spark
@@ -57,6 +84,7 @@ class Ordeal:
         deliver("second", rows[third:-third])
         assert self._crash_until_done(run_once) > 0 or start is land_web_and_app
         deliver("third", rows[-third:])
+        self._monkeypatch.setattr(runner, "cached", cached_and_lost)
         run_once()
 
     def check(self, result, name):

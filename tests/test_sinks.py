@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
@@ -50,6 +51,13 @@ def test_upsert_updates_every_stored_repeat_and_inserts_once(open_table, rows):
     assert_rows(table.read(), [*changed, ("09", 4), (None, 5)])
 
 
+def test_add_missing_compares_keys_exactly(open_table, rows):
+    table = open_table()
+    table.replace(rows(("a", 1), ("", 1)))
+    table.add_missing(rows(("a", 2), ("A", 2), ("a ", 2), (" ", 2), ("", 2)), ["hour"])
+    assert_rows(table.read(), [("a", 1), ("", 1), ("A", 2), ("a ", 2), (" ", 2)])
+
+
 def test_a_failed_write_changes_nothing(open_table, rows):
     table = open_table()
     table.replace(rows(("07", 1)))
@@ -70,6 +78,22 @@ def test_a_database_error_rolls_back_and_keeps_the_table_definition(spark, datab
     assert_rows(tables.select("TABLENAME"), [("HOURS",), ("HOURS_LOADS",)])
 
 
+def test_rows_staged_twice_by_a_retried_task_are_inserted_once(
+    spark, database_url, rows, monkeypatch
+):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer, *arguments, **options):
+        write(writer, *arguments, **options)
+        write(writer.mode("append"), *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    table = DatabaseTable(spark, database_url, "hours", SCHEMA)
+    values = [("7", 1), ("7", 1), ("7 ", 1)]
+    table.append(rows(*values))
+    assert_rows(table.read(), values)
+
+
 def test_table_names_cannot_carry_sql(spark, database_url):
     with pytest.raises(ValueError, match="plain table name"):
         DatabaseTable(spark, database_url, "hours; DROP TABLE hours", SCHEMA)

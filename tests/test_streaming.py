@@ -36,8 +36,8 @@ class Feed:
         write_file(draft, self._source, rows)
         draft.rename(draft.with_name(f"{self._deliveries}.parquet"))
 
-    def stream(self):
-        return stream_files(self._spark, self.path("inbox"), SCHEMAS[self._source])
+    def stream(self, **options):
+        return stream_files(self._spark, self.path("inbox"), SCHEMAS[self._source], options)
 
     def run(self, rows, start, *arguments, **options):
         self.deliver(rows)
@@ -130,6 +130,15 @@ def test_positions_are_not_advanced_if_the_totals_cannot_be_stored(spark, feed,
     assert_rows(positions.read(), [("web", 0, 3), ("web", 1, 1)])
 
 
+def test_the_topic_count_is_published_after_each_batch_of_one_run(spark, feed):
+    for names in ("ab", "bc", "ca"):
+        feed.deliver(views_of(names))
+    counter = topics.topic_count_table(spark, feed.path("counter"))
+    topics.start_topic_count(feed.stream(maxFilesPerTrigger="1"), feed.settings, counter).wait()
+    every_version = spark.read.parquet(feed.path("counter/data")).orderBy("segment")
+    assert [row.total_topics for row in every_version.collect()] == [2, 3, 3]
+
+
 def test_a_new_checkpoint_may_not_add_to_the_old_ones_table(spark, feed):
     counter = topics.topic_count_table(spark, feed.path("counter"))
     feed.run(views_of("ab"), topics.start_topic_count, counter)

@@ -14,14 +14,15 @@ from trendstream.plans.dashboard import reports
 from trendstream.plans.ingest import archive, daily_tables
 from trendstream.sources.log_files import read_rolled_logs
 from trendstream.sources.tables import read_hour_table, read_records, read_table
+from trendstream.streaming.dashboard import Dashboard
 from trendstream.streaming.hours import HOURS_SCHEMA
 from trendstream.streaming.topics import TOPIC_SET_SCHEMA, TOTALS_SCHEMA
 
 
 def add_commands(add_command: AddCommand) -> None:
     """Add `report`, `import`, `archive`, `backfill` and `query`."""
-    report = add_command("report", "Print one of the dashboard's JSON reports.", _report)
-    report.add_argument("report", choices=["total-topics", "top-topics", "hour-views"])
+    report = add_command("report", "Print a JSON report, or all three of a dashboard.", _report)
+    report.add_argument("report", choices=["total-topics", "top-topics", "hour-views", "dashboard"])
     report.add_argument("--date", type=date.fromisoformat, help="the date shown (default: today)")
     add_table(report, database=True)
 
@@ -55,10 +56,13 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     elif args.report == "top-topics":
         ranking = open_table(spark, args, args.table, TOTALS_SCHEMA)
         report = reports.top_topics_report(ranking.read(), args.date)
-    else:
+    elif args.report == "hour-views":
         hours = open_table(spark, args, args.table, HOURS_SCHEMA)
         report = reports.hour_views_report(hours.read())
-    print(report.first().report)
+    else:
+        report = Dashboard(spark, args.table).reports.read().orderBy("panel")
+    for row in report.collect():
+        print(row.report)
 
 
 def _import(spark: SparkSession, args: Namespace) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,11 +14,16 @@ from trendstream.operators.reuse import checkpoint, write_and_read
 _ROW_BITS = 33
 
 
+def checked_places(places: int) -> int:
+    """Return `places` if a ranking can have that many."""
+    if places < 1:
+        raise ValueError(f"a ranking needs at least one place, not {places}")
+    return places
+
+
 def top_topics(totals: DataFrame, limit: int, count: str = "times") -> DataFrame:
     """The `limit` rows with the greatest `count`; ties go to the smaller topic."""
-    if limit < 1:
-        raise ValueError(f"a ranking needs at least one place, not {limit}")
-    return totals.orderBy(F.desc(count), "topic").limit(limit)
+    return totals.orderBy(F.desc(count), "topic").limit(checked_places(limit))
 
 
 def ranked_topics(totals: DataFrame, limit: int, count: str = "times") -> DataFrame:
@@ -39,7 +45,7 @@ def top_per_group(
     even a huge group sends only `limit` rows per task.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn(name, place).where(F.col(name) <= limit)
+    return rows.withColumn(name, place).where(F.col(name) <= checked_places(limit))
 
 
 def most_frequent(value: str, count: str) -> Column:
@@ -55,16 +61,12 @@ def number_all(rows: DataFrame, order: Sequence[Column | str], name: str = "plac
     The result's partitions, and the rows in them, are in that order.
     """
     # The ranges are chosen by sampling; the checkpoint makes both passes see the same ones.
-    ranges = checkpoint(
-        rows.orderBy(*order)
-        .withColumn("_id", F.monotonically_increasing_id())
-        .withColumn("_range", F.shiftright("_id", _ROW_BITS))
-    )
-    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    starts = ranges.groupBy("_range").count().select("_range", before.alias("_before"))
-    place = F.col("_before") + F.col("_id") % (1 << _ROW_BITS) + 1
-    # `starts` has one row per partition.
-    return ranges.join(F.broadcast(starts), "_range").select(*rows.columns, place.alias(name))
+    ranges = checkpoint(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    partition = F.shiftright("_id", _ROW_BITS).cast("int")
+    sizes = dict(ranges.groupBy(partition).count().collect())
+    starts = np.cumsum([1, *(sizes.get(number, 0) for number in range(max(sizes, default=0)))])
+    place = F.lit(starts)[partition] + F.col("_id") % (1 << _ROW_BITS)
+    return ranges.select(*rows.columns, place.alias(name))
 
 
 def export_in_order(rows: DataFrame, order: Sequence[Column | str], path: str) -> DataFrame:

@@ -4,8 +4,8 @@ Spark's JDBC writer commits each partition on its own. So the executors fill a s
 one transaction then moves its rows into the result table and notes the load in `<table>_loads`.
 The statements are plain SQL without `MERGE`, which MySQL lacks.
 
-Keys must compare exactly, so text columns need a binary, non-padding collation (on MySQL,
-`utf8mb4_0900_bin`).
+Topics that differ in case are different, so the database's collation must be a binary one (on
+MySQL, `utf8mb4_bin`).
 """
 
 from __future__ import annotations
@@ -80,21 +80,15 @@ class DatabaseTable:
         """Add `rows`."""
         self._apply(rows, load, lambda stage: [self._insert(stage)])
 
+    def add_missing(self, rows: DataFrame, key: Sequence[str], load: Load | None = None) -> None:
+        """Add those of `rows` whose key the table lacks. Index the key if the table is large."""
+        self._apply(rows, load, lambda stage: [self._insert_missing(stage, key)])
+
     def upsert(self, rows: DataFrame, key: Sequence[str], load: Load | None = None) -> None:
         """Give stored rows the values of the row in `rows` with their key; insert the rest."""
-        same_key = " AND ".join(f"s.{name} = {self.name}.{name}" for name in self._quoted(key))
-        values = self._quoted([name for name in self._schema.names if name not in key])
-
-        def statements(stage: str) -> list[str]:
-            match = f"FROM {stage} s WHERE {same_key}"
-            new_values = ", ".join(f"{name} = (SELECT s.{name} {match})" for name in values)
-            absent = f"NOT EXISTS (SELECT 1 FROM {self.name} WHERE {same_key})"
-            return [
-                f"UPDATE {self.name} SET {new_values} WHERE EXISTS (SELECT 1 {match})",
-                f"{self._insert(stage)} WHERE {absent}",
-            ]
-
-        self._apply(rows, load, statements)
+        self._apply(
+            rows, load, lambda stage: [self._update(stage, key), self._insert_missing(stage, key)]
+        )
 
     def _apply(
         self, rows: DataFrame, load: Load | None, statements: Callable[[str], list[str]]
@@ -121,13 +115,14 @@ class DatabaseTable:
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         """Write `rows` to a staging table for the length of the block; yield a subquery for them.
 
-        A retried task writes its rows twice. Numbering the rows that are meant to repeat lets
-        `SELECT DISTINCT` remove only the unwanted copies.
+        A retried task writes its rows twice. Each row gets an id that a retry gives it again, so
+        `SELECT DISTINCT` removes those copies but keeps the rows that are meant to repeat.
         """
         token = uuid.uuid4().hex[:16]
         table = f"{self.name}_stage_{token}"
         copies = Window.partitionBy(self._schema.names).orderBy(self._schema.names[0])
-        numbered = typed(rows, self._schema).withColumn("copy_number", F.row_number().over(copies))
+        row_id = F.xxhash64(*self._schema.names, F.row_number().over(copies))
+        numbered = typed(rows, self._schema).withColumn("row_id", row_id)
         # Null text travels as the token, because Spark cannot write it to a VARCHAR on Derby.
         columns = [
             f"NULLIF({name}, '{token}') AS {name}" if kind == "string" else name
@@ -154,6 +149,23 @@ class DatabaseTable:
         columns = ", ".join(self._quoted(self._schema.names))
         return f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {stage} s"
 
+    def _insert_missing(self, stage: str, key: Sequence[str]) -> str:
+        stored = f"SELECT 1 FROM {self.name} WHERE {self._same_key(key)}"
+        return f"{self._insert(stage)} WHERE NOT EXISTS ({stored})"
+
+    def _update(self, stage: str, key: Sequence[str]) -> str:
+        match = f"FROM {stage} s WHERE {self._same_key(key)}"
+        columns = self._quoted([name for name in self._schema.names if name not in key])
+        values = ", ".join(f"{name} = (SELECT s.{name} {match})" for name in columns)
+        return f"UPDATE {self.name} SET {values} WHERE EXISTS (SELECT 1 {match})"
+
+    def _same_key(self, key: Sequence[str]) -> str:
+        # Many databases ignore trailing spaces when they compare text, so lengths must match too.
+        texts = [name for name in key if self._schema[name].dataType == StringType()]
+        equal = [f"s.{name} = {self.name}.{name}" for name in self._quoted(key)]
+        as_long = [f"LENGTH(s.{name}) = LENGTH({self.name}.{name})" for name in self._quoted(texts)]
+        return " AND ".join(equal + as_long)
+
     def _quoted(self, names: Sequence[str]) -> list[str]:
         dialect = self._spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url)
         return [dialect.quoteIdentifier(name) for name in names]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from trendstream.files import SharedPath
-from trendstream.operators.changes import upserted
+from trendstream.operators.changes import absent_from, upserted
 from trendstream.operators.ranking import top_per_group
 from trendstream.sinks.table import Load, no_rows, typed
 
@@ -143,6 +143,10 @@ class FolderTable(_VersionedFolder):
         """Add `rows`."""
         self._add(rows, load)
 
+    def add_missing(self, rows: DataFrame, key: Sequence[str], load: Load | None = None) -> None:
+        """Add those of `rows` whose key the table lacks."""
+        self._add(absent_from(rows, self.read(), key), load)
+
     def upsert(self, rows: DataFrame, key: Sequence[str], load: Load | None = None) -> None:
         """Update and insert by rewriting the table; for large tables use `KeyedTable`."""
         self.replace(upserted(self.read(), rows, key), load)

@@ -38,6 +38,9 @@ class Table(Protocol):
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add `rows`."""
 
+    def add_missing(self, rows: DataFrame, key: Sequence[str], load: Load | None = None) -> None:
+        """Add those of `rows` whose key the table lacks."""
+
     def upsert(self, rows: DataFrame, key: Sequence[str], load: Load | None = None) -> None:
         """Give stored rows the values of the row in `rows` with their key; insert the rest."""
 

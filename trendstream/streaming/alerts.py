@@ -75,7 +75,7 @@ def start_burst_alerts(records: DataFrame, settings: StreamSettings, alerts: Key
         .where(views >= BURST_MIN_VIEWS)
         .withColumn("removed", views * _WINDOWS_PER_HOUR < prior * BURST_PACE_FACTOR)
     )
-    return start_batches(verdicts, alerts.merge, settings, "burst-alerts")
+    return start_batches(verdicts, alerts.merge, settings, "burst-alerts", owns=alerts)
 
 
 def _windows_with_prior_views(records: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ def start_milestones(records: DataFrame, settings: StreamSettings, milestones: T
             add_times(totals, hourly.groupBy("topic").agg(F.sum("views").alias("times")), load)
 
     views = topic_views(records).select("topic", "arrived_at")
-    return start_batches(views, publish, settings, "milestones")
+    return start_batches(views, publish, settings, "milestones", owns=milestones)
 
 
 def _milestones_passed(hourly: DataFrame, earlier_totals: DataFrame) -> DataFrame:

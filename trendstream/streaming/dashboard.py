@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from trendstream.functions import log_lines
 from trendstream.operators.parsing import having, with_fields
+from trendstream.operators.ranking import checked_places
 from trendstream.plans.dashboard import reports
 from trendstream.sinks.folder import FolderTable
 from trendstream.sinks.table import Load
 from trendstream.streaming.hours import HOURS_SCHEMA
 from trendstream.streaming.runner import Job, StreamSettings, start_batches
-from trendstream.streaming.state import is_new, require_own, with_batch_time
+from trendstream.streaming.state import is_new, with_batch_time
 from trendstream.streaming.topics import (
     DEFAULT_PLACES,
     TOPIC_SET_SCHEMA,
@@ -68,7 +69,7 @@ def start_dashboard(
 
     Topics and hours are counted in one aggregation, so each line is read and split only once.
     """
-    settings.pin(records.sparkSession, "places", places)
+    settings.pin(records.sparkSession, "places", checked_places(places))
     fields = F.col("fields")
     totals = (
         with_batch_time(with_fields(records))
@@ -83,7 +84,6 @@ def start_dashboard(
     )
 
     def publish(changed: DataFrame, load: Load) -> None:
-        require_own(dashboard.ranking, load)
         topics = having(changed, "topic")
         ranking = advance_ranking(dashboard.ranking.read(), topics.select("topic", "times"), places)
         hours = having(changed, "hour").select("hour", F.col("weight").alias("times"))
@@ -92,7 +92,7 @@ def start_dashboard(
         dashboard.hours.upsert(hours, ["hour"], load)
         dashboard.reports.replace(dashboard.build_reports(), load)
 
-    return start_batches(totals, publish, settings, "dashboard")
+    return start_batches(totals, publish, settings, "dashboard", owns=dashboard.ranking)
 
 
 def _panel(name: str, report: DataFrame) -> DataFrame:

@@ -75,6 +75,7 @@ def start_exactly_once_totals(
         settings,
         "exactly-once-totals",
         reduce=lambda batch: batch.groupBy(*_BLOCK, "topic").agg(*combined),
+        owns=totals,
     )
 
 
@@ -121,4 +122,4 @@ def start_totals_from(
         furthest = F.max("next_offset").alias("next_offset")
         positions.replace(known.groupBy(*PARTITION).agg(furthest), load)
 
-    return start_batches(progress, publish, settings, "resumed-totals")
+    return start_batches(progress, publish, settings, "resumed-totals", owns=totals)

@@ -10,7 +10,7 @@ from trendstream.operators.counts import hour_counts
 from trendstream.operators.parsing import having, with_fields
 from trendstream.sinks.table import Load, Table
 from trendstream.streaming.runner import Job, StreamSettings, start_batches, start_preview
-from trendstream.streaming.state import require_own, with_batch_time
+from trendstream.streaming.state import with_batch_time
 
 HOURS_SCHEMA = "hour string, times bigint"
 HISTORY_SCHEMA = "batch_id bigint, hour string, times bigint"
@@ -41,12 +41,13 @@ def start_hour_history(records: DataFrame, settings: StreamSettings, history: Ta
     )
 
     def publish(snapshot: DataFrame, load: Load) -> None:
-        require_own(history, load)
         if not snapshot.where("touched").isEmpty():
             rows = having(snapshot, "hour").withColumn("batch_id", F.lit(load.number))
             history.append(rows.hint("rebalance"), load)
 
-    counting = start_batches(totals, publish, settings, "hour-history", mode="complete")
+    counting = start_batches(
+        totals, publish, settings, "hour-history", mode="complete", owns=history
+    )
     return counting + start_preview(records, settings)
 
 

@@ -17,7 +17,8 @@ from trendstream.files import SharedPath
 from trendstream.operators.parsing import with_line
 from trendstream.operators.reuse import cached
 from trendstream.session import SHUFFLE_PARTITIONS, session_settings
-from trendstream.sinks.table import Load
+from trendstream.sinks.folder import KeyedTable
+from trendstream.sinks.table import Load, Table
 
 # Running totals never expire, so by default state is kept on disk, not on the executors' heap.
 STATE_DEFAULTS = {
@@ -142,11 +143,15 @@ def start_batches(
     *,
     mode: str = "update",
     reduce: Callable[[DataFrame], DataFrame] | None = None,
+    owns: Table | KeyedTable | None = None,
 ) -> Job:
     """Call `publish` with the rows of each batch that has any, and the `Load` that names it.
 
     The rows are cached, after `reduce` if given, so `publish` may read them several times. After
     a failure Spark delivers the last batch again, under the same `Load`.
+
+    The job fails if the table that it `owns` was filled under another checkpoint: a new checkpoint
+    reads the stream from the start, and would count it a second time.
     """
     spark = stream.sparkSession
     # A stateful stream runs with a fixed number of partitions and without adaptive execution. The
@@ -157,13 +162,18 @@ def start_batches(
     def source() -> str:
         # This id survives restarts but not a new checkpoint, whose batches count from 0 again.
         metadata = SharedPath(spark, settings.folder(name)) / "metadata"
-        return json.loads(metadata.read_text())["id"]
+        stream_id = json.loads(metadata.read_text())["id"]
+        if owns and owns.sources() - {stream_id}:
+            raise RuntimeError("the table belongs to another checkpoint; use that or a new table")
+        return stream_id
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        with session_settings(batch.sparkSession, batch_settings):
-            with cached(reduce(batch) if reduce else batch) as (rows, count):
-                if count:
-                    publish(rows, Load(source(), number))
+        with (
+            session_settings(batch.sparkSession, batch_settings),
+            cached(reduce(batch) if reduce else batch) as (rows, count),
+        ):
+            if count:
+                publish(rows, Load(source(), number))
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
     return start_query(spark, writer, settings, name)

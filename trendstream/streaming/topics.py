@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendstream.operators.changes import absent_from
 from trendstream.operators.counts import topic_counts
 from trendstream.operators.parsing import topic_views
-from trendstream.operators.ranking import top_topics
+from trendstream.operators.ranking import checked_places, top_topics
 from trendstream.sinks.folder import FolderTable, KeyedTable
 from trendstream.sinks.table import Load, Table
 from trendstream.streaming.runner import Job, StreamSettings, start_batches, start_preview
-from trendstream.streaming.state import is_new, require_own, with_batch_time
+from trendstream.streaming.state import is_new, with_batch_time
 
 TOTALS_SCHEMA = "topic string, times bigint"
 TOPIC_SET_SCHEMA = "topic string"
@@ -40,16 +39,14 @@ def start_top_topics(
 
     Totals start at zero. What `ranking` holds at the start stays until a topic is seen.
     """
-    if places < 1:
-        raise ValueError(f"a ranking needs at least one place, not {places}")
     spark = records.sparkSession
-    settings.pin(spark, "places", places)
+    settings.pin(spark, "places", checked_places(places))
     leaders = FolderTable(spark, settings.folder("leaders"), TOTALS_SCHEMA)
 
     def publish(changed: DataFrame, load: Load) -> None:
         leaders.replace(advance_ranking(leaders.read(), changed, places), load)
         ranking.replace(leaders.read(), load)
-        _extend_set(topic_set, changed, load)
+        topic_set.add_missing(changed, ["topic"], load)
 
     counting = start_batches(topic_counts(records), publish, settings, "top-topics")
     return counting + start_preview(records, settings)
@@ -69,7 +66,7 @@ def start_topic_set(records: DataFrame, settings: StreamSettings, topic_set: Tab
     """Add the topics that `topic_set` lacks. The table is the job's only state."""
     return start_batches(
         topic_views(records).select("topic"),
-        lambda topics, load: _extend_set(topic_set, topics, load),
+        lambda topics, load: topic_set.add_missing(topics, ["topic"], load),
         settings,
         "topic-set",
         reduce=lambda topics: topics.distinct(),
@@ -78,7 +75,7 @@ def start_topic_set(records: DataFrame, settings: StreamSettings, topic_set: Tab
 
 def start_topic_totals(records: DataFrame, settings: StreamSettings, totals: KeyedTable) -> Job:
     """Keep every topic's running total in `totals`, writing only those that a batch changed."""
-    return start_batches(topic_counts(records), totals.merge, settings, "topic-totals")
+    return start_batches(topic_counts(records), totals.merge, settings, "topic-totals", owns=totals)
 
 
 def start_topic_count(records: DataFrame, settings: StreamSettings, counter: FolderTable) -> Job:
@@ -86,18 +83,12 @@ def start_topic_count(records: DataFrame, settings: StreamSettings, counter: Fol
     topics = with_batch_time(topic_views(records)).groupBy("topic").agg(is_new())
 
     def publish(changed: DataFrame, load: Load) -> None:
-        require_own(counter, load)
         added = changed.select(F.col("is_new").cast("long").alias("total_topics"))
         counter.replace(topic_count(added.unionByName(counter.read())), load)
 
-    return start_batches(topics.select("is_new"), publish, settings, "topic-count")
+    return start_batches(topics.select("is_new"), publish, settings, "topic-count", owns=counter)
 
 
 def topic_count(parts: DataFrame) -> DataFrame:
     """One row with the sum of `total_topics`: 0 for a counter that nothing was published to."""
     return parts.agg(F.coalesce(F.sum("total_topics"), F.lit(0)).alias("total_topics"))
-
-
-def _extend_set(topic_set: Table, topics: DataFrame, load: Load) -> None:
-    if not topic_set.has(load):
-        topic_set.append(absent_from(topics.select("topic"), topic_set.read(), ["topic"]), load)

@@ -23,7 +23,7 @@ from trendstream.operators.timelines import (
 from trendstream.sinks.folder import FolderTable, KeyedTable
 from trendstream.sinks.table import Load
 from trendstream.streaming.runner import Job, StreamSettings, start_batches
-from trendstream.streaming.state import require_own, since
+from trendstream.streaming.state import since
 
 FOLLOW_UP_SECONDS = 10 * clock.MINUTE
 
@@ -49,10 +49,9 @@ def start_user_sessions(views: DataFrame, settings: StreamSettings, sessions: Ke
     slot_topics = FolderTable(views.sparkSession, settings.folder("topics"), _SLOT_TOPICS_SCHEMA)
 
     def publish(activity: DataFrame, load: Load) -> None:
-        require_own(sessions, load)
         if sessions.has(load):
             return
-        slot_topics.append(having(activity, "topic"), load)
+        slot_topics.append(activity, load)
         reach = F.to_date(F.col("started_at") - clock.duration(SESSION_GAP))
         stored = sessions.read(
             among=activity.select("user_id").distinct(), where=since("end_date", activity, reach)
@@ -67,6 +66,7 @@ def start_user_sessions(views: DataFrame, settings: StreamSettings, sessions: Ke
         settings,
         "user-sessions",
         reduce=lambda batch: activity_spans(batch, ["user_id", "topic"], "viewed_at", SESSION_GAP),
+        owns=sessions,
     )
 
 
@@ -87,24 +87,21 @@ def _touched_spans(activity: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _session_changes(spans: DataFrame, slot_topics: DataFrame) -> DataFrame:
     """The sessions that `spans` form, and a deletion for each stored session that they absorb."""
-    session = ["user_id", "started_at"]
     merged = spans.groupBy("user_id", F.col("session_start").alias("started_at")).agg(
         F.max("ended_at").alias("ended_at"), F.sum("views").alias("views")
     )
+    # Each of a user's slots lies in one session at most, so its topics can be found by slot.
     first, last = (clock.slot(time, SESSION_GAP) for time in ("started_at", "ended_at"))
-    slots = merged.select(*session, F.explode(F.sequence(first, last)).alias("slot"))
+    slots = merged.withColumn("slot", F.explode(F.sequence(first, last)))
     recent = slot_topics.where(since("slot", spans, first))
-    topics = (
+    current = (
         lookup(recent, slots, ["user_id", "slot"], spread_by=["topic"])
-        .groupBy(session)
-        .agg(F.count_distinct("topic").alias("topics"))
+        .groupBy(merged.columns)
+        .agg(F.count_distinct("topic").alias("topics"), F.lit(False).alias("removed"))
     )
-    current = merged.join(topics, session, "left").fillna({"topics": 0})
     absorbed = spans.where(~F.col("is_new") & (F.col("started_at") != F.col("session_start")))
-    return current.withColumn("removed", F.lit(False)).unionByName(
-        absorbed.select(*session, "ended_at", F.lit(True).alias("removed")),
-        allowMissingColumns=True,
-    )
+    deletions = absorbed.select(*merged.columns, F.lit(True).alias("removed"))
+    return current.unionByName(deletions, allowMissingColumns=True)
 
 
 def follow_ups_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -132,12 +129,16 @@ def start_follow_up_clicks(views: DataFrame, settings: StreamSettings, matches:
     )
 
     def publish(arrived: DataFrame, load: Load) -> None:
-        require_own(matches, load)
         matches.merge(_match_follow_ups(_with_stored_neighbours(arrived, history.read())), load)
         history.append(arrived, load)
 
     return start_batches(
-        clicks, publish, settings, "follow-up-clicks", reduce=lambda batch: batch.distinct()
+        clicks,
+        publish,
+        settings,
+        "follow-up-clicks",
+        reduce=lambda batch: batch.distinct(),
+        owns=matches,
     )
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from trendstream.functions import clock, log_lines
 from trendstream.operators.counts import topic_counts
 from trendstream.operators.parsing import having, with_fields
-from trendstream.operators.ranking import top_per_group
+from trendstream.operators.ranking import checked_places, top_per_group
 from trendstream.sinks.folder import FolderTable, KeyedTable
 from trendstream.sinks.table import Load, Table
 from trendstream.streaming.runner import Job, StreamSettings, start_batches
-from trendstream.streaming.state import is_new, require_own, with_batch_time
+from trendstream.streaming.state import is_new, with_batch_time
 from trendstream.streaming.topics import DEFAULT_PLACES
 
 RANKING_WINDOW = "60 minutes"
@@ -33,7 +33,7 @@ def start_sliding_top_topics(
 
     Counts only grow, so a window's new ranking follows from its old one and the changed counts.
     """
-    settings.pin(records.sparkSession, "places", places)
+    settings.pin(records.sparkSession, "places", checked_places(places))
     counts = topic_counts(records, F.window("arrived_at", RANKING_WINDOW, RANKING_SLIDE)).select(
         F.col("window.start").alias("window_start"), "topic", "times"
     )
@@ -42,12 +42,11 @@ def start_sliding_top_topics(
         return top_per_group(rows, ["window_start"], [F.desc("times"), "topic"], places)
 
     def publish(changed: DataFrame, load: Load) -> None:
-        require_own(rankings, load)
         earlier = rankings.read(among=changed.select("window_start").distinct())
         contenders = rank(changed).unionByName(earlier).groupBy("window_start", "topic")
         rankings.merge(rank(contenders.agg(F.max("times").alias("times"))), load)
 
-    return start_batches(counts, publish, settings, "sliding-top-topics")
+    return start_batches(counts, publish, settings, "sliding-top-topics", owns=rankings)
 
 
 def audience_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -81,13 +80,12 @@ def start_hourly_audience(views: DataFrame, settings: StreamSettings, audience:
     )
 
     def publish(changed: DataFrame, load: Load) -> None:
-        require_own(audience, load)
         earlier = audience.read(among=changed.select("hour_start").distinct())
         # The hour's own running total is the greatest count among its rows.
         sums = [F.max("views").alias("views"), *(F.sum(n).alias(n) for n in ("users", "topics"))]
         audience.merge(changed.unionByName(earlier).groupBy("hour_start").agg(*sums), load)
 
-    return start_batches(totals, publish, settings, "hourly-audience")
+    return start_batches(totals, publish, settings, "hourly-audience", owns=audience)
 
 
 def feed_health_table(spark: SparkSession, path: str) -> FolderTable:
