@@ -24,7 +24,7 @@ EVENTS = st.lists(st.tuples(st.sampled_from("abc"), SECONDS), min_size=20, max_s
 @few_examples
 @given(EVENTS)
 def test_with_previous(spark, events):
-    rows = sorted((key, at(seconds), number) for number, (key, seconds) in enumerate(events))
+    rows = sorted((key, at(seconds), number) for number, (key, seconds) in enumerate(events * 20))
     expected = [
         (row[2], before[2] if before and before[0] == row[0] else None)
         for before, row in zip([None, *rows], rows)
@@ -37,15 +37,23 @@ def test_with_previous(spark, events):
 @few_examples
 @given(EVENTS)
 def test_look_ahead(spark, events):
-    weights = {event: count - 1 for event, count in Counter(events + events[::3]).items()}
+    starts, happened = events[::2], Counter(events[::3] + events[::6])
     expected = []
-    for key, start in weights:
-        near = [(t, n) for (k, t), n in weights.items() if k == key and 0 <= t - start <= 600 and n]
-        earliest = at(min(near)[0]) if near else None
-        expected.append((key, at(start), sum(n for _, n in near), earliest))
-    rows = [(key, at(seconds), weight) for (key, seconds), weight in weights.items()]
-    frame = spark.createDataFrame(rows, "key string, time timestamp_ntz, events long")
-    assert_rows(timelines.look_ahead(frame, ["key"], "time", 600).drop("events"), expected)
+    for key, start in starts:
+        near = [t for k, t in happened.elements() if k == key and 0 <= t - start <= 600]
+        expected.append((key, at(start), len(near), at(min(near)) if near else None))
+    schema = "key string, time timestamp_ntz"
+    ahead = timelines.look_ahead(
+        spark.createDataFrame([(key, at(seconds)) for key, seconds in starts], schema),
+        spark.createDataFrame(
+            [(key, at(seconds), count) for (key, seconds), count in happened.items()],
+            f"{schema}, events long",
+        ),
+        ["key"],
+        "time",
+        600,
+    )
+    assert_rows(ahead, expected)
 
 
 def test_a_pause_of_exactly_the_gap_continues_a_session(spark):

@@ -1,8 +1,8 @@
 """Order-dependent work on each key's rows: sessions, neighbours and sliding counts.
 
 A window over a whole key would sort all rows of a very busy user or topic in one task. These
-operators cut time into slots, work on the slots in parallel, and let only one or two rows per
-slot meet in a window over the key.
+operators cut a key's rows into time slots or blocks and work on those in parallel. At most one
+row per slot meets in a window over the whole key.
 """
 
 from __future__ import annotations
@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from trendstream.functions import clock
 from trendstream.operators.joins import lookup_counted
+from trendstream.operators.ranking import number_all
+from trendstream.operators.skew import SALT, Salting
 
 # A longer pause between two views ends a visit.
 SESSION_GAP = 30 * clock.MINUTE
 
-_NEIGHBOUR_SLOT = 10 * clock.MINUTE
+# `with_previous` works on blocks of 2^8 rows.
+_BLOCK_BITS = 8
 
 
 def activity_spans(rows: DataFrame, keys: Sequence[str], time: str, gap: int) -> DataFrame:
@@ -52,49 +55,49 @@ def sessions(rows: DataFrame, keys: Sequence[str], time: str, gap: int) -> DataF
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], time: str, tiebreak: str) -> DataFrame:
-    """Add `previous`, the other columns of the key's preceding row; null for its first row."""
-    current = F.struct(*(name for name in rows.columns if name not in keys))
-    in_slot = Window.partitionBy(*keys, "_slot").orderBy(time, tiebreak)
-    linked = rows.withColumn("_slot", clock.slot(time, _NEIGHBOUR_SLOT)).select(
-        *rows.columns,
-        F.lag(current).over(in_slot).alias("previous"),
-        F.lead(time).over(in_slot).isNull().alias("_last"),
-    )
-    opens_slot = F.col("previous").isNull()
-    in_key = Window.partitionBy(*keys).orderBy(time, tiebreak)
-    openers = (
-        linked.where(opens_slot | F.col("_last"))
-        .withColumns({"_opens": opens_slot, "previous": F.lag(current).over(in_key)})
-        .where("_opens")
+    """Add `previous`, the other columns of the key's preceding row; null for its first row.
+
+    All rows are numbered in order and cut into blocks of equal size, whatever their keys and times
+    are. The last row of each block also appears in the next.
+    """
+    own, following = (F.shiftright(F.col("_place") + step, _BLOCK_BITS) for step in (0, 1))
+    values = F.struct(*(name for name in rows.columns if name not in keys))
+    in_block = Window.partitionBy("_block", *keys).orderBy("_place")
+    return (
+        number_all(rows, [*keys, time, tiebreak], name="_place")
+        .withColumn("_block", F.explode(F.sequence(own, following)))
+        .withColumn("previous", F.lag(values).over(in_block))
+        .where(F.col("_block") == own)
+        .select(*rows.columns, "previous")
     )
-    columns = [*rows.columns, "previous"]
-    return linked.where(~opens_slot).select(columns).unionByName(openers.select(columns))
 
 
-def look_ahead(rows: DataFrame, keys: Sequence[str], time: str, seconds: int) -> DataFrame:
-    """Sum the key's `events` from each row's `time` to `seconds` later, both ends included.
+def look_ahead(
+    starts: DataFrame, moments: DataFrame, keys: Sequence[str], time: str, seconds: int
+) -> DataFrame:
+    """For each of `starts`, count the key's events from its `time` to `seconds` later, inclusive.
 
-    Adds `ahead`, that sum, and `next_at`, the earliest time in the range that has events. With
-    slots as long as the range, a range is the rest of its own slot plus the start of the next one.
-    So events also appear in the slot before theirs, and two running sums give the answer without
-    pairing any rows.
+    `moments` has the number of `events` per key and `time`. The result adds `ahead`, the count, and
+    `next_at`, the earliest of those events. With slots as long as the range, a range is the rest
+    of its own slot plus the start of the next one. So moments also appear in the slot before
+    theirs, and two running sums give the answer without pairing any rows.
     """
-    own, events = F.col("_own"), F.col("events")
-    roles = F.when(events > 0, F.lit([True, False])).otherwise(F.lit([True]))
-    copies = rows.withColumn("_own", F.explode(roles)).withColumns(
-        {
-            "_slot": clock.slot(time, seconds) - (~own).cast("int"),
-            "_offset": clock.micros(time) % (seconds * clock.MICROS_PER_SECOND),
-        }
-    )
-    in_slot = Window.partitionBy(*keys, "_slot")
-    parts = [(own, in_slot.orderBy(F.desc("_offset"))), (~own, in_slot.orderBy("_offset"))]
-    sums = [F.sum(F.when(side, events).otherwise(0)).over(frame) for side, frame in parts]
-    firsts = [F.min(F.when(side & (events > 0), F.col(time))).over(frame) for side, frame in parts]
+    slot, step = clock.slot(time, seconds), F.col("_step")
+    slotted = starts.withColumn("_slot", slot)
+    twice = moments.withColumn("_step", F.explode(F.lit([0, 1]))).withColumn("_slot", slot - step)
+    salting = Salting(slotted, [*keys, "_slot"])
+
+    piece = Window.partitionBy(*keys, "_slot", SALT)
+    parts = [(step == 0, piece.orderBy(F.desc("_offset"))), (step == 1, piece.orderBy("_offset"))]
+    sums = [F.sum(F.when(part, F.col("events")).otherwise(0)).over(frame) for part, frame in parts]
+    firsts = [F.min(F.when(part, F.col(time))).over(frame) for part, frame in parts]
     return (
-        copies.withColumns({"ahead": sums[0] + sums[1], "next_at": F.coalesce(*firsts)})
-        .where(own)
-        .select(*rows.columns, "ahead", "next_at")
+        salting.spread(slotted, starts.columns)
+        .unionByName(salting.copy(twice), allowMissingColumns=True)
+        .withColumn("_offset", clock.micros(time) % (seconds * clock.MICROS_PER_SECOND))
+        .withColumns({"ahead": sums[0] + sums[1], "next_at": F.coalesce(*firsts)})
+        .where(step.isNull())
+        .select(*starts.columns, "ahead", "next_at")
     )
 
 

@@ -26,12 +26,13 @@ def find_robots(views: DataFrame, burst_views: int = 20, seconds: int = clock.MI
     busy = count_views(timed, "user_id", "slot").where(F.col("views") * 2 >= burst_views)
     around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
     suspects = materialize(busy.select("user_id", around).distinct(), "suspects")
-    moments = (
+    moments = materialize(
         lookup_counted(timed, suspects, ["user_id", "slot"])
         .groupBy("user_id", "viewed_at")
-        .agg(F.count_distinct("view_id").alias("events"))
+        .agg(F.count_distinct("view_id").alias("events")),
+        "suspect-moments",
     )
-    bursts = look_ahead(moments, ["user_id"], "viewed_at", seconds)
+    bursts = look_ahead(moments.drop("events"), moments, ["user_id"], "viewed_at", seconds)
     return bursts.where(F.col("ahead") >= burst_views).select("user_id").distinct()
 
 

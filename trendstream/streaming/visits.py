@@ -129,7 +129,9 @@ def start_follow_up_clicks(views: DataFrame, settings: StreamSettings, matches:
     )
 
     def publish(arrived: DataFrame, load: Load) -> None:
-        matches.merge(_match_follow_ups(_with_stored_neighbours(arrived, history.read())), load)
+        with cached(_stored_neighbours(arrived, history.read())) as (neighbours, _):
+            nearby = arrived.withColumn("affected", F.lit(True)).unionByName(neighbours)
+            matches.merge(_match_follow_ups(nearby), load)
         history.append(arrived, load)
 
     return start_batches(
@@ -142,8 +144,8 @@ def start_follow_up_clicks(views: DataFrame, settings: StreamSettings, matches:
     )
 
 
-def _with_stored_neighbours(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The new clicks and the stored ones near them, once each; `affected` ones must be redone.
+def _stored_neighbours(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The other stored clicks near the new ones, once each; `affected` ones must be redone.
 
     A new click can change first clicks in its own slot and the one before. Their follow-ups reach
     at most into the slot after it.
@@ -155,14 +157,14 @@ def _with_stored_neighbours(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     )
     recent = stored.where(since("slot", arrived, F.col("slot") - 1))
     near = lookup(recent, slots, [*_SEARCH, "slot"], spread_by=["view_id"])
-    others = near.distinct().join(arrived, "view_id", "left_anti")
-    return arrived.withColumn("affected", F.lit(True)).unionByName(others)
+    return near.distinct().join(arrived, "view_id", "left_anti")
 
 
 def _match_follow_ups(clicks: DataFrame) -> DataFrame:
-    weighted = clicks.withColumn("events", (~F.col("is_first")).cast("int"))
-    return (
-        look_ahead(weighted, _SEARCH, "viewed_at", FOLLOW_UP_SECONDS)
-        .where(F.col("is_first") & F.col("affected"))
-        .withColumnsRenamed({"ahead": "follow_ups", "next_at": "next_click_at"})
+    firsts = clicks.where(F.col("is_first") & F.col("affected"))
+    moment = [*_SEARCH, "viewed_at"]
+    further = clicks.where(~F.col("is_first")).groupBy(moment).agg(F.count("*").alias("events"))
+    matched = look_ahead(
+        firsts.select("view_id", *moment), further, _SEARCH, "viewed_at", FOLLOW_UP_SECONDS
     )
+    return matched.withColumnsRenamed({"ahead": "follow_ups", "next_at": "next_click_at"})
