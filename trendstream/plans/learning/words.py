@@ -51,14 +51,13 @@ def segment_topics(views: DataFrame) -> DataFrame:
 
 def daily_word_chart(views: DataFrame, places: int = 20) -> DataFrame:
     """Each day's most viewed words, over all the topics that contain them."""
-    words = segment_topics(views).select("topic", F.array_distinct("words").alias("words"))
+    words = materialize(segment_topics(views).drop("views"), "topic-words")
     counts = (
         daily_topic_views(views)
         .join(words, "topic")
-        .withColumn("word", F.explode_outer("words"))
+        .withColumn("word", F.explode(F.array_distinct("words")))
         .groupBy("view_date", "word")
-        .agg(F.sum("views").alias("views"), F.count("word").alias("topics"))
-        .where(F.col("topics") > 0)
+        .agg(F.sum("views").alias("views"), F.count("*").alias("topics"))
     )
     ranked = top_per_group(counts, ["view_date"], [F.desc("views"), "word"], places)
     return ranked.select("view_date", "place", "word", "views", "topics")

@@ -8,7 +8,7 @@ viewed topic of a pattern can be the correction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendstream.operators.counts import views_per_topic
@@ -38,13 +38,14 @@ def topic_typo_corrections(views: DataFrame, factor: int = 10) -> DataFrame:
         _gap_patterns(topics)
         .join(leaders.hint("merge"), ["before", "after"])
         .where(F.col("correction_views") >= factor * F.col("views"))
-        .select("id", "correction_id", "correction_views")
+        .groupBy("id", "correction_id", "correction_views")
+        .agg(F.min("position").alias("position"))
     )
     corrections = topics.select("id", "topic").toDF("correction_id", "correction")
     return (
         lookup(candidates, corrections, ["correction_id"], spread_by=["id"])
         .join(topics, "id")
-        .where(F.levenshtein("topic", "correction", 1) == 1)
+        .where(_around_edit("topic", "correction") == _around_edit("correction", "topic"))
         .groupBy("topic", "views")
         .agg(
             most_frequent("correction", "correction_views").alias("correction"),
@@ -53,6 +54,15 @@ def topic_typo_corrections(views: DataFrame, factor: int = 10) -> DataFrame:
     )
 
 
+def _around_edit(text: str, other: str) -> Column:
+    """`text` without the character, if any, that an edit at `position` to `other` would take.
+
+    Comparing these rules out a clash of hashes in linear time; `levenshtein` is quadratic.
+    """
+    taken = (F.length(text) >= F.length(other)).cast("int")
+    return F.concat(F.left(text, "position"), F.substr(text, F.col("position") + taken + 1))
+
+
 def _gap_patterns(topics: DataFrame) -> DataFrame:
     """Each pattern as hashes of the text `before` and `after` its gap of `width` 0 or 1.
 
@@ -71,6 +81,7 @@ def _gap_patterns(topics: DataFrame) -> DataFrame:
             "id",
             "views",
             "width",
+            "start",
             F.xxhash64(length, F.left(topic, start)).alias("head"),
             F.substring(topic, start + 1, characters).alias("body"),
             F.xxhash64(F.substr(topic, start + characters + 1)).alias("tail"),
@@ -81,6 +92,7 @@ def _gap_patterns(topics: DataFrame) -> DataFrame:
         "id",
         "views",
         "width",
+        (start + at).alias("position"),
         F.xxhash64("head", F.left(body, at)).alias("before"),
         F.substring(body, at + 1, width).alias("filler"),
         F.xxhash64("tail", F.substr(body, at + width + 1)).alias("after"),
