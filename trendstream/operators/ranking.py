@@ -23,7 +23,8 @@ def checked_places(places: int) -> int:
 
 def top_topics(totals: DataFrame, limit: int, count: str = "times") -> DataFrame:
     """The `limit` rows with the greatest `count`; ties go to the smaller topic."""
-    return totals.orderBy(F.desc(count), "topic").limit(checked_places(limit))
+    checked_places(limit)
+    return totals.orderBy(F.desc(count), "topic").limit(limit)
 
 
 def ranked_topics(totals: DataFrame, limit: int, count: str = "times") -> DataFrame:
