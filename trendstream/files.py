@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class SharedPath:
-    """A path on a Hadoop file system, for listing folders and for small text files."""
+    """A path on a Hadoop file system, for listing folders and for small files."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
@@ -22,6 +22,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._text.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """This path with its file system named, so that it means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -47,11 +51,14 @@ class SharedPath:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create the file `name` in this folder so that readers see all of it or none."""
         draft = self / f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.rename(self / name)
