@@ -131,7 +131,7 @@ class Codec:
         rules = Tokenizer.from_str(json.dumps(without_merges))
         self._normalize = rules.normalizer.normalize_str if rules.normalizer else str
         self._split = rules.pre_tokenizer.pre_tokenize_str
-        self._encoder = CachedEncoder(self._encode_text)
+        self._encoder = CachedEncoder(self._encode_text, list(added))
 
         self._decodes_bytes = description["decoder"] is not None
         tokens = {number: token for token, number in self._ids.items()}

@@ -1,14 +1,14 @@
 """Cutting texts into pre-tokens, which can be encoded alone and therefore cached.
 
-A pre-token is a word with the white space before it. No token of the supported vocabularies
-reaches from a word into the space after it, so a text's tokens are those of its pre-tokens.
+Texts are cut where white space begins, and between a letter and punctuation. No token of the
+supported vocabularies reaches across such a place, so a text's tokens are those of its pre-tokens.
 """
 
 from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from pathlib import Path
@@ -28,7 +28,13 @@ LONGEST_CACHED = 40
 # Larger slices repeat more of their pre-tokens, each of which is looked up once per slice.
 SLICE_BYTES = 1 << 21
 
+_BLANKS = b" \n"
+_PUNCTUATION = b'.,;:!?"()*#%&$/'
+
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+# Appended to a SentencePiece model, this sets `normalizer_spec.add_dummy_prefix` to false.
+_NO_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
+
 _TRIAL_TEXT = "  It's  a trial,\t of 12 345 \n\n sp\u00e4ces\u00a0 and \u4e2d\u6587 . "
 
 
@@ -41,7 +47,7 @@ class Vocabulary:
 
     @classmethod
     def read(cls, name: str, folder: str | None = None) -> Vocabulary:
-        """Read a `tokenizers` .json or a SentencePiece .model; `folder` is $TOKENIZER_DIR if None."""
+        """Read a `tokenizers` .json or SentencePiece .model, by default from $TOKENIZER_DIR."""
         folder = folder or os.environ.get("TOKENIZER_DIR")
         if not folder:
             raise ValueError(f"name the folder that holds {name}, or set TOKENIZER_DIR")
@@ -51,14 +57,19 @@ class Vocabulary:
 class CachedEncoder:
     """Encodes texts one pre-token at a time, and remembers the most recently used ones.
 
-    `prefix` is put before each text that is not empty.
+    `prefix` is put before each text that is not empty. A tokenizer is refused if cutting changes
+    its result for a trial text, or would break one of its `whole_tokens`.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], prefix: str = "") -> None:
+    def __init__(
+        self, encode: Callable[[str], list[int]], whole_tokens: Sequence[str], prefix: str = ""
+    ) -> None:
         self._encode = encode
         self._prefix = prefix
         self._remembered = lru_cache(CACHED_PRETOKENS)(self._packed_ids)
-        if self.encode(pa.array([_TRIAL_TEXT])).to_pylist() != [encode(prefix + _TRIAL_TEXT)]:
+        parts, _ = _cut(pa.array(whole_tokens, pa.string()))
+        (trial_ids,) = self.encode(pa.array([_TRIAL_TEXT])).to_pylist()
+        if len(parts) > len(whole_tokens) or trial_ids != encode(prefix + _TRIAL_TEXT):
             raise ValueError("this tokenizer is not supported: a word's tokens depend on others")
 
     def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -66,17 +77,7 @@ class CachedEncoder:
         if self._prefix:
             prefixed = pc.binary_replace_slice(texts, 0, 0, self._prefix)
             texts = pc.if_else(pc.equal(texts, ""), texts, prefixed)
-        data, text_bounds = arrays.flat_bytes(texts)
-        spaces = np.flatnonzero(data == ord(" "))
-        after_blank = _ENDS_BLANK[data.take(spaces - 2, mode="clip"), data[spaces - 1]]
-        is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[spaces[~after_blank]] = True
-        is_bound[text_bounds] = True
-        bounds = np.flatnonzero(is_bound)
-        pretokens = pa.LargeStringArray.from_buffers(
-            len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)
-        )
-        return pretokens, np.searchsorted(bounds, text_bounds)
+        return _cut(texts)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
@@ -111,20 +112,44 @@ def library_encoder(vocabulary: Vocabulary) -> CachedEncoder:
         tokenizer = Tokenizer.from_buffer(vocabulary.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return CachedEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+        return CachedEncoder(
+            lambda text: tokenizer.encode(text, add_special_tokens=False).ids,
+            [token.content for token in tokenizer.get_added_tokens_decoder().values()],
+        )
     model = SentencePieceProcessor(model_proto=vocabulary.content)
-    lone_space = [model.piece_to_id(_SPACE_MARK)]
-    # SentencePiece puts a space before whatever it encodes, which stands for the pre-token's own.
-    return CachedEncoder(lambda text: model.encode(text[1:]) or lone_space, prefix=" ")
-
-
-def _blank_endings() -> np.ndarray:
-    """For any two bytes, whether white space may end with them. Not to cut is always safe."""
+    prefix = " " if model.normalize("a").startswith(_SPACE_MARK) else ""
+    pieces = [model.id_to_piece(n).replace(_SPACE_MARK, " ") for n in range(model.vocab_size())]
+    # The space that the model puts before a text must not be put before every pre-token.
+    model = SentencePieceProcessor(model_proto=vocabulary.content + _NO_DUMMY_PREFIX)
+    return CachedEncoder(model.encode, pieces, prefix)
+
+
+def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    data, text_bounds = arrays.flat_bytes(texts)
+    places = np.flatnonzero(_MAY_START.take(data))
+    last_two = data.take(places - 2, mode="clip").astype(np.intp) << 8 | data[places - 1]
+    is_blank = data[places] <= ord(" ")
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[places] = np.where(is_blank, ~_ENDS_BLANK[last_two], _ENDS_LETTER[last_two])
+    is_bound[text_bounds] = True
+    bounds = np.flatnonzero(is_bound)
+    pretokens = pa.LargeStringArray.from_buffers(
+        len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)
+    )
+    return pretokens, np.searchsorted(bounds, text_bounds)
+
+
+def _endings(characters: Iterable[str]) -> np.ndarray:
+    """For any two bytes, read as one number, whether one of `characters` may end with them."""
     table = np.zeros((256, 256), bool)
-    for blank in [*filter(str.isspace, map(chr, range(0x3001))), _SPACE_MARK]:
-        *earlier, last = blank.encode()
+    for character in characters:
+        *earlier, last = character.encode()
         table[earlier[-1] if earlier else slice(None), last] = True
-    return table
+    return table.ravel()
 
 
-_ENDS_BLANK = _blank_endings()
+# Not to cut is always safe. So whatever ends like white space counts as such, and only characters
+# of up to two bytes, which cannot be mistaken, count as letters.
+_MAY_START = np.isin(np.arange(256), list(_BLANKS + _PUNCTUATION))
+_ENDS_BLANK = _endings([*filter(str.isspace, map(chr, range(0x3001))), _SPACE_MARK])
+_ENDS_LETTER = _endings(c for c in map(chr, range(0x800)) if (c + c.lower()).isalpha())
