@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from trendstream.llm import bpe
 from trendstream.llm.corpus import read_table
+from trendstream.llm.language import identify_language, train_language_model
+from trendstream.llm.line_dedup import remove_repeated_runs
+from trendstream.llm.mixing import Mixture, weights_in_turn
+from trendstream.llm.neighbours import VectorIndex
 from trendstream.llm.pretokens import Vocabulary
+from trendstream.llm.quality import score_quality, train_quality_model
+from trendstream.llm.repetition import apply_repetition_rules
+from trendstream.llm.simhash import group_near_duplicates
 from trendstream.llm.token_counts import count_tokens
 from trendstream.llm.token_files import read_token_files, write_token_files
 from trendstream.session import work_folder
@@ -17,6 +24,60 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
+    groups = group_near_duplicates(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines that occur earlier, and where those were."""
+    edited = remove_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate(
+        "removed_runs", F.lit(0), lambda n, run: n + run["last_line"] - run["first_line"] + 1
+    )
+    return edited.withColumn("n_removed_lines", removed.cast("long"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter is `held_out` of training, to measure it."""
+    documents = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, 4))
+    model = train_language_model(documents.where(~F.col("held_out")))
+    return identify_language(documents, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures of repetition, and whether the rules keep it."""
+    judged = apply_repetition_rules(read_table(spark, data_dir, "documents"))
+    base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    return judged.select("doc_id", *base, "kept", "covered_chars", "longest_repeat")
+
+
+def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Each document's quality score. A fifth is `held_out` of training, to measure it."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
+    model = train_quality_model(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    scored = score_quality(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str, every: int = 20, k: int = 20) -> DataFrame:
+    """The `k` largest inner products found for each vector whose id is divisible by `every`."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return VectorIndex(vectors).search(vectors.where(F.col("vec_id") % every == 0), k)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the `standard_mixture` takes of each document, beside its source's target."""
+    return standard_mixture(read_table(spark, data_dir, "documents")).usage()
+
+
+def standard_mixture(documents: DataFrame) -> Mixture:
+    """Half again as many words as there are, by weights 3, 1, 2 in turn, in two epochs at most."""
+    return Mixture(documents, weights_in_turn(3, 1, 2), total_share=1.5, max_epochs=2)
+
+
 def token_counts(
     spark: SparkSession, data_dir: str, limit: int = 4096, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -55,3 +116,8 @@ def token_file_checksums(
     write_token_files(read_table(spark, data_dir, "documents"), vocabulary, path, end_id=0)
     stored = read_token_files(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a row belongs to `fold`, by the CRC-32 of its id as text. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
