@@ -12,7 +12,7 @@ from trendstream.llm.corpus import bounded_sample, uniform, whole_text
 from trendstream.llm.workers import with_computed
 
 # Chunks overlap by more than the widest filter, so no pattern is lost at a chunk's edge.
-QUALITY_DESIGN = Design(window=256, overlap=8, widths=(1, 2, 4), training_windows=4, batch=32)
+QUALITY_DESIGN = Design(window=128, overlap=8, widths=(1, 2, 4), training_windows=3, steps=400)
 
 
 def train_quality_model(
