@@ -5,8 +5,10 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import samples
+from tests.compare import physical_plan
 from trendstream.session import build_session, session_settings
 
 
@@ -21,6 +23,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -41,6 +45,27 @@ def no_broadcast(spark):
         yield
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of everything that is written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    return plans
+
+
+@pytest.fixture
+def run_sql(spark, database_url):
+    """Runs a statement in the test's database."""
+    connection = spark._jvm.java.sql.DriverManager.getConnection(database_url)
+    yield connection.createStatement().execute
+    connection.close()
+
+
 @pytest.fixture
 def database_url(spark, tmp_path):
     """A new in-memory database inside the test process, from the Derby library that Spark ships."""

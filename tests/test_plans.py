@@ -1,10 +1,19 @@
 """The physical plans have the shape that large data needs."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import physical_plan
+from tests.samples import frame, view
 from trendstream import catalog
-from trendstream.operators.joins import fits_broadcast
+from trendstream.operators import graphs, skew
+from trendstream.operators.joins import KeyedFacts, fits_broadcast
+from trendstream.operators.timelines import activity_spans
+from trendstream.plans.audience import related
+from trendstream.plans.audience.transitions import topic_moves
+from trendstream.session import shared_folder
 
 QUERIES = catalog.queries()
 
@@ -56,3 +65,44 @@ def test_the_input_is_read_once(plan, name):
 def test_only_small_tables_are_broadcast(spark):
     assert fits_broadcast(spark.range(10**3))
     assert not fits_broadcast(spark.range(10**9))
+
+
+def test_topic_moves_need_one_shuffle_and_no_checkpoint(spark):
+    rows = [view(n, n, f"user {n % 200}", f"topic {n % 7}") for n in range(1000)]
+    text = physical_plan(topic_moves(frame(spark, "search_views", rows)))
+    assert text.count("Exchange ") == 1 and "ExistingRDD" not in text
+
+
+def test_related_topics_pairs_views_once(spark, data_root, no_broadcast, written_plans, monkeypatch):
+    find = skew._find_hot_keys
+    monkeypatch.setattr(
+        skew, "_find_hot_keys", lambda keys: written_plans.append(physical_plan(keys)) or find(keys)
+    )
+    written_plans.append(physical_plan(QUERIES["related_topics"](spark, str(data_root / "sf0.001"))))
+    assert sum("earlier_block" in plan for plan in written_plans) == 1
+
+
+def test_the_pairs_of_several_robots_spread_over_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(related, "TOPICS_PER_BLOCK", 40)
+    rows = [view(0, 0, robot, f"{topic}") for robot in "ab" for topic in range(400)]
+    spans = activity_spans(frame(spark, "search_views", rows), ["user_id", "topic"], "viewed_at", 600)
+    links = related._links(spans.withColumn("id", F.col("topic")), related._dense_slots(spans), 600)
+    sizes = dict(links.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(sizes) == 400 * 399 and max(sizes) < sum(sizes) / 5
+
+
+def test_repeated_lookups_find_hot_keys_once(spark, no_broadcast, monkeypatch):
+    searches, find = [], skew._find_hot_keys
+    monkeypatch.setattr(skew, "_find_hot_keys", lambda keys: searches.append(keys) or find(keys))
+    facts = spark.range(300).withColumn("key", F.col("id") % 3)
+    with KeyedFacts(facts, ["key"], spread_by=["id"]) as keyed:
+        counts = [keyed.lookup(spark.range(size).toDF("key")).count() for size in (1, 2, 5)]
+    assert counts == [100, 200, 300] and len(searches) == 1
+
+
+def test_a_loop_leaves_only_its_result_in_the_shared_folder(spark):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    chain = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert graphs.connected_components(chain).count() == 41
+    assert len(set(folder.iterdir()) - before) == 1

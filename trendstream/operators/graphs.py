@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendstream.operators.joins import lookup
-from trendstream.operators.reuse import cached, in_key_order, materialize
+from trendstream.operators.reuse import Scratch, cached, in_key_order, materialize
+from trendstream.operators.skew import Salting
 
 # A node with more outgoing edges than this has them split over several tasks.
 EDGES_PER_SHARD = 100_000
@@ -25,39 +26,48 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018). The
     graph shrinks by a constant factor, so even a long chain needs only logarithmically many passes.
     """
-    merges = []
-    edges = _simplified(edges)
-    while not edges.isEmpty():
-        merges.append(_merge_targets(edges, seed=len(merges) // _PASSES_PER_ORDER))
-        for end, other_end in (("a", "b"), ("b", "a")):
-            targets = merges[-1].withColumnRenamed("node", end)
-            edges = lookup(edges, targets, [end], spread_by=[other_end])
-            edges = edges.select(F.col("component").alias(end), other_end)
-        edges = _simplified(edges)
-
-    components = merges.pop() if merges else edges.toDF("node", "component")
-    for merge in reversed(merges):
-        later = components.toDF("component", "final")
-        followed = lookup(merge, later, ["component"], spread_by=["node"], how="left")
-        final = F.coalesce("final", "component").alias("component")
-        components = materialize(followed.select("node", final), "components")
-    return components
+    with Scratch() as scratch:
+        merges = []
+        edges = scratch.materialize(_simplified(edges), "edges")
+        while not edges.isEmpty():
+            merges.append(_merge_targets(edges, len(merges) // _PASSES_PER_ORDER, scratch))
+            edges = scratch.replace(edges, _simplified(_contracted(edges, merges[-1])), "edges")
+
+        components = merges.pop() if merges else edges.toDF("node", "component")
+        while merges:
+            later = components.toDF("component", "final")
+            followed = lookup(merges.pop(), later, ["component"], spread_by=["node"], how="left")
+            components = followed.select("node", F.coalesce("final", "component").alias("component"))
+            if merges:
+                components = scratch.materialize(components, "components")
+        return materialize(components, "components")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     """Without loops and repeated edges."""
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return materialize(edges.where(F.col("a") != F.col("b")).select(ends).distinct(), "edges")
+    return edges.where(F.col("a") != F.col("b")).select(ends).distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
     """The `component` that each node reaches by stepping twice to its first neighbour or itself."""
     ends = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in ("a", "b"))
     first = F.least(*ends).alias("first")
     choices = edges.select(F.explode(F.array("a", "b")).alias("node"), first)
-    steps = materialize(choices.groupBy("node").agg(F.min("first")["node"].alias("next")), "steps")
+    steps = choices.groupBy("node").agg(F.min("first")["node"].alias("next"))
+    steps = scratch.materialize(steps, "steps")
     twice = lookup(steps, steps.toDF("next", "component"), ["next"], spread_by=["node"])
-    return materialize(twice.select("node", "component"), "merges")
+    return scratch.replace(steps, twice.select("node", "component"), "merges")
+
+
+def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """The edges with both ends moved to the nodes that they merge into."""
+    moved = edges
+    for end, other_end in (("a", "b"), ("b", "a")):
+        targets = merge.withColumnRenamed("node", end)
+        moved = lookup(moved, targets, [end], spread_by=[other_end], salting=Salting(edges, [end]))
+        moved = moved.select(F.col("component").alias(end), other_end)
+    return moved
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -67,20 +77,29 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     is kept in one extra node, the hub, which is linked to all others. An iteration is then one
     join and one sum, with no global total to wait for in between.
     """
-    edges = materialize(edges, "edges")
-    numbered = materialize(_number_nodes(nodes, edges, damping), "nodes")
-    links = materialize(_links(numbered, edges, damping), "links")
+    with Scratch() as scratch:
+        edges = scratch.materialize(edges, "edges")
+        numbered = materialize(_number_nodes(nodes, edges, damping), "nodes")
+        links = scratch.replace(edges, _links(numbered, edges, damping), "links")
+        scores = _iterate_scores(links, iterations, scratch)
+    return numbered.join(scores, "id").select("node", "score")
+
+
+def _iterate_scores(links: DataFrame, iterations: int, scratch: Scratch) -> DataFrame:
     # Cached in join order, the links are not shuffled again by each iteration.
     links = in_key_order(links, "source", "shard")
+    written: list[DataFrame] = []
     with cached(links):
         scores = _sum_by_target(links.where(F.col("source") == _HUB).withColumn("score", F.lit(1)))
         for step in range(1, iterations + 1):
             shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
             copies = scores.select(F.col("id").alias("source"), shard, "score")
             scores = _sum_by_target(links.join(copies, ["source", "shard"]))
-            if step % _STEPS_PER_WRITE == 0 or step == iterations:
-                scores = materialize(scores, "scores")
-    return numbered.join(scores, "id").select("node", "score")
+            if step % _STEPS_PER_WRITE == 0 and step < iterations:
+                scores = scratch.materialize(scores, "scores")
+                scratch.release(*written)
+                written = [scores]
+        return materialize(scores, "scores")
 
 
 def _number_nodes(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendstream.functions import clock
-from trendstream.operators.reuse import materialize
+from trendstream.operators.reuse import in_key_order, materialize
 from trendstream.operators.skew import SALT, Salting
 
 
@@ -26,20 +26,53 @@ def lookup(
     *,
     spread_by: Sequence[Column | str],
     how: str = "inner",
+    salting: Salting | None = None,
 ) -> DataFrame:
     """Join `facts`, in which a key may be hot, to a `dimension` with few rows per key.
 
     A dimension that passes `fits_broadcast` is broadcast. Otherwise one pass over the facts' keys
     finds the hot ones. Their facts are split into pieces by a hash of `spread_by`, and their
     dimension rows are copied to each piece. `how` is `inner`, `left`, `left_semi` or `left_anti`.
+
+    Where the facts are costly to compute, pass the `salting` of a written table with their keys.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
-    salting = Salting(facts, on)
+    salting = salting or Salting(facts, on)
     salted = salting.spread(facts, spread_by)
     return salted.join(salting.copy(dimension), [*on, SALT], how).drop(SALT)
 
 
+class KeyedFacts:
+    """A written table that is looked up many times on the same key, within a `with` block.
+
+    At the first dimension that is too large to broadcast, the hot keys are found and the facts are
+    cached in join order. From then on only the dimensions are shuffled.
+    """
+
+    def __init__(self, facts: DataFrame, on: Sequence[str], *, spread_by: Sequence[str]) -> None:
+        self.rows = facts
+        self._on, self._spread_by = list(on), spread_by
+        self._salting = Salting(facts, on)
+        self._in_order: DataFrame | None = None
+
+    def __enter__(self) -> KeyedFacts:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self._in_order is not None:
+            self._in_order.unpersist()
+
+    def lookup(self, dimension: DataFrame) -> DataFrame:
+        """The inner `lookup` of `dimension`."""
+        if fits_broadcast(dimension):
+            return self.rows.join(F.broadcast(dimension), self._on)
+        if self._in_order is None:
+            salted = self._salting.spread(self.rows, self._spread_by)
+            self._in_order = in_key_order(salted, *self._on, SALT).persist()
+        return self._in_order.join(self._salting.copy(dimension), [*self._on, SALT]).drop(SALT)
+
+
 def lookup_counted(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from trendstream.files import SharedPath
 from trendstream.session import SHUFFLE_PARTITIONS, shared_folder, work_folder
 
 MIN_PARTITION_ROWS = 20_000
@@ -21,6 +22,37 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_and_read(rows, work_folder(rows.sparkSession, purpose))
 
 
+class Scratch:
+    """Tables that a loop writes for its own use. What is left of them goes when the block ends."""
+
+    def __init__(self) -> None:
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._paths)
+
+    def materialize(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Like the function `materialize`, for a table that is not read after the block."""
+        path = work_folder(rows.sparkSession, purpose)
+        table = write_and_read(rows, path)
+        self._paths[table] = path
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove the files of `tables`, which `materialize` returned and nothing reads any more."""
+        for table in tables:
+            SharedPath(table.sparkSession, self._paths.pop(table)).remove()
+
+    def replace(self, outdated: DataFrame, rows: DataFrame, purpose: str) -> DataFrame:
+        """Materialize `rows`, which may be computed from `outdated`, and release that."""
+        table = self.materialize(rows, purpose)
+        self.release(outdated)
+        return table
+
+
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as Parquet to `path`, which must not exist, and return them read back."""
     rows.write.parquet(path)

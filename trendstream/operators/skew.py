@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ _PIECES_IN_STREAMS = 32
 
 
 class Salting:
-    """How the keys `on` of `facts` are split. Creating it costs one pass over those keys.
+    """How the keys `on` of `facts` are split. Its first use costs one pass over those keys.
 
     `spread` puts each fact into one piece of its key, and `copy` puts the rows that the facts must
     meet into all of them. Both add the column `SALT`, to be used as a further key.
@@ -32,7 +32,18 @@ class Salting:
         typed = (F.col(name).try_cast(facts.schema[name].dataType) for name in on)
         self._key = F.xxhash64(*typed).alias("_key")
         self._usual_pieces = _PIECES_IN_STREAMS if facts.isStreaming else 1
-        self._hot_keys = None if facts.isStreaming else _hot_keys(facts.select(self._key))
+        self._facts = facts
+
+    @cached_property
+    def _hot_keys(self) -> DataFrame | None:
+        return None if self._facts.isStreaming else _find_hot_keys(self._facts.select(self._key))
+
+    def separate(self, facts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The facts of usual keys, and those of hot keys, or None if no key is hot."""
+        if self._hot_keys is None:
+            return facts, None
+        marked, is_hot = self._with_pieces(facts), F.col("_pieces") > 1
+        return marked.where(~is_hot).drop("_pieces"), marked.where(is_hot).drop("_pieces")
 
     def spread(self, facts: DataFrame, by: Sequence[Column | str]) -> DataFrame:
         """Choose each row's piece by a hash of `by`, so that a retried task chooses the same."""
@@ -51,7 +62,7 @@ class Salting:
         return marked.drop("_key").fillna({"_pieces": self._usual_pieces})
 
 
-def _hot_keys(keys: DataFrame) -> DataFrame | None:
+def _find_hot_keys(keys: DataFrame) -> DataFrame | None:
     """Each `_key` that needs several `_pieces`, or None if there is none.
 
     Fewer than `all_pieces` keys can be larger than one piece, which bounds the result.
@@ -61,8 +72,8 @@ def _hot_keys(keys: DataFrame) -> DataFrame | None:
     # The rollup's row for all keys together comes first.
     sizes = keys.rollup("_key").count().orderBy(F.desc("count"), "_key").take(all_pieces)
     hot = [
-        {"_key": key, "_pieces": pieces}
+        f"({key}L, {pieces}L)"
         for key, size in sizes[1:]
         if (pieces := math.ceil(all_pieces * size / sizes[0]["count"])) > 1
     ]
-    return spark.createDataFrame(pa.Table.from_pylist(hot)) if hot else None
+    return spark.sql(f"VALUES {', '.join(hot)} AS hot(_key, _pieces)") if hot else None

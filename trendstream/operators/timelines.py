@@ -54,6 +54,29 @@ def sessions(rows: DataFrame, keys: Sequence[str], time: str, gap: int) -> DataF
     )
 
 
+def with_previous_within(
+    rows: DataFrame, keys: Sequence[str], time: str, tiebreak: str, gap: int
+) -> DataFrame:
+    """The rows that follow another of their key within `gap` seconds, with that as `previous`.
+
+    Repeated rows count once. One window per key and day does it, since the rows near a day's end
+    also appear in the next. Only days too busy for one task go through `with_previous`.
+    """
+    days = F.sequence(*(clock.slot(F.col(time) + clock.duration(s), clock.DAY) for s in (0, gap)))
+    by_day, key_day = rows.withColumn("_day", F.explode(days)), [*keys, "_day"]
+    usual, busy = Salting(by_day, key_day).separate(by_day)
+    values = F.struct(*(name for name in rows.columns if name not in keys))
+    in_order = Window.partitionBy(key_day).orderBy(time, tiebreak)
+    linked = usual.withColumn("previous", F.lag(values).over(in_order))
+    if busy is not None:
+        linked = linked.unionByName(with_previous(busy.distinct(), key_day, time, tiebreak))
+    return (
+        linked.where((F.col("_day") == clock.slot(time, clock.DAY)) & (F.col("previous") != values))
+        .where(F.col(time) <= F.col("previous")[time] + clock.duration(gap))
+        .drop("_day")
+    )
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], time: str, tiebreak: str) -> DataFrame:
     """Add `previous`, the other columns of the key's preceding row; null for its first row.
 

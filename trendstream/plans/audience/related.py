@@ -3,114 +3,95 @@
 A user *links* two topics by viewing both within a time limit. Views are reduced to one span per
 user, topic and slot of that length, and a span meets only those of its own slot and the next.
 
-One very busy user could still have thousands of topics in every slot. But a pair needs two users
-to count, so each pair that matters is also linked by someone else. That user's spans are therefore
-never paired; they are only checked against the pairs that the others linked. Nothing is lost.
+A robot may still have thousands of topics in one slot. Such a slot is cut into blocks of topics,
+and every two blocks meet under a join key of their own, so its pairs spread over all tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendstream.functions import clock
 from trendstream.operators.joins import lookup
 from trendstream.operators.parsing import having
-from trendstream.operators.ranking import number_all, top_per_group
+from trendstream.operators.ranking import top_per_group
 from trendstream.operators.reuse import materialize
+from trendstream.operators.skew import Salting
 from trendstream.operators.timelines import activity_spans
+from trendstream.session import SHUFFLE_PARTITIONS
 
 MIN_SHARED_USERS = 2
+TOPICS_PER_BLOCK = 256
 
-# Topics are numbered by rising audience, so a pair is its `rare` and its `common` topic.
-_PAIR = ["rare", "common"]
+_USER_SLOT = ["user_id", "slot"]
+_BLOCK_PAIR = [*_USER_SLOT, "earlier_block", "later_block"]
 
 
-def related_topics(
-    views: DataFrame, seconds: int = 10 * clock.MINUTE, places: int = 5, busy_pairs: int = 1_000_000
-) -> DataFrame:
-    """Each topic's closest topics, by the share of their users that link the two.
-
-    The busiest user is checked, not paired, once pairing would make over `busy_pairs` rows. That
-    threshold affects speed only.
-    """
+def related_topics(views: DataFrame, seconds: int = 10 * clock.MINUTE, places: int = 5) -> DataFrame:
+    """Each topic's closest topics, by the share of their users that link the two."""
     used = having(views, "user_id", "viewed_at", "topic")
     named = materialize(activity_spans(used, ["user_id", "topic"], "viewed_at", seconds), "spans")
     audiences = named.groupBy("topic").agg(F.count_distinct("user_id").alias("users"))
     eligible = audiences.where(F.col("users") >= MIN_SHARED_USERS)
-    topics = materialize(number_all(eligible, ["users", "topic"], name="id"), "audiences")
-    spans = lookup(named, topics, ["topic"], spread_by=["user_id", "slot"]).select(
-        "user_id", "id", "slot", "started_at", "ended_at"
+    topics = materialize(eligible.withColumn("id", F.monotonically_increasing_id()), "audiences")
+    spans = lookup(named, topics, ["topic"], spread_by=_USER_SLOT)
+    pairs = (
+        _links(spans, _dense_slots(named), seconds)
+        .groupBy("one", "other")
+        .agg(F.count_distinct("user_id").alias("shared_users"))
+        .where(F.col("shared_users") >= MIN_SHARED_USERS)
     )
+    return _rank(materialize(pairs, "pairs"), topics, places)
 
-    busiest = _busiest_user(named, busy_pairs)
-    if busiest is None:
-        pairs = _count_links(spans, seconds)
-    else:
-        others = _count_links(spans.where(F.col("user_id") != busiest), seconds)
-        own = spans.where(F.col("user_id") == busiest)
-        pairs = _add_links_of_one(materialize(others, "pairs"), own, seconds)
-    return _rank(pairs.where(F.col("shared_users") >= MIN_SHARED_USERS), topics, places)
-
-
-def _busiest_user(spans: DataFrame, min_pairs: int) -> str | None:
-    per_slot = spans.groupBy("user_id", "slot").count()
-    work = per_slot.groupBy("user_id").agg(F.sum(F.pow("count", 2)).alias("pairs"))
-    busiest = work.where(F.col("pairs") > min_pairs).orderBy(F.desc("pairs"), "user_id").first()
-    return busiest.user_id if busiest else None
-
-
-def _count_links(spans: DataFrame, seconds: int) -> DataFrame:
-    """The `shared_users` of each linked pair."""
-    earlier = spans.select(
-        "user_id",
-        F.explode(F.array("slot", F.col("slot") + 1)).alias("slot"),
-        F.struct("slot", "id", "ended_at").alias("earlier"),
-    )
-    ids = [F.col("earlier.id"), F.col("id")]
+
+def _also_in_next_slot(spans: DataFrame) -> DataFrame:
+    return spans.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
+
+
+def _dense_slots(spans: DataFrame) -> DataFrame:
+    """The users' slots in which so many spans meet that they need several `blocks`."""
+    blocks = F.ceil(F.count("*") / TOPICS_PER_BLOCK).alias("blocks")
+    sizes = _also_in_next_slot(spans).groupBy(_USER_SLOT).agg(blocks)
+    return materialize(sizes.where(F.col("blocks") > 1), "dense-slots")
+
+
+def _links(spans: DataFrame, dense_slots: DataFrame, seconds: int) -> DataFrame:
+    """A row for each two spans by which a user links the topics `one` and `other`."""
+    spans = spans.select(*_USER_SLOT, F.struct("slot", "id", "started_at", "ended_at").alias("span"))
+    earlier = _in_blocks(_also_in_next_slot(spans), dense_slots, "earlier", "later")
+    later = _in_blocks(spans, dense_slots, "later", "earlier")
+    ids = [F.col("earlier.id"), F.col("later.id")]
     once = (ids[0] < ids[1]) | ((ids[0] > ids[1]) & (F.col("earlier.slot") < F.col("slot")))
+    close = F.col("later.started_at") <= F.col("earlier.ended_at") + clock.duration(seconds)
     return (
-        earlier.join(spans.hint("merge"), ["user_id", "slot"])
-        .where(once & (F.col("started_at") <= F.col("earlier.ended_at") + clock.duration(seconds)))
-        .groupBy(F.least(*ids).alias("rare"), F.greatest(*ids).alias("common"))
-        .agg(F.count_distinct("user_id").alias("shared_users"))
+        earlier.join(later.hint("merge"), _BLOCK_PAIR)
+        .where(once & close)
+        .select("user_id", F.least(*ids).alias("one"), F.greatest(*ids).alias("other"))
     )
 
 
-def _add_links_of_one(pairs: DataFrame, own: DataFrame, seconds: int) -> DataFrame:
-    """Add 1 to each of `pairs` that one more user, whose spans are `own`, links as well."""
-    # Each span is stretched by the time limit, so two spans are linked if they overlap. They are
-    # gathered per topic and day: at most one for each slot.
-    reach = (F.col("ended_at") + clock.duration(seconds)).alias("reach")
-    days = F.sequence(clock.slot("started_at", clock.DAY), clock.slot(reach, clock.DAY))
-    diary = materialize(
-        own.withColumn("day", F.explode(days))
-        .groupBy("id", "day")
-        .agg(F.collect_list(F.struct("started_at", reach)).alias("spans")),
-        "diary",
+def _in_blocks(spans: DataFrame, dense_slots: DataFrame, side: str, other_side: str) -> DataFrame:
+    """Put each span into one block of its `side`, and repeat it for every block of the other."""
+    blocks = F.coalesce("blocks", F.lit(1))
+    # The join's output is far larger than its input, so Spark must not merge these partitions.
+    partitions = int(spans.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return (
+        lookup(spans, dense_slots, _USER_SLOT, spread_by=["span.id"], how="left")
+        .withColumn(f"{side}_block", F.pmod(F.xxhash64("span.id"), blocks))
+        .withColumn(f"{other_side}_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select(*_BLOCK_PAIR, F.col("span").alias(side))
+        .repartition(partitions, *_BLOCK_PAIR)
     )
-    rare_days = diary.toDF("rare", "day", "rare_spans")
-    common_days = diary.toDF("common", "day", "common_spans")
-    probes = lookup(pairs, rare_days, ["rare"], spread_by=["common"])
-    both = lookup(probes, common_days, ["common", "day"], spread_by=["rare"])
-
-    def overlaps_any(span: Column) -> Column:
-        def overlaps(other: Column) -> Column:
-            return (other.started_at <= span.reach) & (span.started_at <= other.reach)
-
-        return F.exists("common_spans", overlaps)
-
-    linked = both.where(F.exists("rare_spans", overlaps_any)).select(_PAIR).distinct()
-    counted = pairs.unionByName(linked.withColumn("shared_users", F.lit(1)))
-    return counted.groupBy(_PAIR).agg(F.sum("shared_users").alias("shared_users"))
 
 
 def _rank(pairs: DataFrame, topics: DataFrame, places: int) -> DataFrame:
-    both_ways = F.stack(F.lit(2), "rare", "common", "common", "rare").alias("id", "related_id")
+    both_ways = F.stack(F.lit(2), "one", "other", "other", "one").alias("id", "related_id")
     directed = pairs.select(both_ways, "shared_users")
     related = topics.select(*(F.col(name).alias(f"related_{name}") for name in topics.columns))
     named = lookup(directed, topics, ["id"], spread_by=["related_id"])
-    named = lookup(named, related, ["related_id"], spread_by=["id"])
+    salting = Salting(directed, ["related_id"])
+    named = lookup(named, related, ["related_id"], spread_by=["id"], salting=salting)
     either = F.col("users") + F.col("related_users") - F.col("shared_users")
     scored = named.withColumn("score", F.col("shared_users") / either)
     ranked = top_per_group(scored, ["topic"], [F.desc("score"), "related_topic"], places)

@@ -5,21 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendstream.functions import clock
 from trendstream.operators.joins import lookup
 from trendstream.operators.parsing import having
 from trendstream.operators.reuse import materialize
-from trendstream.operators.timelines import SESSION_GAP, with_previous
+from trendstream.operators.timelines import SESSION_GAP, with_previous_within
 
 
 def topic_moves(views: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """One row for each time a user went from `topic` straight to `next_topic` within a session."""
     steps = having(views, "user_id", "viewed_at", "topic")
-    once = steps.select("user_id", "viewed_at", "view_id", "topic").distinct()
+    steps = steps.select("user_id", "viewed_at", "view_id", "topic")
     return (
-        with_previous(once, ["user_id"], "viewed_at", "view_id")
+        with_previous_within(steps, ["user_id"], "viewed_at", "view_id", gap)
         .where(F.col("topic") != F.col("previous.topic"))
-        .where(F.col("viewed_at") <= F.col("previous.viewed_at") + clock.duration(gap))
         .select("user_id", "previous.topic", F.col("topic").alias("next_topic"))
     )
 

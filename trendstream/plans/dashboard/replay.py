@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendstream.functions import clock, log_lines
-from trendstream.operators.calendar import along
 from trendstream.operators.counts import topic_counts
+from trendstream.operators.joins import lookup
 from trendstream.operators.parsing import POSITION, having, with_fields, with_line
-from trendstream.operators.ranking import top_per_group
+from trendstream.operators.ranking import number_all, top_per_group
 from trendstream.operators.reuse import materialize
 
 
@@ -76,23 +76,17 @@ def _total_changes(records: DataFrame, key: Column, seconds: int) -> tuple[DataF
         .agg(F.count("*").alias("batch_times")),
         "batch-counts",
     )
-    batches = (
-        counts.select("batch_start")
-        .distinct()
-        .withColumn("batch", F.row_number().over(along("batch_start")))
-        .withColumn("last_batch", F.max("batch").over(Window.partitionBy()))
-    )
+    starts = counts.select("batch_start").distinct()
+    batches = materialize(number_all(starts, ["batch_start"], name="batch"), "batches")
+    last_batch = F.lit(batches.count())
     in_order = Window.partitionBy("key").orderBy("batch")
-    changes = (
-        having(counts, "key")
-        .join(_calendar(batches), "batch_start")
-        .select(
-            "key",
-            "batch_times",
-            F.sum("batch_times").over(in_order).alias("times"),
-            F.col("batch").alias("changed_in"),
-            F.coalesce(F.lead("batch").over(in_order) - 1, "last_batch").alias("valid_until"),
-        )
+    numbered = lookup(having(counts, "key"), batches, ["batch_start"], spread_by=["key"])
+    changes = numbered.select(
+        "key",
+        "batch_times",
+        F.sum("batch_times").over(in_order).alias("times"),
+        F.col("batch").alias("changed_in"),
+        F.coalesce(F.lead("batch").over(in_order) - 1, last_batch).alias("valid_until"),
     )
     return batches, changes
 
@@ -100,9 +94,4 @@ def _total_changes(records: DataFrame, key: Column, seconds: int) -> tuple[DataF
 def _while_valid(changes: DataFrame, batches: DataFrame) -> DataFrame:
     """Repeat each total for every batch that it holds for."""
     repeated = changes.withColumn("batch", F.explode(F.sequence("changed_in", "valid_until")))
-    return repeated.join(_calendar(batches), "batch")
-
-
-def _calendar(batches: DataFrame) -> DataFrame:
-    """The batches for a join. Their number depends on the time span alone, not on the traffic."""
-    return F.broadcast(batches)
+    return repeated.join(batches, "batch")

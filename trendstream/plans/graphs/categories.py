@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendstream.operators.counts import count_views
-from trendstream.operators.joins import lookup
+from trendstream.operators.joins import KeyedFacts
 from trendstream.operators.labels import latest_labels
 from trendstream.operators.parsing import having
 from trendstream.operators.ranking import most_frequent
-from trendstream.operators.reuse import materialize
+from trendstream.operators.reuse import Scratch, materialize
 
 
 def spread_categories(views: DataFrame, labels: DataFrame) -> DataFrame:
@@ -20,18 +20,21 @@ def spread_categories(views: DataFrame, labels: DataFrame) -> DataFrame:
 
     In turn, pages take the category with most of their clicks, and then topics without a category
     do. A page of a topic that is still open cannot have had a category before, so only the topics
-    found last need to vote. Their clicks are then dropped, and each step reads less.
+    found last need to vote. The clicks stay where they are, and a step writes only what it finds.
     """
     clicks = materialize(count_views(having(views, "topic", "url"), "topic", "url"), "topic-pages")
     found = [materialize(having(latest_labels(labels), "category").drop("labelled_at"), "labels")]
-    open_clicks = clicks
-    while not found[-1].isEmpty():
-        marked = lookup(open_clicks, found[-1], ["topic"], spread_by=["url"], how="left")
-        marked = materialize(marked, "marked-clicks")
-        open_clicks = marked.where(F.col("category").isNull()).drop("category")
-        pages = _vote(having(marked, "category"), "url")
-        reached = lookup(open_clicks, pages, ["url"], spread_by=["topic"])
-        found.append(materialize(_vote(reached, "topic"), "categories"))
+    with (
+        KeyedFacts(clicks, ["topic"], spread_by=["url"]) as by_topic,
+        KeyedFacts(clicks, ["url"], spread_by=["topic"]) as by_page,
+    ):
+        while not found[-1].isEmpty():
+            pages = _vote(by_topic.lookup(found[-1]), "url")
+            with Scratch() as scratch:
+                reached = _vote(by_page.lookup(scratch.materialize(pages, "pages")), "topic")
+                # A topic that shares a page with the last ones was found one step earlier at most.
+                recent = reduce(DataFrame.union, found[-2:])
+                found.append(materialize(reached.join(recent, "topic", "left_anti"), "categories"))
 
     numbered = (rows.withColumn("found_in_round", F.lit(step)) for step, rows in enumerate(found))
     topics = clicks.select("topic").distinct()

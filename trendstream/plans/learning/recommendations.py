@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendstream.operators.joins import lookup
+from trendstream.operators.joins import KeyedFacts, lookup
 from trendstream.operators.parsing import having
 from trendstream.operators.ranking import number_all, top_per_group
 from trendstream.operators.reuse import materialize
@@ -37,13 +37,17 @@ def recommend_topics(
         .agg(F.pow(0.5, F.min(age) / HALF_LIFE_DAYS).alias("score")),
         "history",
     )
-    users = materialize(taste_groups(history, groups), "tastes")
-    grouped = lookup(history, users, ["user_id"], spread_by=["topic"])
+    with (
+        KeyedFacts(history, ["user_id"], spread_by=["topic"]) as by_user,
+        KeyedFacts(history, ["topic"], spread_by=["user_id"]) as by_topic,
+    ):
+        users = taste_groups(by_user, by_topic, groups)
+        grouped = materialize(by_user.lookup(users), "grouped-history")
     depth = places + (users.agg(F.max("seen")).first()[0] or 0)
     rankings = materialize(_rank_per_taste(history, grouped, groups, depth), "taste-rankings")
 
     seen = lookup(grouped, rankings, ["taste", "topic"], spread_by=["user_id"])
-    unseen = _first_unseen_ranks(users, seen, places)
+    unseen = materialize(_first_unseen_ranks(users, seen, places), "unseen-ranks")
     named = lookup(unseen, rankings, ["taste", "rank"], spread_by=["user_id"])
     return named.select("user_id", "place", "topic")
 

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendstream.operators.clustering import with_clusters
-from trendstream.operators.joins import lookup
-from trendstream.operators.reuse import materialize
+from trendstream.operators.joins import KeyedFacts
+from trendstream.operators.reuse import Scratch, materialize
 
 _AXES = [f"axis_{number}" for number in range(16)]
 
@@ -22,23 +22,28 @@ _AXES = [f"axis_{number}" for number in range(16)]
 _PRIOR_NEIGHBOURS = 5
 
 
-def taste_groups(history: DataFrame, groups: int, passes: int = 3) -> DataFrame:
+def taste_groups(
+    by_user: KeyedFacts, by_topic: KeyedFacts, groups: int, passes: int = 3
+) -> DataFrame:
     """Each user's `taste`, a number below `groups`, and the number of topics that they have `seen`.
 
-    `history` has one row per `user_id` and `topic`.
+    Both arguments hold the viewing history, with one row per `user_id` and `topic`.
     """
     noise = {axis: F.xxhash64("topic", F.lit(axis)) / 2.0**63 for axis in _AXES}
-    users = _means(history.withColumns(noise), "user_id")
-    for _ in range(passes):
-        topics = _centred(_means(lookup(history, users, ["user_id"], spread_by=["topic"]), "topic"))
-        users = _means(lookup(history, topics, ["topic"], spread_by=["user_id"]), "user_id")
-    clustered = with_clusters(users, "user_id", _direction(), groups, max_iterations=12)
-    return clustered.select("user_id", "cluster", "links").toDF("user_id", "taste", "seen")
+    with Scratch() as scratch:
+        users = scratch.materialize(_means(by_user.rows.withColumns(noise), "user_id"), "users")
+        for _ in range(passes):
+            topics = scratch.replace(users, _means(by_user.lookup(users), "topic"), "topics")
+            moved = _means(by_topic.lookup(_centred(topics)), "user_id")
+            users = scratch.replace(topics, moved, "users")
+        clustered = with_clusters(users, "user_id", _direction(), groups, max_iterations=12)
+        tastes = clustered.select("user_id", "cluster", "links").toDF("user_id", "taste", "seen")
+        return materialize(tastes, "tastes")
 
 
 def _means(links: DataFrame, node: str) -> DataFrame:
     means = ((F.sum(axis) / (F.count("*") + _PRIOR_NEIGHBOURS)).alias(axis) for axis in _AXES)
-    return materialize(links.groupBy(node).agg(F.count("*").alias("links"), *means), "coordinates")
+    return links.groupBy(node).agg(F.count("*").alias("links"), *means)
 
 
 def _centred(nodes: DataFrame) -> DataFrame:

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from trendstream.functions import text
 from trendstream.operators.counts import views_per_topic
-from trendstream.operators.ranking import most_frequent, top_per_group
+from trendstream.operators.joins import lookup
+from trendstream.operators.ranking import most_frequent, number_all, top_per_group
+from trendstream.operators.reuse import materialize
+
+# A term carries this many characters of its topic at most.
+_CARRIED_CHARACTERS = 64
 
 
 def merge_topic_spellings(views: DataFrame) -> DataFrame:
@@ -30,16 +35,36 @@ def merge_topic_spellings(views: DataFrame) -> DataFrame:
 
 
 def search_term_counts(views: DataFrame) -> DataFrame:
-    """Each search term's views, the number of topics that contain it, and the leading one."""
-    return (
-        views_per_topic(views)
-        .withColumn("term", F.explode(text.search_terms(F.col("topic"))))
+    """Each search term's views, the number of topics that contain it, and the leading one.
+
+    A long topic is not repeated for each of its terms. Its start and its place among the long
+    topics stand for it, and sort as its text does.
+    """
+    topics = materialize(views_per_topic(views), "topics")
+    is_long = F.length("topic") > _CARRIED_CHARACTERS
+    long_topics = number_all(topics.where(is_long), ["topic"])
+    start = F.left("topic", F.lit(_CARRIED_CHARACTERS)).alias("start")
+    terms = materialize(
+        topics.where(~is_long)
+        .withColumn("place", F.lit(0))
+        .unionByName(long_topics)
+        .select("views", "place", start, text.search_terms(F.col("topic")).alias("terms"))
+        .withColumn("term", F.explode("terms"))
         .groupBy("term")
         .agg(
             F.sum("views").alias("views"),
             F.count("*").alias("topics"),
-            most_frequent("topic", "views").alias("top_topic"),
+            F.min(F.struct(-F.col("views"), "start", "place")).alias("leader"),
         )
+        .select("term", "views", "topics", "leader.start", "leader.place"),
+        "terms",
+    )
+    texts = long_topics.select("place", "topic")
+    led_by_long = lookup(terms.where(F.col("place") > 0), texts, ["place"], spread_by=["term"])
+    return (
+        terms.where(F.col("place") == 0)
+        .select("term", "views", "topics", F.col("start").alias("top_topic"))
+        .union(led_by_long.select("term", "views", "topics", "topic"))
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trendstream.functions import clock, log_lines
 from trendstream.operators.calendar import HOURS_PER_DAY, view_date, view_hour
 from trendstream.operators.counts import count_views
+from trendstream.operators.joins import lookup
 from trendstream.operators.parsing import checked_hour_views, having
 from trendstream.operators.ranking import top_per_group
 from trendstream.operators.reuse import materialize
@@ -38,14 +39,14 @@ def daily_topic_chart(views: DataFrame, places: int = 20) -> DataFrame:
     """
     daily = materialize(daily_topic_views(views), "daily-topics")
     chart = top_per_group(daily, ["view_date"], [F.desc("views"), "topic"], places)
-    # The chart, and so both broadcasts, has at most `places` rows per day.
+    chart = materialize(chart, "chart")
     wanted = chart.select(F.date_sub("view_date", 1).alias("view_date"), "topic")
-    earlier = daily.join(F.broadcast(wanted), ["view_date", "topic"]).select(
+    earlier = daily.join(wanted, ["view_date", "topic"]).select(
         "view_date", F.col("topic").alias("own_topic"), F.col("views").alias("own_views")
     )
     tied_ahead = (F.col("views") == F.col("own_views")) & (F.col("topic") <= F.col("own_topic"))
     earlier_places = (
-        daily.join(F.broadcast(earlier), "view_date")
+        lookup(daily, materialize(earlier, "earlier-views"), ["view_date"], spread_by=["topic"])
         .where((F.col("views") > F.col("own_views")) | tied_ahead)
         .groupBy(F.date_add("view_date", 1).alias("view_date"), F.col("own_topic").alias("topic"))
         .agg(F.count("*").alias("previous_place"))

@@ -68,7 +68,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not _is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="trendstream-")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="trendstream-"))
+        folder = context.getCheckpointDir()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
