@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -49,6 +50,14 @@ def test_hour_forecast_beats_last_week(spark, folder):
     assert errors.forecast < errors.week_ago_views
 
 
+def test_hour_forecast_withstands_a_stray_old_view(spark, data_root):
+    stray = frame(spark, "search_views", [view(-1, 22 * 86400)])
+    views = read_views(spark, str(data_root / "sf0.1")).union(stray)
+    hours = forecasts.forecast_hour_views(views, queries.CUTOFF).toPandas().set_index("hour_start")
+    errors = hours.sub(hours.views, axis="index").abs().mean()
+    assert errors.forecast < errors.week_ago_views
+
+
 def test_topic_forecast_beats_yesterday(spark, folder):
     topics = queries.forecast_topic_views(spark, folder).toPandas().set_index("topic")
     views = complete_views(folder)
@@ -76,6 +85,14 @@ def test_return_model_ranks_users_and_is_calibrated(spark, folder):
     assert users.probability.mean() == pytest.approx(users.returned.mean(), abs=0.05)
 
 
+def test_return_model_learns_from_all_earlier_weeks(spark):
+    """Readers came back every week but the last, so one week alone would teach that none do."""
+    days = [-7 * week for week in range(12)]
+    rows = [view(0, day * 86400, user) for user in "abc" for day in days]
+    users = returns.predict_user_return(frame(spark, "search_views", rows), ODD_CUTOFF).collect()
+    assert len(users) == 3 and all(user.probability > 0.8 for user in users)
+
+
 @pytest.mark.parametrize(
     ("job", "columns"),
     [
@@ -125,6 +142,20 @@ def test_classifier_follows_the_latest_label_and_splits_unspaced_text(spark):
     )
 
 
+def test_classifier_keeps_the_rarest_words_of_a_large_vocabulary(spark):
+    words_of = F.transform(F.sequence(F.lit(0), F.lit(999)), lambda n: F.col("id") % 300 * 1000 + n)
+    common = spark.range(600).select(
+        F.col("id").alias("label_id"),
+        F.concat_ws(" ", words_of.cast("array<string>"), F.concat(F.lit("v"), "id")).alias("topic"),
+        F.when(F.col("id") % 300 < 160, "sport").otherwise("weather").alias("category"),
+        F.lit(at(0).isoformat()).cast("timestamp_ntz").alias("labelled_at"),
+    )
+    labels = common.union(frame(spark, "topic_labels", [(-1, "drizzle", "weather", at(0))]))
+    views = frame(spark, "search_views", [view(1, topic="[drizzle]"), view(2, topic="[unseen]")])
+    topics = topic_models.classify_topics(views, labels, ODD_CUTOFF).where("label IS NULL")
+    assert_rows(topics[["topic", "predicted"]], [("[drizzle]", "weather"), ("[unseen]", "sport")])
+
+
 def test_hour_clusters_are_tight(spark, folder):
     topics = queries.cluster_topics_by_hour(spark, folder).toPandas().set_index("topic")
     views = complete_views(folder)
@@ -204,6 +235,40 @@ def test_relevance_recovers_planted_attractiveness_better_than_clicks(spark):
     assert pages.attractiveness.corr(truth) > 0.8 > 0.5 > pages.clicks.corr(truth)
 
 
+def test_relevance_tells_deep_ranks_apart(spark):
+    usual_clicks = {20: 100, 200: 10, 1000: 1}
+    clicks = [(f"t{n}", rank) for n in range(10) for rank, k in usual_clicks.items() for _ in range(k)]
+    clicks += [("asked", rank) for rank in usual_clicks for _ in range(10)]
+    rows = [view(n, 0, "u", topic, f"p{rank}", rank, 2) for n, (topic, rank) in enumerate(clicks)]
+    pages = relevance.learn_result_relevance(frame(spark, "search_views", rows), iterations=3)
+    scores = {row.url: row.attractiveness for row in pages.where("topic = 'asked'").collect()}
+    assert 9 * scores["p20"] < 3 * scores["p200"] < scores["p1000"]
+
+
+def test_long_names_are_found_and_charted_by_day(spark):
+    rng = random.Random(1)
+    characters = iter(map(chr, rng.sample(range(0x4E00, 0x9FA5), 2000)))
+    nouns = [next(characters) + next(characters) for _ in range(15)]
+    names = ["".join(islice(characters, 5 + n % 4)) for n in range(60)]
+    planted = [rng.sample([*rng.sample(names, 2), *rng.sample(nouns, 2)], 4) for _ in range(300)]
+    planted.append([nouns[0], "".join(islice(characters, 40)), nouns[1]])
+    expected = {"".join(parts): parts for parts in planted}
+    stutters = [nouns[0] * 1500, nouns[0] * 1400]
+    clicks = [(topic, rng.randrange(3)) for topic in [*expected, *stutters] for _ in range(3)]
+    rows = [view(n, day * 86400, topic=topic) for n, (topic, day) in enumerate(clicks)]
+    views = frame(spark, "search_views", rows)
+
+    found = {row.topic: row.words for row in words.segment_topics(views).collect()}
+    assert np.mean([found[topic] == parts for topic, parts in expected.items()]) > 0.95
+    assert found["".join(planted[-1])] == planted[-1]
+
+    uses = pd.DataFrame([(at(d * 86400).date(), w, t) for t, d in clicks for w in set(found[t])])
+    counts = uses.groupby([0, 1])[2].agg(["size", "nunique"]).reset_index()
+    chart = counts.sort_values(["size", 1], ascending=[False, True]).groupby(0).head(20)
+    chart.insert(1, "place", chart.groupby(0).cumcount() + 1)
+    assert_rows(words.daily_word_chart(views), chart.values.tolist())
+
+
 def test_segmentation_recovers_planted_words(spark):
     rng = random.Random(0)
     characters = iter(map(chr, rng.sample(range(0x4E00, 0x9FA5), 2000)))

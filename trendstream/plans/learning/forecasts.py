@@ -30,14 +30,11 @@ def forecast_hour_views(views: DataFrame, cutoff: date) -> DataFrame:
     """The forecast, actual and week-old views of each hour in the week from `cutoff`.
 
     The model is a product of three fitted parts: the shape of a day (one for weekdays, one for
-    weekends), a factor per day of the week, and the level of the last week. News bursts do not
-    repeat, so training hours are capped a little above what is usual for their time.
+    weekends), a factor per day of the week, and the level of the last week.
     """
     start = clock.slot(clock.moment(datetime.combine(cutoff, time())), clock.HOUR)
     hour = F.col("hour")
     peers = Window.partitionBy(F.hour("hour_start"), clock.is_weekend("hour_start"))
-    usual = F.median(F.when(hour < start, F.col("views"))).over(peers)
-    capped = F.least(F.col("views"), 1.25 * usual + 3 * F.sqrt(usual + 1))
 
     def rescaled(window: WindowSpec, since: Column) -> Column:
         """The forecast, scaled to the training views from the hour `since` on in its `window`."""
@@ -49,7 +46,7 @@ def forecast_hour_views(views: DataFrame, cutoff: date) -> DataFrame:
 
     return (
         _hours_around(views, start)
-        .withColumn("training", F.when(hour < start, capped))
+        .withColumn("training", F.when(hour < start, F.col("views")))
         .withColumn("forecast", F.avg("training").over(peers))
         .withColumn("forecast", rescaled(Window.partitionBy(F.weekday("hour_start")), F.lit(0)))
         .withColumn("forecast", rescaled(Window.partitionBy(), start - HOURS_PER_WEEK))

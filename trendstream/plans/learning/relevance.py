@@ -11,17 +11,13 @@ are then fitted in turn. Pages that moved between ranks are what tells them apar
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendstream.operators.joins import lookup
+from trendstream.operators.joins import KeyedFacts, lookup
 from trendstream.operators.parsing import having
-from trendstream.operators.reuse import materialize
-
-# This rank and all below it share one chance of being looked at. That fixes the model's size.
-DEEPEST_RANK = 20
+from trendstream.operators.reuse import Scratch, materialize
+from trendstream.operators.skew import Salting
 
 # Each page starts with this many clicks' worth of being average, so one stray click proves little.
 PRIOR_CLICKS = 2.0
@@ -32,69 +28,79 @@ def learn_result_relevance(views: DataFrame, iterations: int = 8) -> DataFrame:
 
     `expected_clicks` is what an average page would have had in the same places.
     """
-    pages, searches = _pages(views)
-    # Most pages have a click or two, so many look alike to the model and are fitted as one.
-    patterns = materialize(pages.groupBy("clicks", "placements").count(), "click-patterns")
-    looks: dict[int, float] = {}
-    for _ in range(iterations):
-        looks = _fit_looks(patterns, searches, _attractiveness(looks) if looks else F.lit(1.0))
-    return pages.select(
-        "topic",
-        "url",
-        "clicks",
-        "mean_rank",
-        _expected_clicks(looks).alias("expected_clicks"),
-        _attractiveness(looks).alias("attractiveness"),
+    placements, searches = _placements(views)
+    looks = _fit_looks(_patterns(placements), searches, iterations)
+    pages = (
+        lookup(placements, looks, ["rank"], spread_by=["topic", "url"])
+        .groupBy("topic", "url")
+        .agg(
+            F.sum("clicks").alias("clicks"),
+            (F.sum(F.col("clicks") * F.col("rank")) / F.sum("clicks")).alias("mean_rank"),
+            F.sum(F.col("shown") * F.col("look")).alias("expected_clicks"),
+        )
     )
+    attractiveness = _attractiveness(F.col("clicks"), F.col("expected_clicks"))
+    return pages.withColumn("attractiveness", attractiveness)
 
 
-def _pages(views: DataFrame) -> tuple[DataFrame, int]:
-    """Each page with its `placements`, one for each rank it had; and the number of searches."""
+def _placements(views: DataFrame) -> tuple[DataFrame, int]:
+    """Each page's `clicks` and times `shown` at each `rank` it had; and the number of searches."""
     cells = materialize(
         having(views, "topic", "url")
         .where(F.col("result_rank") >= 1)
         .select("view_id", "topic", "url", "result_rank", "click_order")
         .distinct()
-        .groupBy("topic", "url", F.least("result_rank", F.lit(DEEPEST_RANK)).alias("rank"))
-        .agg(
-            F.count("*").alias("clicks"),
-            F.count_if(F.col("click_order") == 1).alias("first_clicks"),
-            F.sum("result_rank").alias("rank_sum"),
-        ),
+        .groupBy("topic", "url", F.col("result_rank").alias("rank"))
+        .agg(F.count("*").alias("clicks"), F.count_if(F.col("click_order") == 1).alias("firsts")),
         "page-ranks",
     )
-    searches = F.greatest(F.sum("first_clicks"), F.lit(1)).alias("searches")
-    topics = cells.groupBy("topic").agg(searches)
+    topics = cells.groupBy("topic").agg(F.greatest(F.sum("firsts"), F.lit(1)).alias("searches"))
     ranks = cells.groupBy("topic", "rank").agg(F.sum("clicks").alias("rank_clicks"))
-    placed = lookup(cells, topics, ["topic"], spread_by=["url"])
-    placed = lookup(placed, ranks, ["topic", "rank"], spread_by=["url"])
+    placed = cells
+    for totals, key in ((topics, ["topic"]), (ranks, ["topic", "rank"])):
+        placed = lookup(placed, totals, key, spread_by=["url"], salting=Salting(cells, key))
     shown = (F.col("searches") * (F.col("clicks") / F.col("rank_clicks"))).alias("shown")
-    pages = placed.groupBy("topic", "url").agg(
-        F.sum("clicks").alias("clicks"),
-        (F.sum("rank_sum") / F.sum("clicks")).alias("mean_rank"),
-        F.sort_array(F.collect_list(F.struct("rank", "clicks", shown))).alias("placements"),
-    )
-    return materialize(pages, "pages"), topics.agg(F.sum("searches")).first()[0] or 0
+    placements = materialize(placed.select("topic", "url", "rank", "clicks", shown), "placements")
+    return placements, topics.agg(F.sum("searches")).first()[0] or 0
 
 
-def _fit_looks(patterns: DataFrame, searches: int, attractiveness: Column) -> dict[int, float]:
-    """Each rank's clicks per showing of an average page. Pages never clicked count as average."""
-    surplus = F.sum(F.col("count") * F.col("shown") * (F.col("attractiveness") - 1))
-    per_rank = (
-        patterns.withColumn("attractiveness", attractiveness)
-        .select("count", "attractiveness", F.inline("placements"))
-        .groupBy("rank")
-        .agg(F.sum(F.col("count") * F.col("clicks")) / (searches + surplus))
+def _patterns(placements: DataFrame) -> DataFrame:
+    """The placements of each `pattern`, which stands for `count` pages.
+
+    Most pages have a click or two, so many look alike to the model and are fitted as one.
+    """
+    listed = F.sort_array(F.collect_list(F.struct("rank", "clicks", "shown"))).alias("placements")
+    return materialize(
+        placements.groupBy("topic", "url")
+        .agg(listed)
+        .groupBy("placements")
+        .count()
+        .withColumn("pattern", F.monotonically_increasing_id())
+        .select("pattern", "count", F.inline("placements")),
+        "click-patterns",
     )
-    return dict(per_rank.collect())
 
 
-def _expected_clicks(looks: Mapping[int, float]) -> Column:
-    by_rank = F.lit([looks.get(rank, 0.0) for rank in range(DEEPEST_RANK + 1)])
-    return F.aggregate(
-        "placements", F.lit(0.0), lambda total, place: total + place.shown * by_rank[place.rank]
-    )
+def _fit_looks(patterns: DataFrame, searches: int, iterations: int) -> DataFrame:
+    """For every `rank` that occurs, its `look`: the clicks per showing of an average page there."""
+
+    def looks_given(rated: DataFrame) -> DataFrame:
+        # Pages that were never clicked count as average, and so add no surplus.
+        surplus = F.sum(F.col("count") * F.col("shown") * (F.col("attractiveness") - 1))
+        look = F.sum(F.col("count") * F.col("clicks")) / (searches + surplus)
+        return rated.groupBy("rank").agg(look.alias("look"))
+
+    page = Window.partitionBy("pattern")
+    expected = F.sum(F.col("shown") * F.col("look")).over(page)
+    attractiveness = _attractiveness(F.sum("clicks").over(page), expected)
+    with Scratch() as scratch, KeyedFacts(patterns, ["rank"], spread_by=["pattern"]) as by_rank:
+        all_average = patterns.withColumn("attractiveness", F.lit(1.0))
+        looks = scratch.materialize(looks_given(all_average), "looks")
+        for _ in range(iterations - 1):
+            rated = by_rank.lookup(looks).withColumn("attractiveness", attractiveness)
+            looks = scratch.replace(looks, looks_given(rated), "looks")
+        return materialize(looks, "looks")
 
 
-def _attractiveness(looks: Mapping[int, float]) -> Column:
-    return (F.col("clicks") + PRIOR_CLICKS) / (_expected_clicks(looks) + PRIOR_CLICKS)
+def _attractiveness(clicks: Column, expected_clicks: Column) -> Column:
+    return (clicks + PRIOR_CLICKS) / (expected_clicks + PRIOR_CLICKS)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendstream.operators.calendar import view_date
 from trendstream.operators.parsing import having
 from trendstream.operators.reuse import cached, materialize
 
@@ -20,22 +19,23 @@ OUTCOME_DAYS = 7
 def predict_user_return(views: DataFrame, cutoff: date) -> DataFrame:
     """For each user of the 14 days before `cutoff`, the chance of a view in the next 7 days.
 
-    A logistic model is fitted to the same question asked a week earlier, whose answer was known at
-    the cutoff. `returned` is what really happened, for testing the model.
+    A logistic model is fitted to the same question asked one week earlier, and at every week before
+    that whose 14 days the archive covers. `returned` is what really happened, for testing the model.
     """
-    earlier_cutoff = cutoff - timedelta(days=OUTCOME_DAYS)
-    days_after_cutoff = F.datediff(F.to_date("viewed_at"), F.lit(cutoff))
+    age = F.datediff(F.lit(cutoff), F.to_date("viewed_at")).alias("age")
     hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("viewed_at"))
     user_days = materialize(
         having(views, "user_id", "viewed_at")
-        .where(days_after_cutoff.between(-OUTCOME_DAYS - HISTORY_DAYS, OUTCOME_DAYS - 1))
-        .groupBy("user_id", view_date())
+        .where(age > -OUTCOME_DAYS)
+        .groupBy("user_id", age)
         .agg(F.count("*").alias("views"), F.bit_count(F.bit_or(hour_bit)).alias("hours")),
         "user-days",
     )
-    users = _users_at(user_days, cutoff)
-    label = F.col("returned").cast("int")
-    earlier_users = _users_at(user_days, earlier_cutoff).withColumn("label", label)
+    weeks_back, questions = F.col("weeks_back"), _weekly_questions(user_days)
+    covered = weeks_back * OUTCOME_DAYS + HISTORY_DAYS <= user_days.agg(F.max("age")).scalar()
+    users = questions.where(weeks_back == 0)
+    earlier_users = questions.where((weeks_back == 1) | ((weeks_back > 1) & covered))
+    earlier_users = earlier_users.withColumn("label", F.col("returned").cast("int"))
     with cached(earlier_users.select("features", "label")) as (training, examples):
         if examples:
             model = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(training)
@@ -47,11 +47,14 @@ def predict_user_return(views: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _users_at(user_days: DataFrame, cutoff: date) -> DataFrame:
-    """The recent users at `cutoff`, with `features` from before it and their outcome after it."""
-    age = F.datediff(F.lit(cutoff), "view_date")
+def _weekly_questions(user_days: DataFrame) -> DataFrame:
+    """The recent users at the cutoff and whole `weeks_back`, with `features` and their outcome."""
+    first = F.greatest(F.ceil((F.col("age") - HISTORY_DAYS) / OUTCOME_DAYS), F.lit(0))
+    weeks = F.explode(F.sequence(first, F.ceil(F.col("age") / OUTCOME_DAYS)))
+    age = F.col("age") - F.col("weeks_back") * OUTCOME_DAYS
     recent = age.between(1, HISTORY_DAYS)
-    users = user_days.groupBy("user_id").agg(
+    asked = user_days.withColumn("weeks_back", weeks)
+    users = asked.groupBy("user_id", "weeks_back").agg(
         F.sum(F.when(recent, F.col("views"))).alias("recent_views"),
         F.sum(F.when(recent, F.col("hours"))).alias("active_hours"),
         F.count_if(recent).alias("active_days"),
@@ -60,5 +63,5 @@ def _users_at(user_days: DataFrame, cutoff: date) -> DataFrame:
         F.max(F.when(recent, age)).alias("days_since_first"),
         F.bool_or(age.between(1 - OUTCOME_DAYS, 0)).alias("returned"),
     )
-    signals = [F.log1p(name) for name in users.columns if name not in ("user_id", "returned")]
+    signals = [F.log1p(name) for name in users.drop("user_id", "weeks_back", "returned").columns]
     return having(users, "recent_views").withColumn("features", array_to_vector(F.array(*signals)))

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendstream.functions import text
 from trendstream.operators.calendar import HOURS_PER_DAY
 from trendstream.operators.clustering import with_clusters
+from trendstream.operators.joins import lookup
 from trendstream.operators.labels import latest_labels
 from trendstream.operators.parsing import having
-from trendstream.operators.reuse import cached, materialize
+from trendstream.operators.reuse import materialize
 
-# This bounds the model, which every task holds a copy of, at 2 MiB per category.
-VOCABULARY_SIZE = 2**18
+# Every word and category counts as seen this much more often than it was.
+_SMOOTHING = 0.3
 
 
 def classify_topics(views: DataFrame, labels: DataFrame, cutoff: date) -> DataFrame:
@@ -29,31 +28,53 @@ def classify_topics(views: DataFrame, labels: DataFrame, cutoff: date) -> DataFr
     viewed = having(views, "topic").select("topic").distinct()
     held_out = F.col("category").isNotNull() & (F.to_date("labelled_at") >= cutoff)
     decisions = latest_labels(labels).select("topic", "category", held_out.alias("held_out"))
-    topics = viewed.join(decisions, "topic", "full").fillna({"held_out": False})
-
-    labelled = having(decisions, "category").where(~F.col("held_out")).withColumn("words", _words())
-    with cached(labelled) as (training, examples):
-        if examples:
-            predicted = _fit_and_predict(training, topics.withColumn("words", _words()))
-        else:
-            predicted = topics.withColumn("predicted", F.lit(None).cast("string"))
+    topics = materialize(
+        viewed.join(decisions, "topic", "full")
+        .fillna({"held_out": False})
+        .withColumns({"id": F.monotonically_increasing_id(), "words": _words()}),
+        "topics",
+    )
+    training = having(topics, "category").where(~F.col("held_out"))
+    sizes = training.groupBy("category").agg(F.count("*").alias("topics"), F.sum(F.size("words")))
+    categories = sorted(sizes.collect(), key=lambda row: (-row.topics, row.category))
+    if categories:
+        predicted = topics.join(_likeliest_categories(topics, training, categories), "id")
+    else:
+        predicted = topics.withColumn("predicted", F.lit(None).cast("string"))
     return predicted.select("topic", F.col("category").alias("label"), "held_out", "predicted")
 
 
-def _fit_and_predict(training: DataFrame, topics: DataFrame) -> DataFrame:
-    categories = StringIndexer(inputCol="category", outputCol="label").fit(training)
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-        NaiveBayes(smoothing=0.3),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=categories.labels),
+def _likeliest_categories(
+    topics: DataFrame, training: DataFrame, categories: list[tuple[str, int, int]]
+) -> DataFrame:
+    """The `predicted` one of `categories` (name, topics, words) for each `id`; ties to the first.
+
+    The model is a table with a row per word that topics are joined to, so it holds every word.
+    """
+    uses = F.array(*(F.count_if(F.col("category") == name) for name, _, _ in categories))
+    seen = training.select("category", F.explode("words").alias("word"))
+    model = materialize(seen.groupBy("word").agg(uses.alias("uses")), "word-uses")
+    added_words = _SMOOTHING * model.count()
+    scores = [
+        math.log(size + _SMOOTHING)
+        + F.sum(F.log((F.col("uses")[number] + _SMOOTHING) / (words + added_words)))
+        for number, (_, size, words) in enumerate(categories)
     ]
-    return Pipeline(stages=stages).fit(categories.transform(training)).transform(topics)
+    best = F.array_position("scores", F.array_max("scores")).cast("int")
+    words = topics.select("id", F.explode("words").alias("word"))
+    return (
+        lookup(words, model, ["word"], spread_by=["id"])
+        .groupBy("id")
+        # Sums are rounded so that ties do not depend on the order in which they were added.
+        .agg(F.array(*(F.round(score, 9) for score in scores)).alias("scores"))
+        .select("id", F.element_at(F.lit([row[0] for row in categories]), best).alias("predicted"))
+    )
 
 
 def _words() -> Column:
     """A topic's distinct words, with all pairs of adjacent characters standing in for Han words.
 
-    Every topic also gets the empty word, so that there is always a vocabulary.
+    Every topic also gets the empty word, so that the model knows at least one of its words.
     """
 
     def words_of(piece: Column) -> Column:

@@ -4,10 +4,17 @@ A word turns up between many different neighbours, while a fragment of one alway
 the word beside it. So a string's *variety* is its effective number of neighbours on its less varied
 side: e to the power of its branching entropy (Jin and Tanaka-Ishii, 2006). Topics are then cut
 into the likeliest sequence of varied strings.
+
+Strings of any length are candidates. They are grown level by level, each time to twice their
+length, and only from strings that recur; so the levels soon run out.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +26,21 @@ from trendstream.operators.ranking import top_per_group
 from trendstream.operators.reuse import materialize
 from trendstream.plans.trends.charts import daily_topic_views
 
-LONGEST_WORD = 4
 MIN_VARIETY = 1.9
 
-# Four characters are one word only if they make up this share of the uses of their rarer half.
+# A string is a phrase, not a word, if it consists of two words and has less than the first share of
+# the uses of each; or if it starts or ends with a word and has less than the second share of its.
 MIN_COHESION = 0.5
+MIN_ONE_SIDED_COHESION = 0.2
+
+_SHORTEST_WORD = 2
+_FIRST_LEVEL = 4
+
+# A longer run, such as pasted text, has in all only as much say as one of this length.
+_TYPED_LENGTH = 32
+
+# The code that stands for the neighbour at the edge of a run of Han characters.
+_EDGE = 0
 
 # Costs are negative log probabilities. Text outside the lexicon pays per word and per character,
 # so what is left between known words stays in one piece: usually a name seen only once.
@@ -39,13 +56,11 @@ def segment_topics(views: DataFrame) -> DataFrame:
         ),
         "topics",
     )
-    strings = _han_strings(topics)
-    known = (
-        lookup(strings, _lexicon(strings), ["word"], spread_by=["id"])
-        .groupBy("id")
-        .agg(F.map_from_entries(F.collect_set(F.struct("word", "cost"))).alias("costs"))
-    )
-    words = _cheapest_words(F.col("pieces"), F.transform("pieces", text.is_han), F.col("costs"))
+    found, total_variety = _varied_strings(_han_runs(topics))
+    cost = F.log(total_variety / F.col("variety")).alias("cost")
+    place = F.struct("piece", "at", "size", "uses", cost)
+    known = found.groupBy("id").agg(F.collect_list(place).alias("known"))
+    words = _cheapest_words(F.col("pieces"), F.coalesce("known", F.array()))
     return topics.join(known, "id", "left").select("topic", "views", words.alias("words"))
 
 
@@ -63,88 +78,138 @@ def daily_word_chart(views: DataFrame, places: int = 20) -> DataFrame:
     return ranked.select("view_date", "place", "word", "views", "topics")
 
 
-def _han_strings(topics: DataFrame) -> DataFrame:
-    """Each possible `word` in a topic, with its `left` and `right` neighbour (empty at an edge)."""
-    at, size = F.col("at"), F.col("size")
-    runs = topics.withColumn("run", F.explode(F.filter("pieces", text.is_han)))
-    padded = F.concat(F.lit([""]), F.regexp_extract_all("run", F.lit("."), 0), F.lit([""]))
-    characters = F.col("characters")
+def _han_runs(topics: DataFrame) -> DataFrame:
+    """Each Han `piece` of a topic as character `codes`, with an edge at both ends."""
+    codes = F.transform(F.regexp_extract_all("run", F.lit("."), 0), lambda char: F.ascii(char))
+    edged = F.concat(F.lit([_EDGE]), codes, F.lit([_EDGE])).alias("codes")
+    runs = topics.select("id", "views", F.posexplode("pieces").alias("piece", "run"))
+    han = runs.where(text.is_han(F.col("run")))
+    return materialize(han.select("id", "piece", "views", edged), "han-runs")
+
+
+def _varied_strings(runs: DataFrame) -> tuple[DataFrame, float]:
+    """Where varied strings stand, with their `uses` and `variety`; and the sum of all varieties."""
+    is_varied = F.col("variety") >= MIN_VARIETY
+    levels, places = [], []
+    growing = runs.withColumn("starts", F.sequence(F.lit(0), F.size("codes") - 3))
+    shortest, longest = _SHORTEST_WORD, _FIRST_LEVEL
+    while True:
+        strings = _strings(growing, shortest, longest)
+        measured = _varieties(strings, longest).where(is_varied | F.col("grows"))
+        levels.append(materialize(measured, "varieties"))
+        placed = strings.select("id", "piece", "at", "size", "word")
+        places.append(materialize(lookup(placed, levels[-1], ["word"], spread_by=["id"]), "places"))
+        if levels[-1].where("grows").isEmpty():
+            break
+        growing = runs.join(_next_starts(places[-1], longest), ["id", "piece"])
+        shortest, longest = longest + 1, 2 * longest
+    (total,) = reduce(DataFrame.union, levels).where(is_varied).agg(F.sum("variety")).first()
+    return reduce(DataFrame.union, places).where(is_varied), total or 0.0
+
+
+def _strings(runs: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """The strings of these sizes at `starts`: a hash as `word`, and a `left` and `right` code."""
+    at, size, codes = F.col("at"), F.col("size"), F.col("codes")
+    room = F.size(codes) - 2 - at
     return (
-        runs.select("id", "views", padded.alias("characters"), F.length("run").alias("length"))
-        .withColumn("at", F.explode(F.sequence(F.lit(1), "length")))
-        .withColumn("size", F.explode(F.lit(list(range(2, LONGEST_WORD + 1)))))
-        .where(at + size - 1 <= F.col("length"))
-        .select(
-            "id",
-            "views",
-            F.array_join(F.slice(characters, at + 1, size), "").alias("word"),
-            characters[at - 1].alias("left"),
-            characters[at + size].alias("right"),
-        )
+        runs.withColumn("at", F.explode("starts"))
+        .where(room >= shortest)
+        .withColumn("size", F.explode(F.sequence(F.lit(shortest), F.least(room, F.lit(longest)))))
+        .withColumn("word", F.xxhash64(F.slice(codes, at + 2, size)))
+        .withColumns({"left": codes[at], "right": codes[at + size + 1]})
+        .withColumn("say", F.least(_TYPED_LENGTH / (F.size(codes) - 2), F.lit(1.0)))
+        .drop("codes", "starts")
     )
 
 
-def _varieties(strings: DataFrame) -> DataFrame:
-    """Each string's `uses` and `variety`.
+def _varieties(strings: DataFrame, longest: int) -> DataFrame:
+    """Each string's `uses` and `variety`, and whether it `grows` into the next level.
 
     Topics weigh the square root of their views, so the many slips in typing a popular topic do not
     make its fragments look varied. The edge of a run counts as fully varied: a user put it there.
+    A string that always has the same character before it cannot be the start of a varied one.
     """
     sides = F.posexplode(F.array("left", "right")).alias("side", "neighbour")
     neighbours = (
-        strings.select("word", "views", sides)
-        .groupBy("word", "side", "neighbour")
-        .agg(F.sum(F.sqrt("views")).alias("weight"), F.count("*").alias("uses"))
+        strings.select("word", "size", "id", "views", "say", sides)
+        .groupBy("word", "size", "side", "neighbour")
+        .agg(
+            F.sum(F.col("say") * F.sqrt("views")).alias("weight"),
+            F.sum("say").alias("uses"),
+            F.min("id").alias("first_topic"),
+            F.max("id").alias("last_topic"),
+        )
     )
+    is_edge, is_left = F.col("neighbour") == _EDGE, F.col("side") == 0
 
-    def variety(side: int) -> Column:
-        weight = F.when(F.col("side") == side, F.col("weight"))
-        repetition = F.sum(weight * F.when(F.col("neighbour") != "", F.log(weight)).otherwise(0))
+    def variety(on_side: Column) -> Column:
+        weight = F.when(on_side, F.col("weight"))
+        repetition = F.sum(weight * F.when(is_edge, 0).otherwise(F.log(weight)))
         return F.sum(weight) / F.exp(repetition / F.sum(weight))
 
-    return neighbours.groupBy("word").agg(
-        (F.sum("uses") / 2).alias("uses"), F.least(variety(0), variety(1)).alias("variety")
+    recurs = F.min("first_topic") < F.max("last_topic")
+    may_start = (F.count_if(is_left) > 1) | F.bool_or(is_left & is_edge)
+    measured = neighbours.groupBy("word", "size").agg(
+        (F.sum("uses") / 2).alias("uses"),
+        F.least(variety(is_left), variety(~is_left)).alias("variety"),
+        ((F.col("size") == longest) & recurs & may_start).alias("grows"),
+        recurs.alias("recurs"),
     )
+    # A short run that people type on its own is a word; a long one must also occur elsewhere.
+    return measured.where((F.col("size") <= _FIRST_LEVEL) | F.col("recurs")).drop("size", "recurs")
 
 
-def _lexicon(strings: DataFrame) -> DataFrame:
-    """The strings that behave like words, each with its `cost`."""
-    varied = materialize(_varieties(strings).where(F.col("variety") >= MIN_VARIETY), "varied")
-    halves = varied
-    for name, start in (("first", 1), ("second", 3)):
-        half = F.when(F.length("word") == LONGEST_WORD, F.substring("word", start, 2))
-        uses = varied.select(F.col("word").alias(name), F.col("uses").alias(f"{name}_uses"))
-        halves = lookup(halves.withColumn(name, half), uses, [name], spread_by=["word"], how="left")
-    two_words = (F.col("uses") < MIN_COHESION * F.col("first_uses")) & (
-        F.col("uses") < MIN_COHESION * F.col("second_uses")
+def _next_starts(places: DataFrame, size: int) -> DataFrame:
+    """The `starts` of each piece's growing strings. One that overlaps itself counts once."""
+    ats = F.col("ats")
+    apart = F.filter(ats, lambda at, n: F.coalesce(at - F.get(ats, n - 1) >= size, F.lit(True)))
+    return (
+        places.where("grows")
+        .groupBy("id", "piece", "word")
+        .agg(F.sort_array(F.collect_list("at")).alias("ats"))
+        .groupBy("id", "piece")
+        .agg(F.flatten(F.collect_list(apart)).alias("starts"))
     )
-    cost = F.log(varied.agg(F.sum("variety")).scalar() / F.col("variety")).alias("cost")
-    return materialize(halves.where(~two_words.eqNullSafe(True)).select("word", cost), "lexicon")
 
 
-def _cheapest_words(pieces: Column, is_han: Column, costs: Column) -> Column:
-    """Cut each Han piece into the words with the least total cost, given those of its topic."""
+def _cheapest_words(pieces: Column, known: Column) -> Column:
+    """Cut each piece into the words with the least total cost, given the strings `known` in it."""
 
-    def cut(run: str, known: dict[str, float]) -> list[str]:
-        def cost(word: str) -> float:
-            return known.get(word, _UNKNOWN_WORD_COST + _UNKNOWN_CHARACTER_COST * len(word))
+    def is_phrase(string: str, uses: dict[str, float]) -> bool:
+        for size in {len(part) for part in uses if len(part) <= len(string) - _SHORTEST_WORD}:
+            for cut_at in (size, len(string) - size):
+                parts = uses.get(string[:cut_at], 0), uses.get(string[cut_at:], 0)
+                one_sided = MIN_ONE_SIDED_COHESION * max(parts) * (len(string) > _FIRST_LEVEL)
+                if uses[string] < max(MIN_COHESION * min(parts), one_sided):
+                    return True
+        return False
 
-        best = [(0.0, 0)]
+    def cut(run: str, costs: dict[str, float]) -> list[str]:
+        sizes = set(map(len, costs))
+        # For each end: the least cost up to there, and where its last word starts.
+        best, unknown = [(0.0, 0)], (math.inf, 0)
         for end in range(1, len(run) + 1):
-            starts = range(max(end - LONGEST_WORD, 0), end)
-            best.append(min((best[start][0] + cost(run[start:end]), start) for start in starts))
+            cost, start = min(unknown, (best[-1][0] + _UNKNOWN_WORD_COST, end - 1))
+            unknown = (cost + _UNKNOWN_CHARACTER_COST, start)
+            starts = (end - size for size in sizes if size <= end)
+            ending = [(best[at][0] + costs.get(run[at:end], math.inf), at) for at in starts]
+            best.append(min([unknown, *ending]))
         words, end = [], len(run)
         while end:
             words.append(run[best[end][1] : end])
             end = best[end][1]
         return words[::-1]
 
-    def cut_topic(texts: list[str], flags: list[bool], known: dict[str, float] | None) -> list[str]:
-        parts = (cut(piece, known or {}) if han else [piece] for piece, han in zip(texts, flags))
-        return [word for part in parts for word in part]
+    def cut_topic(texts: list[str], places: list[dict]) -> Iterator[str]:
+        strings = {texts[p["piece"]][p["at"] : p["at"] + p["size"]]: p for p in places}
+        uses = {string: place["uses"] for string, place in strings.items()}
+        costs = {s: place["cost"] for s, place in strings.items() if not is_phrase(s, uses)}
+        with_words = {place["piece"] for place in places}
+        for number, piece in enumerate(texts):
+            yield from cut(piece, costs) if number in with_words else [piece]
 
     @F.pandas_udf("array<string>")
-    def cut_topics(texts: pd.Series, flags: pd.Series, known: pd.Series) -> pd.Series:
-        return pd.Series(map(cut_topic, texts, flags, known), dtype=object)
+    def cut_topics(texts: pd.Series, places: pd.Series) -> pd.Series:
+        return pd.Series([list(words) for words in map(cut_topic, texts, places)], dtype=object)
 
-    return cut_topics(pieces, is_han, costs)
+    return cut_topics(pieces, known)
