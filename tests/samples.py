@@ -12,12 +12,15 @@ from trendstream.sources.tables import SCHEMAS
 # Half an hour before a night on which New York's clocks skip from 02:00 to 03:00.
 START = datetime(2024, 3, 9, 23, 30)
 
+_RESULT = pa.struct({"result_rank": pa.int32(), "url": pa.string(), "clicked": pa.bool_()})
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "boolean": pa.bool_(),
     "string": pa.string(),
     "binary": pa.binary(),
     "timestamp_ntz": pa.timestamp("us"),
+    "array": pa.list_(_RESULT),
 }
 
 ODD_TOPICS = [
@@ -129,6 +132,7 @@ def odd_tables(seed=0):
             (number, _topic(rng), rng.choice(categories), at(_seconds(rng, days=9)))
             for number in rng.sample(range(1000), 60)
         ],
+        "search_impressions": _odd_impressions(rng),
     }
 
 
@@ -209,7 +213,17 @@ def _odd_views(rng):
     return views
 
 
+def _odd_impressions(rng):
+    shown = [None, (1, "a.test/1", True), (0, None, False), (None, "a.test/2", None)]
+    lists = [None, [], *(rng.choices(shown, k=2) for _ in range(9))]
+    searches = [
+        (n, None, rng.choice([None, "", "u", "v"]), rng.choice([None, _topic(rng)]), None, results)
+        for n, results in enumerate(rng.choices(lists, k=300))
+    ]
+    return searches + rng.choices(searches, k=40)
+
+
 def _arrow(name, rows):
-    columns = [column.split() for column in SCHEMAS[name].split(",")]
-    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
+    columns = [column.split() for column in SCHEMAS[name].split(", ")]
+    schema = pa.schema([(column, _ARROW_TYPES[kind.partition("<")[0]]) for column, kind in columns])
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)

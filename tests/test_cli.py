@@ -52,6 +52,10 @@ def run_job(name, data_dir, *arguments):
     cli.main([name, "--once", *source, "--checkpoint", str(data_dir.parent / name), *arguments])
 
 
+def printed_rows(capsys):
+    return [json.loads(row) for row in capsys.readouterr().out.splitlines()]
+
+
 def report(capsys, *arguments):
     cli.main(["report", *arguments])
     return json.loads(capsys.readouterr().out)
@@ -107,6 +111,8 @@ def test_hour_jobs_and_their_report(spark, data_dir, table, capsys):
     run_job("hour-views", data_dir, *table("hourly"))
     hourly = report(capsys, "hour-views", *table("hourly"))
     assert hourly == {"hourList": ["07", None], "topicNumList": [4, 1]}
+    cli.main(["lookup-hour", "07", "default", *table("hourly")])
+    assert [row["times"] for row in printed_rows(capsys)] == [4, None]
     run_job("hour-history", data_dir, *table("history"))
     cli.main(["show", "hour-history", *table("history")])
     assert "|0|07|4|" in capsys.readouterr().out.replace(" ", "")
@@ -125,6 +131,31 @@ def test_query_writes_its_result(spark, data_dir, tmp_path):
     assert spark.read.parquet(output).collect() == [(4,)]
 
 
+def test_query_uses_no_date_that_was_not_given(spark, data_dir, tmp_path):
+    cli.main(["query", "report_top_topics", "--data", str(data_dir), "--output", f"{tmp_path}/out"])
+    shown = date.fromisoformat(spark.read.parquet(f"{tmp_path}/out").first().report_date)
+    assert abs((shown - date.today()).days) <= 1
+    with pytest.raises(SystemExit, match="needs --cutoff"):
+        cli.main(["query", "forecast_hour_views", "--data", str(data_dir)])
+
+
+def test_lag_of_a_job_that_reads_only_some_feeds(spark, data_dir, tmp_path, capsys):
+    run_job("hour-views", data_dir, "--table", f"{tmp_path}/hours", "--commit-to", f"{tmp_path}/c")
+    cli.main(["lag", "--data", str(data_dir), "--commits", f"{tmp_path}/c"])
+    lags = [(row["consumer_group"], row["feed"], row["unread"]) for row in printed_rows(capsys)]
+    assert lags == [("hour_views", "partner", 1), ("hour_views", "web", 0)]
+
+
+def test_widths_come_from_the_database(spark, data_dir, database_url, run_sql, tmp_path, capsys):
+    run_sql("CREATE TABLE topics (topic VARCHAR(3), times BIGINT)")
+    run_sql('CREATE TABLE hours ("hour" VARCHAR(10), times SMALLINT)')
+    misfits = f"{tmp_path}/misfits"
+    cli.main(["check-widths", "--data", str(data_dir), "--misfits", misfits, "--jdbc-url", database_url])
+    columns = [(row["allowed"], row["must_widen"]) for row in printed_rows(capsys)]
+    assert columns == [(10, False), (32767, False), (None, False), (3, True)]
+    assert_rows(spark.read.parquet(misfits), [("topics", "elsewhere", 1)])
+
+
 def test_take_over_counts_from_the_groups_last_commit(spark, data_dir, tmp_path):
     earlier = ["--commits", f"{data_dir}/offset_commits.parquet", "--consumer-group", "old"]
     retained = ["--retained", f"{data_dir}/log_records.parquet"]

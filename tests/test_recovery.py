@@ -12,8 +12,10 @@ from tests.compare import assert_matches_sql
 from trendstream import catalog
 from trendstream.files import SharedPath
 from trendstream.operators.reuse import cached
+from trendstream.plans.audits.broker import consumer_lag
 from trendstream.session import session_settings
 from trendstream.sinks.folder import FolderTable
+from trendstream.sinks.table import Load
 from trendstream.sources.streams import stream_files, subscribe
 from trendstream.sources.tables import SCHEMAS, read_hour_table, read_table
 from trendstream.streaming import (
@@ -26,6 +28,7 @@ from trendstream.streaming import (
     visits,
     windows,
 )
+from trendstream.streaming.commits import CommitFolder
 from trendstream.streaming.runner import StreamSettings
 
 DEFINITIONS = catalog.definitions()
@@ -47,7 +50,8 @@ class Ordeal:
     """Feeds a job the odd rows in three batches.
 
     The job crashes after each write of the second batch. In the third, it loses what its executors
-    hold before it has written anything.
+    hold before it has written anything. With `after_crash`, it also crashes in the first batch, and
+    that function is called after every crash.
     """
 
     def __init__(self, spark, folder, data_dir, monkeypatch):
@@ -65,7 +69,7 @@ class Ordeal:
         table.replace(rows)
         return table
 
-    def run(self, start, *arguments, source="log_records", order=None):
+    def run(self, start, *arguments, source="log_records", order=None, after_crash=None):
         rows = samples.odd_tables()[source]
         if order:
             rows.sort(key=order)
@@ -80,9 +84,11 @@ class Ordeal:
             start(stream, settings, *arguments).wait()
 
         deliver("first", rows[:third])
+        if after_crash:
+            self._crash_until_done(run_once, after_crash)
         run_once()
         deliver("second", rows[third:-third])
-        assert self._crash_until_done(run_once) > 0 or start is land_web_and_app
+        assert self._crash_until_done(run_once, after_crash) > 0 or start is land_web_and_app
         deliver("third", rows[-third:])
         self._monkeypatch.setattr(runner, "cached", cached_and_lost)
         run_once()
@@ -90,7 +96,7 @@ class Ordeal:
     def check(self, result, name):
         assert_matches_sql(result, DEFINITIONS[name], self.data_dir)
 
-    def _crash_until_done(self, run_once):
+    def _crash_until_done(self, run_once, after_crash):
         publish = SharedPath.publish_text
 
         def publish_and_crash(*arguments):
@@ -104,8 +110,10 @@ class Ordeal:
                 try:
                     run_once()
                     return crashes
-                except StreamingQueryException as error:
+                except (StreamingQueryException, RuntimeError) as error:
                     assert "planned crash" in str(error)
+                if after_crash:
+                    after_crash()
 
 
 @pytest.fixture
@@ -125,9 +133,11 @@ def land_web_and_app(records, settings, landed):
 RECORD_JOBS = {
     "running_topic_counts": (topics.start_topic_totals, topics.totals_table),
     "live_distinct_topic_count": (topics.start_topic_count, topics.topic_count_table),
-    "live_dashboard_job": (dashboard.start_dashboard, dashboard.Dashboard),
     "subscribe_and_decode": (land_web_and_app, delivery.LandedLines),
-    "stream_exactly_once_totals": (delivery.start_exactly_once_totals, topics.totals_table),
+    "stream_exactly_once_totals": (
+        delivery.start_exactly_once_totals,
+        delivery.summed_totals_table,
+    ),
     "stream_sliding_top_topics": (windows.start_sliding_top_topics, windows.sliding_rankings_table),
     "stream_feed_health": (windows.start_feed_health, windows.feed_health_table),
     "stream_burst_alerts": (alerts.start_burst_alerts, alerts.bursts_table),
@@ -146,6 +156,36 @@ def test_job_with_one_table(ordeal, name):
     ordeal.check(open_table(ordeal.spark, ordeal.path("table")).read(), name)
 
 
+def test_dashboard_shows_one_whole_batch_after_every_crash(ordeal):
+    board, shown = dashboard.Dashboard(ordeal.spark, ordeal.path("dashboard")), []
+
+    def read():
+        shown.append(frozenset(map(tuple, board.read().collect())))
+
+    ordeal.run(dashboard.start_dashboard, board, after_crash=read)
+    ordeal.check(board.read(), "live_dashboard_job")
+    empty, *whole_batches = dict.fromkeys(shown)
+    assert empty == {("total", "totalTopics", 0)}
+    assert len(whole_batches) == 2
+
+
+def test_positions_are_committed_once_and_only_for_stored_batches(ordeal):
+    ranking, topic_set = ordeal.copy("stored_top_topics"), ordeal.copy("known_topics")
+    folder = CommitFolder(ordeal.spark, ordeal.path("commits"))
+    group = folder.group("top_topics")
+
+    def commits_follow_the_tables():
+        assert all(topic_set.has(Load(*load)) for load in group.commits.loads().items())
+
+    job = (topics.start_top_topics, ranking, topic_set, 20, group)
+    ordeal.run(*job, after_crash=commits_follow_the_tables)
+    ordeal.check(ranking.read(), "top_topics_job")
+    ordeal.check(topic_set.read(), "topic_set_job")
+    lag = consumer_lag(read_table(ordeal.spark, ordeal.data_dir, "log_records"), folder.read())
+    assert [row.unread for row in lag.collect()] == [0] * 4
+    assert folder.read().dropna().count() == 3 * 4
+
+
 def test_top_topics(ordeal):
     ranking, topic_set = ordeal.copy("stored_top_topics"), ordeal.copy("known_topics")
     ordeal.run(topics.start_top_topics, ranking, topic_set)
@@ -179,7 +219,7 @@ def test_hour_history(ordeal):
 def test_user_sessions(ordeal, order):
     sessions = visits.sessions_table(ordeal.spark, ordeal.path("sessions"))
     ordeal.run(visits.start_user_sessions, sessions, source="search_views", order=order)
-    ordeal.check(sessions.read().drop("end_date"), "stream_user_sessions")
+    ordeal.check(sessions.read().drop(*visits.SESSION_SLOTS), "stream_user_sessions")
 
 
 def test_new_topic_alerts(ordeal):

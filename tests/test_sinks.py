@@ -12,6 +12,8 @@ from trendstream.sinks import folder
 from trendstream.sinks.database import DatabaseTable
 from trendstream.sinks.folder import DatedTable, FolderTable, KeyedTable
 from trendstream.sinks.table import Load
+from trendstream.streaming import hours, topics
+from trendstream.streaming.runner import StreamSettings
 
 SCHEMA = "hour string, times bigint"
 MONDAY, TUESDAY = date(2024, 6, 3), date(2024, 6, 4)
@@ -68,9 +70,43 @@ def test_a_failed_write_changes_nothing(open_table, rows):
     assert not table.has(Load("job"))
 
 
-def test_a_database_error_rolls_back_and_keeps_the_table_definition(spark, database_url, rows):
-    DatabaseTable(spark, database_url, "hours", SCHEMA, text_length=4).replace(rows(("07", 1)))
+def test_keys_of_any_length_are_kept_apart(open_table, rows):
+    one, other, longest = "天" * 19_999 + "a", "天" * 19_999 + "b", "x" * 200_000
+    table = open_table()
+    table.replace(rows((one, 1)))
+    table.add_missing(rows((one, 2), (other, 2)), ["hour"])
+    table.upsert(rows((other, 3), (longest, 3)), ["hour"])
+    assert_rows(table.read(), [(one, 1), (other, 3), (longest, 3)])
+    assert_rows(table.read().where(F.col("hour") == one), [(one, 1)])
+    assert table.limits() == {}
+
+
+def test_a_created_table_has_an_indexed_key(spark, database_url):
+    DatabaseTable(spark, database_url, "hours", SCHEMA)
+    connection = spark._jvm.java.sql.DriverManager.getConnection(database_url)
+    indexes = connection.getMetaData().getIndexInfo(None, None, "HOURS", False, False)
+    assert indexes.next() and indexes.getString("COLUMN_NAME") == "hour_sha256"
+
+
+def test_a_job_names_the_narrow_columns_before_it_starts(spark, database_url, run_sql, tmp_path):
+    run_sql("CREATE TABLE ranking (topic VARCHAR(200), times INT)")
+    run_sql('CREATE TABLE hours ("hour" VARCHAR(10), times INT)')
+    records, settings = spark.range(0), StreamSettings(str(tmp_path))
+    ranking = DatabaseTable(spark, database_url, "ranking", topics.TOTALS_SCHEMA)
+    topic_set = DatabaseTable(spark, database_url, "topics", topics.TOPIC_SET_SCHEMA)
+    with pytest.raises(ValueError, match=r": topic in ranking \(up to 200\), times in ranking"):
+        topics.start_top_topics(records, settings, ranking, topic_set)
+    with pytest.raises(ValueError, match=r": times in hours \(up to 2147483647\)$"):
+        hours.start_hour_views(records, settings, DatabaseTable(spark, database_url, "hours", SCHEMA))
+
+
+def test_an_existing_table_keeps_its_definition_and_rolls_back(spark, database_url, run_sql, rows):
+    run_sql('CREATE TABLE hours ("hour" VARCHAR(4), times BIGINT)')
     table = DatabaseTable(spark, database_url, "hours", SCHEMA)
+    table.replace(rows(("07", 0), (None, 0)))
+    table.upsert(rows(("07", 1), ("07 ", 2)), ["hour"])
+    assert_rows(table.read(), [("07", 1), ("07 ", 2), (None, 0)])
+    table.replace(rows(("07", 1)))
     with pytest.raises(Py4JJavaError, match="truncation"):
         table.upsert(rows(("07", 2), ("too long", 3)), ["hour"])
     assert_rows(table.read(), [("07", 1)])
@@ -136,6 +172,33 @@ def test_only_a_writers_own_outdated_files_are_removed(spark, tmp_path, rows, mo
     assert len(files_in(tmp_path)) == len(earlier) + 2
 
 
+def test_what_earlier_runs_left_behind_is_listed(spark, tmp_path, rows):
+    for step in range(5):
+        FolderTable(spark, str(tmp_path), SCHEMA).replace(rows(("07", step)))
+    FolderTable(spark, str(tmp_path), SCHEMA).append(rows(("08", 5)))
+    (tmp_path / "data" / "segment=0000000007-unpublished").mkdir()
+    outdated = folder.outdated_paths(spark, str(tmp_path), kept_versions=1)
+    assert len(outdated) == 5 + 4
+    needed = FolderTable(spark, str(tmp_path), SCHEMA).read().inputFiles()
+    assert not [path for path in outdated for file in needed if path in file]
+
+
+def test_deletions_are_dropped_once_no_older_segment_is_left(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(folder, "SEGMENTS_PER_TIER", 2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["hour"])
+    table.merge(rows(("07", 1), ("08", 1)))
+    table.merge(rows(("07", 1, True), ("09", 1, True), schema=f"{SCHEMA}, removed boolean"))
+    assert_rows(spark.read.parquet(*table.read().inputFiles()), [("08", 1, False)])
+
+
+def test_summed_table_adds_each_load_once(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(folder, "SEGMENTS_PER_TIER", 3)
+    table = folder.SummedTable(spark, str(tmp_path), SCHEMA)
+    for step in (0, 1, 1, 2, 3):
+        table.add(rows(("all", 1), (f"{step % 2}", 10)), Load("job", step))
+    assert_rows(table.read(), [("all", 4), ("0", 20), ("1", 20)])
+
+
 def test_dated_table_replaces_only_the_dates_given(spark, tmp_path, rows):
     schema = "day date, times bigint"
     table = DatedTable(spark, str(tmp_path), schema, "day")

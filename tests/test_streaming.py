@@ -10,9 +10,11 @@ from tests.compare import assert_rows
 from tests.samples import at, line, record, view, write_file
 from trendstream.session import session_settings
 from trendstream.sinks.folder import FolderTable
+from trendstream.sinks.table import Load
 from trendstream.sources.streams import stream_files
 from trendstream.sources.tables import SCHEMAS
 from trendstream.streaming import alerts, delivery, heavy_topics, hours, topics, visits
+from trendstream.streaming.commits import CommitFolder
 from trendstream.streaming.runner import STATE_DEFAULTS, StreamSettings
 
 
@@ -154,6 +156,22 @@ def test_reading_the_whole_stream_again_leaves_the_topic_set_as_it_is(feed):
     assert_rows(topic_set.read(), [("a",), ("b",)])
 
 
+def test_a_resumed_job_learns_what_another_added_to_its_topic_set(spark, feed):
+    topic_set = feed.table("set", topics.TOPIC_SET_SCHEMA)
+    feed.run(views_of("a"), topics.start_topic_set, topic_set)
+    topic_set.append(spark.sql("SELECT 'b' AS topic"), Load("another job"))
+    for names in ("c", "abd"):
+        feed.run(views_of(names), topics.start_topic_set, topic_set)
+    assert_rows(topic_set.read(), [(name,) for name in "abcd"])
+
+
+def test_any_record_moves_a_position_and_an_empty_batch_does_not(spark, feed):
+    history, commits = feed.table("history", hours.HISTORY_SCHEMA), CommitFolder(spark, feed.path("c"))
+    for rows in ([record(7, None)], [], [record(3, line()), record(0, "broken", partition=1)]):
+        feed.run(rows, hours.start_hour_history, history, commits.group("history"))
+    assert_rows(commits.read()[["msg_partition", "next_offset"]], [(0, 8), (0, 8), (1, 1)])
+
+
 def test_late_rows_withdraw_a_burst_alert(spark, feed):
     table = alerts.bursts_table(spark, feed.path("alerts"))
     feed.run(views_of("a" * 5, seconds=3600), alerts.start_burst_alerts, table)
@@ -167,18 +185,18 @@ def test_a_late_view_joins_two_sessions(spark, view_feed, no_broadcast):
     view_feed.run([view(1, 0), view(2, 3600)], visits.start_user_sessions, sessions)
     assert sessions.read().count() == 2
     view_feed.run([view(3, 1800, topic="[b]")], visits.start_user_sessions, sessions)
-    assert_rows(sessions.read(), [("u", at(0), at(3600), 3, 2, at(3600).date())])
+    assert_rows(sessions.read().drop(*visits.SESSION_SLOTS), [("u", at(0), at(3600), 3, 2)])
 
 
 def test_a_session_is_found_again_after_midnight(spark, view_feed):
     sessions = visits.sessions_table(spark, view_feed.path("sessions"))
     for number, seconds in enumerate([-1800, 1700, 0, 3500]):
         view_feed.run([view(number, seconds)], visits.start_user_sessions, sessions)
-    assert_rows(sessions.read().drop("end_date"), [("u", at(-1800), at(3500), 4, 1)])
+    assert_rows(sessions.read().drop(*visits.SESSION_SLOTS), [("u", at(-1800), at(3500), 4, 1)])
 
 
 def test_a_record_redelivered_days_later_counts_once(spark, feed):
-    totals = topics.totals_table(spark, feed.path("totals"))
+    totals = delivery.summed_totals_table(spark, feed.path("totals"))
     first, later = record(63, line("a")), record(0, line("a"), seconds=5 * 86400)
     for rows in ([first], [later], [first], [later, record(64, line("a"), seconds=9 * 86400)]):
         feed.run(rows, delivery.start_exactly_once_totals, totals)

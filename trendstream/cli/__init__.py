@@ -15,7 +15,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Bad arguments end the program before Spark is started."""
     parser = build_parser()
     args = parser.parse_args(argv)
-    if args.jdbc_url:
+    if args.jdbc_url and "table" in args:
         try:
             checked_table_name(args.table)
         except ValueError as error:

@@ -22,13 +22,18 @@ def add_table(parser: ArgumentParser, *, database: bool) -> None:
     """Add `--table`, and with `database` the options that place it in a database."""
     parser.add_argument("--table", required=True, type=text, help="the table's folder")
     if database:
-        parser.add_argument("--jdbc-url", help="makes --table the name of a table in this database")
-        parser.add_argument(
-            "--jdbc-properties",
-            type=_settings_file,
-            metavar="FILE",
-            help="a file of KEY=VALUE lines, such as user and password",
-        )
+        add_database(parser, "makes --table the name of a table in this database")
+
+
+def add_database(parser: ArgumentParser, purpose: str) -> None:
+    """Add the options that name a database."""
+    parser.add_argument("--jdbc-url", help=purpose)
+    parser.add_argument(
+        "--jdbc-properties",
+        type=_settings_file,
+        metavar="FILE",
+        help="a file of KEY=VALUE lines, such as user and password",
+    )
 
 
 def open_table(spark: SparkSession, args: Namespace, name: str, schema: str) -> Table:

@@ -1,31 +1,53 @@
-"""Commands that run once: reports, imports, backfills and the ready-made queries."""
+"""Commands that run once: reports, lookups, checks, imports, backfills and the ready-made queries."""
 
 from __future__ import annotations
 
 import inspect
+import json
 from argparse import Namespace
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from trendstream import catalog
-from trendstream.cli.arguments import AddCommand, add_table, open_table, text
-from trendstream.plans.dashboard import reports
+from trendstream.cli.arguments import AddCommand, add_database, add_table, open_table, positive, text
+from trendstream.plans.audits import broker, widths
+from trendstream.plans.dashboard import reports, stored_tables
 from trendstream.plans.ingest import archive, daily_tables
+from trendstream.sinks.database import existing_limits
+from trendstream.sinks.folder import KEPT_VERSIONS, outdated_paths
 from trendstream.sources.log_files import read_rolled_logs
 from trendstream.sources.tables import read_hour_table, read_records, read_table
+from trendstream.streaming.commits import CommitFolder
 from trendstream.streaming.dashboard import Dashboard
 from trendstream.streaming.hours import HOURS_SCHEMA
 from trendstream.streaming.topics import TOPIC_SET_SCHEMA, TOTALS_SCHEMA
 
 
 def add_commands(add_command: AddCommand) -> None:
-    """Add `report`, `import`, `archive`, `backfill` and `query`."""
+    """Add all commands that run once."""
     report = add_command("report", "Print a JSON report, or all three of a dashboard.", _report)
     report.add_argument("report", choices=["total-topics", "top-topics", "hour-views", "dashboard"])
     report.add_argument("--date", type=date.fromisoformat, help="the date shown (default: today)")
     add_table(report, database=True)
 
+    look_up = add_command("lookup-hour", "Look up hours in an hour job's table.", _lookup_hour)
+    look_up.add_argument("hours", nargs="+", metavar="HOUR", help="such as 07 or default")
+    add_table(look_up, database=True)
+
+    lag = add_command("lag", "Show how far the jobs are behind the retained records.", _lag)
+    lag.add_argument("--commits", required=True, type=text, help="the jobs' --commit-to folder")
+
+    check = add_command("check-widths", "Say which columns of old tables to widen.", _check_widths)
+    check.add_argument("--misfits", required=True, type=text, help="a new folder for such keys")
+    add_database(check, "take the limits from the tables in this database")
+    for name in widths.KEY_COLUMNS:
+        check.add_argument(f"--{name}-table", default=name, help="its name in the database")
+
+    outdated = add_command("outdated", "List the files that a table no longer needs.", _outdated)
+    outdated.add_argument("--keep", type=positive, default=KEPT_VERSIONS, help="versions to keep")
+    add_table(outdated, database=False)
+
     load = add_command("import", "Fill a job's empty table with what earlier runs left.", _import)
     load.add_argument("name", choices=["known_topics", "stored_top_topics", "stored_hour_views"])
     add_table(load, database=True)
@@ -44,8 +66,12 @@ def add_commands(add_command: AddCommand) -> None:
     query.add_argument(
         "--cutoff", type=date.fromisoformat, help="for learned jobs: learn from before this date"
     )
+    query.add_argument("--hours", nargs="+", metavar="HOUR", help="for lookup_hour")
+    query.add_argument(
+        "--date", dest="report_date", type=date.fromisoformat, help="for reports (default: today)"
+    )
 
-    for command in (load, keep, query):
+    for command in (lag, check, load, keep, query):
         command.add_argument("--data", required=True, type=text, help="the data folder")
 
 
@@ -60,11 +86,44 @@ def _report(spark: SparkSession, args: Namespace) -> None:
         hours = open_table(spark, args, args.table, HOURS_SCHEMA)
         report = reports.hour_views_report(hours.read())
     else:
-        report = Dashboard(spark, args.table).reports.read().orderBy("panel")
+        report = Dashboard(spark, args.table).published_reports().orderBy("panel")
     for row in report.collect():
         print(row.report)
 
 
+def _lookup_hour(spark: SparkSession, args: Namespace) -> None:
+    stored = open_table(spark, args, args.table, HOURS_SCHEMA).read()
+    _print_rows(stored_tables.lookup_hours(stored, args.hours))
+
+
+def _lag(spark: SparkSession, args: Namespace) -> None:
+    commits = CommitFolder(spark, args.commits).read()
+    _print_rows(broker.consumer_lag(read_records(spark, args.data), commits))
+
+
+def _check_widths(spark: SparkSession, args: Namespace) -> None:
+    limits = widths.NARROW_LIMITS
+    if args.jdbc_url:
+        names = {"topics": args.topics_table, "hours": args.hours_table}
+        limits = {
+            table: existing_limits(spark, args.jdbc_url, name, args.jdbc_properties)
+            for table, name in names.items()
+        }
+    records, saved = read_records(spark, args.data), read_table(spark, args.data, "topic_totals")
+    _print_rows(widths.check_table_widths(records, saved, limits, args.misfits))
+
+
+def _outdated(spark: SparkSession, args: Namespace) -> None:
+    for path in outdated_paths(spark, args.table, args.keep):
+        print(path)
+
+
+def _print_rows(report: DataFrame) -> None:
+    """Print a small report as one JSON object per row."""
+    for row in report.orderBy(report.columns).collect():
+        print(json.dumps(row.asDict(), ensure_ascii=False, default=str))
+
+
 def _import(spark: SparkSession, args: Namespace) -> None:
     read = read_hour_table if args.name == "stored_hour_views" else read_table
     rows = read(spark, args.data, args.name)
@@ -87,9 +146,11 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     query = catalog.queries()[args.name]
-    parameters = {"cutoff": args.cutoff} if args.cutoff else {}
-    if not parameters.keys() <= inspect.signature(query).parameters.keys():
-        raise SystemExit(f"{args.name} takes no cutoff")
+    takes = inspect.signature(query).parameters
+    for name in ("cutoff", "hours"):
+        if (name in takes) != (getattr(args, name) is not None):
+            raise SystemExit(f"{args.name} {'needs' if name in takes else 'takes no'} --{name}")
+    parameters = {n: getattr(args, n) for n in ("cutoff", "hours", "report_date") if n in takes}
     result = query(spark, args.data, **parameters)
     if args.output:
         result.write.parquet(args.output)

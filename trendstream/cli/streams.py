@@ -16,6 +16,7 @@ from trendstream.sources import streams
 from trendstream.sources.tables import SCHEMAS
 from trendstream.streaming import (
     alerts,
+    commits,
     dashboard,
     delivery,
     heavy_topics,
@@ -38,6 +39,8 @@ class _Stream:
     # Which of `_JOB_OPTIONS` it takes.
     options: tuple[str, ...] = ()
     reads: str = "log_records"
+    # Whether it can commit its read positions under a consumer group.
+    has_group: bool = False
 
     @property
     def takes_database(self) -> bool:
@@ -50,17 +53,22 @@ _STREAMS = {
         topics.start_top_topics,
         topics.TOTALS_SCHEMA,
         ("--top", "--topic-set"),
+        has_group=True,
     ),
     "topic-set": _Stream(
         "Keep the set of all topics.", topics.start_topic_set, topics.TOPIC_SET_SCHEMA
     ),
     "hour-views": _Stream(
-        "Keep the views per cleaned hour of day.", hours.start_hour_views, hours.HOURS_SCHEMA
+        "Keep the views per cleaned hour of day.",
+        hours.start_hour_views,
+        hours.HOURS_SCHEMA,
+        has_group=True,
     ),
     "hour-history": _Stream(
         "Append the views per uncleaned hour after each batch.",
         hours.start_hour_history,
         hours.HISTORY_SCHEMA,
+        has_group=True,
     ),
     "dashboard": _Stream(
         "Keep the dashboard's tables and its three reports.",
@@ -80,7 +88,7 @@ _STREAMS = {
     "exactly-once-totals": _Stream(
         "Keep topic totals that ignore redelivered records.",
         delivery.start_exactly_once_totals,
-        topics.totals_table,
+        delivery.summed_totals_table,
     ),
     "take-over": _Stream(
         "Count topics from where a consumer group left off; positions go to <table>_positions.",
@@ -183,6 +191,13 @@ def _add_arguments(parser: ArgumentParser, stream: _Stream) -> None:
     parser.add_argument("--checkpoint", required=True, type=text, help="folder for the job's state")
     for option in stream.options:
         parser.add_argument(option, **_JOB_OPTIONS[option])
+    if stream.has_group:
+        parser.add_argument("--commit-to", type=text, help="folder to publish read positions in")
+        parser.add_argument(
+            "--group",
+            type=commits.checked_group_name,
+            help="the consumer group that commits (default: the command, with _ for -)",
+        )
     add_table(parser, database=stream.takes_database)
 
 
@@ -229,6 +244,9 @@ def _job_parameters(spark: SparkSession, args: Namespace) -> dict[str, Any]:
     if "topic_set" in args:
         name = args.topic_set or f"{beside_table}_topics"
         parameters["topic_set"] = open_table(spark, args, name, topics.TOPIC_SET_SCHEMA)
+    if "commit_to" in args and args.commit_to:
+        name = args.group or args.command.replace("-", "_")
+        parameters["group"] = commits.CommitFolder(spark, args.commit_to).group(name)
     if "known_topics" in args:
         parameters["known_topics"] = read(args.known_topics, "known_topics")
     if "consumer_group" in args:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,11 +85,15 @@ def _blocks(sendings: DataFrame) -> DataFrame:
     )
 
 
-def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
-    """For every consumer group and partition: its position, the end, and what lies between."""
+def consumer_lag(records: DataFrame, commits: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """For every consumer group and partition: its position, the end, and what lies between.
+
+    The groups are those that have committed, unless `groups` names them.
+    """
     positions = materialize(offsets.latest_commits(commits), "positions")
     # A deployment has one consumer group per job, so their names fit in one array.
-    each_group = F.explode(positions.agg(F.collect_set("consumer_group")).scalar())
+    committed = positions.agg(F.collect_set("consumer_group")).scalar()
+    each_group = F.explode(F.lit(list(groups)) if groups else committed)
     partitions = _extent(records, "whole", *PARTITION).withColumn("consumer_group", each_group)
     arrivals = records.select(*PARTITION, "msg_offset", "arrived_at")
     pending = lookup_counted(arrivals, positions, PARTITION).where(

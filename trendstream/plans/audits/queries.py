@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendstream.plans.audits import broker, reconcile
+from trendstream.plans.audits import broker, reconcile, widths
+from trendstream.session import work_folder
 from trendstream.sources.tables import read_records, read_table
 
 
@@ -28,3 +29,11 @@ def reconcile_files_with_feed(spark: SparkSession, data_dir: str, feed: str = "a
 def reconcile_job_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the totals of the topic job and the two hour jobs differ."""
     return reconcile.reconcile_job_totals(read_records(spark, data_dir))
+
+
+def check_table_widths(
+    spark: SparkSession, data_dir: str, limits: widths.Limits = widths.NARROW_LIMITS
+) -> DataFrame:
+    """Which columns of narrow result tables must be widened before the jobs can take them over."""
+    records, saved = read_records(spark, data_dir), read_table(spark, data_dir, "topic_totals")
+    return widths.check_table_widths(records, saved, limits, work_folder(spark, "misfits"))

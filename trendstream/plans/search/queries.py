@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendstream.plans.search import clicks, typos, wording
-from trendstream.sources.tables import read_views
+from trendstream.plans.search import clicks, demand, typos, wording
+from trendstream.sources.tables import read_table, read_views
 
 
 def merge_topic_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +46,8 @@ def rank_click_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_click_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the search serves each topic."""
     return clicks.topic_click_quality(read_views(spark, data_dir))
+
+
+def unanswered_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topics whose searches find nothing or end without a click."""
+    return demand.unanswered_searches(read_table(spark, data_dir, "search_impressions"))

@@ -4,8 +4,10 @@ Spark's JDBC writer commits each partition on its own. So the executors fill a s
 one transaction then moves its rows into the result table and notes the load in `<table>_loads`.
 The statements are plain SQL without `MERGE`, which MySQL lacks.
 
-Topics that differ in case are different, so the database's collation must be a binary one (on
-MySQL, `utf8mb4_bin`).
+Text has no limit of length. Databases can neither index nor always compare such text, so tables
+that are created here keep its SHA-256 in an indexed column `<name>_sha256`, and keys are matched on
+that. In an existing table without it the text itself is compared, which needs a binary collation
+(on MySQL, `utf8mb4_bin`).
 """
 
 from __future__ import annotations
@@ -14,8 +16,10 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -24,6 +28,18 @@ from trendstream.sinks.table import Load, no_rows, typed
 
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*(\.[A-Za-z]\w*)?", re.ASCII)
 _LOADS_SCHEMA = "source string, number bigint"
+_SOURCE_LENGTH = 2000
+_DIGEST_LENGTH = 64
+_NULL_DIGEST = "null"
+
+# Large-object types report a nominal width of at least this many characters.
+_UNBOUNDED_WIDTH = 2**28
+
+# JDBC type codes: TINYINT, SMALLINT and INTEGER with their greatest values; NUMERIC and DECIMAL;
+# and CHAR, VARCHAR, LONGVARCHAR and CLOB with their national variants.
+_GREATEST_INTEGER = {-6: 2**7 - 1, 5: 2**15 - 1, 4: 2**31 - 1}
+_DECIMAL_TYPES = (2, 3)
+_TEXT_TYPES = (1, 12, -1, 2005, -15, -9, -16, 2011)
 
 
 def checked_table_name(name: str) -> str:
@@ -37,7 +53,7 @@ class DatabaseTable:
     """A `Table` in a database. It is created if missing; an existing definition is kept.
 
     `properties` go to the connection and to Spark's JDBC source (`user`, `password`, `batchsize`,
-    `numPartitions` and so on). `text_length` is the width of text columns in created tables.
+    `numPartitions` and so on).
     """
 
     def __init__(
@@ -47,30 +63,42 @@ class DatabaseTable:
         name: str,
         schema: str,
         properties: Mapping[str, str] | None = None,
-        text_length: int = 8000,
     ) -> None:
         self.name = checked_table_name(name)
         self._spark = spark
         self._url = url
         self._schema = StructType.fromDDL(schema)
         self._properties = dict(properties or {})
-        self._text_length = text_length
+        self._transaction = partial(_transaction, spark, url, self._properties)
+        self._texts = [column.name for column in self._schema if column.dataType == StringType()]
         self._loads_table = f"{name}_loads"
-        self._write(no_rows(spark, self._schema), self.name, "ignore")
-        self._write(no_rows(spark, StructType.fromDDL(_LOADS_SCHEMA)), self._loads_table, "ignore")
+        no_loads = no_rows(spark, StructType.fromDDL(_LOADS_SCHEMA))
+        self._write(no_loads, self._loads_table, "ignore", {"source": _SOURCE_LENGTH})
+        self._create_if_missing()
+        self._stored_names, self._limits = _describe(self._transaction, self.name)
+        self._digested = [name for name in self._texts if _digest(name) in self._stored_names]
+
+    def __str__(self) -> str:
+        return self.name
 
     def read(self) -> DataFrame:
-        """The table's rows. Filters on them are pushed to the database."""
-        rows = self._spark.read.jdbc(self._url, self.name, properties=self._properties)
-        return typed(rows, self._schema)
+        """The table's rows."""
+        # Not every database can evaluate a condition on unbounded text.
+        properties = {"pushDownPredicate": "false"} | self._properties
+        return typed(self._spark.read.jdbc(self._url, self.name, properties=properties), self._schema)
 
     def has(self, load: Load | None) -> bool:
         """Whether `load` is already in the table."""
-        return load is not None and self._loads().get(load.source, -1) >= load.number
+        return load is not None and self.loads().get(load.source, -1) >= load.number
 
-    def sources(self) -> set[str]:
-        """The sources that the table has taken loads from."""
-        return set(self._loads())
+    def loads(self) -> dict[str, int]:
+        """The highest load number taken from each source."""
+        loads = self._spark.read.jdbc(self._url, self._loads_table, properties=self._properties)
+        return dict(loads.collect())
+
+    def limits(self) -> dict[str, int]:
+        """The most characters or the greatest number, for each column that is bounded so."""
+        return {name: self._limits[name] for name in self._schema.names if name in self._limits}
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         """Make `rows` the whole table."""
@@ -81,7 +109,7 @@ class DatabaseTable:
         self._apply(rows, load, lambda stage: [self._insert(stage)])
 
     def add_missing(self, rows: DataFrame, key: Sequence[str], load: Load | None = None) -> None:
-        """Add those of `rows` whose key the table lacks. Index the key if the table is large."""
+        """Add those of `rows` whose key the table lacks."""
         self._apply(rows, load, lambda stage: [self._insert_missing(stage, key)])
 
     def upsert(self, rows: DataFrame, key: Sequence[str], load: Load | None = None) -> None:
@@ -101,10 +129,21 @@ class DatabaseTable:
             if load:
                 self._note(connection, load)
 
-    def _loads(self) -> dict[str, int]:
-        """The highest load number taken from each source."""
-        loads = self._spark.read.jdbc(self._url, self._loads_table, properties=self._properties)
-        return dict(loads.collect())
+    def _create_if_missing(self) -> None:
+        try:
+            _describe(self._transaction, self.name)
+        except Py4JJavaError:
+            # Had that failed for another reason, so does this, and says why.
+            rows = _with_digests(no_rows(self._spark, self._schema), self._texts)
+            widths = {_digest(name): _DIGEST_LENGTH for name in self._texts}
+            self._write(rows, self.name, "error", widths)
+            for column in widths:
+                self._create_index(self.name, column)
+
+    def _create_index(self, table: str, column: str) -> None:
+        name, (quoted,) = f"index_{uuid.uuid4().hex[:16]}", self._quoted([column])
+        with self._transaction() as connection:
+            _execute(connection, f"CREATE INDEX {name} ON {table} ({quoted})")
 
     def _note(self, connection: JavaObject, load: Load) -> None:
         (source,) = self._quoted(["source"])
@@ -115,39 +154,54 @@ class DatabaseTable:
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         """Write `rows` to a staging table for the length of the block; yield a subquery for them.
 
-        A retried task writes its rows twice. Each row gets an id that a retry gives it again, so
-        `SELECT DISTINCT` removes those copies but keeps the rows that are meant to repeat.
+        A retried task writes its rows twice. Each row gets a `row_id` that a retry gives it again,
+        and a `copy_id` that it does not. So one copy of each can be picked, while the rows that are
+        meant to repeat all stay.
         """
         token = uuid.uuid4().hex[:16]
         table = f"{self.name}_stage_{token}"
+        rows = _with_digests(typed(rows, self._schema), self._digested)
         copies = Window.partitionBy(self._schema.names).orderBy(self._schema.names[0])
-        row_id = F.xxhash64(*self._schema.names, F.row_number().over(copies))
-        numbered = typed(rows, self._schema).withColumn("row_id", row_id)
-        # Null text travels as the token, because Spark cannot write it to a VARCHAR on Derby.
-        columns = [
-            f"NULLIF({name}, '{token}') AS {name}" if kind == "string" else name
-            for name, (_, kind) in zip(self._quoted(numbered.columns), numbered.dtypes)
-        ]
-        self._write(numbered.limit(0), table, "error")
+        numbered = rows.withColumns(
+            {
+                "row_id": F.xxhash64(*self._schema.names, F.row_number().over(copies)),
+                "copy_id": F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")),
+            }
+        )
+        bounded = {name: self._limits[name] for name in self._texts if name in self._limits}
+        widths = bounded | dict.fromkeys([*map(_digest, self._digested), "copy_id"], _DIGEST_LENGTH)
+        # Spark cannot write null to a VARCHAR on Derby, so there it travels as a flag.
+        flags = {f"{name}_missing": F.col(name).isNull().cast("int") for name in bounded}
+        numbered = numbered.withColumns(flags | {n: F.coalesce(n, F.lit("")) for n in bounded})
+
+        def restored(name: str) -> str:
+            column, flag = self._quoted([name, f"{name}_missing"])
+            return f"CASE WHEN {flag} = 0 THEN {column} END AS {column}" if name in bounded else column
+
+        row_id, copy_id = self._quoted(["row_id", "copy_id"])
+        twin = f"SELECT 1 FROM {table} b WHERE b.{row_id} = a.{row_id} AND b.{copy_id} < a.{copy_id}"
+        self._write(numbered.limit(0), table, "error", widths)
         try:
-            self._write(numbered.fillna(token), table, "append")
-            yield f"(SELECT DISTINCT {', '.join(columns)} FROM {table})"
+            self._write(numbered, table, "append", widths)
+            self._create_index(table, "row_id")
+            columns = ", ".join(map(restored, rows.columns))
+            yield f"(SELECT {columns} FROM {table} a WHERE NOT EXISTS ({twin}))"
         finally:
             with self._transaction() as connection:
                 _execute(connection, f"DROP TABLE {table}")
 
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+    def _write(self, rows: DataFrame, table: str, mode: str, widths: Mapping[str, int]) -> None:
+        """Text is created in the database's own unbounded type, unless it has one of `widths`."""
         writer = rows.write.mode(mode)
-        # Spark's default for text is a large-object type, which some databases cannot compare.
-        texts = [column.name for column in rows.schema if column.dataType == StringType()]
-        if texts:
-            types = ", ".join(f"`{name}` VARCHAR({self._text_length})" for name in texts)
+        if widths:
+            types = ", ".join(f"`{name}` VARCHAR({width})" for name, width in widths.items())
             writer = writer.option("createTableColumnTypes", types)
         writer.jdbc(self._url, table, properties=self._properties)
 
     def _insert(self, stage: str) -> str:
-        columns = ", ".join(self._quoted(self._schema.names))
-        return f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {stage} s"
+        names = [*self._schema.names, *map(_digest, self._digested)]
+        staged, stored = (", ".join(side) for side in zip(*self._column_pairs(names)))
+        return f"INSERT INTO {self.name} ({stored}) SELECT {staged} FROM {stage} s"
 
     def _insert_missing(self, stage: str, key: Sequence[str]) -> str:
         stored = f"SELECT 1 FROM {self.name} WHERE {self._same_key(key)}"
@@ -155,36 +209,88 @@ class DatabaseTable:
 
     def _update(self, stage: str, key: Sequence[str]) -> str:
         match = f"FROM {stage} s WHERE {self._same_key(key)}"
-        columns = self._quoted([name for name in self._schema.names if name not in key])
-        values = ", ".join(f"{name} = (SELECT s.{name} {match})" for name in columns)
+        names = [name for name in self._schema.names if name not in key]
+        pairs = self._column_pairs(names + [_digest(n) for n in names if n in self._digested])
+        values = ", ".join(f"{stored} = (SELECT s.{staged} {match})" for staged, stored in pairs)
         return f"UPDATE {self.name} SET {values} WHERE EXISTS (SELECT 1 {match})"
 
     def _same_key(self, key: Sequence[str]) -> str:
-        # Many databases ignore trailing spaces when they compare text, so lengths must match too.
-        texts = [name for name in key if self._schema[name].dataType == StringType()]
-        equal = [f"s.{name} = {self.name}.{name}" for name in self._quoted(key)]
-        as_long = [f"LENGTH(s.{name}) = LENGTH({self.name}.{name})" for name in self._quoted(texts)]
-        return " AND ".join(equal + as_long)
+        conditions = []
+        compared = [_digest(name) if name in self._digested else name for name in key]
+        for name, (staged, stored) in zip(key, self._column_pairs(compared)):
+            conditions.append(f"s.{staged} = {self.name}.{stored}")
+            if name in self._digested:
+                conditions.append(f"s.{staged} <> '{_NULL_DIGEST}'")
+            elif name in self._texts:
+                # Many databases ignore trailing spaces when they compare text.
+                conditions.append(f"LENGTH(s.{staged}) = LENGTH({self.name}.{stored})")
+        return " AND ".join(conditions)
+
+    def _column_pairs(self, names: Sequence[str]) -> list[tuple[str, str]]:
+        """Each column's quoted name in the staging table, and in the result table."""
+        stored = [self._stored_names.get(name, name) for name in names]
+        return list(zip(self._quoted(names), self._quoted(stored)))
 
     def _quoted(self, names: Sequence[str]) -> list[str]:
         dialect = self._spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url)
         return [dialect.quoteIdentifier(name) for name in names]
 
-    @contextmanager
-    def _transaction(self) -> Iterator[JavaObject]:
-        java = self._spark._jvm.java
-        properties = java.util.Properties()
-        properties.update(self._properties)
-        connection = java.sql.DriverManager.getConnection(self._url, properties)
-        try:
-            connection.setAutoCommit(False)
-            yield connection
-            connection.commit()
-        except BaseException:
-            connection.rollback()
-            raise
-        finally:
-            connection.close()
+
+def existing_limits(
+    spark: SparkSession, url: str, name: str, properties: Mapping[str, str] | None = None
+) -> dict[str, int]:
+    """`DatabaseTable.limits` of a table that must exist. Nothing is created or changed."""
+    transaction = partial(_transaction, spark, url, properties or {})
+    return _describe(transaction, checked_table_name(name))[1]
+
+
+def _describe(transaction: Callable, table: str) -> tuple[dict[str, str], dict[str, int]]:
+    """By lower-case name: each column's name as stored, and the limits of the bounded ones."""
+    names, limits = {}, {}
+    with transaction() as connection:
+        query = connection.prepareStatement(f"SELECT * FROM {table} WHERE 1 = 0")
+        columns = query.executeQuery().getMetaData()
+        for number in range(1, columns.getColumnCount() + 1):
+            stored_name = columns.getColumnName(number)
+            name, kind = stored_name.lower(), columns.getColumnType(number)
+            width = columns.getPrecision(number)
+            names[name] = stored_name
+            if kind in _GREATEST_INTEGER:
+                limits[name] = _GREATEST_INTEGER[kind]
+            elif kind in _DECIMAL_TYPES and 0 < (digits := width - columns.getScale(number)) < 19:
+                limits[name] = 10**digits - 1
+            elif kind in _TEXT_TYPES and 0 < width < _UNBOUNDED_WIDTH:
+                limits[name] = width
+        query.close()
+    return names, limits
+
+
+@contextmanager
+def _transaction(
+    spark: SparkSession, url: str, properties: Mapping[str, str]
+) -> Iterator[JavaObject]:
+    java = spark._jvm.java
+    settings = java.util.Properties()
+    settings.update(properties)
+    connection = java.sql.DriverManager.getConnection(url, settings)
+    try:
+        connection.setAutoCommit(False)
+        yield connection
+        connection.commit()
+    except BaseException:
+        connection.rollback()
+        raise
+    finally:
+        connection.close()
+
+
+def _digest(name: str) -> str:
+    return f"{name}_sha256"
+
+
+def _with_digests(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
+    digests = {_digest(name): F.coalesce(F.sha2(name, 256), F.lit(_NULL_DIGEST)) for name in texts}
+    return rows.withColumns(digests)
 
 
 def _execute(connection: JavaObject, sql: str, *parameters: str | int) -> None:

@@ -48,10 +48,17 @@ class _Version:
 
 
 class _VersionedFolder:
-    """The writing, publishing and reading of segments that all folder tables share."""
+    """The writing, publishing and reading of segments that all folder tables share.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    Files are written in the order of the column `sorted_by`, if one is given. A reader that filters
+    on it then skips most files, and most pages of the others.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, sorted_by: str | None = None
+    ) -> None:
         self.path = path
+        self._sorted_by = sorted_by
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
         self._data = SharedPath(spark, f"{path}/data")
@@ -63,9 +70,13 @@ class _VersionedFolder:
         """Whether `load` is already in the table."""
         return self._current().has(load)
 
-    def sources(self) -> set[str]:
-        """The sources that the table has taken loads from."""
-        return set(self._current().loads)
+    def loads(self) -> dict[str, int]:
+        """The highest load number taken from each source."""
+        return dict(self._current().loads)
+
+    def limits(self) -> dict[str, int]:
+        """No column of a folder is bounded."""
+        return {}
 
     def read(self) -> DataFrame:
         """The rows of the current version; none before the first write."""
@@ -91,8 +102,10 @@ class _VersionedFolder:
     def _write(self, rows: DataFrame, base: _Version, *partition_by: str) -> str:
         """Write an unpublished segment. Segment names sort in the order of their versions."""
         segment = f"segment={base.number + 1:010d}-{uuid.uuid4().hex}"
-        writer = typed(rows, self._schema).write.partitionBy(*partition_by)
-        writer.parquet(f"{self._data}/{segment}")
+        rows = typed(rows, self._schema)
+        if self._sorted_by:
+            rows = rows.sortWithinPartitions(self._sorted_by)
+        rows.write.partitionBy(*partition_by).parquet(f"{self._data}/{segment}")
         self._own_segments.add(segment)
         return segment
 
@@ -106,10 +119,14 @@ class _VersionedFolder:
             kept = {name: level for name, level in kept.items() if level != tier}
             tier += 1
         if absorbed := [name for name in base.segments if name not in kept]:
-            rows = self._combine(self._scan(absorbed), rows).hint("rebalance")
+            rows = self._combine(self._scan(absorbed), rows, whole_table=not kept)
+            if self._sorted_by:
+                rows = rows.repartitionByRange(self._sorted_by, F.xxhash64(*self._schema.names))
+            else:
+                rows = rows.hint("rebalance")
         self._publish(base, kept | {self._write(rows, base): tier}, load)
 
-    def _combine(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+    def _combine(self, older: DataFrame, newer: DataFrame, whole_table: bool) -> DataFrame:
         return older.drop("segment").unionByName(newer.select(self._schema.names))
 
     def _publish(self, base: _Version, segments: dict[str, int], load: Load | None) -> None:
@@ -158,8 +175,15 @@ class KeyedTable(_VersionedFolder):
     Segments hold the changed rows, and reading takes the newest row of each key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
-        super().__init__(spark, path, f"{schema}, removed boolean")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        sorted_by: str | None = None,
+    ) -> None:
+        super().__init__(spark, path, f"{schema}, removed boolean", sorted_by)
         self.key = list(key)
 
     def read(self, among: DataFrame | None = None, where: Column | None = None) -> DataFrame:
@@ -187,8 +211,32 @@ class KeyedTable(_VersionedFolder):
     def _newest(self, rows: DataFrame) -> DataFrame:
         return top_per_group(rows, self.key, [F.desc("segment")], 1, name="_age").drop("_age")
 
-    def _combine(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return super()._combine(self._newest(older).join(newer, self.key, "left_anti"), newer)
+    def _combine(self, older: DataFrame, newer: DataFrame, whole_table: bool) -> DataFrame:
+        unchanged = self._newest(older).join(newer, self.key, "left_anti")
+        rows = super()._combine(unchanged, newer, whole_table)
+        # A deletion is needed only as long as an older segment may hold its key.
+        return rows.where(~F.col("removed")) if whole_table else rows
+
+
+class SummedTable(_VersionedFolder):
+    """A large table of `times` per key, where a write reads nothing.
+
+    Segments hold increments, which are added up when they are read or combined.
+    """
+
+    def read(self) -> DataFrame:
+        """Each key's total."""
+        return self._summed(super().read())
+
+    def add(self, increments: DataFrame, load: Load | None = None) -> None:
+        """Add the `times` in `increments` to the totals of their keys."""
+        self._add(increments, load)
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(rows.drop("times").columns).agg(F.sum("times").alias("times"))
+
+    def _combine(self, older: DataFrame, newer: DataFrame, whole_table: bool) -> DataFrame:
+        return self._summed(super()._combine(older, newer, whole_table))
 
 
 class DatedTable(_VersionedFolder):
@@ -230,6 +278,25 @@ class DatedTable(_VersionedFolder):
         return {f"{segment}/{date}": 0 for date in (self._data / segment).names()}
 
 
+def outdated_paths(spark: SparkSession, path: str, kept_versions: int = KEPT_VERSIONS) -> list[str]:
+    """What in the table at `path` is used by none of its newest `kept_versions` versions.
+
+    A writer removes only what it wrote itself, so this is what earlier runs have left behind. It
+    may be deleted at any time, also while a job is writing.
+    """
+    if kept_versions < 1:
+        raise ValueError("the current version must be kept")
+    versions, data = SharedPath(spark, f"{path}/versions"), SharedPath(spark, f"{path}/data")
+    names = versions.names()
+    kept = [_Version(**json.loads((versions / name).read_text())) for name in names[-kept_versions:]]
+    used = {segment.partition("/")[0] for version in kept for segment in version.segments}
+    # Segments from this one on may still be about to be published.
+    pending = f"segment={kept[-1].number + 1 if kept else 0:010d}"
+    unused = [name for name in data.names() if "segment=" < name < pending and name not in used]
+    outdated = [*(versions / name for name in names[:-kept_versions]), *(data / n for n in unused)]
+    return list(map(str, outdated))
+
+
 def _version_name(number: int) -> str:
     return f"{number:010d}.json"
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple, Protocol
 
@@ -29,8 +30,11 @@ class Table(Protocol):
     def has(self, load: Load | None) -> bool:
         """Whether `load` is already in the table."""
 
-    def sources(self) -> set[str]:
-        """The sources that the table has taken loads from."""
+    def loads(self) -> dict[str, int]:
+        """The highest load number taken from each source."""
+
+    def limits(self) -> dict[str, int]:
+        """The most characters or the greatest number, for each column that is bounded so."""
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         """Make `rows` the whole table."""
@@ -45,6 +49,21 @@ class Table(Protocol):
         """Give stored rows the values of the row in `rows` with their key; insert the rest."""
 
 
+def check_widths(*tables: Table, **longest: int) -> None:
+    """Refuse tables with a bounded column, unless that holds the `longest` value given for it.
+
+    A value that does not fit would fail its batch, and again after every restart.
+    """
+    narrow = [
+        f"{name} in {table} (up to {limit})"
+        for table in tables
+        for name, limit in table.limits().items()
+        if limit < longest.get(name, math.inf)
+    ]
+    if narrow:
+        raise ValueError(f"widen these columns to unbounded text or BIGINT: {', '.join(narrow)}")
+
+
 def typed(rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of `schema`, taken from `rows` by name. Other columns are left out."""
     return rows.select([F.col(column.name).cast(column.dataType) for column in schema])

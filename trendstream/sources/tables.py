@@ -27,6 +27,10 @@ SCHEMAS = {
     "stored_hour_views": "hour_key string, times bigint",
     "stored_top_topics": "topic string, times bigint",
     "topic_labels": "label_id bigint, topic string, category string, labelled_at timestamp_ntz",
+    "search_impressions": (
+        "search_id bigint, searched_at timestamp_ntz, user_id string, topic string, "
+        "shuffled boolean, results array<struct<result_rank:int,url:string,clicked:boolean>>"
+    ),
 }
 
 

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendstream.functions import clock
-from trendstream.operators.changes import absent_from
-from trendstream.operators.counts import count_views
-from trendstream.operators.parsing import topic_views
+from trendstream.operators.counts import count_views, topic_counts
+from trendstream.operators.parsing import having, topic_views
 from trendstream.operators.reuse import cached
 from trendstream.operators.timelines import time_of_nth, with_views_before
 from trendstream.sinks.folder import FolderTable, KeyedTable
 from trendstream.sinks.table import Load, Table
 from trendstream.streaming.runner import Job, StreamSettings, start_batches
-from trendstream.streaming.state import add_times
-from trendstream.streaming.topics import totals_table
+from trendstream.streaming.state import with_batch_time, with_stored
 
 BURST_WINDOW = 10 * clock.MINUTE
 BURST_MIN_VIEWS = 5
@@ -37,25 +35,17 @@ def start_new_topic_alerts(
 ) -> Job:
     """Keep one alert per topic that `known_topics` lacks, with its first arrival and that feed.
 
-    If an earlier row of the topic is read later, the alert is corrected in place.
+    If an earlier row of the topic is read later, the alert is corrected in place. `known_topics` is
+    read once, at the first start; after that a batch consults only the state of its own topics.
     """
-    sighting = F.struct("first_arrived_at", "feed")
-
-    def first_sightings(views: DataFrame) -> DataFrame:
-        per_feed = views.groupBy("topic", "feed").agg(F.min("arrived_at").alias("first_arrived_at"))
-        return per_feed.groupBy("topic").agg(F.min(sighting).alias("sighting"))
-
-    def publish(sightings: DataFrame, load: Load) -> None:
-        raised = alerts.read(among=sightings.select("topic"))
-        news = (
-            absent_from(sightings, known_topics, ["topic"])
-            .join(raised.select("topic", sighting.alias("raised")), "topic", "left")
-            .where(F.col("raised").isNull() | (F.col("sighting") < F.col("raised")))
-        )
-        alerts.merge(news.select("topic", "sighting.*"), load)
-
     views = topic_views(records).select("topic", "feed", "arrived_at")
-    return start_batches(views, publish, settings, "new-topic-alerts", reduce=first_sightings)
+    rows = with_stored(views, known_topics.select("topic"), settings.folder("known-topics"))
+    sighting = F.struct(F.col("arrived_at").alias("first_arrived_at"), "feed", "batch_time")
+    first = F.min(sighting)
+    is_news = ~F.bool_or("stored") & (first["batch_time"] == F.max("batch_time"))
+    topics = with_batch_time(rows).groupBy("topic").agg(first.alias("first"), is_news.alias("news"))
+    news = topics.where("news").select("topic", "first.*")
+    return start_batches(news, alerts.merge, settings, "new-topic-alerts", owns=alerts)
 
 
 def bursts_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -119,31 +109,30 @@ def start_milestones(records: DataFrame, settings: StreamSettings, milestones: T
     """Append the moment at which each topic's running total reaches 10, 100, 1,000 and so on.
 
     The moments are exact if batches follow one another in arrival time; within a batch, rows may
-    be in any order.
+    be in any order. The totals are Spark's state: a batch gets those of its own topics beside its
+    views, and reads no table.
     """
-    totals = totals_table(records.sparkSession, settings.folder("totals"))
 
-    def publish(views: DataFrame, load: Load) -> None:
-        hour = clock.slot("arrived_at", clock.HOUR).alias("hour")
-        with cached(count_views(views, "topic", hour)) as (hourly, _):
-            earlier = totals.read(among=hourly.select("topic"))
-            with cached(_milestones_passed(hourly, earlier)) as (passed, _):
-                milestones.append(time_of_nth(views, passed, "topic", "arrived_at"), load)
-            # The totals come last: a replay must start from those before this batch.
-            add_times(totals, hourly.groupBy("topic").agg(F.sum("views").alias("times")), load)
+    def publish(batch: DataFrame, load: Load) -> None:
+        views, totals = having(batch, "arrived_at"), having(batch, "times").drop("arrived_at")
+        hourly = count_views(views, "topic", clock.slot("arrived_at", clock.HOUR).alias("hour"))
+        with cached(_milestones_passed(hourly, totals)) as (passed, _):
+            milestones.append(time_of_nth(views, passed, "topic", "arrived_at"), load)
 
+    totals = topic_counts(records).where(F.col("times") >= MILESTONES[0])
     views = topic_views(records).select("topic", "arrived_at")
-    return start_batches(views, publish, settings, "milestones", owns=milestones)
+    both = views.unionByName(totals, allowMissingColumns=True)
+    return start_batches(both, publish, settings, "milestones", owns=milestones)
 
 
-def _milestones_passed(hourly: DataFrame, earlier_totals: DataFrame) -> DataFrame:
+def _milestones_passed(hourly: DataFrame, new_totals: DataFrame) -> DataFrame:
     """For each `milestone` passed, the `hour` and which of its views, the `nth`, reached it."""
-    earlier = F.col("views_before") + F.coalesce("times", F.lit(0))
+    in_batch = F.sum("views").over(Window.partitionBy("topic"))
     return (
-        with_views_before(hourly, "topic")
-        .join(earlier_totals, "topic", "left")
+        with_views_before(hourly.join(new_totals, "topic"), "topic")
+        .withColumn("earlier", F.col("times") - in_batch + F.col("views_before"))
         .withColumn("milestone", F.explode(F.lit(MILESTONES)))
-        .withColumn("nth", F.col("milestone") - earlier)
+        .withColumn("nth", F.col("milestone") - F.col("earlier"))
         .where(F.col("nth").between(1, F.col("views")))
         .select("topic", "hour", "nth", "milestone")
     )

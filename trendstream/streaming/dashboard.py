@@ -44,10 +44,13 @@ class Dashboard:
 
     def build_reports(self, report_date: date | None = None) -> DataFrame:
         """The three reports for what the tables hold now."""
-        total = reports.total_topics_report(self.topic_set.read())
-        top = reports.top_topics_report(self.ranking.read(), report_date)
-        hours = reports.hour_views_report(self.hours.read())
-        return _panel("total", total).union(_panel("top", top)).union(_panel("hours", hours))
+        return _reports(self.topic_set.read(), self.ranking.read(), self.hours.read(), report_date)
+
+    def published_reports(self) -> DataFrame:
+        """The reports of the last whole batch; before the first one, those of empty tables."""
+        if self.reports.loads():
+            return self.reports.read()
+        return _reports(*(t.read().limit(0) for t in (self.topic_set, self.ranking, self.hours)))
 
     def read(self) -> DataFrame:
         """The published reports as rows of `panel`, `label` and `amount`."""
@@ -57,8 +60,8 @@ class Dashboard:
             _entries(report["hourList"], report["topicNumList"]),
             _entries(F.array(F.lit("totalTopics")), F.array(report["totalTopics"])),
         )
-        published = self.reports.read() if self.reports.sources() else self.build_reports()
-        parsed = published.withColumn("members", F.from_json("report", _REPORT_MEMBERS))
+        members = F.from_json("report", _REPORT_MEMBERS)
+        parsed = self.published_reports().withColumn("members", members)
         return parsed.select("panel", F.inline(entries))
 
 
@@ -95,6 +98,16 @@ def start_dashboard(
     return start_batches(totals, publish, settings, "dashboard", owns=dashboard.ranking)
 
 
+def _reports(
+    topic_set: DataFrame, ranking: DataFrame, hours: DataFrame, report_date: date | None = None
+) -> DataFrame:
+    return (
+        _panel("total", reports.total_topics_report(topic_set))
+        .union(_panel("top", reports.top_topics_report(ranking, report_date)))
+        .union(_panel("hours", reports.hour_views_report(hours)))
+    )
+
+
 def _panel(name: str, report: DataFrame) -> DataFrame:
     return report.select(F.lit(name).alias("panel"), "report")
 

@@ -12,10 +12,11 @@ from trendstream.operators import offsets
 from trendstream.operators.joins import lookup
 from trendstream.operators.offsets import PARTITION
 from trendstream.operators.parsing import POSITION, having, topic_views, with_fields, with_line
-from trendstream.sinks.folder import FolderTable, KeyedTable
+from trendstream.sinks.folder import FolderTable, KeyedTable, SummedTable
 from trendstream.sinks.table import Load
 from trendstream.streaming.runner import Job, StreamSettings, start_batches, start_query
-from trendstream.streaming.state import add_times, since
+from trendstream.streaming.state import overlapping
+from trendstream.streaming.topics import TOTALS_SCHEMA
 
 _LINES_SCHEMA = "feed string, msg_partition bigint, msg_offset bigint, line string"
 _LEDGER_SCHEMA = "feed string, msg_partition bigint, block bigint, mask bigint, hour bigint"
@@ -41,26 +42,32 @@ def start_landing(records: DataFrame, settings: StreamSettings, landed: LandedLi
     return start_query(records.sparkSession, writer, settings, "landing")
 
 
+def summed_totals_table(spark: SparkSession, path: str) -> SummedTable:
+    """A table of topic totals that grows by increments."""
+    return SummedTable(spark, path, TOTALS_SCHEMA)
+
+
 def start_exactly_once_totals(
-    records: DataFrame, settings: StreamSettings, totals: KeyedTable
+    records: DataFrame, settings: StreamSettings, totals: SummedTable
 ) -> Job:
     """Keep topic totals that count each record once, however often and late it is delivered.
 
     The job remembers one bit per record, where `dropDuplicates` would keep a state row.
     """
-    ledger = FolderTable(records.sparkSession, settings.folder("ledger"), _LEDGER_SCHEMA)
-    combined = [F.bit_or("mask").alias("mask"), F.max("hour").alias("hour")]
+    ledger = FolderTable(records.sparkSession, settings.folder("ledger"), _LEDGER_SCHEMA, "hour")
+    combined = F.bit_or("mask").alias("mask")
 
     def publish(delivered: DataFrame, load: Load) -> None:
-        # A redelivered record keeps its time of arrival, so older entries cannot hold it.
-        recent = ledger.read().where(since("hour", delivered, "hour"))
+        # A redelivered record keeps its time of arrival, so only its own hour can hold it.
+        hour = F.col("hour")
+        recent = ledger.read().where(overlapping("hour", "hour", delivered, hour, hour))
         entries = recent.join(delivered, _BLOCK, "left_semi")
         seen = entries.groupBy(_BLOCK).agg(F.bit_or("mask").alias("seen"))
         unseen = F.col("mask").bitwiseAND(F.bitwise_not(F.coalesce("seen", F.lit(0))))
         fresh = delivered.join(seen, _BLOCK, "left").where(unseen != 0).groupBy("topic")
-        add_times(totals, fresh.agg(F.sum(F.bit_count(unseen)).alias("times")), load)
+        totals.add(fresh.agg(F.sum(F.bit_count(unseen)).alias("times")), load)
         # The ledger comes last: a replay must compare with what was seen before this batch.
-        ledger.append(delivered.groupBy(_BLOCK).agg(*combined), load)
+        ledger.append(delivered.groupBy(*_BLOCK, "hour").agg(combined), load)
 
     views = topic_views(records).select(
         *PARTITION,
@@ -74,7 +81,7 @@ def start_exactly_once_totals(
         publish,
         settings,
         "exactly-once-totals",
-        reduce=lambda batch: batch.groupBy(*_BLOCK, "topic").agg(*combined),
+        reduce=lambda batch: batch.groupBy(*_BLOCK, "hour", "topic").agg(combined),
         owns=totals,
     )
 

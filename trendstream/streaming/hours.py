@@ -6,47 +6,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendstream.functions import log_lines
-from trendstream.operators.counts import hour_counts
 from trendstream.operators.parsing import having, with_fields
-from trendstream.sinks.table import Load, Table
-from trendstream.streaming.runner import Job, StreamSettings, start_batches, start_preview
-from trendstream.streaming.state import with_batch_time
+from trendstream.sinks.table import Load, Table, check_widths
+from trendstream.streaming.commits import ConsumerGroup, start_totals
+from trendstream.streaming.runner import Job, StreamSettings, start_preview
 
 HOURS_SCHEMA = "hour string, times bigint"
 HISTORY_SCHEMA = "batch_id bigint, hour string, times bigint"
 
 
-def start_hour_views(records: DataFrame, settings: StreamSettings, hours: Table) -> Job:
-    """Upsert the running views per cleaned hour into `hours`; rows of other hours stay."""
+def start_hour_views(
+    records: DataFrame, settings: StreamSettings, hours: Table, group: ConsumerGroup | None = None
+) -> Job:
+    """Upsert the running views per cleaned hour into `hours`; rows of other hours stay.
+
+    With a `group`, the read positions are committed after each batch is stored.
+    """
+    check_widths(hours, hour=len(log_lines.MALFORMED_HOUR))
 
     def publish(changed: DataFrame, load: Load) -> None:
-        hours.upsert(changed, ["hour"], load)
+        hours.upsert(changed.select("hour", "times"), ["hour"], load)
 
-    counting = start_batches(hour_counts(records), publish, settings.for_few_keys(), "hour-views")
+    counting = start_totals(
+        with_fields(records).withColumn("hour", log_lines.checked_hour(F.col("fields"))),
+        "hour",
+        [F.sum(log_lines.weight(F.col("fields"))).alias("times")],
+        publish,
+        settings.for_few_keys(),
+        "hour-views",
+        where=F.col("hour").isNotNull(),
+        group=group,
+    )
     return counting + start_preview(records, settings)
 
 
-def start_hour_history(records: DataFrame, settings: StreamSettings, history: Table) -> Job:
+def start_hour_history(
+    records: DataFrame, settings: StreamSettings, history: Table, group: ConsumerGroup | None = None
+) -> Job:
     """Append the running views of every uncleaned hour to `history` after each non-empty batch.
 
-    A batch that is replayed leaves one snapshot, not two.
+    A batch that is replayed leaves one snapshot, not two. With a `group`, the read positions are
+    committed after each batch is stored.
     """
-    # Complete mode emits all totals even for an empty batch, so each total notes whether the
-    # batch touched it. Lines without an hour are counted under null for that purpose only.
-    totals = (
-        with_batch_time(with_fields(records))
-        .groupBy(log_lines.raw_hour(F.col("fields")).alias("hour"))
-        .agg(F.count("*").alias("times"), F.max("batch_time").alias("touched_at"))
-        .withColumn("touched", F.col("touched_at") >= F.current_timestamp())
-    )
+    check_widths(history)
 
     def publish(snapshot: DataFrame, load: Load) -> None:
+        # Complete mode emits all totals even for an empty batch. Lines without an hour are counted
+        # under null only to tell that a batch was not empty.
         if not snapshot.where("touched").isEmpty():
             rows = having(snapshot, "hour").withColumn("batch_id", F.lit(load.number))
             history.append(rows.hint("rebalance"), load)
 
-    counting = start_batches(
-        totals, publish, settings, "hour-history", mode="complete", owns=history
+    counting = start_totals(
+        with_fields(records).withColumn("hour", log_lines.raw_hour(F.col("fields"))),
+        "hour",
+        [F.count("*").alias("times")],
+        publish,
+        settings,
+        "hour-history",
+        where=F.lit(True),
+        group=group,
+        mode="complete",
+        owns=history,
     )
     return counting + start_preview(records, settings)
 

@@ -129,7 +129,7 @@ def resume_from_commits(
 def stream_exactly_once_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic totals in which a redelivered record counts once."""
     run = _Run(spark, data_dir)
-    totals = topics.totals_table(spark, run.path("totals"))
+    totals = delivery.summed_totals_table(spark, run.path("totals"))
     delivery.start_exactly_once_totals(run.stream, run.settings, totals).wait()
     return totals.read()
 
@@ -199,7 +199,7 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _Run(spark, data_dir, "search_views")
     sessions = visits.sessions_table(spark, run.path("sessions"))
     visits.start_user_sessions(run.stream, run.settings, sessions).wait()
-    return sessions.read().drop("end_date")
+    return sessions.read().drop(*visits.SESSION_SLOTS)
 
 
 def stream_follow_up_clicks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from trendstream.files import SharedPath
 from trendstream.operators.parsing import with_line
 from trendstream.operators.reuse import cached
 from trendstream.session import SHUFFLE_PARTITIONS, session_settings
-from trendstream.sinks.folder import KeyedTable
+from trendstream.sinks.folder import KeyedTable, SummedTable
 from trendstream.sinks.table import Load, Table
 
 # Running totals never expire, so by default state is kept on disk, not on the executors' heap.
@@ -85,6 +85,14 @@ class StreamSettings:
         """A folder inside the checkpoint, for one query or for a table that holds state."""
         return f"{self.checkpoint.rstrip('/')}/{name}"
 
+    def stream_id(self, spark: SparkSession, name: str) -> str | None:
+        """The source that the query `name` gives its loads; None before its first start.
+
+        It survives restarts but not a new checkpoint, whose batches count from 0 again.
+        """
+        metadata = SharedPath(spark, self.folder(name)) / "metadata"
+        return json.loads(metadata.read_text())["id"] if metadata.exists() else None
+
     def pin(self, spark: SparkSession, name: str, value: int | str) -> None:
         """Record a parameter that the job's state depends on, and refuse to resume with another."""
         parameters = SharedPath(spark, self.folder("parameters"))
@@ -143,7 +151,7 @@ def start_batches(
     *,
     mode: str = "update",
     reduce: Callable[[DataFrame], DataFrame] | None = None,
-    owns: Table | KeyedTable | None = None,
+    owns: Table | KeyedTable | SummedTable | None = None,
 ) -> Job:
     """Call `publish` with the rows of each batch that has any, and the `Load` that names it.
 
@@ -160,10 +168,8 @@ def start_batches(
 
     @cache
     def source() -> str:
-        # This id survives restarts but not a new checkpoint, whose batches count from 0 again.
-        metadata = SharedPath(spark, settings.folder(name)) / "metadata"
-        stream_id = json.loads(metadata.read_text())["id"]
-        if owns and owns.sources() - {stream_id}:
+        stream_id = settings.stream_id(spark, name)
+        if owns and owns.loads().keys() - {stream_id}:
             raise RuntimeError("the table belongs to another checkpoint; use that or a new table")
         return stream_id
 

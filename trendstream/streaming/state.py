@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendstream.operators.reuse import cached
-from trendstream.sinks.folder import KeyedTable
-from trendstream.sinks.table import Load
+from trendstream.files import SharedPath
+
+# A condition on a job's history has this many ranges at most; the nearest ones are joined.
+_MOST_RANGES = 48
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:
@@ -23,18 +27,43 @@ def is_new() -> Column:
     return (F.min("batch_time") == F.max("batch_time")).alias("is_new")
 
 
-def since(column: str, batch: DataFrame, start: Column | str) -> Column:
-    """A condition on a job's history: `column` is not before the least `start` in `batch`.
+def with_stored(stream: DataFrame, stored: DataFrame, folder: str, edition: str = "") -> DataFrame:
+    """Add the rows of `stored` to the stream's next batch, marked `stored`, once per `edition`.
 
-    It reaches the scan, which skips the files that are too old to matter. So the cost of a batch
-    depends on how late its rows are, not on how long the job has run. `column` must be a number or
-    a date, because Spark does not pass conditions on wall-clock timestamps to Parquet.
+    An aggregation thus takes them into its state, and no batch has to look them up in a table.
+    `folder` lies in the job's checkpoint. After a crash some rows may come twice.
     """
-    return F.col(column) >= batch.agg(F.min(start)).scalar()
+    if not has_stored(stream.sparkSession, folder, edition):
+        stored.write.mode("append").parquet(folder)
+        SharedPath(stream.sparkSession, folder).publish_text(f"_copied{edition}", "")
+    once = stream.sparkSession.readStream.schema(stored.schema).parquet(folder)
+    return stream.withColumn("stored", F.lit(False)).unionByName(
+        once.withColumn("stored", F.lit(True)), allowMissingColumns=True
+    )
+
 
+def has_stored(spark: SparkSession, folder: str, edition: str) -> bool:
+    """Whether `with_stored` has taken this `edition` before."""
+    return (SharedPath(spark, folder) / f"_copied{edition}").exists()
 
-def add_times(totals: KeyedTable, increments: DataFrame, load: Load) -> None:
-    """Add `increments`, one row of `times` per key, to the stored `totals`, once per `load`."""
-    with cached(increments) as (added, _):
-        both = added.unionByName(totals.read(among=added.select(totals.key)))
-        totals.merge(both.groupBy(totals.key).agg(F.sum("times").alias("times")), load)
+
+def overlapping(first: str, last: str, batch: DataFrame, start: Column, end: Column) -> Column:
+    """A condition on a job's history: slots `first` to `last` meet `start` to `end` in `batch`.
+
+    It reaches the scan, so a late row costs a look at its own slots, not at all those since. Slots
+    are numbers, because Spark does not pass conditions on wall-clock timestamps to Parquet. One row
+    per slot of the batch is collected, however much traffic it has.
+    """
+    ranges: list[list[int]] = []
+    for low, high in sorted(batch.groupBy(start).agg(F.max(end)).collect()):
+        if ranges and low <= ranges[-1][1] + 1:
+            ranges[-1][1] = max(ranges[-1][1], high)
+        else:
+            ranges.append([low, high])
+    widest_gaps = sorted(range(1, len(ranges)), key=lambda n: ranges[n - 1][1] - ranges[n][0])
+    cuts = sorted({0, *widest_gaps[: _MOST_RANGES - 1], len(ranges)})
+    meets = (
+        (F.col(last) >= ranges[one][0]) & (F.col(first) <= ranges[following - 1][1])
+        for one, following in zip(cuts, cuts[1:])
+    )
+    return reduce(or_, meets, F.lit(False))

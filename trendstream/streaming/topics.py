@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendstream.functions import log_lines
 from trendstream.operators.counts import topic_counts
-from trendstream.operators.parsing import topic_views
+from trendstream.operators.parsing import topic_views, with_fields
 from trendstream.operators.ranking import checked_places, top_topics
 from trendstream.sinks.folder import FolderTable, KeyedTable
-from trendstream.sinks.table import Load, Table
+from trendstream.sinks.table import Load, Table, check_widths
+from trendstream.streaming.commits import ConsumerGroup, start_totals
 from trendstream.streaming.runner import Job, StreamSettings, start_batches, start_preview
-from trendstream.streaming.state import is_new, with_batch_time
+from trendstream.streaming.state import has_stored, is_new, with_batch_time, with_stored
 
 TOTALS_SCHEMA = "topic string, times bigint"
 TOPIC_SET_SCHEMA = "topic string"
@@ -28,27 +32,72 @@ def topic_count_table(spark: SparkSession, path: str) -> FolderTable:
     return FolderTable(spark, path, "total_topics bigint")
 
 
+class _GrowingSet:
+    """Extends a stored topic set from the aggregation per topic of the query `name`.
+
+    The stored topics enter the query's state once, so a batch only appends and never reads the
+    table. They enter again if another job has loaded the table since.
+    """
+
+    def __init__(self, spark: SparkSession, table: Table, settings: StreamSettings, name: str):
+        self._table = table
+        self._folder = settings.folder(f"{name}-stored")
+        own_id = settings.stream_id(spark, name)
+        others = sorted(load for load in table.loads().items() if load[0] != own_id)
+        self._edition = hashlib.sha256(repr(others).encode()).hexdigest()
+        # A batch that was cut short runs again first, before the other job's topics are known.
+        self._may_hold_them = own_id is not None and not has_stored(spark, self._folder, self._edition)
+
+    def with_stored(self, views: DataFrame) -> DataFrame:
+        return with_stored(views, self._table.read(), self._folder, self._edition)
+
+    def is_missing(self) -> Column:
+        """Aggregate: whether this batch is the first to show a topic that the set lacks."""
+        return (is_new() & ~F.bool_or("stored")).alias("is_missing")
+
+    def add(self, topics: DataFrame, load: Load) -> None:
+        if self._may_hold_them:
+            self._table.add_missing(topics, ["topic"], load)
+        else:
+            self._table.append(topics, load)
+        self._may_hold_them = False
+
+
 def start_top_topics(
     records: DataFrame,
     settings: StreamSettings,
     ranking: Table,
     topic_set: Table,
     places: int = DEFAULT_PLACES,
+    group: ConsumerGroup | None = None,
 ) -> Job:
     """Keep `ranking` at the most viewed topics so far, and add every topic to `topic_set`.
 
-    Totals start at zero. What `ranking` holds at the start stays until a topic is seen.
+    Totals start at zero. What `ranking` holds at the start stays until a topic is seen. With a
+    `group`, the read positions are committed after each batch is stored.
     """
     spark = records.sparkSession
+    check_widths(ranking, topic_set)
     settings.pin(spark, "places", checked_places(places))
     leaders = FolderTable(spark, settings.folder("leaders"), TOTALS_SCHEMA)
+    growing = _GrowingSet(spark, topic_set, settings, "top-topics")
 
     def publish(changed: DataFrame, load: Load) -> None:
         leaders.replace(advance_ranking(leaders.read(), changed, places), load)
         ranking.replace(leaders.read(), load)
-        topic_set.add_missing(changed, ["topic"], load)
-
-    counting = start_batches(topic_counts(records), publish, settings, "top-topics")
+        growing.add(changed.where("is_missing"), load)
+
+    lines = with_fields(records).withColumn("topic", log_lines.field(F.col("fields"), "topic"))
+    counting = start_totals(
+        growing.with_stored(lines),
+        "topic",
+        [F.count_if(~F.col("stored")).alias("times"), growing.is_missing()],
+        publish,
+        settings,
+        "top-topics",
+        where=F.col("topic").isNotNull() & (F.col("times") > 0),
+        group=group,
+    )
     return counting + start_preview(records, settings)
 
 
@@ -58,19 +107,17 @@ def advance_ranking(leaders: DataFrame, changed: DataFrame, places: int) -> Data
     Totals only grow, so an idle topic outside the ranking cannot enter it. This spares sorting
     all topics ever seen on each batch.
     """
-    contenders = top_topics(changed, places).unionByName(leaders)
+    contenders = top_topics(changed.select(leaders.columns), places).unionByName(leaders)
     return top_topics(contenders.groupBy("topic").agg(F.max("times").alias("times")), places)
 
 
 def start_topic_set(records: DataFrame, settings: StreamSettings, topic_set: Table) -> Job:
-    """Add the topics that `topic_set` lacks. The table is the job's only state."""
-    return start_batches(
-        topic_views(records).select("topic"),
-        lambda topics, load: topic_set.add_missing(topics, ["topic"], load),
-        settings,
-        "topic-set",
-        reduce=lambda topics: topics.distinct(),
-    )
+    """Add the topics that `topic_set` lacks."""
+    check_widths(topic_set)
+    growing = _GrowingSet(records.sparkSession, topic_set, settings, "topic-set")
+    views = with_batch_time(growing.with_stored(topic_views(records)))
+    missing = views.groupBy("topic").agg(growing.is_missing()).where("is_missing")
+    return start_batches(missing, growing.add, settings, "topic-set")
 
 
 def start_topic_totals(records: DataFrame, settings: StreamSettings, totals: KeyedTable) -> Job:

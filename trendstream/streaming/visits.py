@@ -1,13 +1,13 @@
 """Jobs that follow what each user does: sessions, and the clicks that follow a first click.
 
 Spark's session windows and outer stream joins need a watermark, which drops late rows. Here a row
-counts however late it comes, so the jobs keep their history in tables and rework only the part
-that a batch touches.
+counts however late it comes, so the jobs keep their history in tables sorted by time, and read
+and rework only the time slots that a batch touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendstream.functions import clock
@@ -23,9 +23,10 @@ from trendstream.operators.timelines import (
 from trendstream.sinks.folder import FolderTable, KeyedTable
 from trendstream.sinks.table import Load
 from trendstream.streaming.runner import Job, StreamSettings, start_batches
-from trendstream.streaming.state import since
+from trendstream.streaming.state import overlapping
 
 FOLLOW_UP_SECONDS = 10 * clock.MINUTE
+SESSION_SLOTS = ("first_slot", "last_slot")
 
 _SLOT_TOPICS_SCHEMA = "user_id string, slot bigint, topic string"
 _CLICKS_SCHEMA = (
@@ -36,29 +37,28 @@ _SEARCH = ["user_id", "topic"]
 
 
 def sessions_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table of all users' sessions."""
+    """The table of all users' sessions. Their `SESSION_SLOTS` serve only to find them again."""
     schema = (
         "user_id string, started_at timestamp_ntz, ended_at timestamp_ntz, views bigint, "
-        "topics bigint, end_date date"
+        "topics bigint, first_slot bigint, last_slot bigint"
     )
-    return KeyedTable(spark, path, schema, ["user_id", "started_at"])
+    return KeyedTable(spark, path, schema, ["user_id", "started_at"], sorted_by="last_slot")
 
 
 def start_user_sessions(views: DataFrame, settings: StreamSettings, sessions: KeyedTable) -> Job:
     """Keep each user's sessions, extending and joining them as views arrive in any order."""
-    slot_topics = FolderTable(views.sparkSession, settings.folder("topics"), _SLOT_TOPICS_SCHEMA)
+    spark = views.sparkSession
+    slot_topics = FolderTable(spark, settings.folder("topics"), _SLOT_TOPICS_SCHEMA, "slot")
 
     def publish(activity: DataFrame, load: Load) -> None:
         if sessions.has(load):
             return
         slot_topics.append(activity, load)
-        reach = F.to_date(F.col("started_at") - clock.duration(SESSION_GAP))
-        stored = sessions.read(
-            among=activity.select("user_id").distinct(), where=since("end_date", activity, reach)
-        )
+        near = overlapping(*SESSION_SLOTS, activity, F.col("slot") - 1, F.col("slot") + 1)
+        stored = sessions.read(among=activity.select("user_id").distinct(), where=near)
         with cached(_touched_spans(activity, stored)) as (spans, _):
             changes = _session_changes(spans, slot_topics.read())
-            sessions.merge(changes.withColumn("end_date", F.to_date("ended_at")), load)
+            sessions.merge(changes.withColumns(dict(zip(SESSION_SLOTS, _end_slots()))), load)
 
     return start_batches(
         having(views, "user_id", "viewed_at").select("user_id", "viewed_at", "topic"),
@@ -70,6 +70,10 @@ def start_user_sessions(views: DataFrame, settings: StreamSettings, sessions: Ke
     )
 
 
+def _end_slots() -> list[Column]:
+    return [clock.slot(time, SESSION_GAP) for time in ("started_at", "ended_at")]
+
+
 def _touched_spans(activity: DataFrame, stored: DataFrame) -> DataFrame:
     """New activity and the stored sessions that it joins, each with its `session_start`."""
     new = activity.groupBy("user_id", "slot").agg(
@@ -78,7 +82,7 @@ def _touched_spans(activity: DataFrame, stored: DataFrame) -> DataFrame:
         F.sum("views").alias("views"),
         F.lit(True).alias("is_new"),
     )
-    old = stored.drop("topics", "end_date").withColumn("is_new", F.lit(False))
+    old = stored.drop("topics", *SESSION_SLOTS).withColumn("is_new", F.lit(False))
     spans = new.drop("slot").unionByName(old)
     touched = F.bool_or("is_new").over(Window.partitionBy("user_id", "session_start"))
     joined = with_session_start(spans, ["user_id"], SESSION_GAP)
@@ -91,9 +95,9 @@ def _session_changes(spans: DataFrame, slot_topics: DataFrame) -> DataFrame:
         F.max("ended_at").alias("ended_at"), F.sum("views").alias("views")
     )
     # Each of a user's slots lies in one session at most, so its topics can be found by slot.
-    first, last = (clock.slot(time, SESSION_GAP) for time in ("started_at", "ended_at"))
+    first, last = _end_slots()
     slots = merged.withColumn("slot", F.explode(F.sequence(first, last)))
-    recent = slot_topics.where(since("slot", spans, first))
+    recent = slot_topics.where(overlapping("slot", "slot", spans, first, last))
     current = (
         lookup(recent, slots, ["user_id", "slot"], spread_by=["topic"])
         .groupBy(merged.columns)
@@ -115,7 +119,7 @@ def start_follow_up_clicks(views: DataFrame, settings: StreamSettings, matches:
 
     Many follow-ups mean that the first result did not satisfy. Either side may arrive first.
     """
-    history = FolderTable(views.sparkSession, settings.folder("clicks"), _CLICKS_SCHEMA)
+    history = FolderTable(views.sparkSession, settings.folder("clicks"), _CLICKS_SCHEMA, "slot")
     clicks = (
         having(views, "user_id", "topic", "viewed_at")
         .where(F.col("click_order") >= 1)
@@ -150,12 +154,13 @@ def _stored_neighbours(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     A new click can change first clicks in its own slot and the one before. Their follow-ups reach
     at most into the slot after it.
     """
+    slot = F.col("slot")
     slots = (
         arrived.withColumn("step", F.explode(F.lit([-1, 0, 1])))
-        .groupBy(*_SEARCH, (F.col("slot") + F.col("step")).alias("slot"))
+        .groupBy(*_SEARCH, (slot + F.col("step")).alias("slot"))
         .agg((F.min("step") <= 0).alias("affected"))
     )
-    recent = stored.where(since("slot", arrived, F.col("slot") - 1))
+    recent = stored.where(overlapping("slot", "slot", arrived, slot - 1, slot + 1))
     near = lookup(recent, slots, [*_SEARCH, "slot"], spread_by=["view_id"])
     return near.distinct().join(arrived, "view_id", "left_anti")
 
