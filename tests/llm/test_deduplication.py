@@ -60,7 +60,7 @@ def without_repeated_runs(texts, min_lines, min_words):
     return results
 
 
-@given(st.lists(st.sampled_from([*" \t\n\x0b\r\x1caAÄb", " "])).map("".join))
+@given(st.lists(st.sampled_from([*" \t\n\x0b\r\x1caAÄb", "\u00a0"])).map("".join))
 def test_fingerprint_follows_its_definition(text):
     assert simhash.fingerprint(text.encode(), 3) % 2**64 == plain_fingerprint(text)
 
@@ -92,7 +92,8 @@ def test_groups_of_the_sample_and_a_chain_of_edits(spark, data_root, tmp_path, n
     texts = pq.read_table(data_root / "sf0.001" / "documents.parquet")["text"].to_pylist()
     words = samples.words(1500, "chain")
     texts += [" ".join(words[start : start + 1400]) for start in range(0, 100, 2)]
-    ids, values = random.Random(0).sample(range(9999), len(texts)), list(map(plain_fingerprint, texts))
+    ids = random.Random(0).sample(range(9999), len(texts))
+    values = list(map(plain_fingerprint, texts))
     leaders = smallest_reachable(ids, [(ids[a], ids[b]) for a, b in close_pairs(values, 3)])
     assert leaders[ids[-50]] == leaders[ids[-1]] and (values[-50] ^ values[-1]).bit_count() > 3
     samples.documents(spark, zip(ids, texts)).write.parquet(str(tmp_path / "documents.parquet"))

@@ -31,7 +31,8 @@ def plain_measures(text):
     def repeated(length):
         windows = [tuple(words[at : at + length]) for at in range(len(words) - length + 1)]
         counts = Counter(windows)
-        return {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(length)}
+        starts = [at for at, window in enumerate(windows) if counts[window] > 1]
+        return {at + n for at in starts for n in range(length)}
 
     return (
         len(words),
@@ -58,10 +59,11 @@ def test_suffix_array_and_repeats_equal_plain_sorting(symbols, closing):
 def test_measures_of_sample_and_odd_rows(spark, data_root):
     sample = pq.read_table(data_root / "sf0.001" / "documents.parquet")["text"].to_pylist()
     rows = [*samples.odd_rows(), *enumerate([*sample, "a b " * 40_000], 1000)]
-    judged = apply_repetition_rules(samples.documents(spark, rows).withColumn("n_words", F.lit("?")))
+    clashing = samples.documents(spark, rows).withColumn("n_words", F.lit("old"))
+    judged = apply_repetition_rules(clashing)
     assert "Exchange" not in physical_plan(judged)
     assert physical_plan(judged).count("ArrowEvalPython") == 1
-    assert_rows(judged.select("doc_id", *MEASURES), [(n, *plain_measures(text)) for n, text in rows])
+    assert_rows(judged[["doc_id", *MEASURES]], [(n, *plain_measures(text)) for n, text in rows])
 
 
 def test_each_limit_rejects_on_its_own(spark):
@@ -133,10 +135,12 @@ def test_language_of_rare_long_and_odd_rows(spark):
     clashing = samples.documents(spark, rows).withColumn("score", F.lit("old"))
     found = language.identify_language(clashing, model).collect()
     for row in found:
-        assert (row.lang_pred == "und") == (row.score == 0) == (not any(map(str.isalpha, row.text or "")))
+        has_letter = any(map(str.isalpha, row.text or ""))
+        assert (row.lang_pred != "und") == (row.score > 0) == has_letter
     assert [row.lang_pred for row in found[-2:]] == ["bb", "cc"]
     kept = language.keep_identified(clashing, model)
-    assert_rows(kept[["doc_id", "score"]], [(row.doc_id, "old") for row in found if row.score >= 0.5])
+    sure = [(row.doc_id, "old") for row in found if row.score >= 0.5]
+    assert_rows(kept[["doc_id", "score"]], sure)
 
 
 def test_quality_of_held_out_sample_documents(spark, data_root):

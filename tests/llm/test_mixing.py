@@ -41,7 +41,8 @@ def assert_meets_targets(usage, rows):
     sizes = {source: sum(row.size for row in own) for source, own in members.items()}
     for source, target in plain_targets(sizes).items():
         own = members[source]
-        assert {(row.source_size, round(row.target, 6)) for row in own} == {(sizes[source], round(target, 6))}
+        assert {row.source_size for row in own} == {sizes[source]}
+        assert {round(row.target, 6) for row in own} == {round(target, 6)}
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
 
 
@@ -86,14 +87,20 @@ def test_shards_hold_what_usage_reports_however_rows_are_partitioned(spark, no_b
     documents = samples.documents(spark, rows)
     mix, again = (
         Mixture(
-            frame, weights_in_turn(3, 1, 2), total_share=1.5, max_epochs=2, block_documents=3, shard_words=2500
+            frame,
+            weights_in_turn(3, 1, 2),
+            total_share=1.5,
+            max_epochs=2,
+            block_documents=3,
+            shard_words=2500,
         )
         for frame in (documents, documents.repartition(7))
     )
     assert_meets_targets(mix.usage(), [(n, text, source) for n, text, _, source in rows])
     mixed = mix.documents().collect()
     assert mixed == again.documents().collect()
-    assert_rows(mix.usage().select("doc_id", F.explode("shards")), [(r.doc_id, r.shard) for r in mixed])
+    reported = mix.usage().select("doc_id", F.explode("shards"))
+    assert_rows(reported, [(row.doc_id, row.shard) for row in mixed])
     assert [row.shard for row in mixed] == sorted(row.shard for row in mixed)
     assert len({(row.doc_id, row.epoch) for row in mixed}) == len(mixed)
     for shard in range(mix.shards):
@@ -107,5 +114,6 @@ def test_named_weights_among_odd_rows(spark):
         {name: F.lit("old") for name in ("size", "origin", "ticket", "block", "target", "shard")}
     )
     mix = Mixture(clashing, weights_by_name({"odd": 1}), total_share=9, max_epochs=3)
-    assert_rows(mix.documents()[["doc_id", "text", "size"]], [(*row[:2], "old") for row in rows] * 3)
+    mixed = mix.documents().select("doc_id", "text", "size")
+    assert_rows(mixed, [(*row[:2], "old") for row in rows] * 3)
     assert mix.usage().count() == len(rows) + 1

@@ -58,7 +58,8 @@ def test_neighbours_in_the_sample(spark, data_root):
     table = pq.read_table(data_root / "sf0.01" / "embeddings.parquet").to_pydict()
     vectors = dict(zip(table["vec_id"], np.array(table["embedding"])))
     found = queries.nearest_neighbours(spark, str(data_root / "sf0.01"))
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert found.columns == ["query_id", "rank", "vec_id", "score"]
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
     assert_good_search(found, vectors, sorted(n for n in vectors if n % 20 == 0), 20)
 
 

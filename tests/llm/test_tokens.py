@@ -160,7 +160,8 @@ def test_every_number_can_be_read_on_its_own(count):
     numbers = random.integers(0, 2**32, count) >> random.integers(0, 33, count)
     codes = addressable_codes.Reader(pa.BufferReader(b"?" + addressable_codes.encode(numbers)), 1)
     assert list(codes) == codes.read(0, count).tolist() == numbers.tolist()
-    assert codes.read(count // 3, count // 2).tolist() == numbers[count // 3 :][: count // 2].tolist()
+    start, size = count // 3, count // 2
+    assert codes.read(start, size).tolist() == numbers[start : start + size].tolist()
 
 
 def test_one_number_costs_a_few_bytes_however_many_there_are():

@@ -48,7 +48,8 @@ class Design:
         They stand for the text in training, so that a sample's size does not depend on its texts.
         """
         size = F.octet_length(text)
-        count = F.greatest(F.least(F.floor(size / self.window), F.lit(self.training_windows)), F.lit(1))
+        fitting = F.greatest(F.floor(size / self.window), F.lit(1))
+        count = F.least(fitting, F.lit(self.training_windows))
 
         def excerpt(number: Column) -> Column:
             start = F.greatest((number + 0.5) * size / count - self.window / 2, F.lit(0))

@@ -32,7 +32,7 @@ class Hits(NamedTuple):
     scores: np.ndarray = np.empty(0)
 
     def best_with(self, more: Hits, k: int, bars: np.ndarray) -> Hits:
-        """Each query's `k` best of both, ties to the earlier candidate; raises `bars` to the k-th."""
+        """Each query's `k` best of both, ties to the first candidate. `bars` rise to the k-th."""
         queries, candidates, scores = map(np.concatenate, zip(self, more))
         order = np.lexsort((candidates, -scores, queries))
         places = arrays.ranges(1, np.bincount(queries))
@@ -53,7 +53,7 @@ class DimensionScan:
     margin: float = 2.1
 
     def search(self, queries: np.ndarray, bars: np.ndarray, vectors: np.ndarray, k: int) -> Hits:
-        """For each of `queries`, the `k` best `vectors` among those that reach its score in `bars`."""
+        """For each of `queries`, the `k` best `vectors` that reach its score in `bars`."""
         query_blocks, query_norms = self._column_blocks(queries)
         blocks, norms = self._column_blocks(vectors)
         hits, bars, start = Hits(), bars.copy(), 0

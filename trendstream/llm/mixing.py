@@ -94,7 +94,7 @@ class Mixture:
         )
 
     def usage(self) -> DataFrame:
-        """Each input row's `doc_id`, `size`, `source_size`, `target`, words `taken` and `shards`."""
+        """Each row's `doc_id`, `size`, `source_size`, `target`, words `taken` and `shards`."""
         taken = (F.col("size") * F.size("draws")).alias("taken")
         return self._with_draws(self._sizes, "left").select(
             "doc_id", "size", "source_size", "target", taken, F.col("draws.shard").alias("shards")

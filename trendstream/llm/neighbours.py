@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product, from lists of vectors around centroids.
 
-A query visits the lists whose centroids suit it best, and `DimensionScan` searches each of them. Its
-first few lists set a score to beat, so that the others abandon most candidates early and return few.
+A query visits the lists whose centroids suit it best, and `DimensionScan` searches each of them.
+Its first few lists set a score to beat, so the others abandon most candidates early and return few.
 """
 
 from __future__ import annotations
@@ -76,7 +76,7 @@ class VectorIndex:
         brute force, of `trial_queries` random queries.
         """
         # What a query has beyond the index's dimensions meets only zeros.
-        queries = queries.select("vec_id", F.slice("embedding", 1, self._dimensions).alias("embedding"))
+        queries = queries.withColumn("embedding", F.slice("embedding", 1, self._dimensions))
         queries = materialize(_usable(queries).toDF("query_id", "embedding"), "queries")
         visits = self._visits_needed(queries, k, target_recall, trial_queries)
         first_visits = math.isqrt(visits)
@@ -91,7 +91,7 @@ class VectorIndex:
         return _best(early.drop("rank").unionByName(late), k)
 
     def _visit(self, queries: DataFrame, first: int, last: Column | int, k: int) -> DataFrame:
-        """The best hits that reach a query's `bar`, in its lists from number `first` until `last`."""
+        """The best hits that reach a query's `bar`, in its lists from `first` until `last`."""
         visits = materialize(self._with_list_choices(queries, first, last), "visits")
         visits = visits.withColumn("list", F.explode("lists")).drop("lists")
         shards, blocks = (
@@ -128,7 +128,7 @@ class VectorIndex:
         return chosen.withColumn("list", F.explode("lists")).drop("lists")
 
     def _with_list_choices(self, rows: DataFrame, first: int, last: Column | int) -> DataFrame:
-        """Add `lists`: those from number `first` until `last`, in the order of each row's liking."""
+        """Add `lists`: those from `first` until `last`, in the order of each row's liking."""
         choose = partial(_choose_lists, self._centroids, first)
         inputs = [F.col("embedding"), F.lit(last)]
         chosen = computed(rows.sparkSession, choose, inputs, "lists array<int>", _NUMBERS_PER_SLICE)
@@ -168,7 +168,8 @@ def _search_cell(scan: DimensionScan, k: int, queries: pa.Table, candidates: pa.
     """One hit more than `k` is kept for each query, since one may be the query itself."""
     candidates, hits = candidates.sort_by("vec_id"), Hits()
     if len(queries) and len(candidates):
-        asking, vectors = (as_matrix(t["embedding"], len(scan.rotation)) for t in (queries, candidates))
+        dimensions = len(scan.rotation)
+        asking, vectors = (as_matrix(t["embedding"], dimensions) for t in (queries, candidates))
         hits = scan.search(asking, queries["bar"].to_numpy(), vectors, k + 1)
     return pa.table(
         {

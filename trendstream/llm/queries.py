@@ -62,7 +62,9 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
-def nearest_neighbours(spark: SparkSession, data_dir: str, every: int = 20, k: int = 20) -> DataFrame:
+def nearest_neighbours(
+    spark: SparkSession, data_dir: str, every: int = 20, k: int = 20
+) -> DataFrame:
     """The `k` largest inner products found for each vector whose id is divisible by `every`."""
     vectors = read_table(spark, data_dir, "embeddings")
     return VectorIndex(vectors).search(vectors.where(F.col("vec_id") % every == 0), k)

@@ -31,7 +31,8 @@ def deal_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     )
     for depth in range((shards - 1).bit_length()):
         if depth and depth % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition(int(quotas.sparkSession.conf.get(SHUFFLE_PARTITIONS)), "shard")
+            partitions = int(quotas.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+            nodes = nodes.repartition(partitions, "shard")
         nodes = _children(nodes, seed)
     return nodes.select("shard", F.inline("quotas"))
 
@@ -52,7 +53,8 @@ def hypergeometric(population: Column, marked: Column, draws: Column, seed: Colu
         return F.struct((log_weight + noise).alias("value"), count.alias("count"))
 
     def try_next(state: Column, count: Column) -> Column:
-        ratio = (marked - count + 1) / count * (draws - count + 1) / (population - marked - draws + count)
+        others_left = population - marked - draws + count
+        ratio = (marked - count + 1) / count * (draws - count + 1) / others_left
         log_weight = state["log_weight"] + F.log(ratio)
         best = F.greatest(state["best"], noisy(log_weight, count))
         return F.struct(log_weight.alias("log_weight"), best.alias("best"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
@@ -37,8 +38,9 @@ def ship_package(spark: SparkSession) -> None:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
         folder = SharedPath(spark, work_folder(spark, "library"))
-        folder.publish_bytes("trendstream-modules.zip", content.getvalue())
-        spark.sparkContext.addPyFile((folder / "trendstream-modules.zip").uri())
+        name = f"trendstream-{uuid.uuid4().hex}.zip"
+        folder.publish_bytes(name, content.getvalue())
+        spark.sparkContext.addPyFile((folder / name).uri())
     _supplied.add(spark.sparkContext)
 
 
@@ -78,4 +80,5 @@ def with_computed(
 ) -> DataFrame:
     """Add the fields of `computed` to `rows`, in place of any columns of the same names."""
     result = computed(rows.sparkSession, compute, inputs, schema, slice_size)
-    return rows.withColumns({name: result[name] for name in StructType.fromDDL(schema).names})
+    # As the output of a generator, the fields are not computed again for a later filter on them.
+    return rows.drop(*StructType.fromDDL(schema).names).select("*", F.inline(F.array(result)))
