@@ -29,7 +29,8 @@ def traffic(spark, source, hours, rows=ROWS_PER_HOUR, first_id=0):
     """Made-up rows in the given `hours`, each with a user and topic of its own."""
     number = F.col("id") + first_id
     hour = F.lit(list(hours))[(F.col("id") / rows).cast("int")]
-    time, name = clock.moment(at(0)) + clock.duration(clock.HOUR) * hour, F.md5(number.cast("string"))
+    time = clock.moment(at(0)) + clock.duration(clock.HOUR) * hour
+    name = F.md5(number.cast("string"))
     line = F.concat_ws("\t", F.lit("07:00:01"), name, name).cast("binary")
     columns = {
         "log_records": [number, F.lit(0).cast("long"), F.lit("web"), time, line, line],
@@ -108,4 +109,5 @@ def test_scattered_slots_are_all_covered_by_few_ranges(spark):
     found = slots.where(overlapping("slot", "slot", batch, F.col("slot"), F.col("slot") + 1))
     assert batch.union(batch.select(F.col("slot") + 1)).subtract(found).isEmpty()
     assert found.count() < 700
-    assert slots.where(overlapping("slot", "slot", batch.limit(0), F.col("slot"), F.col("slot"))).isEmpty()
+    nothing = overlapping("slot", "slot", batch.limit(0), F.col("slot"), F.col("slot"))
+    assert slots.where(nothing).isEmpty()

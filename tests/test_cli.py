@@ -150,7 +150,8 @@ def test_widths_come_from_the_database(spark, data_dir, database_url, run_sql, t
     run_sql("CREATE TABLE topics (topic VARCHAR(3), times BIGINT)")
     run_sql('CREATE TABLE hours ("hour" VARCHAR(10), times SMALLINT)')
     misfits = f"{tmp_path}/misfits"
-    cli.main(["check-widths", "--data", str(data_dir), "--misfits", misfits, "--jdbc-url", database_url])
+    database = ["--jdbc-url", database_url]
+    cli.main(["check-widths", "--data", str(data_dir), "--misfits", misfits, *database])
     columns = [(row["allowed"], row["must_widen"]) for row in printed_rows(capsys)]
     assert columns == [(10, False), (32767, False), (None, False), (3, True)]
     assert_rows(spark.read.parquet(misfits), [("topics", "elsewhere", 1)])

@@ -237,7 +237,8 @@ def test_relevance_recovers_planted_attractiveness_better_than_clicks(spark):
 
 def test_relevance_tells_deep_ranks_apart(spark):
     usual_clicks = {20: 100, 200: 10, 1000: 1}
-    clicks = [(f"t{n}", rank) for n in range(10) for rank, k in usual_clicks.items() for _ in range(k)]
+    ranks = [rank for rank, count in usual_clicks.items() for _ in range(count)]
+    clicks = [(f"t{n}", rank) for n in range(10) for rank in ranks]
     clicks += [("asked", rank) for rank in usual_clicks for _ in range(10)]
     rows = [view(n, 0, "u", topic, f"p{rank}", rank, 2) for n, (topic, rank) in enumerate(clicks)]
     pages = relevance.learn_result_relevance(frame(spark, "search_views", rows), iterations=3)

@@ -73,19 +73,21 @@ def test_topic_moves_need_one_shuffle_and_no_checkpoint(spark):
     assert text.count("Exchange ") == 1 and "ExistingRDD" not in text
 
 
-def test_related_topics_pairs_views_once(spark, data_root, no_broadcast, written_plans, monkeypatch):
+def test_related_topics_pairs_once(spark, data_root, no_broadcast, written_plans, monkeypatch):
     find = skew._find_hot_keys
     monkeypatch.setattr(
         skew, "_find_hot_keys", lambda keys: written_plans.append(physical_plan(keys)) or find(keys)
     )
-    written_plans.append(physical_plan(QUERIES["related_topics"](spark, str(data_root / "sf0.001"))))
+    result = QUERIES["related_topics"](spark, str(data_root / "sf0.001"))
+    written_plans.append(physical_plan(result))
     assert sum("earlier_block" in plan for plan in written_plans) == 1
 
 
 def test_the_pairs_of_several_robots_spread_over_all_tasks(spark, monkeypatch):
     monkeypatch.setattr(related, "TOPICS_PER_BLOCK", 40)
     rows = [view(0, 0, robot, f"{topic}") for robot in "ab" for topic in range(400)]
-    spans = activity_spans(frame(spark, "search_views", rows), ["user_id", "topic"], "viewed_at", 600)
+    views = frame(spark, "search_views", rows)
+    spans = activity_spans(views, ["user_id", "topic"], "viewed_at", 600)
     links = related._links(spans.withColumn("id", F.col("topic")), related._dense_slots(spans), 600)
     sizes = dict(links.groupBy(F.spark_partition_id()).count().collect()).values()
     assert sum(sizes) == 400 * 399 and max(sizes) < sum(sizes) / 5

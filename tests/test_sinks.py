@@ -97,7 +97,8 @@ def test_a_job_names_the_narrow_columns_before_it_starts(spark, database_url, ru
     with pytest.raises(ValueError, match=r": topic in ranking \(up to 200\), times in ranking"):
         topics.start_top_topics(records, settings, ranking, topic_set)
     with pytest.raises(ValueError, match=r": times in hours \(up to 2147483647\)$"):
-        hours.start_hour_views(records, settings, DatabaseTable(spark, database_url, "hours", SCHEMA))
+        hourly = DatabaseTable(spark, database_url, "hours", SCHEMA)
+        hours.start_hour_views(records, settings, hourly)
 
 
 def test_an_existing_table_keeps_its_definition_and_rolls_back(spark, database_url, run_sql, rows):

@@ -166,7 +166,8 @@ def test_a_resumed_job_learns_what_another_added_to_its_topic_set(spark, feed):
 
 
 def test_any_record_moves_a_position_and_an_empty_batch_does_not(spark, feed):
-    history, commits = feed.table("history", hours.HISTORY_SCHEMA), CommitFolder(spark, feed.path("c"))
+    history = feed.table("history", hours.HISTORY_SCHEMA)
+    commits = CommitFolder(spark, feed.path("commits"))
     for rows in ([record(7, None)], [], [record(3, line()), record(0, "broken", partition=1)]):
         feed.run(rows, hours.start_hour_history, history, commits.group("history"))
     assert_rows(commits.read()[["msg_partition", "next_offset"]], [(0, 8), (0, 8), (1, 1)])

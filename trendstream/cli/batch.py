@@ -1,4 +1,4 @@
-"""Commands that run once: reports, lookups, checks, imports, backfills and the ready-made queries."""
+"""Commands that run once: reports, lookups, checks, imports, backfills and ready-made queries."""
 
 from __future__ import annotations
 
@@ -10,7 +10,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from trendstream import catalog
-from trendstream.cli.arguments import AddCommand, add_database, add_table, open_table, positive, text
+from trendstream.cli.arguments import (
+    AddCommand,
+    add_database,
+    add_table,
+    open_table,
+    positive,
+    text,
+)
 from trendstream.plans.audits import broker, widths
 from trendstream.plans.dashboard import reports, stored_tables
 from trendstream.plans.ingest import archive, daily_tables

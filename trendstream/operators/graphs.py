@@ -37,7 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         while merges:
             later = components.toDF("component", "final")
             followed = lookup(merges.pop(), later, ["component"], spread_by=["node"], how="left")
-            components = followed.select("node", F.coalesce("final", "component").alias("component"))
+            final = F.coalesce("final", "component").alias("component")
+            components = followed.select("node", final)
             if merges:
                 components = scratch.materialize(components, "components")
         return materialize(components, "components")

@@ -28,7 +28,9 @@ _USER_SLOT = ["user_id", "slot"]
 _BLOCK_PAIR = [*_USER_SLOT, "earlier_block", "later_block"]
 
 
-def related_topics(views: DataFrame, seconds: int = 10 * clock.MINUTE, places: int = 5) -> DataFrame:
+def related_topics(
+    views: DataFrame, seconds: int = 10 * clock.MINUTE, places: int = 5
+) -> DataFrame:
     """Each topic's closest topics, by the share of their users that link the two."""
     used = having(views, "user_id", "viewed_at", "topic")
     named = materialize(activity_spans(used, ["user_id", "topic"], "viewed_at", seconds), "spans")
@@ -58,7 +60,8 @@ def _dense_slots(spans: DataFrame) -> DataFrame:
 
 def _links(spans: DataFrame, dense_slots: DataFrame, seconds: int) -> DataFrame:
     """A row for each two spans by which a user links the topics `one` and `other`."""
-    spans = spans.select(*_USER_SLOT, F.struct("slot", "id", "started_at", "ended_at").alias("span"))
+    span = F.struct("slot", "id", "started_at", "ended_at").alias("span")
+    spans = spans.select(*_USER_SLOT, span)
     earlier = _in_blocks(_also_in_next_slot(spans), dense_slots, "earlier", "later")
     later = _in_blocks(spans, dense_slots, "later", "earlier")
     ids = [F.col("earlier.id"), F.col("later.id")]

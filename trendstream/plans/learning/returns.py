@@ -20,7 +20,7 @@ def predict_user_return(views: DataFrame, cutoff: date) -> DataFrame:
     """For each user of the 14 days before `cutoff`, the chance of a view in the next 7 days.
 
     A logistic model is fitted to the same question asked one week earlier, and at every week before
-    that whose 14 days the archive covers. `returned` is what really happened, for testing the model.
+    that whose 14 days the archive covers. `returned` is what really happened, to test the model.
     """
     age = F.datediff(F.lit(cutoff), F.to_date("viewed_at")).alias("age")
     hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("viewed_at"))

@@ -85,7 +85,8 @@ class DatabaseTable:
         """The table's rows."""
         # Not every database can evaluate a condition on unbounded text.
         properties = {"pushDownPredicate": "false"} | self._properties
-        return typed(self._spark.read.jdbc(self._url, self.name, properties=properties), self._schema)
+        rows = self._spark.read.jdbc(self._url, self.name, properties=properties)
+        return typed(rows, self._schema)
 
     def has(self, load: Load | None) -> bool:
         """Whether `load` is already in the table."""
@@ -176,10 +177,13 @@ class DatabaseTable:
 
         def restored(name: str) -> str:
             column, flag = self._quoted([name, f"{name}_missing"])
-            return f"CASE WHEN {flag} = 0 THEN {column} END AS {column}" if name in bounded else column
+            if name in bounded:
+                return f"CASE WHEN {flag} = 0 THEN {column} END AS {column}"
+            return column
 
         row_id, copy_id = self._quoted(["row_id", "copy_id"])
-        twin = f"SELECT 1 FROM {table} b WHERE b.{row_id} = a.{row_id} AND b.{copy_id} < a.{copy_id}"
+        earlier = f"b.{row_id} = a.{row_id} AND b.{copy_id} < a.{copy_id}"
+        twin = f"SELECT 1 FROM {table} b WHERE {earlier}"
         self._write(numbered.limit(0), table, "error", widths)
         try:
             self._write(numbered, table, "append", widths)

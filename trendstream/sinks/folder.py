@@ -288,7 +288,7 @@ def outdated_paths(spark: SparkSession, path: str, kept_versions: int = KEPT_VER
         raise ValueError("the current version must be kept")
     versions, data = SharedPath(spark, f"{path}/versions"), SharedPath(spark, f"{path}/data")
     names = versions.names()
-    kept = [_Version(**json.loads((versions / name).read_text())) for name in names[-kept_versions:]]
+    kept = [_Version(**json.loads((versions / n).read_text())) for n in names[-kept_versions:]]
     used = {segment.partition("/")[0] for version in kept for segment in version.segments}
     # Segments from this one on may still be about to be published.
     pending = f"segment={kept[-1].number + 1 if kept else 0:010d}"

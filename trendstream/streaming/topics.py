@@ -46,7 +46,8 @@ class _GrowingSet:
         others = sorted(load for load in table.loads().items() if load[0] != own_id)
         self._edition = hashlib.sha256(repr(others).encode()).hexdigest()
         # A batch that was cut short runs again first, before the other job's topics are known.
-        self._may_hold_them = own_id is not None and not has_stored(spark, self._folder, self._edition)
+        resumed = own_id is not None
+        self._may_hold_them = resumed and not has_stored(spark, self._folder, self._edition)
 
     def with_stored(self, views: DataFrame) -> DataFrame:
         return with_stored(views, self._table.read(), self._folder, self._edition)
