@@ -16,6 +16,7 @@ from tests.llm import samples
 from trendstream.llm import queries, simhash
 from trendstream.llm.corpus import WORD
 from trendstream.llm.line_dedup import remove_repeated_runs, winnow
+from trendstream.llm.sieve import sieve
 from trendstream.session import session_settings
 
 
@@ -118,6 +119,13 @@ def test_one_row_of_each_group_stays_among_odd_rows(spark):
     )
 
 
+def test_sieve_misses_no_key_and_passes_few_others(spark):
+    rows = spark.range(50_000).toDF("key")
+    doubtful, others = sieve(rows, rows.where("key % 10 = 0"))
+    assert others.where("key % 10 = 0").isEmpty()
+    assert 5000 <= doubtful.count() == 50_000 - others.count() < 6200
+
+
 @given(st.lists(st.integers(0, 9), min_size=4, max_size=30))
 def test_winnowing_leaves_no_window_without_a_fingerprint(hashes):
     selected = winnow(hashes, [1] * len(hashes), min_lines=4, min_words=99)

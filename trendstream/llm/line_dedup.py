@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from trendstream.llm.corpus import document_key, keyed_rows, whole_text
+from trendstream.llm.sieve import sieve
 from trendstream.llm.workers import computed
 from trendstream.operators.joins import lookup
 from trendstream.operators.reuse import materialize
@@ -29,7 +30,7 @@ _POSITIONS = (
     "positions array<struct<line int, fingerprint long, before array<long>, after array<long>, "
     "words int, words_before array<int>, words_after array<int>>>"
 )
-_EDIT = "text string, removed_runs array<struct<first_line int, last_line int>>"
+_RUNS = "array<struct<first_line int, last_line int>>"
 
 
 def remove_repeated_runs(
@@ -46,14 +47,17 @@ def remove_repeated_runs(
     row is returned. Null and empty texts stay as they are, and an empty table stays empty. Rows
     equal in id and text are one document and are edited alike. Other columns pass through.
     """
-    edited = _with_edits(documents, min_lines, min_words)
-    changed = F.size("edit.removed_runs") > 0
-    row = F.col("row").withField("removed_runs", F.col("edit.removed_runs"))
-    row = row.withField("text", F.when(changed, F.col("edit.text")).otherwise(F.col("row.text")))
-    return edited.select(row.alias("row")).select("row.*")
+    if min(min_lines, min_words) < 1:
+        raise ValueError("min_lines and min_words must be positive")
+    runs = materialize(_repeated_runs(documents, min_lines, min_words), "repeated-runs")
+    unedited = documents.withColumn("removed_runs", F.array().cast(_RUNS))
+    affected, untouched = sieve(keyed_rows(unedited), runs)
+    return _edited(affected, runs).union(untouched.select("row")).select("row.*")
 
 
-def winnow(hashes: Sequence[int], words: Sequence[int], min_lines: int, min_words: int) -> list[int]:
+def winnow(
+    hashes: Sequence[int], words: Sequence[int], min_lines: int, min_words: int
+) -> list[int]:
     """The lines whose hash is the smallest of a window; of equal ones, the last."""
     selected = set()
     for start in range(len(hashes)):
@@ -69,22 +73,27 @@ def winnow(hashes: Sequence[int], words: Sequence[int], min_lines: int, min_word
     return sorted(selected)
 
 
-def _with_edits(documents: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """Each document's `row`, and its `edit`. Only texts that change are passed to Python."""
-    if min(min_lines, min_words) < 1:
-        raise ValueError("min_lines and min_words must be positive")
-    runs = materialize(_repeated_runs(documents, min_lines, min_words), "repeated-runs")
-    affected = F.when(F.col("runs").isNotNull(), F.make_valid_utf8("row.text")).otherwise("")
-    edit = computed(documents.sparkSession, _edit, [affected.cast("binary"), F.col("runs")], _EDIT)
-    return keyed_rows(documents).join(runs, "key", "left").select("row", edit.alias("edit"))
+def _edited(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each `row` without the `runs` of its key, if that has any."""
+    text = F.make_valid_utf8(F.coalesce("row.text", F.lit(""))).cast("binary")
+    schema = f"text string, removed_runs {_RUNS}"
+    edit = computed(rows.sparkSession, _edit, [text, F.col("runs")], schema)
+    edited = F.col("row").withField("text", F.col("text"))
+    edited = edited.withField("removed_runs", F.col("removed_runs"))
+    return (
+        rows.join(runs, "key", "left")
+        # As the output of a generator, the edit is not computed again for a later filter.
+        .select("row", "runs", F.inline(F.array(edit)))
+        .select(F.when(F.col("runs").isNull(), F.col("row")).otherwise(edited).alias("row"))
+    )
 
 
 def _repeated_runs(documents: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """The `runs` to delete from each document `key`, counted in lines that are not blank."""
     find = partial(_find_positions, min_lines, min_words)
     found = computed(documents.sparkSession, find, [whole_text().cast("binary")], _POSITIONS)
-    positions = documents.select(document_key(), found["positions"].alias("positions"))
-    positions = materialize(positions.select("key", F.inline("positions")), "line-fingerprints")
+    positions = documents.select(document_key(), F.inline(found["positions"]))
+    positions = materialize(positions, "line-fingerprints")
     matches = materialize(_match_with_first(positions, ["fingerprint", "words"]), "line-matches")
 
     # A common line stands in many surroundings. Where they differ from those of its first position,
