@@ -23,6 +23,7 @@ from xxhash import xxh64_intdigest
 
 from trendstream.llm import arrays
 from trendstream.llm.corpus import document_key, keyed_rows, whole_text
+from trendstream.llm.sieve import sieve
 from trendstream.llm.workers import computed, ship_package
 from trendstream.operators.graphs import connected_components
 from trendstream.operators.joins import lookup
@@ -59,11 +60,11 @@ def drop_near_duplicates(
     leads = (F.col("key") == F.col("leader")).alias("leads")
     contested = members.groupBy("key", leads).count().where(~F.col("leads") | (F.col("count") > 1))
     contested = materialize(contested.select("key", "leads"), "contested")
-    rows = keyed_rows(documents)
-    kept = rows.join(contested, "key", "left_anti")
+    doubtful, safe = sieve(keyed_rows(documents), contested)
+    kept = safe.union(doubtful.join(contested, "key", "left_anti"))
     if not (tied := contested.where("leads")).isEmpty():
         one = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
-        kept = kept.union(rows.join(tied, "key", "left_semi").groupBy("key").agg(one))
+        kept = kept.union(doubtful.join(tied, "key", "left_semi").groupBy("key").agg(one))
     return kept.select("row.*")
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -128,7 +128,7 @@ def _write_file(
         for batch in batches
         for rows in arrays.slices(arrays.lengths(batch["text"]), segment_bytes)
     )
-    if (group := next(groups, None)) is None:
+    if (first := next(groups, None)) is None:
         return
     part = TaskContext.get().partitionId()
     name = f"data/part-{part:06d}-{uuid.uuid4().hex}.dac"
@@ -136,7 +136,7 @@ def _write_file(
     files.create_dir(f"{root}/data")
     segments, tokens_before = [], 0
     with files.open_output_stream(f"{root}/{name}") as file:
-        while group is not None:
+        for group in chain([first], groups):
             codes, records = _encode_segment(group, vocabulary, end_id)
             n_tokens = int(records["n_tokens"].sum())
             place = {"part": part, "file": name, "offset": file.tell()}
@@ -144,7 +144,6 @@ def _write_file(
             segments.append(place | sizes | {"tokens_before": tokens_before})
             file.write(codes + records.tobytes())
             tokens_before += n_tokens
-            group = next(groups, None)
     yield pa.RecordBatch.from_pylist(segments)
 
 
