@@ -24,7 +24,7 @@ def spark():
 def data_root():
     """The folder that holds the sample data folders."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -250,8 +250,8 @@ def _job_parameters(spark: SparkSession, args: Namespace) -> dict[str, Any]:
     if "known_topics" in args:
         parameters["known_topics"] = read(args.known_topics, "known_topics")
     if "consumer_group" in args:
-        commits, retained = read(args.commits, "offset_commits"), read(args.retained, "log_records")
-        start = delivery.takeover_positions(commits, retained, args.consumer_group)
+        saved, retained = read(args.commits, "offset_commits"), read(args.retained, "log_records")
+        start = delivery.takeover_positions(saved, retained, args.consumer_group)
         parameters["start"] = streams.subscribe(start, args.feeds)
         parameters["positions"] = delivery.positions_table(spark, f"{beside_table}_positions")
     return parameters
