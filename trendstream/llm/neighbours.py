@@ -12,9 +12,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from trendstream.llm import arrays
 from trendstream.llm.corpus import bounded_sample, uniform
 from trendstream.llm.dimension_scan import DimensionScan, Hits, as_matrix, directions
 from trendstream.llm.workers import computed
@@ -23,7 +24,6 @@ from trendstream.session import SHUFFLE_PARTITIONS
 
 _HITS = "query_id long, vec_id long, score double"
 _CLUSTERING_PASSES = 8
-_NUMBERS_PER_SLICE = 1 << 16
 _ROWS_PER_PRODUCT = 1024
 
 
@@ -58,7 +58,8 @@ class VectorIndex:
         self._centroids = _fit_centroids(as_matrix(sample, self._dimensions), lists)
         normal = np.random.default_rng(seed).normal(size=(self._dimensions, self._dimensions))
         self._scan = DimensionScan(np.linalg.qr(normal).Q)
-        self._rows = materialize(self._with_lists(usable, 0, 1), "vector-lists")
+        own_list = self._lists_of(usable, 0, 1)[0]
+        self._rows = materialize(usable.withColumn("list", own_list), "vector-lists")
 
     def search(
         self,
@@ -92,8 +93,8 @@ class VectorIndex:
 
     def _visit(self, queries: DataFrame, first: int, last: Column | int, k: int) -> DataFrame:
         """The best hits that reach a query's `bar`, in its lists from `first` until `last`."""
-        visits = materialize(self._with_list_choices(queries, first, last), "visits")
-        visits = visits.withColumn("list", F.explode("lists")).drop("lists")
+        visits = queries.withColumn("lists", self._lists_of(queries, first, last))
+        visits = materialize(visits, "visits").withColumn("list", F.explode("lists")).drop("lists")
         shards, blocks = (
             side.groupBy("list").agg(F.ceil(F.count("*") / self._block_rows).alias(name))
             for side, name in ((self._rows, "shards"), (visits, "blocks"))
@@ -123,16 +124,11 @@ class VectorIndex:
         needed = turns[np.searchsorted(ids, wanted["query_id"]), wanted["list"].to_numpy()]
         return int(np.quantile(needed, recall, method="higher")) + 1
 
-    def _with_lists(self, rows: DataFrame, first: int, last: int) -> DataFrame:
-        chosen = self._with_list_choices(rows, first, last)
-        return chosen.withColumn("list", F.explode("lists")).drop("lists")
-
-    def _with_list_choices(self, rows: DataFrame, first: int, last: Column | int) -> DataFrame:
-        """Add `lists`: those from `first` until `last`, in the order of each row's liking."""
+    def _lists_of(self, rows: DataFrame, first: int, last: Column | int) -> Column:
+        """The lists from `first` until `last`, in the order of each row's liking."""
         choose = partial(_choose_lists, self._centroids, first)
-        inputs = [F.col("embedding"), F.lit(last)]
-        chosen = computed(rows.sparkSession, choose, inputs, "lists array<int>", _NUMBERS_PER_SLICE)
-        return rows.withColumn("lists", chosen["lists"])
+        inputs, numbers = [F.col("embedding"), F.lit(last)], _ROWS_PER_PRODUCT * self._dimensions
+        return computed(rows.sparkSession, choose, inputs, "lists array<int>", numbers)["lists"]
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -145,7 +141,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _in_cells(rows: DataFrame, id_column: str, own: str, other: str):
+def _in_cells(rows: DataFrame, id_column: str, own: str, other: str) -> GroupedData:
     """Group rows by cell: in one `own` part of their list, and copied to all `other` parts."""
     cell = ["list", "shard", "block"]
     placed = rows.withColumn(own, F.pmod(F.xxhash64(id_column), f"{own}s"))
@@ -170,7 +166,9 @@ def _search_cell(scan: DimensionScan, k: int, queries: pa.Table, candidates: pa.
     if len(queries) and len(candidates):
         dimensions = len(scan.rotation)
         asking, vectors = (as_matrix(t["embedding"], dimensions) for t in (queries, candidates))
-        hits = scan.search(asking, queries["bar"].to_numpy(), vectors, k + 1)
+        useful = _first_copies(vectors, k + 1)
+        candidates = candidates.take(useful)
+        hits = scan.search(asking, queries["bar"].to_numpy(), vectors[useful], k + 1)
     return pa.table(
         {
             "query_id": queries["query_id"].take(hits.queries),
@@ -180,6 +178,13 @@ def _search_cell(scan: DimensionScan, k: int, queries: pa.Table, candidates: pa.
     )
 
 
+def _first_copies(vectors: np.ndarray, k: int) -> np.ndarray:
+    """The rows that are among the first `k` copies of their vector; later ones lose every tie."""
+    _, copy_of = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
+    order = np.argsort(copy_of, kind="stable")
+    return np.sort(order[arrays.ranges(0, np.bincount(copy_of)) < k])
+
+
 def _brute_force(
     queries: np.ndarray, query_ids: np.ndarray, k: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from trendstream.llm.corpus import uniform
 from trendstream.session import SHUFFLE_PARTITIONS
 
 # After this many levels the subtrees are dealt out to tasks anew.
-_LEVELS_PER_STAGE = 8
+_LEVELS_PER_STAGE = 4
 
 
 def deal_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
