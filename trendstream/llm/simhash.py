@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 from trendstream.llm import arrays
 from trendstream.llm.corpus import document_key, keyed_rows, whole_text
 from trendstream.llm.sieve import sieve
-from trendstream.llm.workers import computed, ship_package
+from trendstream.llm.workers import computed, prepare_workers
 from trendstream.operators.graphs import connected_components
 from trendstream.operators.joins import lookup
 from trendstream.operators.reuse import materialize
@@ -93,7 +93,7 @@ def link_fingerprints(
     """
     if not 0 <= max_distance <= 6:
         raise ValueError("max_distance must be between 0 and 6")
-    ship_package(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     masks = F.array(*(F.lit(mask).cast("long") for mask in _shard_masks(max_distance)))
     postings = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
     postings = postings.withColumn("shard", F.col("fingerprint").bitwiseAND(F.col("mask")))

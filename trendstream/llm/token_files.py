@@ -28,7 +28,7 @@ from trendstream.files import SharedPath
 from trendstream.llm import addressable_codes, arrays
 from trendstream.llm.corpus import whole_text
 from trendstream.llm.pretokens import SLICE_BYTES, Vocabulary, library_encoder
-from trendstream.llm.workers import ship_package
+from trendstream.llm.workers import prepare_workers
 from trendstream.operators.joins import lookup
 from trendstream.operators.reuse import materialize
 from trendstream.session import SHUFFLE_PARTITIONS
@@ -62,7 +62,7 @@ def write_token_files(
     folder = SharedPath(spark, path)
     if folder.names():
         raise FileExistsError(f"{path} is not empty")
-    ship_package(spark)
+    prepare_workers(spark)
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     write = partial(_write_file, folder.uri(), vocabulary, end_id, segment_bytes)
@@ -83,7 +83,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     `ids` is binary: one little-endian unsigned 32-bit integer per token.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     folder = SharedPath(spark, path)
     segments = spark.read.parquet(str(folder / "manifest"))
     # Spark would judge by the manifest's size, and read all segments in one task.
@@ -99,7 +99,7 @@ def tokens_at(positions: DataFrame, path: str) -> DataFrame:
     Positions that are null or outside the stream give no row.
     """
     spark = positions.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     folder = SharedPath(spark, path)
     first, last = F.col("start"), F.col("start") + F.col("n_tokens") - 1
     stretches = F.sequence(*(F.floor(end / _TOKENS_PER_STRETCH) for end in (first, last)))

@@ -23,13 +23,24 @@ from trendstream.session import work_folder
 
 SLICE_SIZE = 1 << 20
 
+# Spark's own batches reach 64 MB, and are copied several times outside the executor's heap.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 1 << 23
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers this library, and small batches unless the session sets their size."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    if spark.sparkContext not in _supplied:
+        _ship_package(spark)
+        _supplied.add(spark.sparkContext)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make this library importable on all executors, also on those that start later."""
-    if spark.sparkContext in _supplied:
-        return
     package = Path(trendstream.__file__).parent
     # A library that is not a folder came as an archive with the job, so executors have it.
     if package.is_dir():
@@ -41,7 +52,6 @@ def ship_package(spark: SparkSession) -> None:
         name = f"trendstream-{uuid.uuid4().hex}.zip"
         folder.publish_bytes(name, content.getvalue())
         spark.sparkContext.addPyFile((folder / name).uri())
-    _supplied.add(spark.sparkContext)
 
 
 def computed(
@@ -56,7 +66,7 @@ def computed(
     The first input is a text or an array, and never null. One call gets about `slice_size` of its
     bytes or elements, or one longer row, so memory does not depend on the size of Spark's batches.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result_type))
 
@@ -67,6 +77,7 @@ def computed(
                 results = compute(*batch[rows].flatten())
                 columns = [pa.array(column, field.type) for column, field in zip(results, fields)]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
+        pa.default_memory_pool().release_unused()
 
     return compute_slices(F.struct(*(column.alias(f"_{n}") for n, column in enumerate(inputs))))
 
