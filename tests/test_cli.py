@@ -179,6 +179,15 @@ def test_archive_can_be_run_again(spark, data_dir, tmp_path):
     assert archive_table(spark, f"{tmp_path}/archive").read().count() == 5
 
 
+def test_outdated_lists_the_versions_of_earlier_runs(spark, data_dir, tmp_path, capsys):
+    table = ["--table", f"{tmp_path}/hours"]
+    cli.main(["import", "stored_hour_views", "--data", str(data_dir), *table])
+    run_job("hour-views", data_dir, *table)
+    cli.main(["outdated", "--keep", "1", *table])
+    version, segment = capsys.readouterr().out.splitlines()
+    assert version.endswith("0000000001.json") and "segment=0000000001" in segment
+
+
 def test_backfill_fills_the_daily_table(spark, tmp_path):
     (tmp_path / "logs").mkdir()
     (tmp_path / "logs" / "search.log.2024-06-03").write_text(line())

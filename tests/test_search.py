@@ -11,7 +11,7 @@ from tests import samples
 from tests.compare import assert_matches_sql, assert_rows
 from tests.samples import frame, read_rows, view
 from trendstream import catalog
-from trendstream.plans.audience.related import related_topics
+from trendstream.plans.audience import related
 from trendstream.plans.search import queries, typos
 from trendstream.sources.tables import read_views
 
@@ -63,7 +63,17 @@ def test_typo_corrections_at_every_position_of_short_and_long_topics(spark):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_related_topics_are_the_same_when_the_busiest_user_is_not_paired(spark, tmp_path, seed):
+def test_related_topics_are_the_same_when_slots_are_cut(spark, tmp_path, monkeypatch, seed):
+    monkeypatch.setattr(related, "TOPICS_PER_BLOCK", 2)
     folder = str(samples.write_data_folder(tmp_path, samples.odd_tables(seed)))
-    related = related_topics(read_views(spark, folder), busy_pairs=0)
-    assert_matches_sql(related, catalog.definitions()["related_topics"], folder)
+    found = related.related_topics(read_views(spark, folder))
+    assert_matches_sql(found, catalog.definitions()["related_topics"], folder)
+
+
+def test_ties_between_long_topics_are_decided_by_their_whole_text(spark, tmp_path):
+    start = "shared " * 9 + "x"
+    topics = [start, *(f"{start} {ending} tail" for ending in "cab"), "z tail", f"a {start} only"]
+    rows = [view(number, topic=topic) for number, topic in enumerate([*topics, *topics[:-1]])]
+    folder = str(samples.write_data_folder(tmp_path, {"search_views": rows}))
+    definition = catalog.definitions()["search_term_counts"]
+    assert_matches_sql(queries.search_term_counts(spark, folder), definition, folder)
