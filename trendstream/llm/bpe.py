@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from trendstream.llm import arrays
 from trendstream.llm.corpus import whole_text
-from trendstream.llm.pretokens import SLICE_BYTES, CachedEncoder, Vocabulary
+from trendstream.llm.pretokens import BYTE_SYMBOLS, SLICE_BYTES, CachedEncoder, Vocabulary
 from trendstream.llm.workers import with_computed
 
 MergeRanks = Mapping[tuple[str, str], int]
@@ -31,6 +31,7 @@ MergeRanks = Mapping[tuple[str, str], int]
 LONGEST_SCANNED_WORD = 128
 
 _NO_MERGE = sys.maxsize
+_BYTE_OF_SYMBOL = {symbol: byte for byte, symbol in enumerate(BYTE_SYMBOLS)}
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -185,16 +186,6 @@ def _check_supported(description: dict) -> None:
         raise ValueError("only plain byte-level BPE vocabularies are supported")
 
 
-def _byte_symbols() -> dict[str, int]:
-    """The byte that each symbol stands for: itself if visible, else numbered on from U+0100."""
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
-    hidden = [byte for byte in range(256) if byte not in visible]
-    return {chr(byte): byte for byte in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
-
-
-_BYTE_OF_SYMBOL = _byte_symbols()
-
-
 def _token_bytes(token: str) -> bytes:
     if all(symbol in _BYTE_OF_SYMBOL for symbol in token):
         return bytes(_BYTE_OF_SYMBOL[symbol] for symbol in token)

@@ -7,10 +7,12 @@ supported vocabularies reaches across such a place, so a text's tokens are those
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from trendstream.llm import arrays
 
@@ -109,13 +112,7 @@ class CachedEncoder:
 def library_encoder(vocabulary: Vocabulary) -> CachedEncoder:
     """This process's encoder on the vocabulary's own library. It adds no special tokens."""
     if vocabulary.name.endswith(".json"):
-        tokenizer = Tokenizer.from_buffer(vocabulary.content)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return CachedEncoder(
-            lambda text: tokenizer.encode(text, add_special_tokens=False).ids,
-            [token.content for token in tokenizer.get_added_tokens_decoder().values()],
-        )
+        return _json_encoder(Tokenizer.from_buffer(vocabulary.content))
     model = SentencePieceProcessor(model_proto=vocabulary.content)
     prefix = " " if model.normalize("a").startswith(_SPACE_MARK) else ""
     pieces = [model.id_to_piece(n).replace(_SPACE_MARK, " ") for n in range(model.vocab_size())]
@@ -124,6 +121,34 @@ def library_encoder(vocabulary: Vocabulary) -> CachedEncoder:
     return CachedEncoder(model.encode, pieces, prefix)
 
 
+def _json_encoder(tokenizer: Tokenizer) -> CachedEncoder:
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    splitter, merge = tokenizer.pre_tokenizer, tokenizer.model.tokenize
+    keeps_words_whole = (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and not splitter.add_prefix_space
+        and not any(_is_plain_word(token) or token == " " for token in added)
+    )
+
+    def encode(text: str) -> list[int]:
+        # The steps before the model would take two thirds of the time, and leave such a word alone.
+        if keeps_words_whole and _is_plain_word(text):
+            symbols = text.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+            return [token.id for token in merge(symbols)]
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    return CachedEncoder(encode, added)
+
+
+def _byte_symbols() -> str:
+    """The symbol that stands for each byte: itself if visible, else numbered on from U+0100."""
+    spare = map(chr, count(256))
+    return "".join(c if c.isprintable() and c != " " else next(spare) for c in map(chr, range(256)))
+
+
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, text_bounds = arrays.flat_bytes(texts)
     places = np.flatnonzero(_MAY_START.take(data))
@@ -152,4 +177,8 @@ def _endings(characters: Iterable[str]) -> np.ndarray:
 # of up to two bytes, which cannot be mistaken, count as letters.
 _MAY_START = np.isin(np.arange(256), list(_BLANKS + _PUNCTUATION))
 _ENDS_BLANK = _endings([*filter(str.isspace, map(chr, range(0x3001))), _SPACE_MARK])
-_ENDS_LETTER = _endings(c for c in map(chr, range(0x800)) if (c + c.lower()).isalpha())
+_LETTERS = "".join(c for c in map(chr, range(0x800)) if (c + c.lower()).isalpha())
+_ENDS_LETTER = _endings(_LETTERS)
+_is_plain_word = re.compile(f" ?[{_LETTERS}]+").fullmatch
+
+BYTE_SYMBOLS = _byte_symbols()
