@@ -27,7 +27,7 @@ from trendstream.session import build_session
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those for which no language is more likely than not.
+    """Drop the documents without a letter, and those in no known language or mix of them.
 
     The languages are learned from the documents that have a `lang`; the others are judged alike.
     """

@@ -21,6 +21,7 @@ from trendstream.llm.convnet import ByteNet, Design, document_means, softmax
 from trendstream.llm.corpus import WORD
 from trendstream.llm.repetition import apply_repetition_rules
 
+LANGUAGES = tuple(samples.SYLLABLES)
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "covered_chars"]
 
 
@@ -143,6 +144,19 @@ def test_language_of_rare_long_and_odd_rows(spark):
     assert_rows(kept[["doc_id", "score"]], sure)
 
 
+def test_clean_text_in_three_languages_is_kept(spark):
+    labelled = [(n, samples.prose(40, n, lang), lang) for n, lang in enumerate([*LANGUAGES] * 20)]
+    design = replace(language.LANGUAGE_DESIGN, steps=80)
+    model = language.train_language_model(samples.documents(spark, labelled), design=design)
+    translated = "\n".join(samples.prose(300, "notice", lang) for lang in ("aa", *LANGUAGES))
+    documents = samples.documents(spark, [translated, "12 34", None])
+    found = language.identify_language(documents, model).first()
+    assert found.score < 0.5 and found.recognized > 0.9
+    kept = language.keep_identified(documents, model)
+    assert physical_plan(kept).count("ArrowEvalPython") == 1
+    assert_rows(kept[["doc_id"]], [(0,)])
+
+
 def test_quality_of_held_out_sample_documents(spark, data_root):
     truth = pq.read_table(data_root / "sf0.01" / "labels.parquet").to_pandas()
     result = queries.quality_scores(spark, str(data_root / "sf0.01")).toPandas()

@@ -17,8 +17,11 @@ from trendstream.llm.workers import computed, with_computed
 UNDETERMINED = "und"
 LANGUAGE_DESIGN = Design(window=128, widths=(2, 3, 4), training_windows=2)
 
+# A window is recognized if one language has this probability.
+SURE = 0.9
+
 _LETTER = r"\p{L}"
-_PREDICTION = "lang_pred string, score double"
+_PREDICTION = "lang_pred string, score double, recognized double"
 
 
 @dataclass(frozen=True)
@@ -28,16 +31,19 @@ class LanguageModel:
     languages: tuple[str, ...]
     network: ByteNet
 
-    def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Each text's likeliest language and its probability, averaged over all its windows."""
+    def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """Each text's likeliest language, its mean probability, and the share of sure windows."""
         if not self.languages:
-            return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
+            return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts)), np.zeros(len(texts))
         windows, counts = self.network.windows(texts)
-        probabilities = document_means(softmax(self.network.logits(windows)), counts)
+        by_window = softmax(self.network.logits(windows))
+        probabilities = document_means(by_window, counts)
+        recognized = document_means(by_window.max(axis=1, keepdims=True) >= SURE, counts)[:, 0]
         likeliest = pa.array(self.languages).take(probabilities.argmax(axis=1))
         has_letter = pc.match_substring_regex(texts, _LETTER)
         scores = np.where(has_letter, probabilities.max(axis=1).clip(0, 1), 0.0)
-        return pc.if_else(has_letter, likeliest, UNDETERMINED), scores
+        recognized = np.where(has_letter, recognized, 0.0)
+        return pc.if_else(has_letter, likeliest, UNDETERMINED), scores, recognized
 
 
 def train_language_model(
@@ -75,17 +81,24 @@ def train_language_model(
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its `score` from 0 to 1, judged by each row's whole `text` alone.
 
-    A text that is null or has no letter is `und` with score 0, as is every text if the model had
+    `recognized` is the share of the text that is clearly in some learned language. It tells a text
+    in several languages from one in none, which both have a low score.
+
+    A text that is null or has no letter is `und` with 0 for both, as is every text if the model had
     nothing to learn from. Rows are judged one by one, without a shuffle; an empty table stays
     empty. Ties go to the first language by code point. Other columns pass through, unless they
-    bear one of the two names.
+    bear one of the three names.
     """
     return with_computed(documents, model.predict, [whole_text()], _PREDICTION)
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5, min_recognized: float = 0.5
 ) -> DataFrame:
-    """The rows, unchanged, that `identify_language` gives a language with `min_score` or more."""
+    """The rows, unchanged, that `identify_language` gives a language with `min_score` or more.
+
+    A text in several languages, none of which prevails, stays if it reaches `min_recognized`.
+    """
     found = computed(documents.sparkSession, model.predict, [whole_text()], _PREDICTION)
-    return documents.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
+    is_language = (found["score"] >= min_score) | (found["recognized"] >= min_recognized)
+    return documents.where((found["lang_pred"] != UNDETERMINED) & is_language)

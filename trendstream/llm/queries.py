@@ -43,7 +43,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter is `held_out` of training, to measure it."""
     documents = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, 4))
     model = train_language_model(documents.where(~F.col("held_out")))
-    return identify_language(documents, model).select("doc_id", "held_out", "lang_pred", "score")
+    identified = identify_language(documents, model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "recognized")
 
 
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
