@@ -20,6 +20,9 @@ from trendstream.operators.labels import label_changes
 from trendstream.operators.parsing import having
 from trendstream.operators.ranking import most_frequent
 
+# The kinds of member that the traffic cube follows, in the order in which it lists them.
+_HOUR, _USER, _TOPIC = range(3)
+
 
 def hourly_traffic_series(views: DataFrame) -> DataFrame:
     """Views for every clock hour, with a 24-hour moving mean and the value a week earlier."""
@@ -56,43 +59,45 @@ def unusual_hours(views: DataFrame, spreads: float = 5) -> DataFrame:
 def traffic_cube(views: DataFrame) -> DataFrame:
     """Views, distinct users and distinct topics by date and hour of day, with every subtotal.
 
-    A plain `cube` with two distinct counts would shuffle twelve copies of each view. Here each user
-    and topic is reduced to a 24-bit mask of its hours, per date and over all dates, and the
+    A plain `cube` with two distinct counts would shuffle twelve copies of each view. Here one scan
+    reduces each user and topic to a 24-bit mask of its hours, per date and over all dates, and the
     distinct counts are counts of set bits.
     """
-    timed = having(views, "viewed_at").select(
-        view_date(), F.hour("viewed_at").alias("hour_of_day"), "user_id", "topic"
+    kind, hour = F.col("kind"), F.col("hour_of_day")
+    totals = (
+        _hour_masks(having(views, "viewed_at"))
+        .withColumn("hour_of_day", F.explode(F.lit([None, *range(HOURS_PER_DAY)])))
+        .where(hour.isNull() | (F.bit_get("hours", hour) == 1))
+        .groupBy("view_date", "hour_of_day")
+        .agg(
+            F.sum(F.when(kind == _HOUR, F.col("views"))).alias("views"),
+            F.count_if(kind == _USER).alias("users"),
+            F.count_if(kind == _TOPIC).alias("topics"),
+        )
     )
-    cell = ["view_date", "hour_of_day"]
-    counted = count_views(timed, *cell).cube(*cell).agg(F.sum("views").alias("views"))
-    for member, name in (("user_id", "users"), ("topic", "topics")):
-        present = _cells_with(timed, member).withColumn(name, F.lit(True))
-        counted = counted.unionByName(present, allowMissingColumns=True)
-    has_date, has_hour = (F.col(name).isNotNull() for name in cell)
+    has_date, has_hour = F.col("view_date").isNotNull(), hour.isNotNull()
     grain = (
         F.when(has_date & has_hour, "date_hour")
         .when(has_date, "date")
         .when(has_hour, "hour")
         .otherwise("all")
     )
-    totals = counted.groupBy(cell).agg(
-        F.sum("views").alias("views"), *(F.count(name).alias(name) for name in ("users", "topics"))
-    )
     return totals.select(grain.alias("grain"), *totals.columns)
 
 
-def _cells_with(timed: DataFrame, member: str) -> DataFrame:
-    """One row for each value of `member` and cell of the cube that it occurs in."""
-    masks = (
-        having(timed, member)
-        .groupingSets([[member, "view_date"], [member]], member, "view_date")
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("hour_of_day"))).alias("hours"))
-    )
-    hour = F.col("hour_of_day")
+def _hour_masks(views: DataFrame) -> DataFrame:
+    """The `hours` and `views` of each `member` of each `kind`, per date and over all dates.
+
+    The hours of the day are members too. Each has a mask of one bit, so its views are a cell's.
+    """
+    hour = F.hour("viewed_at")
+    members = F.posexplode(F.array(hour.cast("string"), "user_id", "topic")).alias("kind", "member")
+    bit = F.call_function("shiftleft", F.lit(1), hour).alias("bit")
+    member = ["kind", "member"]
     return (
-        masks.withColumn("hour_of_day", F.explode(F.lit([None, *range(HOURS_PER_DAY)])))
-        .where(hour.isNull() | (F.bit_get("hours", hour) == 1))
-        .select("view_date", "hour_of_day")
+        having(views.select(view_date(), bit, members), "member")
+        .groupingSets([[*member, "view_date"], member], *member, "view_date")
+        .agg(F.bit_or("bit").alias("hours"), F.count("*").alias("views"))
     )
 
 
