@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 from tests.compare import assert_rows, physical_plan
 from tests.llm import samples
 from trendstream.llm import addressable_codes, bpe, queries, token_files
+from trendstream.llm.id_cache import IdCache
 from trendstream.llm.pretokens import Vocabulary, library_encoder
 from trendstream.llm.queries import BYTE_VOCABULARY, COUNTING_VOCABULARY, WORD_VOCABULARY
 from trendstream.llm.token_counts import LengthTable, count_tokens
@@ -78,6 +79,27 @@ def test_tokenizer_with_a_token_across_words_is_refused():
         library_encoder(Vocabulary("phrases.json", json.dumps(description).encode()))
 
 
+@given(
+    lookups=st.lists(st.lists(st.text("aé\x00", max_size=3) | st.text(min_size=30), unique=True)),
+    capacity=st.sampled_from([1, 100, 10_000]),
+)
+@settings(deadline=None)
+def test_cache_of_any_size_gives_the_encoders_ids_and_keeps_its_bound(lookups, capacity):
+    remembered = IdCache(lambda text: list(map(ord, text)), capacity)
+    for pretokens in lookups:
+        packed = remembered.packed_ids(pa.array(pretokens, pa.string()))
+        assert [ids.decode("utf-32-le") for ids in packed.to_pylist()] == pretokens
+        assert remembered.nbytes <= capacity
+
+
+def test_cache_encodes_a_short_pretoken_only_once():
+    encoded, long = [], "long" * 20
+    remembered = IdCache(lambda text: encoded.append(text) or [len(text)])
+    for pretokens in (["a", "bb", long], [long, "ccc", "a"], ["ccc", "bb"]):
+        remembered.packed_ids(pa.array(pretokens))
+    assert encoded == ["a", "bb", long, long, "ccc"]
+
+
 def test_length_table_has_no_false_hits():
     held = ["a", "a\x00", "12345678", "123456789012345", "1234567890123456"]
     table = LengthTable(pa.array(held), np.array([1, 2, 3, 4, 5]), bits=12)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -23,10 +22,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from trendstream.llm import arrays
-
-# Together these bound a worker's cache at about 100 MB.
-CACHED_PRETOKENS = 400_000
-LONGEST_CACHED = 40
+from trendstream.llm.id_cache import IdCache
 
 # Larger slices repeat more of their pre-tokens, each of which is looked up once per slice.
 SLICE_BYTES = 1 << 21
@@ -58,7 +54,7 @@ class Vocabulary:
 
 
 class CachedEncoder:
-    """Encodes texts one pre-token at a time, and remembers the most recently used ones.
+    """Encodes texts one pre-token at a time, and remembers the recent ones in an `IdCache`.
 
     `prefix` is put before each text that is not empty. A tokenizer is refused if cutting changes
     its result for a trial text, or would break one of its `whole_tokens`.
@@ -67,9 +63,8 @@ class CachedEncoder:
     def __init__(
         self, encode: Callable[[str], list[int]], whole_tokens: Sequence[str], prefix: str = ""
     ) -> None:
-        self._encode = encode
         self._prefix = prefix
-        self._remembered = lru_cache(CACHED_PRETOKENS)(self._packed_ids)
+        self._cache = IdCache(encode)
         parts, _ = _cut(pa.array(whole_tokens, pa.string()))
         (trial_ids,) = self.encode(pa.array([_TRIAL_TEXT])).to_pylist()
         if len(parts) > len(whole_tokens) or trial_ids != encode(prefix + _TRIAL_TEXT):
@@ -97,15 +92,7 @@ class CachedEncoder:
     def _look_up(self, pretokens: pa.Array) -> tuple[pa.Array, pa.Array]:
         """The packed ids of the distinct `pretokens`, and which of those each one is."""
         distinct = pretokens.dictionary_encode()
-        remembered, afresh = self._remembered, self._packed_ids
-        packed = [
-            remembered(pretoken) if len(pretoken) <= LONGEST_CACHED else afresh(pretoken)
-            for pretoken in distinct.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        return pa.array(packed, pa.large_binary()), distinct.indices
-
-    def _packed_ids(self, pretoken: str) -> bytes:
-        return array("i", self._encode(pretoken)).tobytes()
+        return self._cache.packed_ids(distinct.dictionary), distinct.indices
 
 
 @lru_cache(maxsize=1)
@@ -151,7 +138,7 @@ def _byte_symbols() -> str:
 
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, text_bounds = arrays.flat_bytes(texts)
-    places = np.flatnonzero(_MAY_START.take(data))
+    places = np.flatnonzero(_MAY_START[data])
     last_two = data.take(places - 2, mode="clip").astype(np.intp) << 8 | data[places - 1]
     is_blank = data[places] <= ord(" ")
     is_bound = np.zeros(len(data) + 1, bool)
