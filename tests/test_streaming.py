@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_rows
 from tests.samples import at, line, record, view, write_file
+from trendstream.files import SharedPath
 from trendstream.session import session_settings
 from trendstream.sinks.folder import FolderTable
 from trendstream.sinks.table import Load
@@ -238,3 +239,17 @@ def test_heavy_topics_keep_their_bounds_with_few_counters(spark, feed):
 def test_bad_settings_are_refused(arguments):
     with pytest.raises(ValueError):
         StreamSettings(*arguments)
+
+
+def test_state_reports_grow_no_faster_than_the_input(spark, tmp_path, monkeypatch):
+    def partitions(megabytes, most=10**7):
+        monkeypatch.setattr(SharedPath, "size", lambda _: megabytes * 2**20)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(most)}):
+            return StreamSettings.for_one_run(spark, "folder", str(tmp_path)).state_partitions
+
+    cores = spark.sparkContext.defaultParallelism
+    small, large = partitions(4 * cores**2), partitions(400 * cores**2)
+    # Each partition's task reports on all partitions.
+    assert large**2 <= 100 * small**2
+    assert cores < small < large
+    assert [partitions(0), partitions(cores), partitions(10**6, most=3)] == [1, cores, 3]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import sys
 import threading
 import uuid
@@ -69,9 +70,14 @@ class StreamSettings:
         """Settings for a job that takes what lies at `input_path` and is never fed more.
 
         Spark does not merge small partitions of state, but here the input's size is known.
+
+        Each task of a batch reports a metric for every state partition, so the reports grow with
+        the square of their number. Beyond one per core, partitions therefore grow with the square
+        root of the input, which keeps the reports in proportion to it.
         """
         useful = SharedPath(spark, input_path).size() // _MIN_PARTITION_BYTES + 1
-        partitions = min(useful, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+        affordable = max(spark.sparkContext.defaultParallelism, math.isqrt(useful))
+        partitions = min(useful, affordable, int(spark.conf.get(SHUFFLE_PARTITIONS)))
         return cls(checkpoint, state_partitions=partitions)
 
     def for_few_keys(self) -> StreamSettings:
