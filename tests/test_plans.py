@@ -1,18 +1,20 @@
 """The physical plans have the shape that large data needs."""
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import physical_plan
-from tests.samples import frame, view
+from tests.samples import at, frame, view
 from trendstream import catalog
 from trendstream.operators import graphs, skew
 from trendstream.operators.joins import KeyedFacts, fits_broadcast
 from trendstream.operators.timelines import activity_spans
 from trendstream.plans.audience import related
 from trendstream.plans.audience.transitions import topic_moves
+from trendstream.plans.learning.recommendations import recommend_topics
 from trendstream.session import shared_folder
 
 QUERIES = catalog.queries()
@@ -102,6 +104,16 @@ def test_repeated_lookups_find_hot_keys_once(spark, no_broadcast, monkeypatch):
     assert counts == [100, 200, 300] and len(searches) == 1
 
 
+def test_recommendations_shuffle_only_hot_users_coordinates(spark, no_broadcast, written_plans):
+    rows = [view(n, 0, f"user {n % 200}", f"topic {n % 31}") for n in range(1000)]
+    lists = recommend_topics(frame(spark, "search_views", rows), at(2 * 86400).date())
+    assert lists.count() == 200 * 10
+    by_user = r"Exchange hashpartitioning\(user_id.*\n.*axis_0(?:.*\n)+?.*Scan (.*)"
+    scans = re.findall(by_user, "".join(written_plans))
+    # Each such shuffle is fed by a scan that keeps only the links of hot users.
+    assert scans and all("], [_split#" in scan for scan in scans)
+
+
 def test_a_loop_leaves_only_its_result_in_the_shared_folder(spark):
     folder = Path(shared_folder(spark).removeprefix("file:"))
     before = set(folder.iterdir())

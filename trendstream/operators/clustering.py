@@ -25,4 +25,9 @@ def with_clusters(
     k_means = KMeans(
         k=clusters, maxIter=max_iterations, predictionCol="cluster", solver="row", seed=0
     )
-    return k_means.fit(in_key_order(points, key)).transform(points).drop("features")
+    # Fitting runs several queries on its input, each of which would shuffle it again.
+    ordered = in_key_order(points, key).select("features").persist()
+    try:
+        return k_means.fit(ordered).transform(points).drop("features")
+    finally:
+        ordered.unpersist()

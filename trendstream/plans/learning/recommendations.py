@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendstream.operators.joins import KeyedFacts, lookup
+from trendstream.operators.joins import lookup
+from trendstream.operators.links import BlockedLinks
 from trendstream.operators.parsing import having
 from trendstream.operators.ranking import number_all, top_per_group
 from trendstream.operators.reuse import materialize
@@ -37,23 +38,21 @@ def recommend_topics(
         .agg(F.pow(0.5, F.min(age) / HALF_LIFE_DAYS).alias("score")),
         "history",
     )
-    with (
-        KeyedFacts(history, ["user_id"], spread_by=["topic"]) as by_user,
-        KeyedFacts(history, ["topic"], spread_by=["user_id"]) as by_topic,
-    ):
-        users = taste_groups(by_user, by_topic, groups)
-        grouped = materialize(by_user.lookup(users), "grouped-history")
+    with BlockedLinks(history, "user_id", "topic") as links:
+        users = taste_groups(links, groups)
+        with_tastes = links.lookup(users, "user_id").select(*history.columns, "taste", "seen")
+        grouped = materialize(with_tastes, "grouped-history")
     depth = places + (users.agg(F.max("seen")).first()[0] or 0)
     rankings = materialize(_rank_per_taste(history, grouped, groups, depth), "taste-rankings")
 
-    seen = lookup(grouped, rankings, ["taste", "topic"], spread_by=["user_id"])
+    seen = _in_rankings(grouped, rankings, "topic", last_rank=F.col("seen") + places - 1)
     unseen = materialize(_first_unseen_ranks(users, seen, places), "unseen-ranks")
-    named = lookup(unseen, rankings, ["taste", "rank"], spread_by=["user_id"])
+    named = _in_rankings(unseen, rankings, "rank", last_rank=F.col("rank"))
     return named.select("user_id", "place", "topic")
 
 
 def _rank_per_taste(history: DataFrame, grouped: DataFrame, groups: int, depth: int) -> DataFrame:
-    """The `rank` of topics for each `taste`, complete for at least the first `depth` ranks."""
+    """The first `depth` topics for each `taste`, with their `rank`."""
     # Sums are rounded so that ties do not depend on the order in which they were added.
     score = F.round(F.sum("score"), 9).alias("score")
     order = [F.desc("score"), "topic"]
@@ -75,7 +74,19 @@ def _rank_per_taste(history: DataFrame, grouped: DataFrame, groups: int, depth:
     numbered = number_all(scores, ["taste", *order])
     starts = numbered.groupBy("taste").agg(F.min("place").alias("start"))
     rank = (F.col("place") - F.col("start")).alias("rank")
-    return numbered.join(F.broadcast(starts), "taste").select("taste", "topic", rank)
+    ranked = numbered.join(F.broadcast(starts), "taste").select("taste", "topic", rank)
+    return ranked.where(F.col("rank") < depth)
+
+
+def _in_rankings(rows: DataFrame, rankings: DataFrame, key: str, last_rank: Column) -> DataFrame:
+    """Join `rows` to `rankings` on `taste` and `key`, at least down to each row's `last_rank`.
+
+    Most rows need only the first block of each ranking, and meet it without being shuffled.
+    """
+    on, is_shallow = ["taste", key], last_rank < RANKS_PER_BLOCK
+    first_blocks = rankings.where(F.col("rank") < RANKS_PER_BLOCK)
+    deep = lookup(rows.where(~is_shallow), rankings, on, spread_by=["user_id"])
+    return rows.where(is_shallow).join(F.broadcast(first_blocks), on).unionByName(deep)
 
 
 def _first_unseen_ranks(users: DataFrame, seen: DataFrame, places: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendstream.operators.clustering import with_clusters
-from trendstream.operators.joins import KeyedFacts
+from trendstream.operators.links import BLOCKS, BlockedLinks
 from trendstream.operators.reuse import Scratch, materialize
 
 _AXES = [f"axis_{number}" for number in range(16)]
@@ -22,28 +22,29 @@ _AXES = [f"axis_{number}" for number in range(16)]
 _PRIOR_NEIGHBOURS = 5
 
 
-def taste_groups(
-    by_user: KeyedFacts, by_topic: KeyedFacts, groups: int, passes: int = 3
-) -> DataFrame:
+def taste_groups(history: BlockedLinks, groups: int, passes: int = 3) -> DataFrame:
     """Each user's `taste`, a number below `groups`, and the number of topics that they have `seen`.
 
-    Both arguments hold the viewing history, with one row per `user_id` and `topic`.
+    `history` links each owner `user_id` to every `topic` that they viewed. The result has the
+    users' `BLOCKS`, so that `history` can look it up.
     """
     noise = {axis: F.xxhash64("topic", F.lit(axis)) / 2.0**63 for axis in _AXES}
     with Scratch() as scratch:
-        users = scratch.materialize(_means(by_user.rows.withColumns(noise), "user_id"), "users")
+        from_topics, outdated = history.rows.withColumns(noise), []
         for _ in range(passes):
-            topics = scratch.replace(users, _means(by_user.lookup(users), "topic"), "topics")
-            moved = _means(by_topic.lookup(_centred(topics)), "user_id")
-            users = scratch.replace(topics, moved, "users")
+            from_users = _means(history.with_owner_sums(from_topics, _AXES))
+            topics = scratch.materialize(_means(history.sums(from_users, "topic", _AXES)), "topics")
+            scratch.release(*outdated)
+            from_topics, outdated = history.lookup(_centred(topics), "topic"), [topics]
+        users = scratch.materialize(_means(history.sums(from_topics, "user_id", _AXES)), "users")
         clustered = with_clusters(users, "user_id", _direction(), groups, max_iterations=12)
-        tastes = clustered.select("user_id", "cluster", "links").toDF("user_id", "taste", "seen")
-        return materialize(tastes, "tastes")
+        tastes = clustered.withColumnsRenamed({"cluster": "taste", "links": "seen"})
+        return materialize(tastes.select("user_id", "taste", "seen", BLOCKS), "tastes")
 
 
-def _means(links: DataFrame, node: str) -> DataFrame:
-    means = ((F.sum(axis) / (F.count("*") + _PRIOR_NEIGHBOURS)).alias(axis) for axis in _AXES)
-    return links.groupBy(node).agg(F.count("*").alias("links"), *means)
+def _means(sums: DataFrame) -> DataFrame:
+    neighbours = F.col("links") + _PRIOR_NEIGHBOURS
+    return sums.withColumns({axis: F.col(axis) / neighbours for axis in _AXES})
 
 
 def _centred(nodes: DataFrame) -> DataFrame:
