@@ -103,6 +103,31 @@ def test_a_late_row_does_not_make_a_batch_read_all_history(spark, tmp_path, star
     assert cost_after(200) < 10 * cost_after(2)
 
 
+def test_sessions_read_back_only_the_topics_of_earlier_batches(spark, tmp_path, monkeypatch):
+    segments_read, scan = [], _VersionedFolder._scan
+
+    def noting_scan(table, segments):
+        if table.path.endswith("/topics"):
+            segments_read.append(len(segments))
+        return scan(table, segments)
+
+    monkeypatch.setattr(_VersionedFolder, "_scan", noting_scan)
+    job = (visits.start_user_sessions, visits.sessions_table(spark, f"{tmp_path}/table"))
+    for hour in (0, 1):
+        run(traffic(spark, "search_views", [hour], rows=10), "search_views", tmp_path, *job)
+    assert segments_read == [0, 1]
+
+
+def test_a_batch_is_not_searched_for_its_slots_while_there_is_no_history(spark, tmp_path):
+    history, slot = FolderTable(spark, f"{tmp_path}/history", "slot bigint"), F.col("slot")
+    slots = spark.range(3).toDF("slot")
+    unreadable = slots.select(F.raise_error("the batch was read").cast("long").alias("slot"))
+    assert slots.where(overlapping("slot", "slot", unreadable, slot, slot, history)).isEmpty()
+    history.append(slots)
+    near = overlapping("slot", "slot", slots.where(slot == 1), slot, slot, history)
+    assert history.read().where(near).collect() == [(1,)]
+
+
 def test_scattered_slots_are_all_covered_by_few_ranges(spark):
     slots = spark.range(5000).toDF("slot")
     batch = spark.range(70).select((F.col("id") * F.col("id")).alias("slot"))

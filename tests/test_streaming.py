@@ -197,6 +197,31 @@ def test_a_session_is_found_again_after_midnight(spark, view_feed):
     assert_rows(sessions.read().drop(*visits.SESSION_SLOTS), [("u", at(-1800), at(3500), 4, 1)])
 
 
+def test_sessions_count_repeated_views_but_each_topic_once(spark, view_feed, no_broadcast):
+    sessions = visits.sessions_table(spark, view_feed.path("sessions"))
+    # Made-up views: repeated, without a topic, user or time, and in one slot or several.
+    skipped = [view(1, 0, user=None), view(2, None)]
+    batches = [
+        [*skipped, view(3, 0), view(3, 0), view(4, 5, topic=None), view(5, 0, "mute", None)],
+        [view(6, 0, "", ""), view(7, 1800, "", ""), view(8, 9000, "", None)],
+        [],
+        skipped,
+        [view(3, 0), view(9, -5, topic="[b]"), view(10, 9000), view(11, 1800, "mute", None)],
+    ]
+    for rows in batches:
+        view_feed.run(rows, visits.start_user_sessions, sessions)
+    assert_rows(
+        sessions.read().drop(*visits.SESSION_SLOTS),
+        [
+            ("u", at(-5), at(5), 5, 2),
+            ("u", at(9000), at(9000), 1, 1),
+            ("mute", at(0), at(1800), 2, 0),
+            ("", at(0), at(1800), 2, 1),
+            ("", at(9000), at(9000), 1, 0),
+        ],
+    )
+
+
 def test_a_record_redelivered_days_later_counts_once(spark, feed):
     totals = delivery.summed_totals_table(spark, feed.path("totals"))
     first, later = record(63, line("a")), record(0, line("a"), seconds=5 * 86400)

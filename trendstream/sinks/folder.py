@@ -74,6 +74,10 @@ class _VersionedFolder:
         """The highest load number taken from each source."""
         return dict(self._current().loads)
 
+    def is_unwritten(self) -> bool:
+        """Whether the table has no files yet. No rows are read to find out."""
+        return not self._current().segments
+
     def limits(self) -> dict[str, int]:
         """No column of a folder is bounded."""
         return {}

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendstream.files import SharedPath
+from trendstream.sinks.folder import FolderTable, KeyedTable
 
 # A condition on a job's history has this many ranges at most; the nearest ones are joined.
 _MOST_RANGES = 48
@@ -47,13 +48,23 @@ def has_stored(spark: SparkSession, folder: str, edition: str) -> bool:
     return (SharedPath(spark, folder) / f"_copied{edition}").exists()
 
 
-def overlapping(first: str, last: str, batch: DataFrame, start: Column, end: Column) -> Column:
+def overlapping(
+    first: str,
+    last: str,
+    batch: DataFrame,
+    start: Column,
+    end: Column,
+    history: FolderTable | KeyedTable | None = None,
+) -> Column:
     """A condition on a job's history: slots `first` to `last` meet `start` to `end` in `batch`.
 
     It reaches the scan, so a late row costs a look at its own slots, not at all those since. Slots
     are numbers, because Spark does not pass conditions on wall-clock timestamps to Parquet. One row
-    per slot of the batch is collected, however much traffic it has.
+    per slot of the batch is collected, however much traffic it has. That pass over the batch is
+    saved if the `history` is given and has nothing to scan.
     """
+    if history is not None and history.is_unwritten():
+        return F.lit(False)
     ranges: list[list[int]] = []
     for low, high in sorted(batch.groupBy(start).agg(F.max(end)).collect()):
         if ranges and low <= ranges[-1][1] + 1:

@@ -53,11 +53,11 @@ def start_user_sessions(views: DataFrame, settings: StreamSettings, sessions: Ke
     def publish(activity: DataFrame, load: Load) -> None:
         if sessions.has(load):
             return
-        slot_topics.append(activity, load)
-        near = overlapping(*SESSION_SLOTS, activity, F.col("slot") - 1, F.col("slot") + 1)
+        near = overlapping(*SESSION_SLOTS, activity, F.col("slot") - 1, F.col("slot") + 1, sessions)
         stored = sessions.read(among=activity.select("user_id").distinct(), where=near)
         with cached(_touched_spans(activity, stored)) as (spans, _):
-            changes = _session_changes(spans, slot_topics.read())
+            changes = _session_changes(spans, _span_topics(spans, activity, slot_topics))
+            slot_topics.append(activity, load)
             sessions.merge(changes.withColumns(dict(zip(SESSION_SLOTS, _end_slots()))), load)
 
     return start_batches(
@@ -75,37 +75,52 @@ def _end_slots() -> list[Column]:
 
 
 def _touched_spans(activity: DataFrame, stored: DataFrame) -> DataFrame:
-    """New activity and the stored sessions that it joins, each with its `session_start`."""
+    """New activity and the stored sessions that it joins, each with its `session_start`.
+
+    A span that is `alone` is a whole session.
+    """
     new = activity.groupBy("user_id", "slot").agg(
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
         F.sum("views").alias("views"),
+        F.count("topic").alias("topics"),
         F.lit(True).alias("is_new"),
     )
-    old = stored.drop("topics", *SESSION_SLOTS).withColumn("is_new", F.lit(False))
+    old = stored.drop(*SESSION_SLOTS).withColumn("is_new", F.lit(False))
     spans = new.drop("slot").unionByName(old)
-    touched = F.bool_or("is_new").over(Window.partitionBy("user_id", "session_start"))
+    session = Window.partitionBy("user_id", "session_start")
+    marks = {"touched": F.bool_or("is_new").over(session), "alone": F.count("*").over(session) == 1}
     joined = with_session_start(spans, ["user_id"], SESSION_GAP)
-    return joined.withColumn("touched", touched).where("touched")
+    return joined.withColumns(marks).where("touched").drop("touched")
+
+
+def _span_topics(spans: DataFrame, activity: DataFrame, history: FolderTable) -> DataFrame:
+    """Topics per user and slot that cover `spans`; they may repeat.
+
+    Those of new spans are at hand in `activity`, so `history` is read for stored sessions only.
+    """
+    old = spans.where(~F.col("is_new"))
+    earlier = history.read().where(overlapping("slot", "slot", old, *_end_slots(), history))
+    return earlier.unionByName(activity.select(earlier.columns))
 
 
 def _session_changes(spans: DataFrame, slot_topics: DataFrame) -> DataFrame:
     """The sessions that `spans` form, and a deletion for each stored session that they absorb."""
-    merged = spans.groupBy("user_id", F.col("session_start").alias("started_at")).agg(
+    # Spans of one session may share topics, so only their topics must be counted again.
+    joined = spans.where(~F.col("alone"))
+    merged = joined.groupBy("user_id", F.col("session_start").alias("started_at")).agg(
         F.max("ended_at").alias("ended_at"), F.sum("views").alias("views")
     )
     # Each of a user's slots lies in one session at most, so its topics can be found by slot.
-    first, last = _end_slots()
-    slots = merged.withColumn("slot", F.explode(F.sequence(first, last)))
-    recent = slot_topics.where(overlapping("slot", "slot", spans, first, last))
-    current = (
-        lookup(recent, slots, ["user_id", "slot"], spread_by=["topic"])
+    slots = merged.withColumn("slot", F.explode(F.sequence(*_end_slots())))
+    recounted = (
+        lookup(slot_topics, slots, ["user_id", "slot"], spread_by=["topic"])
         .groupBy(merged.columns)
         .agg(F.count_distinct("topic").alias("topics"), F.lit(False).alias("removed"))
     )
-    absorbed = spans.where(~F.col("is_new") & (F.col("started_at") != F.col("session_start")))
-    deletions = absorbed.select(*merged.columns, F.lit(True).alias("removed"))
-    return current.unionByName(deletions, allowMissingColumns=True)
+    absorbed = ~F.col("is_new") & (F.col("started_at") != F.col("session_start"))
+    settled = spans.withColumn("removed", absorbed).where(F.col("alone") | F.col("removed"))
+    return recounted.unionByName(settled.select(recounted.columns))
 
 
 def follow_ups_table(spark: SparkSession, path: str) -> KeyedTable:
