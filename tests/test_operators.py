@@ -56,6 +56,24 @@ def test_look_ahead(spark, events):
     assert_rows(ahead, expected)
 
 
+@pytest.mark.parametrize("key", ["a", None])
+def test_looking_ahead_is_exact_to_the_microsecond(spark, key):
+    expected = [
+        (key, at(99.999999), 0, None),
+        (key, at(100), 2, at(700)),
+        (key, at(100), 2, at(700)),
+        (key, at(700), 5, at(700)),
+        (key, at(700.000001), 3, at(1300)),
+        (key, at(1300.000001), 0, None),
+    ]
+    schema = "key string, time timestamp_ntz"
+    starts = spark.createDataFrame([row[:2] for row in expected], schema)
+    moments = spark.createDataFrame(
+        [(key, at(700), 2), (key, at(1300), 3), ("b", at(200), 1)], f"{schema}, events long"
+    )
+    assert_rows(timelines.look_ahead(starts, moments, ["key"], "time", 600), expected)
+
+
 def test_a_pause_of_exactly_the_gap_continues_a_session(spark):
     rows = [("u", at(seconds)) for seconds in (0, 1800, 1800, 3600.000001)]
     frame = spark.createDataFrame(rows, "key string, time timestamp_ntz")

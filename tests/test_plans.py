@@ -11,7 +11,7 @@ from tests.samples import at, frame, view
 from trendstream import catalog
 from trendstream.operators import graphs, skew
 from trendstream.operators.joins import KeyedFacts, fits_broadcast
-from trendstream.operators.timelines import activity_spans
+from trendstream.operators.timelines import activity_spans, look_ahead
 from trendstream.plans.audience import related
 from trendstream.plans.audience.transitions import topic_moves
 from trendstream.plans.learning.recommendations import recommend_topics
@@ -75,6 +75,14 @@ def test_topic_moves_need_one_shuffle_and_no_checkpoint(spark):
     assert text.count("Exchange ") == 1 and "ExistingRDD" not in text
 
 
+def test_looking_ahead_needs_one_shuffle_one_sort_and_one_window(spark):
+    rows = [view(n, n, f"user {n}") for n in range(200)]
+    starts = frame(spark, "search_views", rows).select("user_id", "viewed_at")
+    moments = starts.withColumn("events", F.lit(1))
+    text = physical_plan(look_ahead(starts, moments, ["user_id"], "viewed_at", 600))
+    assert [text.count(step) for step in ("Exchange ", "Sort [", "Window [")] == [1, 1, 1]
+
+
 def test_related_topics_pairs_once(spark, data_root, no_broadcast, written_plans, monkeypatch):
     find = skew._find_hot_keys
     monkeypatch.setattr(

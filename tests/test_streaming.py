@@ -240,6 +240,19 @@ def test_follow_ups_match_whichever_side_arrives_first(spark, view_feed, no_broa
     assert_rows(matches.read(), [(1, 2, at(600)), (4, 3, at(600))])
 
 
+def test_follow_ups_skip_incomplete_views_and_count_copies_once(spark, view_feed):
+    matches = visits.follow_ups_table(spark, view_feed.path("matches"))
+    # Made-up views: repeated, with empty texts, or lacking a user, topic, time or valid order.
+    gaps = [{"user": None}, {"topic": None}, {"seconds": None}]
+    skipped = [view(10 * n + k, order=n, **gap) for n in (1, 2) for k, gap in enumerate(gaps)]
+    skipped += [view(30, order=None), view(31, order=0)]
+    repeated = [view(1, 0), view(2, 5, order=2)] * 2
+    blank = [view(3, 0, "", ""), view(4, 600, "", "", order=2), view(5, 601, "", "")]
+    for rows in (skipped, repeated, [], blank, repeated):
+        view_feed.run(rows, visits.start_follow_up_clicks, matches)
+    assert_rows(matches.read(), [(1, 1, at(5)), (3, 1, at(600)), (5, 0, None)])
+
+
 def test_heavy_topics_keep_their_bounds_with_few_counters(spark, feed):
     counters, share = 20, 0.1
     heavy = heavy_topics.heavy_topics_table(spark, feed.path("heavy"))

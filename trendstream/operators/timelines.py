@@ -103,24 +103,29 @@ def look_ahead(
     `moments` has the number of `events` per key and `time`. The result adds `ahead`, the count, and
     `next_at`, the earliest of those events. With slots as long as the range, a range is the rest
     of its own slot plus the start of the next one. So moments also appear in the slot before
-    theirs, and two running sums give the answer without pairing any rows.
+    theirs, and one pass backwards in time gives the answer without pairing any rows: the events
+    from a start on, less those beyond its range.
     """
     slot, step = clock.slot(time, seconds), F.col("_step")
     slotted = starts.withColumn("_slot", slot)
     twice = moments.withColumn("_step", F.explode(F.lit([0, 1]))).withColumn("_slot", slot - step)
     salting = Salting(slotted, [*keys, "_slot"])
 
-    piece = Window.partitionBy(*keys, "_slot", SALT)
-    parts = [(step == 0, piece.orderBy(F.desc("_offset"))), (step == 1, piece.orderBy("_offset"))]
-    sums = [F.sum(F.when(part, F.col("events")).otherwise(0)).over(frame) for part, frame in parts]
-    firsts = [F.min(F.when(part, F.col(time))).over(frame) for part, frame in parts]
+    piece, reach = [*keys, "_slot", SALT], seconds * clock.MICROS_PER_SECOND
+    from_here = Window.partitionBy(piece).orderBy(F.desc("_micros"))
+    beyond = from_here.rangeBetween(Window.unboundedPreceding, -reach - 1)
+    sums = [F.coalesce(F.sum("events").over(frame), F.lit(0)) for frame in (from_here, beyond)]
+    following = F.min(F.when(step.isNotNull(), F.col(time))).over(from_here)
+    in_range = F.col("_following") <= F.col(time) + clock.duration(seconds)
     return (
         salting.spread(slotted, starts.columns)
         .unionByName(salting.copy(twice), allowMissingColumns=True)
-        .withColumn("_offset", clock.micros(time) % (seconds * clock.MICROS_PER_SECOND))
-        .withColumns({"ahead": sums[0] + sums[1], "next_at": F.coalesce(*firsts)})
+        # The window's shuffle, placed before the columns that only the window needs.
+        .repartition(*piece)
+        .withColumn("_micros", clock.micros(time))
+        .withColumns({"ahead": sums[0] - sums[1], "_following": following})
         .where(step.isNull())
-        .select(*starts.columns, "ahead", "next_at")
+        .select(*starts.columns, "ahead", F.when(in_range, F.col("_following")).alias("next_at"))
     )
 
 

@@ -148,8 +148,9 @@ def start_follow_up_clicks(views: DataFrame, settings: StreamSettings, matches:
     )
 
     def publish(arrived: DataFrame, load: Load) -> None:
-        with cached(_stored_neighbours(arrived, history.read())) as (neighbours, _):
-            nearby = arrived.withColumn("affected", F.lit(True)).unionByName(neighbours)
+        with cached(_stored_neighbours(arrived, history)) as (neighbours, count):
+            new = arrived.withColumn("affected", F.lit(True))
+            nearby = new.unionByName(neighbours) if count else new
             matches.merge(_match_follow_ups(nearby), load)
         history.append(arrived, load)
 
@@ -163,7 +164,7 @@ def start_follow_up_clicks(views: DataFrame, settings: StreamSettings, matches:
     )
 
 
-def _stored_neighbours(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+def _stored_neighbours(arrived: DataFrame, history: FolderTable) -> DataFrame:
     """The other stored clicks near the new ones, once each; `affected` ones must be redone.
 
     A new click can change first clicks in its own slot and the one before. Their follow-ups reach
@@ -175,7 +176,7 @@ def _stored_neighbours(arrived: DataFrame, stored: DataFrame) -> DataFrame:
         .groupBy(*_SEARCH, (slot + F.col("step")).alias("slot"))
         .agg((F.min("step") <= 0).alias("affected"))
     )
-    recent = stored.where(overlapping("slot", "slot", arrived, slot - 1, slot + 1))
+    recent = history.read().where(overlapping("slot", "slot", arrived, slot - 1, slot + 1, history))
     near = lookup(recent, slots, [*_SEARCH, "slot"], spread_by=["view_id"])
     return near.distinct().join(arrived, "view_id", "left_anti")
 
