@@ -108,6 +108,17 @@ def test_copies_of_one_row_are_counted_before_a_salted_lookup(spark, no_broadcas
     assert_rows(joins.lookup_counted(facts, dimension, ["key"]), [(0, 1500)])
 
 
+def test_facts_with_few_repeats_are_counted_under_hot_keys_only(spark, no_broadcast):
+    keys = [0] * 1000 + [None] * 1000 + [1, 1, 2]
+    facts = spark.createDataFrame([(key,) for key in keys], "key long")
+    dimension = spark.range(2).selectExpr("id AS key", "id + 10 AS value")
+    joined = joins.lookup_counted(facts, dimension, ["key"], "left", few_repeats=True)
+    assert_rows(
+        joined.select("key", "value", "copies"),
+        [(0, 10, 1000), (None, None, 1000), (1, 11, 1), (1, 11, 1), (2, None, 1)],
+    )
+
+
 def test_exported_files_are_in_order_by_name(spark, tmp_path):
     rows = spark.range(3000).select((F.hash("id") % 20).alias("times"), "id")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

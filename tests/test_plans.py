@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import physical_plan
+from tests.compare import assert_rows, physical_plan
 from tests.samples import at, frame, view
 from trendstream import catalog
 from trendstream.operators import graphs, skew
@@ -15,6 +15,7 @@ from trendstream.operators.timelines import activity_spans, look_ahead
 from trendstream.plans.audience import related
 from trendstream.plans.audience.transitions import topic_moves
 from trendstream.plans.learning.recommendations import recommend_topics
+from trendstream.plans.trends.traffic import category_daily_views
 from trendstream.session import shared_folder
 
 QUERIES = catalog.queries()
@@ -83,6 +84,34 @@ def test_looking_ahead_needs_one_shuffle_one_sort_and_one_window(spark):
     assert [text.count(step) for step in ("Exchange ", "Sort [", "Window [")] == [1, 1, 1]
 
 
+def test_views_are_shuffled_once_to_meet_their_labels(spark, no_broadcast):
+    views = frame(spark, "search_views", [view(n, n, topic=f"topic {n}") for n in range(200)])
+    labels = frame(spark, "topic_labels", [(1, "topic 1", "sport", at(0))])
+    text = physical_plan(category_daily_views(views, labels))
+    # One shuffle for each side of the join.
+    assert text.partition("Join ")[2].count("Exchange ") == 2
+
+
+@pytest.mark.parametrize("copies", [2, 500], ids=["no_hot_key", "hot_key"])
+def test_odd_views_get_their_category_in_either_plan(spark, no_broadcast, copies):
+    # Made-up rows: repeated views, missing values, and labels that tie or are withdrawn.
+    rows = [view(100 + n, topic=f"topic {n}") for n in range(400)]
+    rows += [view(1, 60), view(2, 60, "v", None)] * copies
+    rows += [view(3, 59), view(4, 61, None), view(5, 120), view(6, None), view(7, 0, "", "")] * 2
+    labels = [
+        (1, "[a]", "weather", at(60)),
+        (2, "[a]", "sport", at(60)),
+        (3, "[a]", None, at(120)),
+        (4, "", "finance", at(-86400)),
+    ]
+    result = category_daily_views(
+        frame(spark, "search_views", rows), frame(spark, "topic_labels", labels)
+    )
+    assert (skew.SALT in physical_plan(result)) == (copies == 500)
+    expected = [("sport", copies + 2, 1), ("finance", 2, 1), (None, copies + 404, 2)]
+    assert_rows(result, [(at(0).date(), *row) for row in expected])
+
+
 def test_related_topics_pairs_once(spark, data_root, no_broadcast, written_plans, monkeypatch):
     find = skew._find_hot_keys
     monkeypatch.setattr(

category_daily_views: shuffle the views once to meet their labels

Symptom: The report shuffled about five times the size of its input.
Evidence: Of 254 MB shuffled for 2,020,002 views, 79 MB went into counting identical views, which left 1,982,687 rows. These were then shuffled again, 83 MB, for the join with the labels.
Fix: Identical rows need counting only where a key must be split. as_of now has lookup_counted count the facts of hot keys only, at the price of one more scan if there are any; the rest go straight to the join. Other callers keep their plans, and nothing that grows is broadcast.
Effect: at 1 GB of input CPU 391 -> 400 s, shuffle 2.76 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 310 -> 411 MB; at 6 GB of input CPU 1502 -> 1186 s, shuffle 16.49 -> 8.97 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 3.70 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 503 -> 445 MB; with hot keys, at 1 GB of input CPU 408 -> 418 s, shuffle 2.63 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.83 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 310 -> 445 MB.

@@ -74,16 +74,28 @@ class KeyedFacts:
 
 
 def lookup_counted(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    few_repeats: bool = False,
 ) -> DataFrame:
     """`lookup` for facts that may repeat whole. Each resulting row stands for `copies` of them.
 
-    No hash can spread identical rows, so they are counted before any shuffle.
+    No hash can spread identical rows, so they are counted before the join. That takes a shuffle of
+    its own, which hardly shrinks facts with `few_repeats`. Of those, only the facts of hot keys are
+    counted, at the price of one more scan if there are any.
     """
     if fits_broadcast(dimension):
         return facts.withColumn("copies", F.lit(1)).join(F.broadcast(dimension), list(on), how)
     salting = Salting(facts, on)
-    counted = facts.groupBy(facts.columns).agg(F.count("*").alias("copies"))
+    uncounted, to_count = salting.separate(facts) if few_repeats else (None, facts)
+    if to_count is None:
+        return facts.join(dimension, list(on), how).withColumn("copies", F.lit(1))
+    counted = to_count.groupBy(facts.columns).agg(F.count("*").alias("copies"))
+    if uncounted is not None:
+        counted = counted.unionByName(uncounted.withColumn("copies", F.lit(1)))
     salted = salting.spread(counted, facts.columns)
     return salted.join(salting.copy(dimension), [*on, SALT], how).drop(SALT)
 
@@ -96,7 +108,7 @@ def as_of(facts: DataFrame, changes: DataFrame, key: str, time: str, value: str)
     """
     hourly = facts.withColumn("_hour", clock.slot(time, clock.HOUR))
     spans = materialize(_hourly_spans(hourly.select(key, "_hour"), changes, key, value), "spans")
-    matched = lookup_counted(hourly, spans, [key, "_hour"], "left")
+    matched = lookup_counted(hourly, spans, [key, "_hour"], "left", few_repeats=True)
     within = (F.col("valid_from") <= F.col(time)) & (F.col(time) < F.col("_until"))
     no_history = F.col("valid_from").isNull()
     return matched.where(no_history | within).select(*facts.columns, value, "copies")
